@@ -1,52 +1,103 @@
-"""The football reports as whole jobs, from CSV files of results and goals.
+"""The football reports and loads as whole jobs, from CSV files of results and goals."""
 
-Further keyword arguments go to the report of the same name.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.football import records, scorers, spells
+from tallyworks.football import deliveries, records, scorers, spells
+from tallyworks.football.backfill import ScorerTotalsTable
+from tallyworks.football.matches import CONTINENTAL_FINALS, DEFAULT_TEAM, WORLD_FINALS, Competition
 from tallyworks.plans.lineage import checkpoint
 from tallyworks.sources.csv_files import CsvOptions, read_csv, write_csv
 from tallyworks.sources.schemas import GOALSCORERS, MATCH_RESULTS
+from tallyworks.sources.text_files import read_numbered_lines
 
 
 def best_and_worst_opponents(
-    spark: SparkSession, results_path: str, csv_options: CsvOptions = None, **report_options
+    spark: SparkSession, results_path: str, team: str = DEFAULT_TEAM, csv_options: CsvOptions = None
 ) -> DataFrame:
     """The opponents against which one team has its best and its worst total goal difference."""
-    matches = read_csv(spark, results_path, MATCH_RESULTS, csv_options)
-    return records.best_and_worst_opponents(matches, **report_options)
+    return records.best_and_worst_opponents(read_csv(spark, results_path, MATCH_RESULTS, csv_options), team)
 
 
 def longest_unbeaten_periods(
-    spark: SparkSession, results_path: str, csv_options: CsvOptions = None, **report_options
+    spark: SparkSession,
+    results_path: str,
+    since: str = spells.DEFAULT_SINCE,
+    eligible: str = WORLD_FINALS.include,
+    limit: int = 20,
+    csv_options: CsvOptions = None,
 ) -> DataFrame:
-    """The longest spells between two defeats, among teams that ever reached the world finals."""
+    """The longest spells between two defeats, among teams that ever played the eligible tournament."""
     matches = read_csv(spark, results_path, MATCH_RESULTS, csv_options)
-    return spells.longest_unbeaten_periods(matches, **report_options)
+    return spells.longest_unbeaten_periods(matches, since, eligible, limit)
 
 
 def hat_tricks(
-    spark: SparkSession, goals_path: str, results_path: str, csv_options: CsvOptions = None, **report_options
+    spark: SparkSession,
+    goals_path: str,
+    results_path: str,
+    tournament: str = CONTINENTAL_FINALS.include,
+    csv_options: CsvOptions = None,
 ) -> DataFrame:
-    """Every hat-trick scored at the continental finals."""
-    goals = read_csv(spark, goals_path, GOALSCORERS, csv_options)
-    matches = read_csv(spark, results_path, MATCH_RESULTS, csv_options)
-    return scorers.hat_tricks(goals, matches, **report_options)
+    """Every hat-trick scored at the finals of a tournament."""
+    goals, matches = _goals_and_matches(spark, goals_path, results_path, csv_options)
+    return scorers.hat_tricks(goals, matches, Competition(tournament))
 
 
 def top_scorers(
     spark: SparkSession,
     goals_path: str,
     results_path: str,
-    output_path: str,
+    output_dir: str,
+    tournament: str = WORLD_FINALS.include,
+    min_year: int = 1990,
+    places: int = 2,
+    keep_ties: bool = False,
     csv_options: CsvOptions = None,
-    **report_options,
 ) -> DataFrame:
-    """Save the top scorers of each world finals as one CSV file in ``output_path``, and return them."""
-    goals = read_csv(spark, goals_path, GOALSCORERS, csv_options)
-    matches = read_csv(spark, results_path, MATCH_RESULTS, csv_options)
-    report = checkpoint(scorers.top_scorers(goals, matches, **report_options))
-    write_csv(report, output_path, single_file=True)
+    """Save the top scorers of each finals of a tournament as one CSV file, and return them."""
+    goals, matches = _goals_and_matches(spark, goals_path, results_path, csv_options)
+    ranked = scorers.top_scorers(goals, matches, Competition(tournament), min_year, places, keep_ties)
+    report = checkpoint(ranked)
+    write_csv(report, output_dir, single_file=True)
     return report
+
+
+def backfill_scorer_totals(
+    spark: SparkSession,
+    goals_path: str,
+    results_path: str,
+    table_path: str,
+    rebuild_years: Sequence[int] = (),
+    csv_options: CsvOptions = None,
+) -> DataFrame:
+    """Build the years that the table of scorer totals lacks, and any others that are named."""
+    table = ScorerTotalsTable(*_goals_and_matches(spark, goals_path, results_path, csv_options), table_path)
+    table.rebuild(rebuild_years)
+    table.backfill()
+    return table.read()
+
+
+def load_results(
+    spark: SparkSession, deliveries_path: str, table_path: str, quarantine_path: str
+) -> DataFrame:
+    """Load a folder of deliveries into a match table. New files must sort after the earlier ones."""
+    lines = read_numbered_lines(spark, deliveries_path)
+    return deliveries.load_match_results(lines, table_path, quarantine_path).table
+
+
+def upsert_results(
+    spark: SparkSession, results_path: str, deliveries_path: str, table_path: str, quarantine_path: str
+) -> DataFrame:
+    """Merge a folder of deliveries into the match table, which the first run fills from the results."""
+    table = deliveries.store_match_table(read_csv(spark, results_path, MATCH_RESULTS), table_path)
+    lines = read_numbered_lines(spark, deliveries_path)
+    return deliveries.upsert_match_results(table, lines, quarantine_path).table
+
+
+def _goals_and_matches(
+    spark: SparkSession, goals_path: str, results_path: str, csv_options: CsvOptions
+) -> tuple[DataFrame, DataFrame]:
+    goals = read_csv(spark, goals_path, GOALSCORERS, csv_options)
+    return goals, read_csv(spark, results_path, MATCH_RESULTS, csv_options)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.football.matches import DEFAULT_TEAM, completed, team_appearances, teams_in, won
 from tallyworks.operators.graph import connected_components, shortest_chains
-from tallyworks.operators.joins import with_group_figures
+from tallyworks.operators.joins import group_figures
 from tallyworks.plans.lineage import materialize
 
 
@@ -31,6 +31,6 @@ def connected_team_groups(matches: DataFrame) -> DataFrame:
         F.coalesce("home_team", "away_team").alias("source"),
         F.coalesce("away_team", "home_team").alias("target"),
     ).dropna()
-    members = materialize(connected_components(links).withColumnRenamed("node", "team"))
+    members = connected_components(links).withColumnRenamed("node", "team")
     figures = F.min("team").alias("group_name"), F.count("*").alias("group_size")
-    return with_group_figures(members, ["component"], *figures).drop("component")
+    return group_figures(members, ["component"], *figures).attach(members).drop("component")

@@ -22,6 +22,36 @@ def _goals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, GOALSCORERS)
 
 
+def results_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All results, with a date in place of its text."""
+    return matches.with_dates(_results(spark, data_dir))
+
+
+def recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results since 1980."""
+    return matches.dated(_results(spark, data_dir), spells.DEFAULT_SINCE)
+
+
+def completed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that name two teams and have both scores."""
+    return matches.completed(_results(spark, data_dir))
+
+
+def continental_finals_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of the continental finals, without their qualification."""
+    return matches.CONTINENTAL_FINALS.matches_in(_results(spark, data_dir))
+
+
+def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default team's results from its own side."""
+    return matches.team_results(_results(spark, data_dir))
+
+
+def teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team that is named at home or away."""
+    return matches.teams_in(_results(spark, data_dir))
+
+
 def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match as one row per side."""
     return matches.team_appearances(_results(spark, data_dir))
@@ -37,6 +67,11 @@ def best_and_worst_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.best_and_worst_opponents(_results(spark, data_dir))
 
 
+def pairing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's matches and goal difference against every opponent."""
+    return records.pairing_totals(_results(spark, data_dir))
+
+
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's record against every opponent it has met."""
     return records.head_to_head_records(_results(spark, data_dir))
@@ -52,6 +87,26 @@ def team_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.team_recent_form(_results(spark, data_dir))
 
 
+def match_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tournament and host country of each result."""
+    return scorers.match_settings(_results(spark, data_dir))
+
+
+def credited_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goals that are not own goals."""
+    return scorers.credited_goals(_goals(spark, data_dir))
+
+
+def performances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scorer's goals in each match, whether or not its result is known."""
+    return scorers.performances(_goals(spark, data_dir))
+
+
+def scorer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scorer's goals per year, tournament and host country."""
+    return scorers.scorer_totals(_goals(spark, data_dir), _results(spark, data_dir))
+
+
 def scorer_goals_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's goals in each match, with its tournament and host."""
     return scorers.scorer_goals_per_match(_goals(spark, data_dir), _results(spark, data_dir))
@@ -82,6 +137,21 @@ def goal_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorers.goal_result_reconciliation(_goals(spark, data_dir), _results(spark, data_dir))
 
 
+def defeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated defeat of a named team."""
+    return spells.defeats(_results(spark, data_dir))
+
+
+def world_finalists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams that ever played the world finals."""
+    return spells.participants(_results(spark, data_dir))
+
+
+def finalist_defeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The defeats since 1980 of teams that ever played the world finals."""
+    return spells.participant_defeats(_results(spark, data_dir))
+
+
 def defeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every defeat with the team's defeat before it."""
     return spells.defeat_gaps(_results(spark, data_dir))

@@ -1,14 +1,15 @@
 """Team ratings that allow for the strength of the opponents."""
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.football.matches import completed, dated, drew, lost, team_appearances, won
 from tallyworks.football.records import pairing_totals
 from tallyworks.operators.graph import Network, pagerank
 from tallyworks.plans.lineage import checkpoint, materialize
+from tallyworks.plans.unions import union_all
 
 # A lead of this many Elo points makes a team ten times as likely to win as to lose.
 ELO_SCALE = 400
@@ -55,37 +56,45 @@ def team_elo_ratings(matches: DataFrame, initial: float = 1500, k_factor: float
     A year is rated as a whole from the ratings at its start: a team gains ``k_factor`` times the mean
     of its results (1, 0.5 or 0) minus what was expected. So there is one distributed step per year.
     """
+    # Spark compiles numbers into a step's code but not text, so with years as text all steps share it.
     meetings = materialize(
         team_appearances(dated(completed(matches)))
-        .groupBy(F.year("match_date").alias("match_year"), F.col("team").alias("target"), "opponent")
+        .groupBy(F.year("match_date").cast("string").alias("year"), F.col("team").alias("target"), "opponent")
         .agg(F.count("*").alias("played"), (F.count_if(won()) + F.count_if(drew()) / 2).alias("result"))
     )
-    years = [year for (year,) in meetings.select("match_year").distinct().collect()]
-    teams = meetings.select(F.col("target").alias("node")).distinct()
-    ratings = checkpoint(teams.withColumns({"played": F.lit(0).cast("bigint"), "rating": F.lit(float(initial))}))
+    years = sorted((year for (year,) in meetings.select("year").distinct().collect()), key=int)
+    teams = materialize(meetings.select(F.col("target").alias("node")).distinct())
+    ratings = teams.withColumn("rating", F.lit(float(initial)))
 
     # A meeting needs the ratings of both sides. A link to itself carries a team through idle years.
-    to_itself = ratings.select(*(F.col("node").alias(name) for name in ("source", "target", "opponent")))
     from_both_sides = meetings.withColumn("source", F.explode(F.array("target", "opponent")))
+    to_itself = teams.select(*(F.col("node").alias(name) for name in ("source", "target", "opponent")))
     links = from_both_sides.unionByName(to_itself, allowMissingColumns=True)
 
-    seasons = [ratings.withColumn("match_year", F.lit(None).cast("int"))]
-    with Network(links, ratings, sort_by="match_year") as network:
-        for year in sorted(years):
-            in_year = (F.col("match_year") == year) | F.col("match_year").isNull()
-            ratings = checkpoint(_rate_year(network.send(ratings.select("node", "rating"), in_year), k_factor))
-            seasons.append(ratings.withColumn("match_year", F.lit(year)))
-    history = reduce(DataFrame.unionByName, seasons).filter(F.col("played") > 0)
-    return history.select(F.col("node").alias("team"), "match_year", "played", "rating")
+    rate_year = _elo_step(k_factor)
+    seasons = [rate_year(links.withColumn("rating", F.lit(0.0)).limit(0))]
+    with Network(links, ratings, sort_by="year") as network:
+        for year in years:
+            in_year = F.expr(f"year = '{year}' OR year IS NULL")
+            ratings = checkpoint(rate_year(network.send(ratings.select("node", "rating"), in_year)))
+            seasons.append(ratings)
+    return union_all(seasons).filter(F.col("played") > 0).withColumnRenamed("node", "team")
 
 
-def _rate_year(rated_links: DataFrame, k_factor: float) -> DataFrame:
-    meetings = rated_links.groupBy("target", "opponent", "played", "result").agg(
-        F.expr("max(rating) FILTER (WHERE source = target) AS own"),
-        F.expr("max(rating) FILTER (WHERE source = opponent) AS other"),
-    )
-    surprise = F.expr(f"sum(result - played / (1 + pow(10, (other - own) / {ELO_SCALE}))) / sum(played)")
-    return meetings.groupBy(F.col("target").alias("node")).agg(
+def _elo_step(k_factor: float) -> Callable[[DataFrame], DataFrame]:
+    """The step from one year's links, each with the rating of its source, to the new ratings."""
+
+    def rating_of(side: str) -> Column:
+        return F.max(F.when(F.col("source") == F.col(side), F.col("rating")))
+
+    sides = rating_of("target").alias("own"), rating_of("opponent").alias("other")
+    expected = F.col("played") / (1 + F.pow(10, (F.col("other") - F.col("own")) / ELO_SCALE))
+    surprise = F.sum(F.col("result") - expected) / F.sum("played")
+    figures = (
+        F.max(F.col("year").cast("int")).alias("match_year"),
         F.sum("played").alias("played"),
         (F.max("own") + F.coalesce(k_factor * surprise, F.lit(0.0))).alias("rating"),
     )
+    meeting = [F.col(name) for name in ("target", "opponent", "year", "played", "result")]
+    team = F.col("target").alias("node")
+    return lambda rated_links: rated_links.groupBy(meeting).agg(*sides).groupBy(team).agg(*figures)

@@ -16,10 +16,10 @@ from tallyworks.football.matches import (
     team_results,
     won,
 )
-from tallyworks.operators.joins import with_group_figures
+from tallyworks.operators.joins import group_figures
 from tallyworks.operators.leaders import extremes_with_ties
 from tallyworks.operators.ordered import SlicedOrder, with_rank
-from tallyworks.plans.lineage import materialize
+from tallyworks.plans.lineage import reusable
 
 
 def goal_difference_by_opponent(matches: DataFrame, team: str = DEFAULT_TEAM) -> DataFrame:
@@ -43,7 +43,7 @@ def pairing_totals(matches: DataFrame) -> DataFrame:
 
 def head_to_head_records(matches: DataFrame) -> DataFrame:
     """Each team's record against every opponent, marking its best and worst by goal difference."""
-    records = materialize(
+    records = reusable(
         team_appearances(between_two_teams(matches))
         .groupBy("team", "opponent")
         .agg(
@@ -56,7 +56,7 @@ def head_to_head_records(matches: DataFrame) -> DataFrame:
     )
     difference = F.col("goal_diff")
     bounds = F.max(difference).alias("best"), F.min(difference).alias("worst")
-    return with_group_figures(records, ["team"], *bounds).select(
+    return group_figures(records, ["team"], *bounds).attach(records).select(
         *records.columns,
         (difference == F.col("best")).alias("is_best"),
         (difference == F.col("worst")).alias("is_worst"),
@@ -65,7 +65,7 @@ def head_to_head_records(matches: DataFrame) -> DataFrame:
 
 def tournament_standings(matches: DataFrame) -> DataFrame:
     """A points table per tournament and year, placed by points, then goal difference, then goals."""
-    table = materialize(
+    table = reusable(
         team_appearances(dated(completed(matches)), "tournament")
         .groupBy("tournament", F.year("match_date").alias("match_year"), "team")
         .agg(

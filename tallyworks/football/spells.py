@@ -26,6 +26,13 @@ def participants(matches: DataFrame, tournament: str = WORLD_FINALS.include) ->
     return teams_in(matches.filter(F.lower("tournament") == tournament.lower()))
 
 
+def participant_defeats(
+    matches: DataFrame, since: str = DEFAULT_SINCE, tournament: str = WORLD_FINALS.include
+) -> DataFrame:
+    """The defeats from ``since`` on, in any tournament, of the teams that ever played this one."""
+    return Lookup(participants(matches, tournament), ["team"]).known(defeats(matches, since))
+
+
 def with_previous_defeat(losses: DataFrame) -> DataFrame:
     """Add the team's defeat before each one, and the ``period_days`` since; null for its first.
 
@@ -53,9 +60,8 @@ def longest_unbeaten_periods(
 
     Only teams that played the ``eligible`` tournament count, even if they did so before ``since``.
     """
-    losses = Lookup(participants(matches, eligible), ["team"]).known(defeats(matches, since))
     return (
-        with_previous_defeat(losses)
+        with_previous_defeat(participant_defeats(matches, since, eligible))
         .filter(F.col("period_days").isNotNull())
         .orderBy(F.desc("period_days"), F.desc("loss_date"), "team", "lost_to", "prev_lost_to")
         .limit(limit)

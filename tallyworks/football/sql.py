@@ -31,6 +31,31 @@ paired_goals AS (
     SELECT credited.*, tournament, country FROM credited JOIN matches USING (match_date, home_team, away_team))
 """
 
+RESULTS_WITH_DATES = f"{VIEWS} SELECT * FROM matches"
+
+RECENT_RESULTS = f"{RESULTS_WITH_DATES} WHERE match_date >= DATE '1980-01-01'"
+
+COMPLETED_RESULTS = """
+SELECT * FROM match_results WHERE home_team <> away_team AND home_score IS NOT NULL AND away_score IS NOT NULL
+"""
+
+CONTINENTAL_FINALS_RESULTS = """
+SELECT * FROM match_results WHERE tournament ILIKE '%uefa euro%' AND tournament NOT ILIKE '%qualification%'
+"""
+
+TEAM_RESULTS = f"""{VIEWS}
+SELECT match_date, home_team AS team, away_team AS opponent,
+       home_score AS goals_for, away_score AS goals_against
+FROM matches WHERE home_team = 'Serbia'
+UNION ALL
+SELECT match_date, away_team, home_team, away_score, home_score
+FROM matches WHERE away_team = 'Serbia' AND home_team IS DISTINCT FROM 'Serbia'
+"""
+
+TEAMS = f"{VIEWS} SELECT DISTINCT team FROM sides WHERE team IS NOT NULL"
+
+WORLD_FINALISTS = f"{TEAMS} AND lower(tournament) = 'fifa world cup'"
+
 TEAM_APPEARANCES = f"{VIEWS} SELECT * EXCLUDE (tournament) FROM sides"
 
 GOAL_DIFFERENCE_BY_OPPONENT = """
@@ -60,6 +85,8 @@ SELECT *, goal_diff = max(goal_diff) OVER (PARTITION BY team) AS is_best,
 FROM records
 """
 
+PAIRING_TOTALS = f"SELECT team, opponent, played, goal_diff FROM ({HEAD_TO_HEAD_RECORDS})"
+
 TOURNAMENT_STANDINGS = f"""{VIEWS},
 totals AS (
     SELECT tournament, year(match_date)::INTEGER AS match_year, team, count(*) AS played,
@@ -82,6 +109,12 @@ WINDOW recent AS (PARTITION BY team ORDER BY day RANGE BETWEEN 365 PRECEDING AND
        earlier AS (PARTITION BY team ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
+MATCH_SETTINGS = f"{VIEWS} SELECT * EXCLUDE (home_score, away_score) FROM matches"
+
+CREDITED_GOALS = f"{VIEWS} SELECT * FROM credited"
+
+PERFORMANCES = f"{VIEWS} SELECT *, count(*) AS goals FROM credited GROUP BY ALL"
+
 SCORER_GOALS_PER_MATCH = f"""{VIEWS}
 SELECT performances.*, tournament, country
 FROM (SELECT *, count(*) AS goals FROM credited GROUP BY ALL) AS performances
@@ -160,6 +193,10 @@ _FINALISTS_SINCE_1980 = """
 loss_date >= DATE '1980-01-01' AND team IN (SELECT team FROM sides WHERE lower(tournament) = 'fifa world cup')
 """
 
+DEFEATS = f"{VIEWS} SELECT * FROM defeats"
+
+FINALIST_DEFEATS = f"{DEFEATS} WHERE {_FINALISTS_SINCE_1980}"
+
 LONGEST_UNBEATEN_PERIODS = f"""
 SELECT * FROM ({_defeat_gaps(_FINALISTS_SINCE_1980)}) WHERE period_days IS NOT NULL
 ORDER BY period_days DESC, loss_date DESC, team, lost_to NULLS FIRST, prev_lost_to NULLS FIRST LIMIT 20

@@ -1,12 +1,12 @@
 """A regression for positive amounts that depend mostly on codes, such as a price on the product."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import Lookup
+from tallyworks.operators.joins import Lookup, group_figures
 from tallyworks.plans.lineage import materialize
 
 # An adjustment counts for half once it rests on this many rows.
@@ -23,43 +23,36 @@ class BackoffModel:
 
     levels: Sequence[Lookup]
     overall: float
-    adjustment: Lookup
+    adjustment: Lookup | None = None
 
     @classmethod
     def fit(
-        cls, training: DataFrame, target: str, levels: Sequence[Sequence[str]], traits: Sequence[str]
+        cls, training: DataFrame, target: str, levels: Sequence[Sequence[str]], traits: Sequence[str] = ()
     ) -> "BackoffModel":
-        """Learn from the rows with a positive ``target``, in one pass over them.
+        """Learn from the rows with a positive ``target``: one pass for all levels, and one for the traits.
 
         ``levels`` lists the groupings to try, the most specific first. A null code is no group.
         """
-        inputs = dict.fromkeys(column for grouping in [*levels, traits] for column in grouping)
-        cells = materialize(
-            training.filter(F.col(target) > 0)
-            .groupBy(*inputs)
-            .agg(F.count("*").alias("_rows"), F.sum(F.log(target)).alias("_log_sum"))
-        )
-        log_mean = F.sum("_log_sum") / F.sum("_rows")
-        tables = [
-            Lookup(cells.dropna(subset=list(keys)).groupBy(*keys).agg(log_mean.alias("_log_mean")), keys)
-            for keys in levels
-        ]
-        overall = cells.agg(log_mean).first()[0] or 0.0
-        unexplained = F.sum(F.col("_log_sum") - F.col("_rows") * F.col("_typical"))
-        factor = (unexplained / (F.sum("_rows") + _ADJUSTMENT_PRIOR_ROWS)).alias("_log_factor")
-        factors = _with_typical(cells, tables, overall).groupBy(*traits).agg(factor)
-        return cls(tables, overall, Lookup(factors, traits))
+        amounts = training.filter(F.col(target) > 0).withColumn("_log", F.log(target))
+        codes = dict.fromkeys(column for grouping in levels for column in grouping)
+        cells = materialize(amounts.groupBy(*codes).agg(F.count("*").alias("_rows"), F.sum("_log").alias("_log")))
+        log_mean = (F.sum("_log") / F.sum("_rows")).alias("_log_mean")
+        tables = [group_figures(cells.dropna(subset=list(keys)), keys, log_mean) for keys in levels]
+        model = cls(tables, cells.agg(log_mean).first()[0] or 0.0)
+        if not traits:
+            return model
+        factor = F.sum(F.col("_log") - F.log("_typical")) / (F.count("*") + _ADJUSTMENT_PRIOR_ROWS)
+        factors = model.predict(amounts, "_typical").groupBy(*traits).agg(factor.alias("_log_factor"))
+        return replace(model, adjustment=Lookup(materialize(factors), traits, stored=True))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a prediction that is always positive and finite, whatever is null or unseen."""
-        known = self.adjustment.attach(_with_typical(rows, self.levels, self.overall))
-        prediction = F.exp(F.col("_typical") + F.coalesce("_log_factor", F.lit(0.0)))
-        return known.select(*rows.columns, prediction.alias(name))
-
-
-def _with_typical(rows: DataFrame, levels: Sequence[Lookup], overall: float) -> DataFrame:
-    attached = rows
-    for depth, level in enumerate(levels):
-        attached = level.attach(attached, prefix=f"_level{depth}")
-    typical = F.coalesce(*(f"_level{depth}_log_mean" for depth in range(len(levels))), F.lit(overall))
-    return attached.select(*rows.columns, typical.alias("_typical"))
+        known, means = rows, []
+        for depth, level in enumerate(self.levels):
+            known = level.attach(known, prefix=f"_level{depth}")
+            means.append(f"_level{depth}_log_mean")
+        log_prediction = F.coalesce(*means, F.lit(self.overall))
+        if self.adjustment:
+            known = self.adjustment.attach(known)
+            log_prediction += F.coalesce("_log_factor", F.lit(0.0))
+        return known.select(*rows.columns, F.exp(log_prediction).alias(name))

@@ -4,18 +4,22 @@ Nodes and links stay distributed throughout. Lineage is cut in shared storage as
 so a lost executor costs at most a few of them.
 """
 
+from collections.abc import Callable
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks import settings
 from tallyworks.operators.joins import HotKeys, Lookup
 from tallyworks.plans.lineage import checkpoint, materialize
-from tallyworks.plans.sizing import fits_broadcast
+from tallyworks.plans.sizing import measured_bytes
 
 _ENDS = ("source", "target")
 _STEPS_PER_COMPACTION = 8
+_MIN_NODE_BYTES_PER_PARTITION = 100_000
 
 
 class Network:
@@ -27,8 +31,11 @@ class Network:
     """
 
     def __init__(self, links: DataFrame, nodes: DataFrame, sort_by: str = "source"):
-        self._hot = None if fits_broadcast(nodes) else HotKeys(links, ["source"])
-        partitions = settings.shuffle_partitions(links.sparkSession)
+        spark = links.sparkSession
+        node_bytes = measured_bytes(nodes)
+        self._hot = None if node_bytes <= settings.broadcast_bytes(spark) else HotKeys(links, ["source"])
+        # Every iteration pays for every partition, so a small network gets few of them.
+        partitions = min(2 + node_bytes // _MIN_NODE_BYTES_PER_PARTITION, settings.shuffle_partitions(spark))
         if self._hot is None:
             divided = links.repartition(partitions, "target")
         else:
@@ -36,7 +43,7 @@ class Network:
         self._links = divided.sortWithinPartitions(sort_by)
 
     def __enter__(self) -> "Network":
-        self._links.persist().count()
+        self._links.persist().write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *_) -> None:
@@ -62,12 +69,12 @@ def pagerank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
     """
     links = materialize(links)
     ends = links.select(F.col("source").alias("node"), "weight").union(links.select("target", F.lit(0)))
-    nodes = Lookup(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), ["node"])
-    even_share = 1 / max(nodes.table.count(), 1)
-    share = F.coalesce(F.try_divide("weight", "outgoing"), F.lit(0.0))
-    shares = nodes.attach(links, on=["source"]).select("source", "target", share.alias("share"))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    even_share = 1 / max(nodes.count(), 1)
+    share = F.coalesce(F.try_divide("weight", "outgoing"), F.lit(0.0)).alias("share")
+    shares = Lookup(nodes, ["node"], stored=True).attach(links, on=["source"]).select(*_ENDS, share)
 
-    scores = nodes.table.select("node", F.lit(even_share).alias("score"))
+    scores = nodes.select("node", F.lit(even_share).alias("score"))
     inflow = F.sum(F.col("share") * F.col("score")).alias("inflow")
     with Network(shares, scores) as network:
         for _ in range(iterations):
@@ -85,58 +92,88 @@ def shortest_chains(links: DataFrame, start: str) -> DataFrame:
     The parent is the smallest node one step closer. Each step follows only the links of the nodes
     that the step before reached. ``links`` is read once per step, so it should be a scan.
     """
-    reached = links.sparkSession.range(1, numPartitions=1).select(
+    reached = frontier = links.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("node"), F.lit(0).alias("distance"), F.lit(None).cast("string").alias("parent")
     )
-    frontier = Lookup(reached, ["node"])
     for distance in count(1):
         stepped = (
-            frontier.known(links, on=["source"])
+            Lookup(frontier, ["node"], stored=True)
+            .known(links, on=["source"])
             .groupBy(F.col("target").alias("node"))
             .agg(F.lit(distance).alias("distance"), F.min("source").alias("parent"))
         )
-        frontier = Lookup(stepped.join(reached, "node", "left_anti"), ["node"])
-        if frontier.table.isEmpty():
+        frontier = materialize(stepped.join(reached, "node", "left_anti"))
+        if frontier.isEmpty():
             return reached
-        reached = reached.unionByName(frontier.table)
+        reached = reached.unionByName(frontier)
         if distance % _STEPS_PER_COMPACTION == 0:
+            # A search this deep is in a thin tail, where links into reached nodes are dead weight.
             reached = materialize(reached)
+            links = materialize(Lookup(reached, ["node"], stored=True).unknown(links, on=["target"]))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` with a ``component`` that it shares with all nodes that it is linked to.
 
-    Direction is ignored, and a link from a node to itself makes a lone node known. Each step merges
-    every node into its neighbour of lowest hash and drops the links inside merged nodes. A fresh hash
-    per step removes a constant share of the nodes whatever their names, so even a long chain takes
-    only a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    Direction is ignored, and a link from a node to itself makes a lone node known. In each step every
+    task finds the groups within its own links, every node is merged into the member of lowest hash that
+    any task offers it, and links inside merged nodes are dropped. A fresh hash per step removes a
+    constant share of the nodes whatever their names, so even a long chain takes only a logarithmic
+    number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    links = materialize(_undirected(links))
-    remaining = links.filter(F.col("source") != F.col("target"))
-    merges = []
-    while not remaining.isEmpty():
-        ends = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in _ENDS]
-        lowest = remaining.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ends).alias("lowest"))
-        merge = Lookup(lowest.groupBy("node").agg(F.min("lowest")["node"].alias("merged")), ["node"])
-        merges.append(merge)
-        moved = merge.attach(merge.attach(remaining, ["source"], "source_"), ["target"], "target_")
+    node_type = dict(links.dtypes)["source"]
+    find_groups = _group_finder(settings.task_rows(links.sparkSession))
+    remaining, merges = materialize(_undirected(links)), []
+    while not merges or not remaining.isEmpty():
+        hashed = remaining.withColumns({f"{end}_hash": F.xxhash64(F.lit(len(merges)), end) for end in _ENDS})
+        offers = hashed.mapInArrow(find_groups, f"node {node_type}, merged {node_type}, hash bigint")
+        best = materialize(offers.groupBy("node").agg(F.min_by("merged", "hash").alias("merged")))
+        merges.append(Lookup(best, ["node"], stored=True))
+        moved = merges[-1].attach(merges[-1].attach(remaining, ["source"], "source_"), ["target"], "target_")
         merged = moved.select(F.col("source_merged").alias("source"), F.col("target_merged").alias("target"))
         remaining = materialize(_undirected(merged.filter(F.col("source") != F.col("target"))))
 
     # Resolving the merges from the last to the first keeps every join as small as its step.
-    later = None
-    for merge in reversed(merges):
-        later = merge if later is None else Lookup(_follow(merge.table, later), ["node"])
-    nodes = links.select(F.explode(F.array(*_ENDS)).alias("node")).distinct()
-    labelled = nodes.withColumn("merged", F.col("node"))
-    return (_follow(labelled, later) if later else labelled).withColumnRenamed("merged", "component")
+    labels = merges.pop()
+    while merges:
+        followed = labels.attach(merges.pop().table, on=["merged"], prefix="next_")
+        labels = Lookup(followed.select("node", F.coalesce("next_merged", "merged").alias("merged")), ["node"])
+    return labels.table.withColumnRenamed("merged", "component")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
     return links.select(F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target")).distinct()
 
 
-def _follow(labelled: DataFrame, merge: Lookup) -> DataFrame:
-    followed = merge.attach(labelled, on=["merged"], prefix="next_")
-    return followed.select("node", F.coalesce("next_merged", "merged").alias("merged"))
+def _group_finder(chunk_rows: int) -> Callable:
+    # Closures are shipped with the task, so executors need not have this package installed.
+    def groups_within(links):
+        names = pa.chunked_array(links["source"].chunks + links["target"].chunks).combine_chunks()
+        nodes = names.dictionary_encode()
+        hashes = np.empty(len(nodes.dictionary), dtype=np.int64)
+        hashes[nodes.indices] = np.concatenate([links["source_hash"], links["target_hash"]])
+        by_hash = np.argsort(hashes)
+        source, target = np.argsort(by_hash)[nodes.indices].reshape(2, -1)
+
+        # Union-find on arrays: hang each link's higher root under its lower one, then flatten the trees.
+        root = np.arange(len(by_hash))
+        while (root[source] != root[target]).any():
+            np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+            while (root != root[root]).any():
+                root = root[root]
+        lowest = by_hash[root]
+        return pa.record_batch(
+            {"node": nodes.dictionary.take(by_hash), "merged": nodes.dictionary.take(lowest), "hash": hashes[lowest]}
+        )
+
+    def find_groups(batches):
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_rows:
+                yield groups_within(pa.Table.from_batches(chunk))
+                chunk = []
+        if chunk:
+            yield groups_within(pa.Table.from_batches(chunk))
+
+    return find_groups

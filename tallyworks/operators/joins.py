@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks import settings
-from tallyworks.plans.lineage import materialize
-from tallyworks.plans.sizing import fits_broadcast
+from tallyworks.plans.lineage import reusable
+from tallyworks.plans.sizing import fits_broadcast, reads_little
 
 # Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsplit.
 MAX_HOT_KEYS = 1000
@@ -31,19 +31,7 @@ class HotKeys:
     def __init__(self, df: DataFrame, keys: Sequence[str], piece_column: str = "_piece"):
         self.keys = list(keys)
         self.piece_column = piece_column
-        piece_rows = settings.task_rows(df.sparkSession)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
-        hottest = (
-            df.select(F.struct(*keys).alias("_hot_key"))
-            .sample(fraction, seed=0)
-            .groupBy("_hot_key")
-            .agg(F.ceil(F.count("*") / (piece_rows * fraction)).cast("int").alias("_pieces"))
-            .filter(F.col("_pieces") > 1)
-            .orderBy(F.desc("_pieces"))
-            .limit(MAX_HOT_KEYS)
-        )
-        found = hottest.collect()
-        self._pieces = df.sparkSession.createDataFrame(found, hottest.schema) if found else None
+        self._pieces = None if reads_little(df) else _pieces_of_hot_keys(df, keys)
 
     def __bool__(self) -> bool:
         return self._pieces is not None
@@ -72,6 +60,22 @@ class HotKeys:
         return marked.select(*df.columns, piece.alias(self.piece_column))
 
 
+def _pieces_of_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    piece_rows = settings.task_rows(df.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
+    hottest = (
+        df.sample(fraction, seed=0)
+        .groupBy(F.struct(*keys).alias("_hot_key"))
+        .agg(F.ceil(F.count("*") / (piece_rows * fraction)).cast("int").alias("_pieces"))
+        .filter(F.col("_pieces") > 1)
+        .orderBy(F.desc("_pieces"))
+        .limit(MAX_HOT_KEYS)
+    )
+    # Collecting fixes the choice, which both sides of a join must share.
+    found = hottest.collect()
+    return df.sparkSession.createDataFrame(found, hottest.schema) if found else None
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)`` for an inner, left, right or full join, with hot keys split.
 
@@ -94,16 +98,18 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured, to be joined to many rows.
+    """A table with one row per key, to be joined to many rows. Null is a key like any other.
 
-    A table within the broadcast limit is sent to the rows, which then need no shuffle at all. A larger
-    one is joined by shuffle, with the hot keys of the rows split. Null is a key like any other.
+    The table is computed once, unless it is ``stored`` already, and measured. Within the broadcast limit
+    it is sent to the rows, which then need no shuffle at all. A larger one is joined by shuffle, with
+    the hot keys of the rows split. A table that reads very little is left to Spark's own size check.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = materialize(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
+        self.table = table if stored else reusable(table)
         self.keys = list(keys)
-        self._small = fits_broadcast(self.table)
+        self._tiny = reads_little(self.table)
+        self._fits = not self._tiny and fits_broadcast(self.table)
 
     def by(self, keys: Sequence[str]) -> "Lookup":
         """The same stored table under another unique key."""
@@ -132,13 +138,15 @@ class Lookup:
         row_key = F.struct(*(F.col(column).alias(key) for column, key in zip(on or self.keys, self.keys)))
         keyed = rows.withColumn("_key", row_key)
         table = self.table.select(F.struct(*self.keys).alias("_key"), *values)
-        if self._small:
+        if self._tiny:
+            return keyed.join(table, "_key", how).drop("_key")
+        if self._fits:
             return keyed.join(F.broadcast(table), "_key", how).drop("_key")
         hot = HotKeys(keyed, ["_key"])
         pieces = hot.replicate(table).hint("merge")
         return hot.split(keyed).join(pieces, ["_key", "_piece"], how).drop("_key", "_piece")
 
 
-def with_group_figures(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Add aggregates of each row's group, as a window over the group would, without gathering it."""
-    return Lookup(df.groupBy(*keys).agg(*figures), keys).attach(df)
+def group_figures(df: DataFrame, keys: Sequence[str], *figures: Column) -> Lookup:
+    """Aggregates of each group. Attached to the rows, they replace a window without gathering a group."""
+    return Lookup(df.groupBy(*keys).agg(*figures), keys)

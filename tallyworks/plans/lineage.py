@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.plans.sizing import reads_little
 from tallyworks.sources.filesystem import Folder
 
 
@@ -40,6 +41,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """Make ``df`` cheap to use more than once: store it, unless computing it again is cheaper still."""
+    return df if reads_little(df) else materialize(df)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint: the cheaper cut for rows that are read whole."""
     context = df.sparkSession.sparkContext

@@ -1,4 +1,4 @@
-"""The size check that stands before every broadcast of a table that grows with the data."""
+"""The size checks that decide whether a table is broadcast, sampled or stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,13 @@ _FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 48
 
 
+def reads_little(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is too little to repay an extra job. This only lists files."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return input_bytes <= settings.small_input_bytes(df.sparkSession)
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Scan ``df`` and add up the memory that its rows would take in a join's hash table.
 

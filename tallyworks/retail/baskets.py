@@ -11,7 +11,7 @@ from tallyworks import settings
 from tallyworks.operators.cooccurrence import top_partners
 from tallyworks.operators.joins import Lookup
 from tallyworks.operators.ordered import with_position
-from tallyworks.plans.lineage import materialize
+from tallyworks.plans.lineage import materialize, reusable
 
 
 def coded_baskets(purchases: DataFrame) -> tuple[DataFrame, Lookup]:
@@ -21,7 +21,7 @@ def coded_baskets(purchases: DataFrame) -> tuple[DataFrame, Lookup]:
     """
     bought = purchases.select("user_id", "product_id").dropna()
     numbered = with_position(bought.select("product_id").distinct(), ["product_id"], "item")
-    catalogue = Lookup(numbered, ["product_id"])
+    catalogue = Lookup(numbered, ["product_id"], stored=True)
     contents = catalogue.attach(bought).select(F.col("user_id").alias("basket"), "item").distinct()
     return materialize(contents), catalogue.by(["item"])
 
@@ -29,7 +29,7 @@ def coded_baskets(purchases: DataFrame) -> tuple[DataFrame, Lookup]:
 def products_bought_together(purchases: DataFrame, limit: int = 5) -> DataFrame:
     """For each product, the others with most buyers in common. Ties go to the smaller id."""
     contents, catalogue = coded_baskets(purchases)
-    named = catalogue.attach(catalogue.attach(materialize(top_partners(contents, limit))), ["partner"], "other_")
+    named = catalogue.attach(catalogue.attach(reusable(top_partners(contents, limit))), ["partner"], "other_")
     return named.select("product_id", "place", "other_product_id", F.col("shared").alias("shared_buyers"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.retail import amount_model, baskets, favourites, products, recommendations, segments, spending
+from tallyworks.sources.csv_files import with_headings
 from tallyworks.sources.schemas import PURCHASES
 from tallyworks.sources.tables import read_table
 
@@ -11,6 +12,11 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PURCHASES)
 
 
+def purchases_with_headings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases under the headings of their CSV files, ready for export."""
+    return with_headings(_purchases(spark, data_dir), PURCHASES)
+
+
 def customer_average_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean purchase of each single customer."""
     return spending.customer_average_spend(_purchases(spark, data_dir))

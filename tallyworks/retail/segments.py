@@ -1,18 +1,15 @@
 """Customer segments by k-means over the shares of the product categories that each customer buys."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.evaluation import Evaluated
+from tallyworks.operators.clustering import k_means
 from tallyworks.plans.lineage import materialize
 
 # Every centre has one coordinate per category and is sent to every task in each iteration.
 MAX_CATEGORIES = 10_000
 
-_MAX_ATTEMPTS = 10
-
 
 def category_profiles(purchases: DataFrame) -> tuple[DataFrame, list[int]]:
     """Each customer's ``sales`` and ``profile`` of shares, and the categories that the shares stand for."""
@@ -40,34 +37,10 @@ def customer_segments(purchases: DataFrame, segments: int = 6, seed: int = 0) ->
     """Put each customer into a ``segment``. The report gives each segment's size and centre."""
     profiles, categories = category_profiles(purchases)
     profiles = materialize(profiles)
-    points = materialize(profiles.groupBy("profile").count())
-    possible = points.limit(segments).count()
-    if possible > 1:
-        assigned = _fit(_with_features(points), possible, seed).transform(_with_features(profiles))
-    else:
-        assigned = profiles.withColumn("segment", F.lit(0))
-
-    category = F.get(F.lit(categories).cast("array<int>"), F.col("position"))
-    centre = F.map_from_entries(F.sort_array(F.collect_list(F.struct(category, "share"))))
-    report = (
-        assigned.select("segment", F.posexplode("profile").alias("position", "share"))
-        .groupBy("segment", "position")
-        .agg(F.count("*").alias("customers"), F.avg("share").alias("share"))
-        .groupBy("segment", "customers")
-        .agg(centre.alias("centre"))
-    )
-    return Evaluated(assigned.select("user_id", "sales", "segment"), report)
-
-
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Cluster weighted points, starting afresh with a wider search whenever a cluster ends up empty."""
-    for attempt in range(_MAX_ATTEMPTS):
-        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=2e-3)
-        model = k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
-        if all(model.summary.clusterSizes):
-            return model
-    raise RuntimeError(f"k-means left a segment empty in each of {_MAX_ATTEMPTS} attempts")
-
-
-def _with_features(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", array_to_vector(F.col("profile")))
+    clustering = k_means(profiles, "user_id", "profile", segments, seed)
+    summary = [
+        (segment, size, dict(zip(categories, mean)))
+        for segment, (size, mean) in enumerate(zip(clustering.sizes.tolist(), clustering.means.tolist()))
+    ]
+    report = purchases.sparkSession.createDataFrame(summary, "segment int, customers bigint, centre map<int, double>")
+    return Evaluated(profiles.select("user_id", "sales", clustering.label("profile").alias("segment")), report)

@@ -1,5 +1,10 @@
 """DuckDB SQL that states, in the plainest form, what the retail queries return. The tests compare them."""
 
+PURCHASES_WITH_HEADINGS = """
+FROM purchases AS exported(User_ID, Product_ID, Gender, Age, Occupation, City_Category,
+                           Stay_In_Current_City_Years, Marital_Status, Product_Category, Purchase)
+"""
+
 CUSTOMER_AVERAGE_SPEND = """
 SELECT user_id, occupation, city_category, avg(purchase) AS avg_purchase
 FROM purchases WHERE marital_status = 0 GROUP BY ALL

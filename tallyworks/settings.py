@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyworks.broadcastBytes"
+SMALL_INPUT_BYTES = "spark.tallyworks.smallInputBytes"
 TASK_ROWS = "spark.tallyworks.taskRows"
 
 
@@ -11,6 +12,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def small_input_bytes(spark: SparkSession) -> int:
+    """The size on disk up to which an input is not worth sampling, measuring or storing."""
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(8 * 1024 * 1024)))
+
+
 def task_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may get before the key is split."""
     return int(spark.conf.get(TASK_ROWS, "200000"))

@@ -24,8 +24,11 @@ STRICT_HEADER = {**RFC_4180, "header": True, "enforceSchema": False}
 # For values that hold line breaks. Spark can then no longer split a file among tasks.
 LINE_BREAKS = {"multiLine": True}
 
-# Also tells a quoted empty string from an empty field, by naming a Unicode noncharacter as the null.
-LOSSLESS = {**LINE_BREAKS, "nullValue": "￿"}
+# Tells a quoted empty string from an empty field, by naming a Unicode noncharacter as the null.
+QUOTED_EMPTY_IS_TEXT = {"nullValue": "\uffff"}
+
+# Reads back exactly what ``write_csv`` was given.
+LOSSLESS = {**LINE_BREAKS, **QUOTED_EMPTY_IS_TEXT}
 
 
 def read_csv_strings(spark: SparkSession, path: str, table: Table, options: CsvOptions = None) -> DataFrame:

@@ -15,7 +15,9 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 def has_fields(line: Column, count: int) -> Column:
     """Whether a line is exactly ``count`` well-quoted fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    pattern = rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z"
+    return F.when(line.contains('"'), line.rlike(pattern)).otherwise(commas == count - 1)
 
 
 def split_fields(lines: DataFrame, table: Table) -> DataFrame:

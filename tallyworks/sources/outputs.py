@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyworks.plans.unions import union_all
 from tallyworks.sources.filesystem import Folder
 
 # Put into a folder after its data. A folder without it may be incomplete and is written again.
@@ -59,9 +59,8 @@ def deliver_reports(reports: Mapping[str, DataFrame], output_dir: str) -> dict[s
 
 def stack_reports(reports: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Put reports into one table, named in ``report``, with null in the ``columns`` that one lacks."""
-    named = (report.withColumn("report", F.lit(name)) for name, report in reports.items())
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
-    return stacked.select("report", *columns)
+    named = [report.withColumn("report", F.lit(name)) for name, report in reports.items()]
+    return union_all(named).select("report", *columns)
 
 
 def append_missing(df: DataFrame, path: str, id_column: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.schemas import EMPLOYEES
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_table, table_from_rows
 from tallyworks.staff import salaries
 
 
@@ -11,6 +11,11 @@ def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EMPLOYEES)
 
 
+def checked_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employees under their declared schema. A null fails the query."""
+    return table_from_rows(spark, _employees(spark, data_dir), EMPLOYEES)
+
+
 def salary_rank_in_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's place by salary in their sector."""
     return salaries.with_salary_rank(_employees(spark, data_dir))

@@ -6,64 +6,91 @@ are worked out on the distinct salaries or groups instead, and then looked up fo
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.copies import split_repeats
-from tallyworks.operators.joins import Lookup, with_group_figures
-from tallyworks.operators.ordered import SlicedOrder, with_previous, with_quantile_band, with_rank
-from tallyworks.plans.lineage import materialize
+from tallyworks.operators.joins import Lookup, group_figures
+from tallyworks.operators.ordered import SlicedOrder, with_previous, with_quantile_band, with_running_totals
+from tallyworks.plans.lineage import materialize, reusable
 from tallyworks.sources.schemas import EMPLOYEES
 from tallyworks.sources.tables import table_from_rows
 
 # What orders employees who earn the same.
 TIE_BREAK = ("full_name", "birth_year", "faculty")
 
-_HIGHEST_FIRST = SlicedOrder(keys=["sector"], slice_column="salary_band", columns=["salary"], descending=True)
+_LEVEL = ("sector", "salary")
+_HIGHEST_FIRST = SlicedOrder(keys=["sector"], slice_column="band", columns=["salary"], descending=True)
 
 
 def with_salary_rank(employees: DataFrame) -> DataFrame:
     """Add ``salary_rank``: 1 plus the number of people in the sector who earn more."""
-    ranked = with_rank(with_quantile_band(employees, "salary", "salary_band"), _HIGHEST_FIRST, "salary_rank")
-    return ranked.select(*employees.columns, F.col("salary_rank").cast("int"))
+    ranks = _with_rank(_salary_levels(employees)).select(*_LEVEL, "salary_rank")
+    return Lookup(ranks, _LEVEL).attach(employees)
+
+
+def with_salary_gap(employees: DataFrame) -> DataFrame:
+    """Add ``salary_gap``: the distance to the next person up in the sector, and 0 at the top.
+
+    Among equal earners only the last in ``TIE_BREAK`` order has a gap, and of identical rows only one.
+    """
+    identified = _identified(employees)
+    steps = _with_step(_salary_levels(identified, _last_earner())).select(*_LEVEL, "last_earner", "step")
+    return Lookup(steps, _LEVEL).attach(identified).select(*employees.columns, _salary_gap())
 
 
 def with_birth_year_peers(employees: DataFrame) -> DataFrame:
     """Add ``peers``: the people in the sector who were born in the same year, the employee included."""
-    return with_group_figures(employees, ["sector", "birth_year"], F.count("*").alias("peers"))
+    return _peers(employees).attach(employees)
 
 
 def with_faculty_average(employees: DataFrame) -> DataFrame:
     """Add ``faculty_avg_salary``: the mean salary of everyone who finished the same faculty."""
-    return with_group_figures(employees, ["faculty"], F.avg("salary").alias("faculty_avg_salary"))
+    return _faculty_averages(employees).attach(employees)
 
 
-def with_salary_gap(employees: DataFrame) -> DataFrame:
-    """Add ``salary_gap``: the distance to the next person up in the sector, and 0 at the top.
+def salary_report(spark: SparkSession, rows: DataFrame | Iterable[Sequence]) -> DataFrame:
+    """All four figures for each employee. Rows with a null or a wrong type are refused."""
+    employees = _identified(table_from_rows(spark, rows, EMPLOYEES))
+    levels = _with_step(_with_rank(reusable(_salary_levels(employees, _last_earner()))))
+    report = Lookup(levels.select(*_LEVEL, "salary_rank", "last_earner", "step"), _LEVEL).attach(employees)
+    report = _faculty_averages(employees).attach(_peers(employees).attach(report))
+    return report.select(*EMPLOYEES.columns, "salary_rank", "peers", "faculty_avg_salary", _salary_gap())
 
-    Among equal earners only the last in ``TIE_BREAK`` order has a gap, and of identical rows only one.
-    """
-    person = F.struct(*TIE_BREAK)
-    levels = (
-        with_quantile_band(employees, "salary", "salary_band")
-        .groupBy("sector", "salary_band", "salary")
-        .agg(F.max(person).alias("last_person"))
-    )
-    steps = with_previous(levels, _HIGHEST_FIRST, {"next_salary": "salary"}).drop("salary_band")
-
-    distinct, repeats = split_repeats(employees)
-    step_up = F.when(person == F.col("last_person"), F.col("next_salary") - F.col("salary"))
-    return (
-        Lookup(steps, ["sector", "salary"])
-        .attach(distinct)
-        .select(*employees.columns, F.coalesce(step_up, F.lit(0.0)).alias("salary_gap"))
-        .unionByName(repeats.withColumn("salary_gap", F.lit(0.0)))
-    )
 
+def _peers(employees: DataFrame) -> Lookup:
+    return group_figures(employees, ["sector", "birth_year"], F.count("*").alias("peers"))
 
-def salary_report(spark: SparkSession, rows: DataFrame | Iterable[Sequence]) -> DataFrame:
-    """All four figures for each employee. Rows with a null or a wrong type are refused."""
-    # The gap is the only figure that shuffles employees, so it goes first and is stored for the others.
-    employees = materialize(with_salary_gap(table_from_rows(spark, rows, EMPLOYEES)))
-    report = with_faculty_average(with_birth_year_peers(with_salary_rank(employees)))
-    return report.select(*EMPLOYEES.columns, "salary_rank", "peers", "faculty_avg_salary", "salary_gap")
+
+def _faculty_averages(employees: DataFrame) -> Lookup:
+    return group_figures(employees, ["faculty"], F.avg("salary").alias("faculty_avg_salary"))
+
+
+def _identified(employees: DataFrame) -> DataFrame:
+    """Tell identical rows apart by a ``row_id``. It is stored, so that every later pass sees the same."""
+    return materialize(employees.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def _salary_levels(employees: DataFrame, *figures: Column) -> DataFrame:
+    """One row per sector and salary, with the number of its ``earners``."""
+    banded = with_quantile_band(employees, "salary", "band")
+    return banded.groupBy(*_LEVEL, "band").agg(F.count("*").alias("earners"), *figures)
+
+
+def _last_earner() -> Column:
+    return F.max_by("row_id", F.struct(*TIE_BREAK, "row_id")).alias("last_earner")
+
+
+def _with_rank(levels: DataFrame) -> DataFrame:
+    counted = with_running_totals(levels, _HIGHEST_FIRST, {"people": F.col("earners")})
+    rank = F.col("people_so_far") - F.col("earners") + 1
+    return counted.select(*levels.columns, rank.cast("int").alias("salary_rank"))
+
+
+def _with_step(levels: DataFrame) -> DataFrame:
+    stacked = with_previous(levels, _HIGHEST_FIRST, {"next_salary": "salary"})
+    return stacked.withColumn("step", F.col("next_salary") - F.col("salary"))
+
+
+def _salary_gap() -> Column:
+    step_up = F.when(F.col("row_id") == F.col("last_earner"), F.col("step"))
+    return F.coalesce(step_up, F.lit(0.0)).alias("salary_gap")

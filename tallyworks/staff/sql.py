@@ -8,6 +8,8 @@ coalesce(lead(salary) OVER (PARTITION BY sector ORDER BY salary, full_name, birt
     AS salary_gap
 """
 
+CHECKED_EMPLOYEES = "SELECT * FROM employees"
+
 SALARY_RANK_IN_SECTOR = f"SELECT *, {_RANK} FROM employees"
 
 BIRTH_YEAR_PEERS = f"SELECT *, {_PEERS} FROM employees"

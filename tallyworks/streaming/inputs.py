@@ -1,5 +1,7 @@
 """Streams of arriving files under a declared schema."""
 
+from typing import Literal, get_args
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -7,11 +9,11 @@ from tallyworks.sources.csv_files import STRICT_HEADER, with_declared_types
 from tallyworks.sources.filesystem import Folder
 from tallyworks.sources.schemas import TEXT, Table
 
-FORMATS = ("parquet", "csv", "text")
+FileFormat = Literal["parquet", "csv", "text"]
 
 
 def stream_files(
-    spark: SparkSession, path: str, table: Table, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: Table, file_format: FileFormat = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the files that are in a folder or arrive there later, oldest file first.
 
@@ -34,4 +36,4 @@ def stream_files(
         return with_declared_types(fields.toDF(*table.columns), table)
     if file_format == "text":
         return reader.text(path).toDF("line")
-    raise ValueError(f"Unknown file format {file_format!r}; expected one of {FORMATS}")
+    raise ValueError(f"Unknown file format {file_format!r}; expected one of {get_args(FileFormat)}")

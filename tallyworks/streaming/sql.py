@@ -3,8 +3,6 @@
 from tallyworks.football import sql as football
 from tallyworks.vehicles import sql as vehicles
 
-PAIRING_TOTALS = f"SELECT team, opponent, played, goal_diff FROM ({football.HEAD_TO_HEAD_RECORDS})"
-
 UNBEATEN_PERIODS = f"""{football.VIEWS},
 spaced AS (
     SELECT *, loss_date - lag(loss_date) OVER (PARTITION BY team ORDER BY loss_date) AS days

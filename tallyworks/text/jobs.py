@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.plans.lineage import cached
+from tallyworks.sources.outputs import deliver_reports, stack_reports
 from tallyworks.sources.text_files import read_lines
 from tallyworks.text import lines, vocabulary
 
@@ -21,3 +23,17 @@ def text_report(spark: SparkSession, path: str, term: str = lines.DEFAULT_TERM)
 def word_counts(spark: SparkSession, path: str) -> DataFrame:
     """How often each word occurs."""
     return vocabulary.word_counts(read_lines(spark, path))
+
+
+def word_reports(
+    spark: SparkSession, path: str, output_dir: str, terms: Sequence[str] = lines.DEFAULT_TERMS
+) -> DataFrame:
+    """Write the term and word counts under ``output_dir`` from one reading of the files, and return both."""
+    with cached(read_lines(spark, path).select("line")) as text:
+        planned = {
+            "term_lines": lines.term_line_counts(text, terms),
+            "word_counts": vocabulary.word_counts(text).orderBy("word"),
+        }
+        delivered = deliver_reports(planned, output_dir)
+    columns = ["name", "figure"]
+    return stack_reports({name: report.toDF(*columns) for name, report in delivered.items()}, columns)

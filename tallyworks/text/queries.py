@@ -26,6 +26,26 @@ def text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.text_summary(_notes(spark, data_dir), "line_id")
 
 
+def line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line count and the first line. No line is split into words for it."""
+    return text_summary(spark, data_dir).select("line_count", "first_line")
+
+
+def max_words_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest number of words on one line."""
+    return text_summary(spark, data_dir).select("max_words")
+
+
+def words_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each line and its number of words."""
+    return lines.with_word_count(_notes(spark, data_dir)).drop("line")
+
+
+def word_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for every word of every line."""
+    return vocabulary.word_occurrences(_notes(spark, data_dir), "line_id")
+
+
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs."""
     return vocabulary.word_counts(_notes(spark, data_dir))

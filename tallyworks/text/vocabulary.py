@@ -64,8 +64,9 @@ def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
         word_occurrences(lines.withColumn("tier", F.spark_partition_id() % tiers), "tier")
         .groupBy("tier")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("total"))
+        # Spark fails when it combines no sketches at all. With a constant key it then has no group.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total"))
-        .filter(F.col("total") > 0)
     )
     estimates = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {most_words}))"), "total")
     return estimates.filter(F.col("count") >= F.col("total") * (0.75 * share)).select(

@@ -1,4 +1,4 @@
-"""All vehicle reports as one job, from raw registration files."""
+"""The vehicle reports, loads and exports as whole jobs, from paths to paths."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,8 @@ from tallyworks.plans.lineage import cached
 from tallyworks.sources.csv_lines import with_unsigned_numbers
 from tallyworks.sources.outputs import deliver_reports, stack_reports
 from tallyworks.sources.schemas import VEHICLES
-from tallyworks.sources.text_files import read_lines
-from tallyworks.vehicles import reports
-from tallyworks.vehicles.exports import read_export_as_text
+from tallyworks.sources.text_files import read_lines, read_numbered_lines
+from tallyworks.vehicles import exports, reports
 
 # Which columns of each report become the name, detail and figure of the overview.
 _OVERVIEW_COLUMNS = {
@@ -35,7 +34,7 @@ def vehicle_reports(
 
     The files are parsed as CSV once for all reports, and read once more as plain lines.
     """
-    records = with_unsigned_numbers(read_export_as_text(spark, path), VEHICLES)
+    records = with_unsigned_numbers(exports.read_export_as_text(spark, path), VEHICLES)
     with cached(records.select("county", "city", "model_year", "make", "model")) as vehicles:
         counties = reports.newest_and_oldest_county(vehicles)
         planned = {
@@ -50,3 +49,24 @@ def vehicle_reports(
         delivered = deliver_reports(planned, output_dir)
     overview = {name: report.withColumnsRenamed(_OVERVIEW_COLUMNS[name]) for name, report in delivered.items()}
     return stack_reports(overview, ["name", "detail", "figure"])
+
+
+def load_vehicles(spark: SparkSession, exports_path: str, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load a folder of export files into a vehicle table. New files must sort after the earlier ones."""
+    return exports.load_export(read_numbered_lines(spark, exports_path), table_path, quarantine_path).table
+
+
+def upsert_vehicles(
+    spark: SparkSession, stock_path: str, exports_path: str, registry_path: str, quarantine_path: str
+) -> DataFrame:
+    """Merge a folder of export files into the registry, which the first run fills from Parquet stock."""
+    registry = exports.store_registry(spark.read.schema(VEHICLES.schema).parquet(stock_path), registry_path)
+    return exports.upsert_registry(registry, read_numbered_lines(spark, exports_path), quarantine_path).table
+
+
+def export_vehicles(
+    spark: SparkSession, table_path: str, output_dir: str, single_file: bool = False
+) -> DataFrame:
+    """Write a Parquet table of vehicles to a CSV folder, in place of an earlier export."""
+    vehicles = spark.read.schema(VEHICLES.schema).parquet(table_path)
+    return exports.write_export(vehicles, output_dir, single_file)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.profile import column_profile
 from tallyworks.plans.lineage import scratch_folder
+from tallyworks.sources.csv_lines import with_unsigned_numbers
 from tallyworks.sources.schemas import VEHICLE_LINES, VEHICLES
 from tallyworks.sources.tables import read_table
 from tallyworks.vehicles import exports, range_model, reports
@@ -23,6 +24,31 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, VEHICLE_LINES)
 
 
+def typed_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export lines read leniently, with null for malformed numbers."""
+    return with_unsigned_numbers(exports.text_records(_lines(spark, data_dir)), VEHICLES)
+
+
+def raw_line_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The third comma-separated piece of every raw line."""
+    return reports.with_raw_city(_lines(spark, data_dir)).select("line_id", "city")
+
+
+def registrations_of_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registrations of the default make."""
+    return reports.registrations_of_make(_vehicles(spark, data_dir))
+
+
+def county_model_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean model year of each county."""
+    return reports.county_model_years(_vehicles(spark, data_dir))
+
+
+def vehicle_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registration with its age in the report year."""
+    return reports.with_age(_vehicles(spark, data_dir), REPORT_YEAR)
+
+
 def top_cities_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cities with most raw lines that mention the default make."""
     return reports.top_cities_from_raw_lines(_lines(spark, data_dir))

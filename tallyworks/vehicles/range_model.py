@@ -7,11 +7,15 @@ from tallyworks.operators.backoff import BackoffModel
 from tallyworks.operators.evaluation import Evaluated, absolute_errors
 
 # From the most telling description of a vehicle to the least.
-LEVELS = (("make", "model", "electric_vehicle_type"), ("model",), ("electric_vehicle_type",))
+LEVELS = (
+    ("make", "model", "electric_vehicle_type", "model_year"),
+    ("make", "model"),
+    ("electric_vehicle_type",),
+)
 
 
 def electric_range_imputation(vehicles: DataFrame, test_every: int = 5) -> Evaluated:
-    """Predict every registration's range from its make, model and type, adjusted for its model year.
+    """Predict every registration's range from its make, model, type and model year.
 
     ``row_role`` is ``missing`` without a range above 0, ``test`` if the vehicle id is divisible by
     ``test_every``, and otherwise ``train``. The report gives the mean absolute error on the test rows,
@@ -20,7 +24,7 @@ def electric_range_imputation(vehicles: DataFrame, test_every: int = 5) -> Evalu
     held_out = F.when(F.col("dol_vehicle_id") % test_every == 0, "test").otherwise("train")
     rows = vehicles.withColumn("row_role", F.when(F.col("electric_range") > 0, held_out).otherwise("missing"))
     training = rows.filter(F.col("row_role") == "train")
-    model = BackoffModel.fit(training, "electric_range", LEVELS, traits=["model_year"])
+    model = BackoffModel.fit(training, "electric_range", LEVELS)
     predicted = model.predict(rows, "predicted_range").select(
         "dol_vehicle_id", "make", "model", "model_year", "electric_range", "row_role", "predicted_range"
     )

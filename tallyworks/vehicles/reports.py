@@ -15,14 +15,17 @@ DEFAULT_MODEL = "MODEL 3"
 SMALL_COUNTY = 10
 
 
+def with_raw_city(lines: DataFrame) -> DataFrame:
+    """Add each raw line's ``city`` by counting commas. A quoted comma before it shifts the field."""
+    return lines.withColumn("city", comma_piece(F.col("line"), VEHICLES.columns.index("city")))
+
+
 def top_cities_from_raw_lines(lines: DataFrame, term: str = DEFAULT_MAKE, limit: int = 5) -> DataFrame:
-    """The cities of most raw lines that contain ``term``: a quick look that parses no CSV.
+    """The cities of most raw lines that contain ``term`` in any field.
 
-    The term may match in any field, and a quoted comma shifts the city. ``cities_by_make`` is exact.
+    This is a quick look that parses no CSV; ``cities_by_make`` gives the exact answer.
     """
-    city = comma_piece(F.col("line"), VEHICLES.columns.index("city"))
-    mentions = lines.filter(F.col("line").contains(term)).select(city.alias("city"))
-    return _vehicles_per_city(mentions).limit(limit)
+    return _vehicles_per_city(with_raw_city(lines.filter(F.col("line").contains(term)))).limit(limit)
 
 
 def registrations_of_make(vehicles: DataFrame, make: str = DEFAULT_MAKE) -> DataFrame:
@@ -69,15 +72,20 @@ def top_county_by_model_share(
     return model_share_by_county(vehicles, model, more_than).limit(1).select("county", "share_pct")
 
 
+def with_age(vehicles: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Add each vehicle's ``age`` in years, which is negative for next year's models."""
+    return vehicles.withColumn("age", age_in_years(F.col("model_year"), as_of_year))
+
+
 def model_average_age(vehicles: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """The number and mean age of each make and model, youngest first, by default as of this year.
 
     Vehicles of unknown year are counted, but have no part in the mean.
     """
-    age = age_in_years(F.col("model_year"), as_of_year)
     return (
-        vehicles.groupBy("make", "model")
-        .agg(F.count("*").alias("vehicles"), F.avg(age).alias("avg_age"))
+        with_age(vehicles, as_of_year)
+        .groupBy("make", "model")
+        .agg(F.count("*").alias("vehicles"), F.avg("age").alias("avg_age"))
         .orderBy("avg_age", "make", "model")
     )
 

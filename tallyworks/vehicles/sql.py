@@ -3,11 +3,15 @@
 from tallyworks.sources.schemas import BIGINT, TEXT, VEHICLES
 from tallyworks.sources.sql import fields_of, number_in
 
+RAW_LINE_CITIES = "SELECT line_id, string_split(line, ',')[3] AS city FROM vehicle_lines"
+
 TOP_CITIES_FROM_RAW_LINES = """
 SELECT string_split(line, ',')[3] AS city, count(*) AS vehicles
 FROM vehicle_lines WHERE contains(line, 'BMW') GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST LIMIT 5
 """
 
+REGISTRATIONS_OF_MAKE = "SELECT * FROM vehicles WHERE make = 'BMW'"
+
 CITIES_BY_MAKE = "SELECT city, count(*) AS vehicles FROM vehicles WHERE make = 'BMW' GROUP BY city"
 
 COUNTY_MODEL_YEARS = "SELECT county, avg(model_year) AS avg_model_year FROM vehicles GROUP BY county"
@@ -29,6 +33,8 @@ TOP_COUNTY_BY_MODEL_SHARE = f"""
 SELECT county, share_pct FROM ({MODEL_SHARE_BY_COUNTY}) ORDER BY share_pct DESC, county NULLS FIRST LIMIT 1
 """
 
+VEHICLE_AGES = "SELECT *, 2025 - model_year::BIGINT AS age FROM vehicles"
+
 MODEL_AVERAGE_AGE = """
 SELECT make, model, count(*) AS vehicles, avg(2025 - model_year) AS avg_age FROM vehicles GROUP BY ALL
 """
@@ -97,8 +103,10 @@ SELECT dol_vehicle_id, county, city, model_year, make, model, NULL
 FROM vehicles ANTI JOIN winners USING (dol_vehicle_id)
 """
 
+TYPED_REGISTRATIONS = f"SELECT {_TYPED_COLUMNS} FROM ({REGISTRATIONS_AS_TEXT})"
+
 # Lets a statement about the vehicles table run on the raw lines instead.
-VEHICLES_FROM_LINES = f"WITH vehicles AS (SELECT {_TYPED_COLUMNS} FROM ({REGISTRATIONS_AS_TEXT}))"
+VEHICLES_FROM_LINES = f"WITH vehicles AS ({TYPED_REGISTRATIONS})"
 
 VEHICLE_REPORTS = f"""{VEHICLES_FROM_LINES}
 SELECT 'raw_city' AS report, city AS name, NULL::VARCHAR AS detail, vehicles::DOUBLE AS figure

@@ -1,6 +1,9 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,7 +30,13 @@ def spark():
 @pytest.fixture
 def at_scale(spark):
     """Shrink the library's limits, so that small tables take the paths meant for large, skewed ones."""
-    limits = {settings.BROADCAST_BYTES: "0", settings.TASK_ROWS: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        settings.SMALL_INPUT_BYTES: "-1",
+        settings.BROADCAST_BYTES: "0",
+        settings.TASK_ROWS: "7",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
     for name, value in limits.items():
         spark.conf.set(name, value)
     yield
@@ -42,6 +51,27 @@ def either_scale(request):
         request.getfixturevalue("at_scale")
 
 
+@pytest.fixture
+def stop_once():
+    """A context in which the run must die at the given call of a function: before it, or just ``after``."""
+
+    @contextmanager
+    def stopping(owner, name, at_call=1, after=False):
+        original, calls = getattr(owner, name), count(1)
+
+        def fragile(*args, **kwargs):
+            if next(calls) != at_call:
+                return original(*args, **kwargs)
+            if after:
+                original(*args, **kwargs)
+            raise RuntimeError("stopped by the test")
+
+        with patch.object(owner, name, fragile), pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

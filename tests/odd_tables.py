@@ -1,11 +1,9 @@
 """Small tables full of nulls, ties, repeats and hot keys. All values, broken ones too, are made up for the tests."""
 
-import csv
-import io
 import random
 
 from tallyworks.sources import schemas
-from tests.support import numbered, write_table
+from tests.support import csv_line, numbered, write_table
 
 TEAMS = ["Serbia"] * 6 + ["serbia", "Serbia ", "Avaland", "Borovia", "Čistria", 'The "Isles", North', "", None]
 TEAMS += ["Ｚenda", "\U0001d400tlas", "Dunmark", "Elbonia"]
@@ -47,12 +45,6 @@ def write_odd_tables(folder, seed: int = 7) -> str:
     return str(folder)
 
 
-def csv_line(fields) -> str:
-    buffer = io.StringIO()
-    csv.writer(buffer, lineterminator="").writerow(fields)
-    return buffer.getvalue()
-
-
 def _with_copies(dice, rows: list) -> list:
     """Repeat some rows once, and one row until its copies are a quarter of the table."""
     rows = rows + dice.sample(rows, len(rows) // 10) + [dice.choice(rows)] * (len(rows) // 3)

@@ -1,14 +1,20 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
+from datetime import date
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyworks.sources.schemas import TABLES, Table
 from tallyworks.sources.tables import table_path
@@ -26,6 +32,11 @@ def frame(spark, table: Table, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
+def rows_frame(spark, rows, columns: str) -> DataFrame:
+    """Rows under columns given as DDL. Going through Arrow spares the test the start of Python workers."""
+    return frame(spark, Table("rows", StructType.fromDDL(columns), ()), rows)
+
+
 def write_table(folder, table: Table, rows) -> None:
     pq.write_table(arrow_table(table, rows), table_path(folder, table))
 
@@ -39,6 +50,36 @@ def numbered(lines, first_id=1, file_name="lines.txt") -> list[tuple]:
     return [(line_id, file_name, line) for line_id, line in enumerate(lines, first_id)]
 
 
+def csv_line(fields) -> str:
+    buffer = io.StringIO()
+    csv.writer(buffer, lineterminator="").writerow(fields)
+    return buffer.getvalue()
+
+
+def write_lines(file: Path, lines) -> str:
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(file)
+
+
+def rows_in_file_order(folder: Path) -> list[dict]:
+    return [row for file in sorted(folder.glob("part-*")) for row in pq.read_table(file).to_pylist()]
+
+
+def valid_date(text: str | None) -> date | None:
+    try:
+        parsed = date.fromisoformat(text or "")
+    except ValueError:
+        return None
+    return parsed if parsed.isoformat() == text else None
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 

@@ -19,18 +19,32 @@ from tallyworks.vehicles import sql as vehicles_sql
 from tests.support import assert_matches_sql
 
 STATED_IN_SQL = {
+    football.results_with_dates: football_sql.RESULTS_WITH_DATES,
+    football.recent_results: football_sql.RECENT_RESULTS,
+    football.completed_results: football_sql.COMPLETED_RESULTS,
+    football.continental_finals_results: football_sql.CONTINENTAL_FINALS_RESULTS,
+    football.team_results: football_sql.TEAM_RESULTS,
+    football.teams: football_sql.TEAMS,
     football.team_appearances: football_sql.TEAM_APPEARANCES,
     football.goal_difference_by_opponent: football_sql.GOAL_DIFFERENCE_BY_OPPONENT,
     football.best_and_worst_opponents: football_sql.BEST_AND_WORST_OPPONENTS,
+    football.pairing_totals: football_sql.PAIRING_TOTALS,
     football.head_to_head_records: football_sql.HEAD_TO_HEAD_RECORDS,
     football.tournament_standings: football_sql.TOURNAMENT_STANDINGS,
     football.team_recent_form: football_sql.TEAM_RECENT_FORM,
+    football.match_settings: football_sql.MATCH_SETTINGS,
+    football.credited_goals: football_sql.CREDITED_GOALS,
+    football.performances: football_sql.PERFORMANCES,
+    football.scorer_totals: football_sql.SCORER_TOTALS,
     football.scorer_goals_per_match: football_sql.SCORER_GOALS_PER_MATCH,
     football.hat_tricks: football_sql.HAT_TRICKS,
     football.top_scorers: football_sql.TOP_SCORERS,
     football.top_scorers_with_ties: football_sql.TOP_SCORERS_WITH_TIES,
     football.scorer_careers: football_sql.SCORER_CAREERS,
     football.goal_result_reconciliation: football_sql.GOAL_RESULT_RECONCILIATION,
+    football.defeats: football_sql.DEFEATS,
+    football.world_finalists: football_sql.WORLD_FINALISTS,
+    football.finalist_defeats: football_sql.FINALIST_DEFEATS,
     football.defeat_gaps: football_sql.DEFEAT_GAPS,
     football.longest_unbeaten_periods: football_sql.LONGEST_UNBEATEN_PERIODS,
     football.unbeaten_match_runs: football_sql.UNBEATEN_MATCH_RUNS,
@@ -39,6 +53,11 @@ STATED_IN_SQL = {
     football.scorer_totals_backfill: football_sql.SCORER_TOTALS,
     football.match_results_load: football_sql.MATCH_RESULTS_LOAD,
     football.match_results_upsert: football_sql.MATCH_RESULTS_UPSERT,
+    vehicles.typed_registrations: vehicles_sql.TYPED_REGISTRATIONS,
+    vehicles.raw_line_cities: vehicles_sql.RAW_LINE_CITIES,
+    vehicles.registrations_of_make: vehicles_sql.REGISTRATIONS_OF_MAKE,
+    vehicles.county_model_years: vehicles_sql.COUNTY_MODEL_YEARS,
+    vehicles.vehicle_ages: vehicles_sql.VEHICLE_AGES,
     vehicles.top_cities_from_raw_lines: vehicles_sql.TOP_CITIES_FROM_RAW_LINES,
     vehicles.cities_by_make: vehicles_sql.CITIES_BY_MAKE,
     vehicles.newest_and_oldest_county: vehicles_sql.NEWEST_AND_OLDEST_COUNTY,
@@ -51,6 +70,7 @@ STATED_IN_SQL = {
     vehicles.vehicles_csv_export: vehicles_sql.VEHICLES_CSV_EXPORT,
     vehicles.vehicle_export_load: vehicles_sql.VEHICLE_EXPORT_LOAD,
     vehicles.vehicle_registry_upsert: vehicles_sql.VEHICLE_REGISTRY_UPSERT,
+    retail.purchases_with_headings: retail_sql.PURCHASES_WITH_HEADINGS,
     retail.customer_average_spend: retail_sql.CUSTOMER_AVERAGE_SPEND,
     retail.top_spending_occupations: retail_sql.TOP_SPENDING_OCCUPATIONS,
     retail.gender_spend_gap: retail_sql.GENDER_SPEND_GAP,
@@ -72,8 +92,13 @@ STATED_IN_SQL = {
     text.lines_containing_term: text_sql.LINES_CONTAINING_TERM,
     text.term_line_counts: text_sql.TERM_LINE_COUNTS,
     text.text_summary: text_sql.TEXT_SUMMARY,
+    text.line_summary: text_sql.LINE_SUMMARY,
+    text.max_words_per_line: text_sql.MAX_WORDS_PER_LINE,
+    text.words_per_line: text_sql.WORDS_PER_LINE,
+    text.word_occurrences: text_sql.WORD_OCCURRENCES,
     text.word_counts: text_sql.WORD_COUNTS,
     text.word_count_lookup: text_sql.WORD_COUNT_LOOKUP,
+    staff.checked_employees: staff_sql.CHECKED_EMPLOYEES,
     staff.salary_rank_in_sector: staff_sql.SALARY_RANK_IN_SECTOR,
     staff.birth_year_peers: staff_sql.BIRTH_YEAR_PEERS,
     staff.faculty_average_salary: staff_sql.FACULTY_AVERAGE_SALARY,
@@ -83,7 +108,7 @@ STATED_IN_SQL = {
     enrolment.electives_with_students: enrolment_sql.ELECTIVES_WITH_STUDENTS,
     enrolment.enrolment_both_sides: enrolment_sql.ENROLMENT_BOTH_SIDES,
     enrolment.enrolment_matched_pairs: enrolment_sql.ENROLMENT_MATCHED_PAIRS,
-    streaming.stream_goal_difference: streaming_sql.PAIRING_TOTALS,
+    streaming.stream_goal_difference: football_sql.PAIRING_TOTALS,
     streaming.stream_unbeaten_periods: streaming_sql.UNBEATEN_PERIODS,
     streaming.stream_model_share: streaming_sql.MODEL_SHARE_FROM_LINES,
     streaming.stream_gender_spend_gap: retail_sql.GENDER_SPEND_GAP,
