@@ -7,7 +7,8 @@ for a course that nobody chose it is the likeliest hot key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import balanced_join
+from tallyworks.operators.joins import balanced_join, group_figures
+from tallyworks.plans.lineage import reusable
 
 STUDENT_KEY = "student_id"
 
@@ -30,3 +31,17 @@ def enrolment_both_sides(students: DataFrame, electives: DataFrame) -> DataFrame
 def matched_pairs(students: DataFrame, electives: DataFrame, elective_key: str) -> DataFrame:
     """Only the matches, for electives that call the student's id ``elective_key``. Both ids are kept."""
     return balanced_join(students, electives.withColumn(STUDENT_KEY, F.col(elective_key)), [STUDENT_KEY])
+
+
+def course_enrolment_counts(students: DataFrame, electives: DataFrame) -> DataFrame:
+    """Per course: the different known ``students`` who chose it, and the ``unknown_ids`` on its list.
+
+    The empty placeholder is neither, so a course that nobody chose is listed with two zeros.
+    """
+    choices = reusable(electives.select("course_id", STUDENT_KEY).distinct())
+    enrolled = group_figures(students, [STUDENT_KEY], F.lit(True).alias("known")).attach(choices)
+    named = F.col(STUDENT_KEY) != ""
+    return enrolled.groupBy("course_id").agg(
+        F.count_if(named & F.col("known")).alias("students"),
+        F.count_if(named & F.col("known").isNull()).alias("unknown_ids"),
+    )

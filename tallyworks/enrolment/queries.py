@@ -31,3 +31,8 @@ def enrolment_matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     students, electives = _tables(spark, data_dir)
     elective_key = "elective_student_id"
     return lists.matched_pairs(students, electives.withColumnRenamed("student_id", elective_key), elective_key)
+
+
+def course_enrolment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many known and unknown students chose each course."""
+    return lists.course_enrolment_counts(*_tables(spark, data_dir))

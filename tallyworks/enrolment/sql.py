@@ -11,3 +11,9 @@ ENROLMENT_BOTH_SIDES = f"SELECT {_COLUMNS} FROM students FULL JOIN electives USI
 ENROLMENT_MATCHED_PAIRS = f"""
 SELECT {_COLUMNS}, electives.student_id AS elective_student_id FROM students JOIN electives USING (student_id)
 """
+
+COURSE_ENROLMENT_COUNTS = """
+SELECT course_id, count(DISTINCT nullif(students.student_id, '')) AS students,
+       count(DISTINCT nullif(electives.student_id, '')) FILTER (students.student_id IS NULL) AS unknown_ids
+FROM electives LEFT JOIN students ON students.student_id = electives.student_id GROUP BY course_id
+"""

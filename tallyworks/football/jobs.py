@@ -59,7 +59,8 @@ def top_scorers(
     """Save the top scorers of each finals of a tournament as one CSV file, and return them."""
     goals, matches = _goals_and_matches(spark, goals_path, results_path, csv_options)
     ranked = scorers.top_scorers(goals, matches, Competition(tournament), min_year, places, keep_ties)
-    report = checkpoint(ranked)
+    # A few rows per edition fit one task. Sorting there fixes the file's order, which merging does not.
+    report = checkpoint(ranked.repartition(1).sortWithinPartitions(scorers.top_scorers_order()))
     write_csv(report, output_dir, single_file=True)
     return report
 

@@ -6,7 +6,7 @@ Jobs that store something do so in a new scratch folder and return what they sto
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.football import deliveries, matches, network, outcome_model, ratings, records, scorers, spells
+from tallyworks.football import deliveries, matches, network, outcome_model, quality, ratings, records, scorers, spells
 from tallyworks.football.backfill import ScorerTotalsTable
 from tallyworks.football.summaries import scorers_from_summaries, store_yearly_summaries
 from tallyworks.plans.lineage import scratch_folder
@@ -82,6 +82,11 @@ def tournament_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.tournament_standings(_results(spark, data_dir))
 
 
+def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How home sides fare in each tournament, as hosts and on neutral ground."""
+    return records.home_advantage(_results(spark, data_dir))
+
+
 def team_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's form over the 365 days before each of its match days."""
     return records.team_recent_form(_results(spark, data_dir))
@@ -127,6 +132,11 @@ def top_scorers_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorers.top_scorers(_goals(spark, data_dir), _results(spark, data_dir), keep_ties=True)
 
 
+def top_scorers_across_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top scorers of every world finals, with the goals in all host countries added up."""
+    return scorers.top_scorers_across_hosts(_goals(spark, data_dir), _results(spark, data_dir))
+
+
 def scorer_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The career figures of every scorer."""
     return scorers.scorer_careers(_goals(spark, data_dir))
@@ -134,7 +144,17 @@ def scorer_careers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goal_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the goals on record compare with the score of each match."""
-    return scorers.goal_result_reconciliation(_goals(spark, data_dir), _results(spark, data_dir))
+    return quality.goal_result_reconciliation(_goals(spark, data_dir), _results(spark, data_dir))
+
+
+def conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches whose result rows disagree."""
+    return quality.conflicting_results(_results(spark, data_dir))
+
+
+def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of team names, each with the usual one."""
+    return quality.team_name_variants(_results(spark, data_dir))
 
 
 def defeats(spark: SparkSession, data_dir: str) -> DataFrame:

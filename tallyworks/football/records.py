@@ -85,6 +85,22 @@ def tournament_standings(matches: DataFrame) -> DataFrame:
     return placed.select(*table.columns, F.col("place").cast("int"))
 
 
+def home_advantage(matches: DataFrame) -> DataFrame:
+    """How the side listed at home fares in each tournament, apart for matches that it really hosted."""
+    margin = F.col("home_score").cast("bigint") - F.col("away_score")
+    return (
+        completed(matches)
+        .groupBy("tournament", (F.col("country") == F.col("home_team")).alias("is_host"))
+        .agg(
+            F.count("*").alias("played"),
+            F.count_if(margin > 0).alias("home_wins"),
+            F.count_if(margin == 0).alias("draws"),
+            F.count_if(margin < 0).alias("away_wins"),
+            F.avg(margin).alias("avg_margin"),
+        )
+    )
+
+
 def team_recent_form(matches: DataFrame, days: int = 365) -> DataFrame:
     """For each team and match day: its record over the ``days`` before, and the days it has rested.
 

@@ -1,6 +1,6 @@
 """Who scored: goals per match, hat-tricks, top scorers and careers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.football.matches import (
@@ -14,6 +14,7 @@ from tallyworks.football.matches import (
 )
 from tallyworks.functions.measures import longest_gap
 from tallyworks.functions.parsing import flag_is_unset
+from tallyworks.operators.joins import HotKeys
 from tallyworks.operators.leaders import top_ranked
 
 HAT_TRICK = 3
@@ -43,7 +44,11 @@ def scorer_goals_per_match(goals: DataFrame, matches: DataFrame) -> DataFrame:
     Goals are counted before the join. A result that is listed twice therefore repeats the row, where
     joining first would double the goals and invent hat-tricks.
     """
-    return performances(goals).join(match_settings(matches), list(MATCH_KEY))
+    results = match_settings(matches).filter(has_match_key())
+    # The goals are down to a row per scorer by now, but a result may be repeated any number of times.
+    repeated = HotKeys(results, MATCH_KEY, "piece")
+    paired = repeated.replicate(performances(goals)).join(repeated.split(results), [*MATCH_KEY, "piece"])
+    return paired.drop("piece")
 
 
 def hat_tricks(
@@ -91,10 +96,32 @@ def top_scorers(
     return (
         top_ranked(totals, ["tournament", "match_year"], order, places, F.dense_rank, "scorer_rank")
         .select("scorer", "team", "goals", "scorer_rank", "match_year", "tournament", "country")
-        .orderBy("match_year", F.desc("goals"), "scorer", "tournament", "country", "team")
+        .orderBy(top_scorers_order())
     )
 
 
+def top_scorers_order() -> list[Column | str]:
+    """The order of the top scorers report. The last three columns only settle ties."""
+    return ["match_year", F.desc("goals"), "scorer", "tournament", "country", "team"]
+
+
+def top_scorers_across_hosts(
+    goals: DataFrame, matches: DataFrame, competition: Competition = WORLD_FINALS, places: int = 2
+) -> DataFrame:
+    """The leading scorers of each edition as an award would count them, with equal totals sharing a place.
+
+    Unlike in ``top_scorers``, goals in all host countries add up, and a repeated result counts once.
+    """
+    played = with_dates(competition.matches_in(matches)).select(*MATCH_KEY, "tournament").distinct()
+    totals = (
+        performances(goals)
+        .join(played, list(MATCH_KEY))
+        .groupBy("tournament", F.year("match_date").alias("match_year"), "scorer", "team")
+        .agg(F.sum("goals").alias("goals"))
+    )
+    return top_ranked(totals, ["tournament", "match_year"], [F.desc("goals")], places, F.rank, "scorer_rank")
+
+
 def scorer_careers(goals: DataFrame) -> DataFrame:
     """Per team and scorer: goals, scoring matches, hat-tricks, first and last goal and longest drought."""
     # A scorer's set of dates is bounded by the calendar, however many goals there are.
@@ -111,34 +138,3 @@ def scorer_careers(goals: DataFrame) -> DataFrame:
             longest_gap(scoring_days)["days"].alias("longest_drought_days"),
         )
     )
-
-
-def goal_result_reconciliation(goals: DataFrame, matches: DataFrame) -> DataFrame:
-    """Compare the goals on record with the score of each match found in either table.
-
-    ``no_result`` marks goals that the scorer reports lose and ``repeated_result`` goals that they
-    multiply. The tables are stacked and aggregated once, which needs no join.
-    """
-    score_total = F.col("home_score").cast("bigint") + F.col("away_score")
-    results = with_dates(matches).select(*MATCH_KEY, F.lit(True).alias("is_result"), score_total.alias("score"))
-    scored = with_dates(goals).select(*MATCH_KEY, F.lit(False).alias("is_result"))
-    result_rows = F.count_if("is_result")
-    compared = (
-        results.unionByName(scored, allowMissingColumns=True)
-        .filter(has_match_key())
-        .groupBy(*MATCH_KEY)
-        .agg(
-            result_rows.alias("result_rows"),
-            F.count_if(~F.col("is_result")).alias("goal_rows"),
-            F.when(result_rows == 1, F.max("score")).alias("score_total"),
-        )
-    )
-    status = (
-        F.when(F.col("result_rows") == 0, "no_result")
-        .when(F.col("result_rows") > 1, "repeated_result")
-        .when(F.col("score_total").isNull(), "no_score")
-        .when(F.col("goal_rows") == F.col("score_total"), "agrees")
-        .when(F.col("goal_rows") == 0, "no_goals")
-        .otherwise("differs")
-    )
-    return compared.withColumn("status", status)

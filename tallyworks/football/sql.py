@@ -98,6 +98,13 @@ SELECT *, rank() OVER (PARTITION BY tournament, match_year
 FROM totals
 """
 
+HOME_ADVANTAGE = f"""
+SELECT tournament, country = home_team AS is_host, count(*) AS played,
+       count(*) FILTER (home_score > away_score) AS home_wins, count(*) FILTER (home_score = away_score) AS draws,
+       count(*) FILTER (home_score < away_score) AS away_wins, avg(home_score::BIGINT - away_score) AS avg_margin
+FROM ({COMPLETED_RESULTS}) GROUP BY ALL
+"""
+
 TEAM_RECENT_FORM = f"""{VIEWS}
 SELECT DISTINCT team, match_date,
        count(*) OVER recent AS recent_played,
@@ -147,6 +154,17 @@ TOP_SCORERS = _top_scorers("goals DESC, scorer NULLS FIRST")
 
 TOP_SCORERS_WITH_TIES = _top_scorers("goals DESC")
 
+TOP_SCORERS_ACROSS_HOSTS = f"""{VIEWS},
+played AS (
+    SELECT DISTINCT match_date, home_team, away_team, tournament FROM matches
+    WHERE tournament ILIKE '%fifa world cup%' AND tournament NOT ILIKE '%qualification%'),
+totals AS (
+    SELECT tournament, year(match_date)::INTEGER AS match_year, scorer, team, count(*) AS goals
+    FROM credited JOIN played USING (match_date, home_team, away_team) GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY tournament, match_year ORDER BY goals DESC)::INTEGER AS scorer_rank
+FROM totals QUALIFY scorer_rank <= 2
+"""
+
 SCORER_CAREERS = f"""{VIEWS},
 performances AS (
     SELECT *, count(*) AS scored FROM credited WHERE scorer IS NOT NULL AND match_date IS NOT NULL GROUP BY ALL),
@@ -177,6 +195,20 @@ SELECT *, CASE WHEN result_rows = 0 THEN 'no_result'
 FROM compared WHERE match_date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
 """
 
+CONFLICTING_RESULTS = f"""{VIEWS}
+SELECT match_date, home_team, away_team, count(*) AS result_rows,
+       count(DISTINCT (home_score, away_score, tournament, country)) AS versions,
+       count(DISTINCT (home_score, away_score)) > 1 AS scores_differ
+FROM matches WHERE match_date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
+GROUP BY ALL HAVING versions > 1
+"""
+
+TEAM_NAME_VARIANTS = f"""{VIEWS},
+spellings AS (SELECT team, lower(trim(team, ' ')) AS plain, count(*) AS appearances FROM sides GROUP BY ALL),
+usual AS (SELECT plain, first(team ORDER BY appearances DESC, team) AS usual_name FROM spellings GROUP BY plain)
+SELECT team, appearances, usual_name FROM spellings JOIN usual USING (plain) WHERE team <> usual_name
+"""
+
 
 def _defeat_gaps(condition: str) -> str:
     return f"""{VIEWS}

@@ -92,6 +92,7 @@ def _giant_candidates(patterns: DataFrame, limit: int) -> DataFrame:
     offered = smallest.select(F.col("item").alias("partner"), F.explode(bits).alias("bit"))
     overlapping = wanted.join(offered, "bit").select("pattern", "partner").distinct()
     best = top_ranked(overlapping, ["pattern"], [-_shared_giants("pattern", "partner"), "partner"], limit + 1)
+    # This is at most ``limit + 1`` rows for each of the 1,023 patterns, whatever the data.
     candidates = items.join(F.broadcast(best), "pattern").filter(F.col("item") != F.col("partner"))
     return candidates.select("item", "partner", F.lit(0).alias("shared"))
 

@@ -72,8 +72,8 @@ def _pieces_of_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .limit(MAX_HOT_KEYS)
     )
     # Collecting fixes the choice, which both sides of a join must share.
-    found = hottest.collect()
-    return df.sparkSession.createDataFrame(found, hottest.schema) if found else None
+    found = hottest.toArrow()
+    return df.sparkSession.createDataFrame(found, hottest.schema) if found.num_rows else None
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

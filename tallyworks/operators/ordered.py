@@ -5,6 +5,7 @@ sort order, named by a column that never decreases along it, such as a date or a
 slice is sorted on its own, and only one row per slice travels on to connect it to its neighbours.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -117,5 +118,6 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
     for range_id, size, last_serial in sorted(extents):
         numbered += size
         shifts[range_id] = numbered - last_serial
-    shift = F.lit([shifts.get(range_id, 0) for range_id in range(max(shifts, default=0) + 1)])
+    listed = [shifts.get(range_id, 0) for range_id in range(max(shifts, default=0) + 1)]
+    shift = F.from_json(F.lit(json.dumps(listed)), "array<bigint>")
     return ranges.select(*df.columns, (F.col("_serial") + F.get(shift, F.col("_range"))).alias(name))

@@ -16,6 +16,7 @@ from tallyworks.operators.joins import Lookup
 from tallyworks.operators.leaders import top_ranked
 from tallyworks.operators.ordered import SlicedOrder, with_position, with_running_totals
 from tallyworks.plans.lineage import materialize
+from tallyworks.plans.unions import union_all
 from tallyworks.retail.baskets import coded_baskets
 
 MIN_PRODUCTS_TO_HIDE_ONE = 5
@@ -34,65 +35,66 @@ def with_hidden_flag(contents: DataFrame) -> DataFrame:
     return counted.select("basket", "item", hidden.alias("hidden"))
 
 
-class Recommender:
-    """Learns from distinct pairs of ``basket`` and ``item``, and recommends items to those baskets."""
-
-    def __init__(self, contents: DataFrame, neighbours: int = 10):
-        self._contents = contents
-        buyers = contents.groupBy("item").agg(F.count("*").alias("buyers"))
-        self._charts = Lookup(with_position(buyers, [F.desc("buyers"), "item"], "chart_place"), ["chart_place"])
-        closest = top_partners(contents, neighbours).groupBy("item")
-        similar = closest.agg(F.collect_list(F.struct("partner", "shared")).alias("neighbours"))
-        self._similar = Lookup(similar.join(self._charts.table.drop("chart_place"), "item"), ["item"])
-
-    def recommend(self, limit: int) -> DataFrame:
-        """Each basket's ``limit`` best new items, by ``place``."""
-        neighbours = self._similar.attach(self._contents).select("basket", "buyers", F.inline("neighbours"))
-        vote = F.floor(F.col("shared") / (F.col("buyers") + 1) * _VOTE_PARTS)
-        votes = neighbours.select("basket", F.col("partner").alias("item"), vote.alias("vote"))
-        return self._best_new(self._best_sellers(limit).unionByName(votes, allowMissingColumns=True), limit)
-
-    def recommend_best_sellers(self, limit: int) -> DataFrame:
-        """The baseline: each basket's ``limit`` new items with most buyers."""
-        return self._best_new(self._best_sellers(limit), limit)
-
-    def _best_sellers(self, limit: int) -> DataFrame:
-        # However many of them a basket holds already, this many best sellers leave enough new ones.
-        depths = self._contents.groupBy("basket").agg((F.count("*") + limit).alias("depth"))
-        listed = self._charts.attach(repeat_rows(depths, F.col("depth"), "chart_place"))
-        return listed.filter(F.col("item").isNotNull()).select("basket", "item", "chart_place", F.lit(0).alias("vote"))
-
-    def _best_new(self, candidates: DataFrame, limit: int) -> DataFrame:
-        new = (
-            candidates.unionByName(self._contents.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-            .groupBy("basket", "item")
-            .agg(F.sum("vote").alias("votes"), F.min("chart_place").alias("chart_place"), F.max("owned").alias("owned"))
-            .filter(F.col("owned").isNull())
-        )
-        order = [F.desc("votes"), F.asc_nulls_last("chart_place"), "item"]
-        return top_ranked(new, ["basket"], order, limit).select("basket", "place", "item")
+def sales_chart(contents: DataFrame) -> Lookup:
+    """Each ``item`` with its ``buyers`` and its ``chart_place``: most buyers first, then smallest item."""
+    buyers = contents.groupBy("item").agg(F.count("*").alias("buyers"))
+    return Lookup(with_position(buyers, [F.desc("buyers"), "item"], "chart_place"), ["item"], stored=True)
+
+
+def recommend(contents: DataFrame, chart: Lookup, limit: int, neighbours: int = 10) -> DataFrame:
+    """Each basket's ``limit`` best new items, by ``place``, from distinct pairs of basket and item."""
+    closest = top_partners(contents, neighbours).groupBy("item")
+    similar = Lookup(closest.agg(F.collect_list(F.struct("partner", "shared")).alias("closest")), ["item"])
+    vote = F.floor(F.col("shared") / (F.col("buyers") + 1) * _VOTE_PARTS)
+    votes = (
+        similar.attach(chart.attach(contents))
+        .select("basket", "buyers", F.inline("closest"))
+        .select("basket", F.col("partner").alias("item"), vote.alias("votes"))
+    )
+    # However many of them a basket holds already, this many best sellers leave enough new ones.
+    depths = contents.groupBy("basket").agg((F.count("*") + limit).alias("depth"))
+    best_sellers = chart.by(["chart_place"]).attach(repeat_rows(depths, F.col("depth"), "chart_place"))
+
+    new = (
+        union_all([votes, best_sellers.dropna(subset="item"), contents.withColumn("owned", F.lit(1))])
+        .groupBy("basket", "item")
+        .agg(*(F.sum(name).alias(name) for name in ("votes", "chart_place", "owned")))
+        .filter(F.col("owned").isNull())
+    )
+    order = [F.desc_nulls_last("votes"), F.asc_nulls_last("chart_place"), "item"]
+    return top_ranked(new, ["basket"], order, limit).select("basket", "place", "item")
 
 
 def product_recommendations(purchases: DataFrame, limit: int = 10) -> Evaluated:
     """Recommend products to every customer, after hiding one product of each customer with five or more.
 
-    The report gives the share of hidden products that the model recommends, beside that of best sellers.
+    The report gives the share of hidden products that the model recommends, beside that of a baseline
+    which gives each customer the best sellers that they lack.
     """
     contents, catalogue = coded_baskets(purchases)
     flagged = materialize(with_hidden_flag(contents))
-    hidden = flagged.filter("hidden")
-    recommender = Recommender(flagged.filter(~F.col("hidden")).drop("hidden"))
-    recommended = materialize(recommender.recommend(limit))
-
-    def share_found(lists: DataFrame) -> Column:
-        found = lists.join(hidden, ["basket", "item"]).agg(F.count("*")).scalar()
-        return F.try_divide(found, F.col("hidden_pairs"))
-
-    report = hidden.agg(F.count("*").alias("hidden_pairs")).withColumns(
-        {
-            "model_share": share_found(recommended),
-            "baseline_share": share_found(recommender.recommend_best_sellers(limit)),
-        }
+    hidden, training = flagged.filter("hidden"), flagged.filter(~F.col("hidden")).drop("hidden")
+    chart = sales_chart(training)
+    recommended = materialize(recommend(training, chart, limit))
+
+    def share_of_hidden(found: DataFrame) -> Column:
+        return F.try_divide(found.agg(F.count("*")).scalar(), F.col("hidden_pairs"))
+
+    report = hidden.agg(F.count("*").alias("hidden_pairs")).select(
+        "hidden_pairs",
+        share_of_hidden(recommended.join(hidden, ["basket", "item"])).alias("model_share"),
+        share_of_hidden(_among_best_sellers(hidden, training, chart, limit)).alias("baseline_share"),
     )
     named = catalogue.attach(recommended).select(F.col("basket").alias("user_id"), "place", "product_id")
     return Evaluated(named, report)
+
+
+def _among_best_sellers(hidden: DataFrame, training: DataFrame, chart: Lookup, limit: int) -> DataFrame:
+    """The baskets whose hidden item reaches the top of the chart once their own items are struck out."""
+    sought = Lookup(chart.attach(hidden).select("basket", F.col("chart_place").alias("sought")), ["basket"])
+    return (
+        sought.attach(chart.attach(training))
+        .groupBy("basket", "sought")
+        .agg(F.count_if(F.col("chart_place") < F.col("sought")).alias("struck_out"))
+        .filter(F.col("sought") - F.col("struck_out") <= limit)
+    )

@@ -1,5 +1,6 @@
 """Customer segments by k-means over the shares of the product categories that each customer buys."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +39,11 @@ def customer_segments(purchases: DataFrame, segments: int = 6, seed: int = 0) ->
     profiles, categories = category_profiles(purchases)
     profiles = materialize(profiles)
     clustering = k_means(profiles, "user_id", "profile", segments, seed)
-    summary = [
-        (segment, size, dict(zip(categories, mean)))
-        for segment, (size, mean) in enumerate(zip(clustering.sizes.tolist(), clustering.means.tolist()))
-    ]
-    report = purchases.sparkSession.createDataFrame(summary, "segment int, customers bigint, centre map<int, double>")
+    centres = [list(zip(categories, mean)) for mean in clustering.means]
+    summary = {
+        "segment": pa.array(range(len(centres)), pa.int32()),
+        "customers": pa.array(clustering.sizes, pa.int64()),
+        "centre": pa.array(centres, pa.map_(pa.int32(), pa.float64())),
+    }
+    report = purchases.sparkSession.createDataFrame(pa.table(summary))
     return Evaluated(profiles.select("user_id", "sales", clustering.label("profile").alias("segment")), report)

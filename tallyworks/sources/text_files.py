@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from tallyworks.plans.lineage import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read ``line`` and ``file_name``, with a ``position`` that sorts lines by file and then by place.
 
     The position is a struct of the file, the offset of the block that a task read and a serial number
     within that block, so it costs no shuffle and large files are still split among tasks.
+    Without a ``line_end``, a line feed, a carriage return or the two together end a line.
     """
     position = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep=line_end).select(
         position.alias("position"), "_metadata.file_name", F.col("value").alias("line")
     )
 

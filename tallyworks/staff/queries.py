@@ -36,6 +36,11 @@ def salary_gap_to_next(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.with_salary_gap(_employees(spark, data_dir))
 
 
+def sector_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the lowest, median and highest salary of each sector."""
+    return salaries.sector_salary_summary(_employees(spark, data_dir))
+
+
 def salary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four salary figures for each employee, after checking the rows against the schema."""
     return salaries.salary_report(spark, _employees(spark, data_dir))

@@ -57,6 +57,19 @@ def salary_report(spark: SparkSession, rows: DataFrame | Iterable[Sequence]) ->
     return report.select(*EMPLOYEES.columns, "salary_rank", "peers", "faculty_avg_salary", _salary_gap())
 
 
+def sector_salary_summary(employees: DataFrame) -> DataFrame:
+    """Each sector's number of people and its lowest, exact median and highest salary."""
+    levels = with_running_totals(_salary_levels(employees), _HIGHEST_FIRST, {"people": F.col("earners")})
+    # One level holds the middle of its sector, or two meet there and are averaged.
+    is_middle = (F.col("people_overall") / 2).between(F.col("people_so_far") - F.col("earners"), F.col("people_so_far"))
+    return levels.groupBy("sector").agg(
+        F.sum("earners").alias("people"),
+        F.min("salary").alias("min_salary"),
+        F.avg(F.when(is_middle, F.col("salary"))).alias("median_salary"),
+        F.max("salary").alias("max_salary"),
+    )
+
+
 def _peers(employees: DataFrame) -> Lookup:
     return group_figures(employees, ["sector", "birth_year"], F.count("*").alias("peers"))
 

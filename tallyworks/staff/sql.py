@@ -18,4 +18,10 @@ FACULTY_AVERAGE_SALARY = f"SELECT *, {_FACULTY_AVERAGE} FROM employees"
 
 SALARY_GAP_TO_NEXT = f"SELECT *, {_GAP} FROM employees"
 
+SECTOR_SALARY_SUMMARY = """
+SELECT sector, count(*) AS people, min(salary) AS min_salary, median(salary) AS median_salary,
+       max(salary) AS max_salary
+FROM employees GROUP BY sector
+"""
+
 SALARY_REPORT = f"SELECT *, {_RANK}, {_PEERS}, {_FACULTY_AVERAGE}, {_GAP} FROM employees"

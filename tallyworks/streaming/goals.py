@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.football.matches import CONTINENTAL_FINALS, MATCH_KEY, Competition, has_match_key
 from tallyworks.football.scorers import HAT_TRICK, PERFORMANCE_KEY, credited_goals, match_settings
+from tallyworks.operators.joins import balanced_join
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.sizing import fits_broadcast
 from tallyworks.streaming.sinks import Destination, RunningStream
@@ -43,7 +44,7 @@ def pair_goals_with_matches(goals: DataFrame, results: DataFrame, destination: D
         .withColumn("match_year", F.year("match_date"))
     )
     history = destination.log("history", arrivals, partition_by=["match_year"])
-    pairs = destination.log("pairs", _pairs(arrivals, arrivals))
+    pairs = destination.log("pairs", arrivals.drop("is_goal", "match_year"))
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
         new = history.append(batch, batch_id)
@@ -57,4 +58,4 @@ def pair_goals_with_matches(goals: DataFrame, results: DataFrame, destination: D
 def _pairs(with_goals: DataFrame, with_results: DataFrame) -> DataFrame:
     """The goals among one set of arrivals, joined to the results among another."""
     goals = with_goals.filter("is_goal").select(*PERFORMANCE_KEY)
-    return goals.join(match_settings(with_results.filter(~F.col("is_goal"))), list(MATCH_KEY))
+    return balanced_join(goals, match_settings(with_results.filter(~F.col("is_goal"))), MATCH_KEY)

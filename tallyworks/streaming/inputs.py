@@ -13,7 +13,11 @@ FileFormat = Literal["parquet", "csv", "text"]
 
 
 def stream_files(
-    spark: SparkSession, path: str, table: Table, file_format: FileFormat = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    file_format: FileFormat = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the files that are in a folder or arrive there later, oldest file first.
 

@@ -57,7 +57,7 @@ def publish_closed_months(results: DataFrame, destination: Destination, wait_day
         return F.coalesce(F.date_add(F.last_day("match_date"), wait_days) < F.lit(newest), F.lit(False))
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        carried = open_months.read_last(before=batch_id)
+        carried = open_months.read_previous(batch_id)
         reason = (
             F.when(F.col("match_date").isNull(), "no_date")
             .when(F.col("match_date") > F.date_add("received", 1), "future")

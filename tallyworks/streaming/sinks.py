@@ -46,17 +46,14 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Scan all batches, or those ``before`` a given one."""
-        return self._scan(self._batch_ids(before))
-
-    def read_last(self, before: int | None = None) -> DataFrame:
-        """Scan only the latest batch, or the latest ``before`` a given one."""
-        return self._scan(self._batch_ids(before)[-1:])
-
-    def _batch_ids(self, before: int | None) -> list[int]:
         ids = sorted(int(name.partition("=")[2]) for name in self._folder.names("batch=*"))
         if ids and not self._is_complete(ids[-1]):
             ids.pop()
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+        return self._scan([batch_id for batch_id in ids if before is None or batch_id < before])
+
+    def read_previous(self, batch_id: int) -> DataFrame:
+        """Scan only the batch just before a given one, at a cost that does not grow with the log."""
+        return self._scan([batch_id - 1] if batch_id > 0 else [])
 
     def _is_complete(self, batch_id: int) -> bool:
         return self._folder.holds(f"batch={batch_id}/{COMPLETE_MARKER}")

@@ -8,28 +8,37 @@ from tallyworks.plans.lineage import cached
 from tallyworks.sources.outputs import deliver_reports, stack_reports
 from tallyworks.sources.text_files import read_lines
 from tallyworks.text import lines, vocabulary
+from tallyworks.text.lines import DEFAULT_TERM, DEFAULT_TERMS
 
 
-def term_line_counts(spark: SparkSession, path: str, terms: Sequence[str] = lines.DEFAULT_TERMS) -> DataFrame:
+def term_line_counts(
+    spark: SparkSession, path: str, terms: Sequence[str] = DEFAULT_TERMS, line_end: str | None = None
+) -> DataFrame:
     """The number of lines that contain each term."""
-    return lines.term_line_counts(read_lines(spark, path), terms)
+    return lines.term_line_counts(read_lines(spark, path, line_end), terms)
 
 
-def text_report(spark: SparkSession, path: str, term: str = lines.DEFAULT_TERM) -> DataFrame:
+def text_report(
+    spark: SparkSession, path: str, term: str = DEFAULT_TERM, line_end: str | None = None
+) -> DataFrame:
     """The line count, the first line of the first file, the lines with a term and most words on a line."""
-    return lines.text_summary(read_lines(spark, path), "position", term)
+    return lines.text_summary(read_lines(spark, path, line_end), "position", term)
 
 
-def word_counts(spark: SparkSession, path: str) -> DataFrame:
+def word_counts(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """How often each word occurs."""
-    return vocabulary.word_counts(read_lines(spark, path))
+    return vocabulary.word_counts(read_lines(spark, path, line_end))
 
 
 def word_reports(
-    spark: SparkSession, path: str, output_dir: str, terms: Sequence[str] = lines.DEFAULT_TERMS
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    terms: Sequence[str] = DEFAULT_TERMS,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Write the term and word counts under ``output_dir`` from one reading of the files, and return both."""
-    with cached(read_lines(spark, path).select("line")) as text:
+    with cached(read_lines(spark, path, line_end).select("line")) as text:
         planned = {
             "term_lines": lines.term_line_counts(text, terms),
             "word_counts": vocabulary.word_counts(text).orderBy("word"),

@@ -71,6 +71,21 @@ def upsert_registry(registry: SnapshotTable, lines: DataFrame, quarantine_path:
     return Loaded(registry.read(), quarantine)
 
 
+def county_moves(vehicles: DataFrame, lines: DataFrame) -> DataFrame:
+    """How many vehicles an export would move from each known county to each other, most first."""
+    exported = parse_records(lines, VEHICLES, HEADER_PREFIX).groupBy("dol_vehicle_id")
+    latest = exported.agg(F.max_by("county", "line_id").alias("to_county"))
+    return (
+        vehicles.select("dol_vehicle_id", F.col("county").alias("from_county"))
+        .distinct()
+        .join(latest, "dol_vehicle_id")
+        .filter(F.col("from_county") != F.col("to_county"))
+        .groupBy("from_county", "to_county")
+        .agg(F.count("*").alias("vehicles"))
+        .orderBy(F.desc("vehicles"), "from_county", "to_county")
+    )
+
+
 def _divide(parsed: DataFrame, usable: Column) -> tuple[DataFrame, DataFrame]:
     reason = F.when(F.col("well_formed"), "no_key").otherwise("bad_shape")
     return (

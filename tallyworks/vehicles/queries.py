@@ -110,6 +110,11 @@ def vehicle_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.load_export(_lines(spark, data_dir), f"{folder}/vehicles", f"{folder}/quarantine").table
 
 
+def vehicle_county_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves between counties that merging the export would record."""
+    return exports.county_moves(_vehicles(spark, data_dir), _lines(spark, data_dir))
+
+
 def vehicle_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """What and where each vehicle is after the export is merged into the stored registry."""
     folder = scratch_folder(spark)

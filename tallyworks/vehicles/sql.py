@@ -103,6 +103,12 @@ SELECT dol_vehicle_id, county, city, model_year, make, model, NULL
 FROM vehicles ANTI JOIN winners USING (dol_vehicle_id)
 """
 
+VEHICLE_COUNTY_MOVES = f"""
+SELECT stock.county AS from_county, merged.county AS to_county, count(DISTINCT dol_vehicle_id) AS vehicles
+FROM vehicles AS stock JOIN ({VEHICLE_REGISTRY_UPSERT}) AS merged USING (dol_vehicle_id)
+WHERE line_id IS NOT NULL AND stock.county <> merged.county GROUP BY ALL
+"""
+
 TYPED_REGISTRATIONS = f"SELECT {_TYPED_COLUMNS} FROM ({REGISTRATIONS_AS_TEXT})"
 
 # Lets a statement about the vehicles table run on the raw lines instead.

@@ -55,7 +55,8 @@ def test_opponents_are_printed(spark, results, capsys):
 
 
 def test_options_reach_the_report_and_the_reader(run, tmp_path):
-    path = write_lines(tmp_path / "results.csv", [";".join(map(str, row)) for row in [MATCH_RESULTS.headings, *RESULTS]])
+    lines = [";".join(map(str, row)) for row in [MATCH_RESULTS.headings, *RESULTS]]
+    path = write_lines(tmp_path / "results.csv", lines)
     opponents = run("best-and-worst-opponents", path, "--team", "B", "--csv-options", "sep=;")
     assert_same_rows(opponents, [("best", "A", 3), ("worst", "Serbia", 2)])
 

@@ -33,7 +33,11 @@ def test_a_result_listed_twice_invents_no_hat_trick(spark):
 def test_hat_tricks_leave_out_qualifiers_and_go_by_date_and_scorer(spark):
     qualifier = ("2001-01-01", "A", "D")
     scored = goals_of(FINAL, Bo=3, Ana=4) + goals_of(SEMI_FINAL, Cy=3) + goals_of(qualifier, Di=3)
-    played = [(*FINAL, 7, 0, "UEFA Euro"), (*SEMI_FINAL, 3, 0, "uefa euro"), (*qualifier, 3, 0, "UEFA Euro qualification")]
+    played = [
+        (*FINAL, 7, 0, "UEFA Euro"),
+        (*SEMI_FINAL, 3, 0, "uefa euro"),
+        (*qualifier, 3, 0, "UEFA Euro qualification"),
+    ]
     goals, matches = frame(spark, GOALSCORERS, scored), frame(spark, MATCH_RESULTS, played)
     assert [row.scorer for row in scorers.hat_tricks(goals, matches).collect()] == ["Cy", "Ana", "Bo"]
     assert scorers.hat_tricks(goals, matches, Competition("euro", exclude=None)).count() == 4

@@ -31,6 +31,7 @@ STATED_IN_SQL = {
     football.pairing_totals: football_sql.PAIRING_TOTALS,
     football.head_to_head_records: football_sql.HEAD_TO_HEAD_RECORDS,
     football.tournament_standings: football_sql.TOURNAMENT_STANDINGS,
+    football.home_advantage: football_sql.HOME_ADVANTAGE,
     football.team_recent_form: football_sql.TEAM_RECENT_FORM,
     football.match_settings: football_sql.MATCH_SETTINGS,
     football.credited_goals: football_sql.CREDITED_GOALS,
@@ -40,8 +41,11 @@ STATED_IN_SQL = {
     football.hat_tricks: football_sql.HAT_TRICKS,
     football.top_scorers: football_sql.TOP_SCORERS,
     football.top_scorers_with_ties: football_sql.TOP_SCORERS_WITH_TIES,
+    football.top_scorers_across_hosts: football_sql.TOP_SCORERS_ACROSS_HOSTS,
     football.scorer_careers: football_sql.SCORER_CAREERS,
     football.goal_result_reconciliation: football_sql.GOAL_RESULT_RECONCILIATION,
+    football.conflicting_results: football_sql.CONFLICTING_RESULTS,
+    football.team_name_variants: football_sql.TEAM_NAME_VARIANTS,
     football.defeats: football_sql.DEFEATS,
     football.world_finalists: football_sql.WORLD_FINALISTS,
     football.finalist_defeats: football_sql.FINALIST_DEFEATS,
@@ -69,6 +73,7 @@ STATED_IN_SQL = {
     vehicles.vehicle_column_profile: vehicles_sql.VEHICLE_COLUMN_PROFILE,
     vehicles.vehicles_csv_export: vehicles_sql.VEHICLES_CSV_EXPORT,
     vehicles.vehicle_export_load: vehicles_sql.VEHICLE_EXPORT_LOAD,
+    vehicles.vehicle_county_moves: vehicles_sql.VEHICLE_COUNTY_MOVES,
     vehicles.vehicle_registry_upsert: vehicles_sql.VEHICLE_REGISTRY_UPSERT,
     retail.purchases_with_headings: retail_sql.PURCHASES_WITH_HEADINGS,
     retail.customer_average_spend: retail_sql.CUSTOMER_AVERAGE_SPEND,
@@ -103,11 +108,13 @@ STATED_IN_SQL = {
     staff.birth_year_peers: staff_sql.BIRTH_YEAR_PEERS,
     staff.faculty_average_salary: staff_sql.FACULTY_AVERAGE_SALARY,
     staff.salary_gap_to_next: staff_sql.SALARY_GAP_TO_NEXT,
+    staff.sector_salary_summary: staff_sql.SECTOR_SALARY_SUMMARY,
     staff.salary_report: staff_sql.SALARY_REPORT,
     enrolment.students_with_electives: enrolment_sql.STUDENTS_WITH_ELECTIVES,
     enrolment.electives_with_students: enrolment_sql.ELECTIVES_WITH_STUDENTS,
     enrolment.enrolment_both_sides: enrolment_sql.ENROLMENT_BOTH_SIDES,
     enrolment.enrolment_matched_pairs: enrolment_sql.ENROLMENT_MATCHED_PAIRS,
+    enrolment.course_enrolment_counts: enrolment_sql.COURSE_ENROLMENT_COUNTS,
     streaming.stream_goal_difference: football_sql.PAIRING_TOTALS,
     streaming.stream_unbeaten_periods: streaming_sql.UNBEATEN_PERIODS,
     streaming.stream_model_share: streaming_sql.MODEL_SHARE_FROM_LINES,

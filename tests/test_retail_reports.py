@@ -26,7 +26,8 @@ def purchases_of(spark, columns: str, rows):
 
 def test_tied_categories_and_tied_products_multiply(spark):
     rows = [(1, "F", 1, "P1"), (1, "F", 2, "P2"), (None, "F", 1, "P1")]
-    paired = favourites.demographic_favourites(purchases_of(spark, "occupation gender product_category product_id", rows))
+    purchases = purchases_of(spark, "occupation gender product_category product_id", rows)
+    paired = favourites.demographic_favourites(purchases)
     assert_same_rows(paired, [(1, "F", category, 1, product, 1) for category in (1, 2) for product in ("P1", "P2")])
 
 
