@@ -37,7 +37,7 @@ class OutcomeModel:
     def fit(cls, matches: DataFrame) -> "OutcomeModel":
         """Learn from completed matches."""
         rated = opponent_adjusted_goal_difference(matches, _RATING_ITERATIONS)
-        ratings = Lookup(rated.select("team", "rating"), ["team"])
+        ratings = Lookup(rated.select("team", "rating"), ["team"], stored=True)
         # Counting matches per hundredth of a goal leaves the solver a few thousand rows to pass over.
         observed = (
             _with_rating_gap(matches, ratings)
@@ -99,7 +99,7 @@ def _outcome() -> Column:
 
 
 def _with_rating_gap(matches: DataFrame, ratings: Lookup) -> DataFrame:
-    rated = ratings.attach(ratings.attach(matches, ["home_team"], "home_"), ["away_team"], "away_")
+    rated = ratings.attach_each(matches, {"home_": ["home_team"], "away_": ["away_team"]})
     gap = F.coalesce("home_rating", F.lit(0.0)) - F.coalesce("away_rating", F.lit(0.0))
     return rated.select(*matches.columns, gap.alias("gap"))
 

@@ -16,6 +16,7 @@ from tallyworks.functions.measures import longest_gap
 from tallyworks.functions.parsing import flag_is_unset
 from tallyworks.operators.joins import HotKeys
 from tallyworks.operators.leaders import top_ranked
+from tallyworks.plans.lineage import reusable
 
 HAT_TRICK = 3
 
@@ -38,6 +39,17 @@ def match_settings(matches: DataFrame) -> DataFrame:
     return with_dates(matches).select(*MATCH_KEY, "tournament", "country")
 
 
+def within(competition: Competition, goals: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The goals scored on a competition's match days, and its matches.
+
+    Finals fill a few weeks every few years, so this drops most goals before they are shuffled. Unlike
+    the matches, the days can always be broadcast, because the calendar bounds them.
+    """
+    played = reusable(match_settings(competition.matches_in(matches)))
+    match_days = F.broadcast(played.select("match_date").distinct())
+    return with_dates(goals).join(match_days, "match_date", "left_semi"), played
+
+
 def scorer_goals_per_match(goals: DataFrame, matches: DataFrame) -> DataFrame:
     """Each scorer's goals in each match, with the match's tournament and host country.
 
@@ -58,7 +70,7 @@ def hat_tricks(
     min_goals: int = HAT_TRICK,
 ) -> DataFrame:
     """Every scorer with at least ``min_goals`` in one match of a competition, by date and scorer."""
-    scored = scorer_goals_per_match(goals, competition.matches_in(matches))
+    scored = scorer_goals_per_match(*within(competition, goals, matches))
     return scored.filter(F.col("goals") >= min_goals).orderBy("match_date", "scorer")
 
 
@@ -90,8 +102,7 @@ def top_scorers(
     An edition is a tournament in one calendar year. Totals are kept per host country, so joint hosts
     split a scorer's total. Equal totals are ranked by name, or share a place with ``keep_ties``.
     """
-    first_day = f"{min_year:04d}-01-01"
-    totals = scorer_totals(dated(goals, first_day), dated(competition.matches_in(matches), first_day))
+    totals = scorer_totals(*within(competition, goals, dated(matches, since=f"{min_year:04d}-01-01")))
     order = [F.desc("goals")] if keep_ties else [F.desc("goals"), F.asc("scorer")]
     return (
         top_ranked(totals, ["tournament", "match_year"], order, places, F.dense_rank, "scorer_rank")
@@ -112,10 +123,10 @@ def top_scorers_across_hosts(
 
     Unlike in ``top_scorers``, goals in all host countries add up, and a repeated result counts once.
     """
-    played = with_dates(competition.matches_in(matches)).select(*MATCH_KEY, "tournament").distinct()
+    scored, played = within(competition, goals, matches)
     totals = (
-        performances(goals)
-        .join(played, list(MATCH_KEY))
+        performances(scored)
+        .join(played.drop("country").distinct(), list(MATCH_KEY))
         .groupBy("tournament", F.year("match_date").alias("match_year"), "scorer", "team")
         .agg(F.sum("goals").alias("goals"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.football.matches import WORLD_FINALS, completed, dated, lost, team_appearances, teams_in, won
+from tallyworks.football.matches import WORLD_FINALS, completed, dated, lost, side, team_appearances, teams_in, won
 from tallyworks.operators.copies import split_repeats
 from tallyworks.operators.joins import Lookup
 from tallyworks.operators.leaders import first_per_group
@@ -14,10 +14,12 @@ DEFAULT_SINCE = "1980-01-01"
 
 def defeats(matches: DataFrame, since: str | None = None) -> DataFrame:
     """One row of ``team``, ``lost_to`` and ``loss_date`` for each dated match that a named team lost."""
+    home, away = F.col("home_score"), F.col("away_score")
+    loser = F.when(home < away, side("home", "away")).otherwise(side("away", "home"))
     return (
-        team_appearances(dated(matches, since))
-        .filter(lost() & F.col("team").isNotNull())
-        .select("team", F.col("opponent").alias("lost_to"), F.col("match_date").alias("loss_date"))
+        dated(matches.filter(home != away), since)
+        .select(loser["team"].alias("team"), loser["opponent"].alias("lost_to"), F.col("match_date").alias("loss_date"))
+        .dropna(subset="team")
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 _SAMPLE_ROWS = 2000
 _STARTS = 20
 _SAMPLE_ITERATIONS = 15
-_MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -54,18 +53,18 @@ def k_means(
     dice = np.random.default_rng(seed)
     starts = [_fit_sample(sample, clusters, dice) for _ in range(_STARTS)]
     centres = min(starts, key=lambda start: _distances_to_nearest(sample, start).sum())
-    settled = None
-    for _ in range(_MAX_PASSES):
-        sizes, sums, moved = _assign_all(df.select(column), centres, settled.centres if settled else centres)
-        if settled and moved <= tolerance * sizes.sum():
-            return settled
+    latest = None
+    # Every pass lowers the summed distance or moves no point, so the loop ends.
+    while True:
+        sizes, sums, moved = _assign_all(df.select(column), centres, latest.centres if latest else centres)
+        if latest and moved <= tolerance * sizes.sum():
+            return latest
         if sizes.all():
-            settled = Clustering(centres, sizes, sums / sizes[:, None])
-            centres = settled.means
+            latest = Clustering(centres, sizes, sums / sizes[:, None])
+            centres = latest.means
         else:
-            settled = None
+            latest = None
             centres = _add_centres(sample, list(centres[sizes > 0]), clusters, dice)
-    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
 def _assign_all(points: DataFrame, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:

@@ -129,7 +129,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         offers = hashed.mapInArrow(find_groups, f"node {node_type}, merged {node_type}, hash bigint")
         best = materialize(offers.groupBy("node").agg(F.min_by("merged", "hash").alias("merged")))
         merges.append(Lookup(best, ["node"], stored=True))
-        moved = merges[-1].attach(merges[-1].attach(remaining, ["source"], "source_"), ["target"], "target_")
+        moved = merges[-1].attach_each(remaining, {"source_": ["source"], "target_": ["target"]})
         merged = moved.select(F.col("source_merged").alias("source"), F.col("target_merged").alias("target"))
         remaining = materialize(_undirected(merged.filter(F.col("source") != F.col("target"))))
 

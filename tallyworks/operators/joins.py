@@ -5,8 +5,9 @@ is on a side whose rows may be divided. That rules out joining rows to their own
 joins and the optional side of an outer join, so these operators split hot keys themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from copy import copy
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,17 +103,15 @@ class Lookup:
 
     The table is computed once, unless it is ``stored`` already, and measured. Within the broadcast limit
     it is sent to the rows, which then need no shuffle at all. A larger one is joined by shuffle, with
-    the hot keys of the rows split. A table that reads very little is left to Spark's own size check.
+    the hot keys of the rows split. A join whose sides both read very little is simply left to Spark.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
         self.table = table if stored else reusable(table)
         self.keys = list(keys)
-        self._tiny = reads_little(self.table)
-        self._fits = not self._tiny and fits_broadcast(self.table)
 
     def by(self, keys: Sequence[str]) -> "Lookup":
-        """The same stored table under another unique key."""
+        """The same table under another unique key."""
         other = copy(self)
         other.keys = list(keys)
         return other
@@ -122,27 +121,40 @@ class Lookup:
 
         ``on`` names the key columns of ``rows`` where they differ from the table's.
         """
-        values = [F.col(name).alias(prefix + name) for name in self.table.columns if name not in self.keys]
-        return self._join(rows, on, values, "left")
+        return self.attach_each(rows, {prefix: on or self.keys})
+
+    def attach_each(self, rows: DataFrame, keys_by_prefix: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Look up several keys of each row, such as both sides of a match, each under its own prefix."""
+        attached = rows
+        for prefix, on in keys_by_prefix.items():
+            values = [F.col(name).alias(prefix + name) for name in self.table.columns if name not in self.keys]
+            attached = self._join(attached, on, values, "left", sampled=rows)
+        return attached
 
     def known(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows whose key is in the table."""
-        return self._join(rows, on, [], "left_semi")
+        return self._join(rows, on or self.keys, [], "left_semi", sampled=rows)
 
     def unknown(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows whose key is not in the table."""
-        return self._join(rows, on, [], "left_anti")
+        return self._join(rows, on or self.keys, [], "left_anti", sampled=rows)
+
+    @cached_property
+    def _fits_broadcast(self) -> bool:
+        return fits_broadcast(self.table)
 
-    def _join(self, rows: DataFrame, on: Sequence[str] | None, values: list[Column], how: str) -> DataFrame:
+    def _join(
+        self, rows: DataFrame, on: Sequence[str], values: list[Column], how: str, sampled: DataFrame
+    ) -> DataFrame:
         # Structs are equal when their fields are, null fields included.
-        row_key = F.struct(*(F.col(column).alias(key) for column, key in zip(on or self.keys, self.keys)))
+        row_key = F.struct(*(F.col(column).alias(key) for column, key in zip(on, self.keys, strict=True)))
         keyed = rows.withColumn("_key", row_key)
         table = self.table.select(F.struct(*self.keys).alias("_key"), *values)
-        if self._tiny:
+        if reads_little(rows) and reads_little(table):
             return keyed.join(table, "_key", how).drop("_key")
-        if self._fits:
+        if self._fits_broadcast:
             return keyed.join(F.broadcast(table), "_key", how).drop("_key")
-        hot = HotKeys(keyed, ["_key"])
+        hot = HotKeys(sampled.select(row_key.alias("_key")), ["_key"])
         pieces = hot.replicate(table).hint("merge")
         return hot.split(keyed).join(pieces, ["_key", "_piece"], how).drop("_key", "_piece")
 

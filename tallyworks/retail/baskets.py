@@ -29,7 +29,7 @@ def coded_baskets(purchases: DataFrame) -> tuple[DataFrame, Lookup]:
 def products_bought_together(purchases: DataFrame, limit: int = 5) -> DataFrame:
     """For each product, the others with most buyers in common. Ties go to the smaller id."""
     contents, catalogue = coded_baskets(purchases)
-    named = catalogue.attach(catalogue.attach(reusable(top_partners(contents, limit))), ["partner"], "other_")
+    named = catalogue.attach_each(reusable(top_partners(contents, limit)), {"": ["item"], "other_": ["partner"]})
     return named.select("product_id", "place", "other_product_id", F.col("shared").alias("shared_buyers"))
 
 

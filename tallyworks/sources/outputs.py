@@ -1,8 +1,10 @@
 """Writes that can be repeated: a second run replaces or completes the first and adds no duplicates."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -66,14 +68,18 @@ def stack_reports(reports: Mapping[str, DataFrame], columns: Sequence[str]) -> D
 def append_missing(df: DataFrame, path: str, id_column: str) -> DataFrame:
     """Append the rows whose unique id a Parquet table lacks, and return a scan of the whole table.
 
-    Only stored ids within the range of the new ones are read, so with rising ids the check skips
-    the files of earlier deliveries.
+    Only stored ids within the range of the new ones are read, so with rising ids the check skips the
+    files of earlier deliveries. Each run writes its own ``load`` folder: in a shared one, Spark would
+    also publish the finished tasks of a run that was killed, and so duplicate their rows.
     """
     spark = df.sparkSession
+
+    def scan() -> DataFrame:
+        return spark.read.schema(df.schema).parquet(path).select(df.columns)
+
     missing = df
     if Folder(spark, path).exists():
         lowest, highest = df.agg(F.min(id_column), F.max(id_column)).first()
-        stored = spark.read.schema(df.schema).parquet(path).filter(F.col(id_column).between(lowest, highest))
-        missing = df.join(stored, id_column, "left_anti").select(df.columns)
-    missing.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+        missing = df.join(scan().filter(F.col(id_column).between(lowest, highest)), id_column, "left_anti")
+    missing.select(df.columns).write.parquet(f"{path}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+    return scan()

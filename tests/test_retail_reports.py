@@ -102,6 +102,11 @@ def test_estimated_buyers_are_close_to_the_true_number(spark, data_dir):
         assert estimate == pytest.approx(len(set(buyers[product]) - {None}), rel=0.05)
 
 
+def test_a_product_without_known_buyers_has_none(spark):
+    purchases = purchases_of(spark, "user_id product_id", [(None, "P1"), (0, "P2"), (0, "P2")])
+    assert_same_rows(products.approx_buyers_per_product(purchases), [("P1", 1, 0), ("P2", 2, 1)])
+
+
 def test_estimated_quantiles_are_values_near_the_true_rank(spark, data_dir):
     amounts = defaultdict(list)
     for row in records_of(data_dir, PURCHASES):

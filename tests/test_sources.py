@@ -126,6 +126,16 @@ def test_appending_adds_only_missing_rows(spark, tmp_path):
     assert_same_rows(stored, spark.range(6))
 
 
+def test_the_finished_tasks_of_a_killed_append_are_not_published_later(spark, tmp_path):
+    append_missing(spark.range(4, numPartitions=1), str(tmp_path), "id")
+    # Put the file back where a task leaves it until its job commits.
+    (file,) = tmp_path.rglob("part-*")
+    pending = file.parent / "_temporary" / "0" / "task_200001010000_0001_m_000000"
+    pending.mkdir(parents=True)
+    file.rename(pending / file.name)
+    assert_same_rows(append_missing(spark.range(4), str(tmp_path), "id"), spark.range(4))
+
+
 def test_delivered_reports_keep_their_order(spark, tmp_path):
     deliver_reports({"down": spark.range(50).orderBy(F.desc("id")), "up": spark.range(3)}, str(tmp_path))
     assert rows_in_file_order(tmp_path / "down") == [{"id": number} for number in reversed(range(50))]
