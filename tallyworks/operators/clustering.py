@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.plans.sizing import sample_fraction
+
 _SAMPLE_ROWS = 2000
 _STARTS = 20
 _SAMPLE_ITERATIONS = 15
@@ -43,7 +45,9 @@ def k_means(
 
     There are fewer clusters only if there are fewer different points. ``df`` is read once per pass.
     """
-    sample = _as_matrix(df.orderBy(F.xxhash64(F.lit(seed), id_column)).limit(_SAMPLE_ROWS).select(column))
+    lot = F.xxhash64(F.lit(seed), id_column) / 2.0**64 + 0.5
+    drawn = df.filter(lot <= sample_fraction(df, 2 * _SAMPLE_ROWS))
+    sample = _as_matrix(drawn.orderBy(lot).limit(_SAMPLE_ROWS).select(column))
     if len(sample) == 0:
         return Clustering(sample, np.empty(0), sample)
     if len(np.unique(sample, axis=0)) < clusters:

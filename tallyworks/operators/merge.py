@@ -1,4 +1,4 @@
-"""Keyed updates of a stored table. Each rewrites only the parts that its changes belong to."""
+"""The merge of changes into a stored table, which rewrites only the parts that they belong to."""
 
 from collections.abc import Sequence
 
@@ -21,19 +21,3 @@ def merge_latest(table: SnapshotTable, changes: DataFrame, keys: Sequence[str],
     winners = first_per_group(stored.filter(~is_stock).unionByName(changes), keys, [F.desc(sequence)])
     untouched = Lookup(changes.select(*keys).distinct(), keys).unknown(stored.filter(is_stock))
     table.replace_parts(untouched.unionByName(winners))
-
-
-def replace_by_key(table: SnapshotTable, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Store ``rows``, one per key, in place of the stored rows with the same keys, null or not."""
-    stored = table.read_parts_of(rows)
-    unchanged = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
-    table.replace_parts(unchanged.unionByName(rows), batch_id)
-
-
-def add_by_key(table: SnapshotTable, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add ``increments``, one row per key, to the stored totals, unless that batch is in them already."""
-    if table.batch_id == batch_id:
-        return
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
-    totals = table.read_parts_of(increments).unionByName(increments).groupBy(*keys).agg(*sums)
-    table.replace_parts(totals, batch_id)

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tallyworks import settings
 from tallyworks.operators.joins import Lookup
 from tallyworks.plans.lineage import materialize
+from tallyworks.plans.sizing import sample_fraction
 
 _BANDS_PER_PARTITION = 4
 _MAX_BANDS = 10_000
+_SAMPLED_ROWS_PER_BAND = 100
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,9 @@ def with_quantile_band(df: DataFrame, column: str, name: str) -> DataFrame:
     This runs a job to estimate the quantiles. Equal values always share a band.
     """
     bands = min(_BANDS_PER_PARTITION * settings.shuffle_partitions(df.sparkSession), _MAX_BANDS)
-    quantiles = df.approxQuantile(column, [band / bands for band in range(1, bands)], 0.25 / bands)
+    # Sampling first bounds the sketches, which a single task has to merge.
+    sample = df.sample(sample_fraction(df, _SAMPLED_ROWS_PER_BAND * bands), seed=0)
+    quantiles = sample.approxQuantile(column, [band / bands for band in range(1, bands)], 0.25 / bands)
     splits = sorted({float("-inf"), 0.0, *quantiles, float("inf")})
     bucketizer = Bucketizer(splits=splits, inputCol="_banded", outputCol=name, handleInvalid="keep")
     # Adding zero turns -0.0 into 0.0, which it equals in SQL but not in the bucketizer's search.

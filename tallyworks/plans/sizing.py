@@ -11,11 +11,20 @@ _FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 48
 
 
-def reads_little(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is too little to repay an extra job. This only lists files."""
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` reads, as the planner knows it from file listings. This runs no job."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    return input_bytes <= settings.small_input_bytes(df.sparkSession)
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def reads_little(df: DataFrame) -> bool:
+    """Whether ``df`` reads too little to repay an extra job."""
+    return input_bytes(df) <= settings.small_input_bytes(df.sparkSession)
+
+
+def sample_fraction(df: DataFrame, rows: int) -> float:
+    """The share of ``df`` that makes a sample of about so many rows. A small input is taken whole."""
+    return 1.0 if reads_little(df) else rows / max(df.count(), rows)
 
 
 def measured_bytes(df: DataFrame) -> int:

@@ -8,6 +8,7 @@ see the table as it was. One writer at a time is assumed, and nothing is ever de
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tallyworks.sources.filesystem import Folder
 _PART = "table_part"
 
 
-def hash_parts(columns: list[str], count: int) -> str:
+def hash_parts(columns: Sequence[str], count: int) -> str:
     """The rule that divides a table into ``count`` parts by the hash of some columns."""
     return f"pmod(xxhash64({', '.join(columns)}), {count})"
 
@@ -48,10 +49,15 @@ class SnapshotTable:
         """The micro-batch that made the latest update, if a stream made it."""
         return self._manifest["batch_id"]
 
-    def read(self) -> DataFrame:
-        """Scan the whole table."""
+    @property
+    def schema(self) -> StructType:
+        """The columns of the stored table."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return StructType.fromJson(self._manifest["schema"])
+
+    def read(self) -> DataFrame:
+        """Scan the whole table."""
         return self._scan(list(self._manifest["parts"].values()))
 
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
@@ -98,5 +104,4 @@ class SnapshotTable:
         return F.coalesce(F.expr(self._manifest["part_rule"]).cast("string"), F.lit("none"))
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest["schema"])
-        return self._spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self._spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))

@@ -47,9 +47,10 @@ def pair_goals_with_matches(goals: DataFrame, results: DataFrame, destination: D
     pairs = destination.log("pairs", arrivals.drop("is_goal", "match_year"))
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
-        new = history.append(batch, batch_id)
+        history.append(batch, batch_id)
+        new = history.read([batch_id])
         years = [year for (year,) in new.select("match_year").distinct().collect()]
-        earlier = history.read(before=batch_id).filter(F.col("match_year").isin(years))
+        earlier = history.read(range(batch_id)).filter(F.col("match_year").isin(years))
         pairs.append(_pairs(new, new.unionByName(earlier)).unionByName(_pairs(earlier, new)), batch_id)
 
     return RunningStream(destination.start(arrivals, pair_batch), pairs.read)

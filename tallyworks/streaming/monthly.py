@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.football.matches import dated, with_dates
 from tallyworks.functions.measures import or_zero
-from tallyworks.operators.merge import add_by_key
 from tallyworks.plans.lineage import cached
 from tallyworks.sources.schemas import MATCH_RESULTS
 from tallyworks.streaming.sinks import Destination, RunningStream
@@ -31,13 +30,12 @@ def track_monthly_totals(results: DataFrame, destination: Destination) -> Runnin
     run for ever, use ``publish_closed_months``.
     """
     first_seen = once_count_reaches(dated(results), MATCH_RESULTS.columns, 1)
-    increments = destination.log("increments", monthly_totals(first_seen))
-    table = destination.table(monthly_totals(first_seen), ["month_start"])
+    totals = destination.current(monthly_totals(first_seen), MONTH_KEY, additive=True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        add_by_key(table, increments.append(monthly_totals(batch), batch_id), MONTH_KEY, batch_id)
+        totals.apply(monthly_totals(batch), batch_id)
 
-    return RunningStream(destination.start(first_seen, add_batch), table.read)
+    return RunningStream(destination.start(first_seen, add_batch), totals.read)
 
 
 def publish_closed_months(results: DataFrame, destination: Destination, wait_days: int = 90) -> RunningStream:
@@ -57,7 +55,7 @@ def publish_closed_months(results: DataFrame, destination: Destination, wait_day
         return F.coalesce(F.date_add(F.last_day("match_date"), wait_days) < F.lit(newest), F.lit(False))
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        carried = open_months.read_previous(batch_id)
+        carried = open_months.read([batch_id - 1] if batch_id else [])
         reason = (
             F.when(F.col("match_date").isNull(), "no_date")
             .when(F.col("match_date") > F.date_add("received", 1), "future")

@@ -1,16 +1,12 @@
-"""Where a stream's output goes. After a stop Spark replays the last batch, so every write is repeatable."""
+"""Where a stream keeps its checkpoint and output, and how it is started."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tallyworks.operators.merge import replace_by_key
-from tallyworks.sources.filesystem import Folder
-from tallyworks.sources.outputs import COMPLETE_MARKER
-from tallyworks.sources.snapshots import SnapshotTable, hash_parts
+from tallyworks.streaming.tables import BatchLog, CurrentTable
 
 
 @dataclass(frozen=True)
@@ -26,55 +22,13 @@ class RunningStream:
         return self.read()
 
 
-class BatchLog:
-    """An append-only Parquet table with a folder per micro-batch, visible only once it is complete."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self._spark, self._schema, self._partition_by = spark, schema, list(partition_by)
-        self._folder = Folder(spark, path)
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch unless it is stored already, and return a scan of it."""
-        if self._is_complete(batch_id):
-            # A replayed batch must still run, because running it is what saves the stream's state.
-            rows.write.format("noop").mode("append").save()
-        else:
-            balanced = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
-            balanced.write.parquet(self._path(batch_id), mode="overwrite", partitionBy=self._partition_by)
-            self._folder.touch(f"batch={batch_id}/{COMPLETE_MARKER}")
-        return self._scan([batch_id])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Scan all batches, or those ``before`` a given one."""
-        ids = sorted(int(name.partition("=")[2]) for name in self._folder.names("batch=*"))
-        if ids and not self._is_complete(ids[-1]):
-            ids.pop()
-        return self._scan([batch_id for batch_id in ids if before is None or batch_id < before])
-
-    def read_previous(self, batch_id: int) -> DataFrame:
-        """Scan only the batch just before a given one, at a cost that does not grow with the log."""
-        return self._scan([batch_id - 1] if batch_id > 0 else [])
-
-    def _is_complete(self, batch_id: int) -> bool:
-        return self._folder.holds(f"batch={batch_id}/{COMPLETE_MARKER}")
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self._folder.path}/batch={batch_id}"
-
-    def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        if batch_ids:
-            reader = reader.option("basePath", self._folder.path)
-        return reader.parquet(*map(self._path, batch_ids)).select(self._schema.fieldNames())
-
-
 @dataclass(frozen=True)
 class Destination:
     """The ``folder`` that holds a stream's checkpoint and output, and how the stream is run.
 
     With an interval such as ``"1 minute"`` in ``every`` it runs until stopped; without one it works
-    off what has arrived and ends. A table of current values is divided into ``parts``, of which a
-    batch rewrites only those that it changes.
+    off what has arrived and ends. A table of current rows is divided into ``parts``, of which only
+    those with changes are rewritten.
     """
 
     folder: str
@@ -85,15 +39,11 @@ class Destination:
         """The log of this name in the folder, for rows with the columns of ``like``."""
         return BatchLog(like.sparkSession, f"{self.folder}/{name}", like.schema, partition_by)
 
-    def table(self, like: DataFrame, part_by: Sequence[str]) -> SnapshotTable:
-        """The folder's table of current values, created empty with the columns of ``like`` if it is new."""
-        spark = like.sparkSession
-        table = SnapshotTable(spark, f"{self.folder}/current", hash_parts(list(part_by), self.parts))
-        if not table.exists:
-            table.create_empty(like.schema)
-        return table
+    def current(self, like: DataFrame, keys: Sequence[str], additive: bool = False) -> CurrentTable:
+        """The folder's table of one current row per key, with the columns of ``like``."""
+        return CurrentTable.open_or_create(like, self.folder, keys, additive, self.parts)
 
-    def start(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Run ``handle_batch`` on the new and changed rows of each micro-batch."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
@@ -101,10 +51,6 @@ class Destination:
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], destination: Destination) -> RunningStream:
-    """Keep a table of the latest row per key of a streaming aggregate, and a log of its ``changes``."""
-    changes, table = destination.log("changes", aggregate), destination.table(aggregate, keys)
-
-    def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(table, changes.append(batch, batch_id), keys, batch_id)
-
-    return RunningStream(destination.start(aggregate, apply_changes), table.read)
+    """Keep a stored table of the latest row per key of a streaming aggregate."""
+    table = destination.current(aggregate, keys)
+    return RunningStream(destination.start(aggregate, table.apply), table.read)

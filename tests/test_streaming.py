@@ -13,9 +13,10 @@ from tallyworks.sources.schemas import GOALSCORERS, MATCH_RESULTS, NOTE_LINES, P
 from tallyworks.sources.snapshots import SnapshotTable
 from tallyworks.streaming import goals, monthly, sql, totals
 from tallyworks.streaming.inputs import stream_files
-from tallyworks.streaming.sinks import BatchLog, Destination
+from tallyworks.streaming.sinks import Destination
+from tallyworks.streaming.tables import BatchLog, CurrentTable
 from tallyworks.text import sql as text_sql
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, records_of, tuples
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, records_of, rows_frame, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -144,6 +145,23 @@ def test_a_log_hides_a_batch_until_it_is_complete(spark, tmp_path, stop_once):
     assert_same_rows(log.read(), spark.range(2))
 
 
+@pytest.mark.parametrize("additive, changed", [(False, [(1, 30), (2, None)]), (True, [(1, 51), (2, 2)])])
+def test_small_changes_are_read_at_once_and_folded_in_only_when_they_add_up(spark, tmp_path, additive, changed):
+    stock = spark.range(50_000, numPartitions=1).selectExpr("id AS key", "id AS value")
+    table = Destination(str(tmp_path)).current(stock, ["key"], additive)
+    batches = [stock, *(rows_frame(spark, rows, "key long, value long") for rows in ([(1, 20)], [(1, 30), (2, None)]))]
+
+    def state_after(batch_id, batch):
+        table.apply(batch, batch_id)
+        shown = CurrentTable(spark, str(tmp_path)).read().filter("key IN (1, 2)").orderBy("key")
+        return SnapshotTable(spark, str(tmp_path / "snapshot")).batch_id, tuples(shown)
+
+    for batch_id, batch in enumerate(batches):
+        table.apply(batch, batch_id)
+    assert state_after(2, batches[2]) == (0, changed)
+    assert state_after(3, stock.filter("key > 2")) == (3, changed)
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, NOTE_LINES)
     inbox.deliver([(1, "note.txt", "to be or not to be")])
