@@ -39,7 +39,7 @@ def match_settings(matches: DataFrame) -> DataFrame:
     return with_dates(matches).select(*MATCH_KEY, "tournament", "country")
 
 
-def within(competition: Competition, goals: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def of_competition(competition: Competition, goals: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The goals scored on a competition's match days, and its matches.
 
     Finals fill a few weeks every few years, so this drops most goals before they are shuffled. Unlike
@@ -70,7 +70,7 @@ def hat_tricks(
     min_goals: int = HAT_TRICK,
 ) -> DataFrame:
     """Every scorer with at least ``min_goals`` in one match of a competition, by date and scorer."""
-    scored = scorer_goals_per_match(*within(competition, goals, matches))
+    scored = scorer_goals_per_match(*of_competition(competition, goals, matches))
     return scored.filter(F.col("goals") >= min_goals).orderBy("match_date", "scorer")
 
 
@@ -102,7 +102,7 @@ def top_scorers(
     An edition is a tournament in one calendar year. Totals are kept per host country, so joint hosts
     split a scorer's total. Equal totals are ranked by name, or share a place with ``keep_ties``.
     """
-    totals = scorer_totals(*within(competition, goals, dated(matches, since=f"{min_year:04d}-01-01")))
+    totals = scorer_totals(*of_competition(competition, goals, dated(matches, since=f"{min_year:04d}-01-01")))
     order = [F.desc("goals")] if keep_ties else [F.desc("goals"), F.asc("scorer")]
     return (
         top_ranked(totals, ["tournament", "match_year"], order, places, F.dense_rank, "scorer_rank")
@@ -123,7 +123,7 @@ def top_scorers_across_hosts(
 
     Unlike in ``top_scorers``, goals in all host countries add up, and a repeated result counts once.
     """
-    scored, played = within(competition, goals, matches)
+    scored, played = of_competition(competition, goals, matches)
     totals = (
         performances(scored)
         .join(played.drop("country").distinct(), list(MATCH_KEY))

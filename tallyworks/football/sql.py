@@ -269,6 +269,49 @@ scores AS (
 SELECT team, score FROM scores WHERE step = 20
 """
 
+TEAM_ELO_RATINGS = f"""{VIEWS},
+seasons AS (
+    SELECT *, year(match_date)::INTEGER AS season, dense_rank() OVER (ORDER BY year(match_date)) AS number
+    FROM completed WHERE match_date IS NOT NULL),
+rated AS (
+    SELECT DISTINCT 0 AS step, team, NULL::INTEGER AS match_year, 0::BIGINT AS played, 1500::DOUBLE AS rating
+    FROM seasons
+    UNION ALL
+    SELECT own.step + 1, own.team, max(season), count(season),
+           own.rating
+           + coalesce(80 * avg((sign(margin) + 1) / 2 - 1 / (1 + pow(10, (other.rating - own.rating) / 400))), 0)
+    FROM rated AS own
+    LEFT JOIN seasons ON seasons.team = own.team AND number = own.step + 1
+    LEFT JOIN rated AS other ON other.team = seasons.opponent
+    WHERE own.step < (SELECT max(number) FROM seasons) GROUP BY own.step, own.team, own.rating)
+SELECT * EXCLUDE (step) FROM rated WHERE played > 0
+"""
+
+WIN_CHAIN_DISTANCE = f"""{VIEWS},
+wins AS (SELECT DISTINCT team AS winner, opponent AS loser FROM completed WHERE margin > 0),
+walks AS (
+    SELECT 'Serbia' AS team, 0 AS steps
+    UNION
+    SELECT loser, steps + 1 FROM walks JOIN wins ON winner = team
+    WHERE steps < (SELECT count(DISTINCT loser) FROM wins)),
+shortest AS (SELECT team, min(steps) AS steps FROM walks GROUP BY team)
+SELECT teams.team, own.steps AS chain_length, min(closer.team) AS beaten_by
+FROM (SELECT DISTINCT team FROM completed) AS teams
+LEFT JOIN shortest AS own ON own.team = teams.team
+LEFT JOIN wins ON loser = teams.team
+LEFT JOIN shortest AS closer ON closer.team = winner AND closer.steps = own.steps - 1
+GROUP BY ALL
+"""
+
+CONNECTED_TEAM_GROUPS = f"""{VIEWS},
+links AS (SELECT DISTINCT team AS one, opponent AS other FROM sides WHERE team <> opponent),
+linked AS (
+    SELECT team, team AS member FROM sides WHERE team IS NOT NULL
+    UNION
+    SELECT team, other FROM linked JOIN links ON one = member)
+SELECT team, min(member) AS group_name, count(*) AS group_size FROM linked GROUP BY team
+"""
+
 _PARSED_LINES = f"""
 SELECT line_id,
        CASE WHEN f IS NULL THEN 'bad_shape'

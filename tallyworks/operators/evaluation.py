@@ -1,4 +1,4 @@
-"""A model's output together with the figures by which to judge it."""
+"""A model's output together with the figures that show how good it is."""
 
 import logging
 from dataclasses import dataclass

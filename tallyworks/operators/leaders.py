@@ -39,11 +39,6 @@ def leaders_by_join(df: DataFrame, keys: Sequence[str], metric: str) -> DataFram
     return df.join(highest, [*keys, metric], "left_semi").select(df.columns)
 
 
-def overall_leaders(df: DataFrame, metric: str) -> DataFrame:
-    """Every row that has the highest ``metric`` of the whole table."""
-    return df.filter(F.col(metric) == df.agg(F.max(metric)).scalar())
-
-
 def extremes_with_ties(df: DataFrame, metric: str, highest: str, lowest: str) -> DataFrame:
     """Every row at the table's highest or lowest ``metric``, labelled so in a first column ``extreme``.
 

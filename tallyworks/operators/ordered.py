@@ -86,6 +86,7 @@ def with_running_totals(df: DataFrame, order: SlicedOrder, amounts: Mapping[str,
     slices = df.groupBy(*order.keys, order.slice_column).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
+    # This window sees one row per slice, so it stays small even without any keys.
     group = Window.partitionBy(*order.keys)
     inside = Window.partitionBy("_slice").orderBy(*order.within_slice)
     per_slice, per_row = [], []

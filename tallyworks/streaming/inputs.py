@@ -11,22 +11,23 @@ from tallyworks.sources.schemas import TEXT, Table
 
 FileFormat = Literal["parquet", "csv", "text"]
 
+# Bounds a micro-batch, so that a backlog is worked off in steps that each save their progress.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 def stream_files(
     spark: SparkSession,
     path: str,
     table: Table,
     file_format: FileFormat = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the files that are in a folder or arrive there later, oldest file first.
 
     ``csv`` files carry the table's headings in order, and a malformed number becomes null. ``text``
     files give the single column ``line``. A file must appear whole, for instance by being moved in.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.sources.csv_files import read_csv
 from tallyworks.sources.schemas import GOALSCORERS, MATCH_RESULTS, NOTE_LINES, PURCHASES, VEHICLE_LINES
 from tallyworks.streaming import goals, monthly, totals
-from tallyworks.streaming.inputs import FileFormat, stream_files
+from tallyworks.streaming.inputs import DEFAULT_FILES_PER_BATCH, FileFormat, stream_files
 from tallyworks.streaming.sinks import Destination
 
 # For each stream with a single input: its job, the table that it reads and that table's usual format.
@@ -25,9 +25,6 @@ _FOLLOWED = {
     "word-counts": (totals.track_word_counts, NOTE_LINES, "text"),
 }
 
-# Bounds a micro-batch, so that a backlog is worked off in steps that each save their progress.
-DEFAULT_FILES_PER_BATCH = 1000
-
 
 def follow(
     spark: SparkSession,

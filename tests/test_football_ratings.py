@@ -7,12 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.football import network, queries, ratings
+from tallyworks.football import network, queries, ratings, sql
 from tallyworks.football.outcome_model import match_outcome_model
 from tallyworks.football.summaries import scorers_from_summaries, store_yearly_summaries
 from tallyworks.sources.schemas import GOALSCORERS, MATCH_RESULTS
 from tallyworks.sources.tables import read_table
-from tests.support import assert_same_rows, frame, records_of, rows_in_file_order, valid_date
+from tests.support import assert_matches_sql, assert_same_rows, frame, records_of, rows_in_file_order, valid_date
 
 
 def between_two_teams(data_dir):
@@ -47,7 +47,9 @@ def test_elo_ratings(spark, data_dir):
         for team, values in surprises.items():
             rating[team] += 80 * sum(values) / len(values)
             expected.append((team, year, len(values), rating[team]))
-    assert_same_rows(queries.team_elo_ratings(spark, data_dir), expected)
+    result = queries.team_elo_ratings(spark, data_dir)
+    assert_same_rows(result, expected)
+    assert_matches_sql(result, data_dir, sql.TEAM_ELO_RATINGS)
 
 
 def test_win_chains(spark, data_dir):
@@ -60,7 +62,9 @@ def test_win_chains(spark, data_dir):
             if winner in chains and chains[winner][0] == length:
                 chains.setdefault(loser, (length + 1, winner))
     expected = [(team, *chains.get(team, (None, None))) for team in teams]
-    assert_same_rows(queries.win_chain_distance(spark, data_dir), expected)
+    result = queries.win_chain_distance(spark, data_dir)
+    assert_same_rows(result, expected)
+    assert_matches_sql(result, data_dir, sql.WIN_CHAIN_DISTANCE)
 
 
 def test_a_chain_of_wins_is_followed_to_its_end(spark):
@@ -77,7 +81,9 @@ def test_connected_groups(spark, data_dir):
         linked = [group for group in groups if group & sides]
         groups = [group for group in groups if not group & sides] + [sides.union(*linked)]
     expected = [(team, min(group), len(group)) for group in groups for team in group]
-    assert_same_rows(queries.connected_team_groups(spark, data_dir), expected)
+    result = queries.connected_team_groups(spark, data_dir)
+    assert_same_rows(result, expected)
+    assert_matches_sql(result, data_dir, sql.CONNECTED_TEAM_GROUPS)
 
 
 def test_a_long_chain_of_matches_is_one_group(spark, either_scale):

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what that SQL returns: on sample, odd and empty tables."""
+"""The queries return what their SQL returns, on sample, odd and empty tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""The retail models, judged on held-out rows by figures worked out in plain Python."""
+"""The retail models, measured on held-out rows by figures worked out in plain Python."""
 
 import math
 from collections import Counter, defaultdict
