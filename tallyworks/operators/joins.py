@@ -46,11 +46,12 @@ class HotKeys:
         salt = F.xxhash64(*df.columns, F.spark_partition_id())
         return self._with_piece(df, F.coalesce(F.pmod(salt, F.col("_pieces")).cast("int") + 1, F.lit(0)))
 
-    def replicate(self, df: DataFrame) -> DataFrame:
-        """Repeat each row for every piece of its key. A null key matches nothing and is not repeated."""
+    def replicate(self, df: DataFrame, null_keys: bool = False) -> DataFrame:
+        """Repeat each row for every piece of its key, and with ``null_keys`` even if the key holds a null."""
         is_hot = F.col("_pieces").isNotNull()
-        for key in self.keys:
-            is_hot &= F.col(key).isNotNull()
+        if not null_keys:
+            for key in self.keys:
+                is_hot &= F.col(key).isNotNull()
         pieces = F.when(is_hot, F.sequence(F.lit(1), F.col("_pieces"))).otherwise(F.array(F.lit(0)))
         return self._with_piece(df, F.explode(pieces))
 
@@ -146,17 +147,25 @@ class Lookup:
     def _join(
         self, rows: DataFrame, on: Sequence[str], values: list[Column], how: str, sampled: DataFrame
     ) -> DataFrame:
-        # Structs are equal when their fields are, null fields included.
-        row_key = F.struct(*(F.col(column).alias(key) for column, key in zip(on, self.keys, strict=True)))
-        keyed = rows.withColumn("_key", row_key)
-        table = self.table.select(F.struct(*self.keys).alias("_key"), *values)
+        keys = dict(zip(self.keys, on, strict=True))
+        if any(self.table.schema[key].dataType != rows.schema[name].dataType for key, name in keys.items()):
+            raise TypeError(f"The columns {list(on)} must have the types of the lookup's keys {self.keys}")
+        table = self.table.select(*(F.col(key).alias(name) for key, name in keys.items()), *values)
         if reads_little(rows) and reads_little(table):
-            return keyed.join(table, "_key", how).drop("_key")
+            return _null_safe_join(rows, table, on, how)
         if self._fits_broadcast:
-            return keyed.join(F.broadcast(table), "_key", how).drop("_key")
-        hot = HotKeys(sampled.select(row_key.alias("_key")), ["_key"])
-        pieces = hot.replicate(table).hint("merge")
-        return hot.split(keyed).join(pieces, ["_key", "_piece"], how).drop("_key", "_piece")
+            return _null_safe_join(rows, F.broadcast(table), on, how)
+        hot = HotKeys(sampled, on)
+        pieces = hot.replicate(table, null_keys=True).hint("merge")
+        return _null_safe_join(hot.split(rows), pieces, [*on, "_piece"], how).drop("_piece")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    # The hashes add nothing to the condition, but a sort that starts with them rarely compares text.
+    same = [F.xxhash64(*keys) == F.xxhash64(*renamed.values())]
+    same += [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def group_figures(df: DataFrame, keys: Sequence[str], *figures: Column) -> Lookup:

@@ -82,20 +82,22 @@ def with_running_totals(df: DataFrame, order: SlicedOrder, amounts: Mapping[str,
     ``<name>_so_far`` runs from the start of the group to the row and its ties, and ``<name>_overall``
     covers the whole group.
     """
-    slice_key = F.struct(*order.keys, order.slice_column).alias("_slice")
+    # A struct matches null keys too, and its hash spares the sort most comparisons of structs.
+    identity = F.struct(*order.keys, order.slice_column)
+    slice_key = F.xxhash64(identity).alias("_hash"), identity.alias("_slice")
     slices = df.groupBy(*order.keys, order.slice_column).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
     # This window sees one row per slice, so it stays small even without any keys.
     group = Window.partitionBy(*order.keys)
-    inside = Window.partitionBy("_slice").orderBy(*order.within_slice)
+    inside = Window.partitionBy("_hash", "_slice").orderBy(*order.within_slice)
     per_slice, per_row = [], []
     for name, amount in amounts.items():
         brought_forward = F.sum(name).over(group.orderBy(order.across_slices)) - F.col(name)
         per_slice += [brought_forward.alias(f"{name}_before"), F.sum(name).over(group).alias(f"{name}_overall")]
         so_far = F.col(f"{name}_before") + F.sum(amount).over(inside)
         per_row += [so_far.alias(f"{name}_so_far"), f"{name}_overall"]
-    joined = df.select("*", slice_key).join(slices.select(slice_key, *per_slice), "_slice")
+    joined = df.select("*", *slice_key).join(slices.select(*slice_key, *per_slice), ["_hash", "_slice"])
     return joined.select(*df.columns, *per_row)
 
 

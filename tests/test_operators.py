@@ -62,6 +62,11 @@ def test_a_lookup_treats_null_as_a_key(spark, either_scale):
     assert_same_rows(lookup.unknown(rows, on=["name"]), [("b",)] * 20)
 
 
+def test_a_lookup_refuses_a_key_of_another_type(spark):
+    with pytest.raises(TypeError):
+        Lookup(spark.range(3), ["id"]).known(rows_frame(spark, [(1,)], "id int"))
+
+
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, at_scale):
     spark.conf.set(settings.BROADCAST_BYTES, "50000")
     rows = spark.range(100)
@@ -74,7 +79,7 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, at_scale):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_sliced_operators_equal_plain_windows(scores, descending):
+def test_sliced_operators_equal_plain_windows(either_scale, scores, descending):
     direction = F.desc if descending else F.asc
     by_score = Window.partitionBy("team").orderBy(direction("score"))
     order = SlicedOrder(["team"], "band", ["score"], descending)
