@@ -15,6 +15,7 @@ from tallyworks.football import queries as football_queries
 from tallyworks.retail import jobs as retail_jobs
 from tallyworks.retail import queries as retail_queries
 from tallyworks.session import start_session
+from tallyworks.sources import jobs as source_jobs
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.outputs import replacing_writer
 from tallyworks.staff import jobs as staff_jobs
@@ -36,7 +37,7 @@ def _public_functions(*modules) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = _public_functions(football_jobs, vehicle_jobs, retail_jobs, text_jobs, staff_jobs, streaming_jobs)
+JOBS = _public_functions(football_jobs, vehicle_jobs, retail_jobs, text_jobs, staff_jobs, streaming_jobs, source_jobs)
 
 QUERIES = _public_functions(
     football_queries,

@@ -33,8 +33,9 @@ class BackoffModel:
 
         ``levels`` lists the groupings to try, the most specific first. A null code is no group.
         """
-        amounts = training.filter(F.col(target) > 0).withColumn("_log", F.log(target))
         codes = dict.fromkeys(column for grouping in levels for column in grouping)
+        inputs = codes | dict.fromkeys(traits)
+        amounts = training.filter(F.col(target) > 0).select(*inputs, F.log(target).alias("_log"))
         cells = materialize(amounts.groupBy(*codes).agg(F.count("*").alias("_rows"), F.sum("_log").alias("_log")))
         log_mean = (F.sum("_log") / F.sum("_rows")).alias("_log_mean")
         tables = [group_figures(cells.dropna(subset=list(keys)), keys, log_mean) for keys in levels]

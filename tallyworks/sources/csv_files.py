@@ -40,7 +40,12 @@ def read_csv_strings(spark: SparkSession, path: str, table: Table, options: CsvO
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, options: CsvOptions = None) -> DataFrame:
-    """Read a table under its declared types in one pass. A malformed number becomes null."""
+    """Read a table under its declared types in one pass. A malformed number becomes null.
+
+    In a table that allows no nulls, a pair of quotes is empty text.
+    """
+    if not any(field.nullable for field in table.schema):
+        options = {**QUOTED_EMPTY_IS_TEXT, **(options or {})}
     return with_declared_types(read_csv_strings(spark, path, table, options), table)
 
 

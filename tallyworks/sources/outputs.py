@@ -16,8 +16,8 @@ from tallyworks.sources.filesystem import Folder
 # Put into a folder after its data. A folder without it may be incomplete and is written again.
 COMPLETE_MARKER = "_COMPLETE"
 
-# How the names of the files that Spark writes begin: data, markers and checksums.
-_SPARK_FILE_PREFIXES = ("part-", "_", ".")
+# How the names of a write's data files, markers and working folders begin. Checksums add a dot in front.
+_SPARK_FILE_PREFIXES = ("part-", "_SUCCESS", COMPLETE_MARKER, "_temporary", "spark-staging-", "__magic")
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     Overwriting clears the whole folder, so a mistyped path could otherwise destroy unrelated data.
     """
     folder = Folder(df.sparkSession, path)
-    if folder.is_file() or any(not name.startswith(_SPARK_FILE_PREFIXES) for name in folder.names()):
+    if folder.is_file() or not all(name.removeprefix(".").startswith(_SPARK_FILE_PREFIXES) for name in folder.names()):
         raise FileExistsError(f"{path} holds something other than the output of an earlier run")
     return df.write.mode("overwrite")
 

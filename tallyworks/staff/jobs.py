@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources.csv_files import QUOTED_EMPTY_IS_TEXT, CsvOptions, read_csv
+from tallyworks.sources.csv_files import CsvOptions, read_csv
 from tallyworks.sources.schemas import EMPLOYEES
 from tallyworks.staff import salaries
 
@@ -12,5 +12,4 @@ def salary_report(spark: SparkSession, path: str, csv_options: CsvOptions = None
 
     An empty field or a malformed number fails the job. Empty text is written as a pair of quotes.
     """
-    options = {**QUOTED_EMPTY_IS_TEXT, **(csv_options or {})}
-    return salaries.salary_report(spark, read_csv(spark, path, EMPLOYEES, options))
+    return salaries.salary_report(spark, read_csv(spark, path, EMPLOYEES, csv_options))

@@ -120,6 +120,20 @@ def test_streams_follow_folders_of_csv_and_text(run, goals, results, tmp_path):
     assert run("follow-goals-with-matches", goals, tmp_path / "results", tmp_path / "pairs").count() == 7
 
 
+def test_imported_files_can_be_queried(run, tmp_path):
+    data = tmp_path / "data"
+    files = {
+        "students": ["full_name,student_id,programme,study_year", "Ana,1/23,P,2"],
+        "electives": ["course_id,course_name,student_id", "7,Logic,1/23", '8,Art,""'],
+        "note_lines": ["first", "", "Java last"],
+    }
+    for table, lines in files.items():
+        run("import-table", table, write_lines(tmp_path / table, lines), data)
+    choices = run("query", "electives_with_students", data).select("student_id", "full_name", "course_id")
+    assert_same_rows(choices, [("1/23", "Ana", 7), ("", None, 8)])
+    assert_same_rows(run("query", "lines_containing_term", data), [(3, "note_lines", "Java last")])
+
+
 def test_a_query_runs_by_name_and_a_model_logs_its_report(run, odd_dir, caplog):
     assert "predicted_range" in run("query", "electric_range_imputation", odd_dir).columns
     assert "baseline_error" in caplog.text

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,11 +68,22 @@ def test_win_chains(spark, data_dir):
     assert_matches_sql(result, data_dir, sql.WIN_CHAIN_DISTANCE)
 
 
-def test_a_chain_of_wins_is_followed_to_its_end(spark):
-    teams = [f"T{number}" for number in range(11)]
-    matches = frame(spark, MATCH_RESULTS, [("NA", *pair, 1, 0) for pair in zip(teams, teams[1:] + teams[:1])])
-    expected = [(team, length, teams[length - 1] if length else None) for length, team in enumerate(teams)]
-    assert_same_rows(network.win_chain_distance(matches, "T0"), expected)
+def assert_ladder_is_climbed(spark, rungs: int):
+    """Both teams of each rung beat both of the next, and the last rung beats the first."""
+    teams = [["Start"], *([f"B{rung}", f"A{rung}"] for rung in range(1, rungs + 1))]
+    wins = [pair for upper, lower in pairwise([*teams, teams[0]]) for pair in product(upper, lower)]
+    matches = frame(spark, MATCH_RESULTS, [("NA", *pair, 1, 0) for pair in wins])
+    expected = [(team, rung, min(teams[rung - 1])) for rung in range(1, rungs + 1) for team in teams[rung]]
+    assert_same_rows(network.win_chain_distance(matches, "Start"), [("Start", 0, None), *expected])
+
+
+@pytest.mark.parametrize("rungs", [8, 1000])
+def test_a_chain_of_wins_is_followed_to_its_end(spark, rungs):
+    assert_ladder_is_climbed(spark, rungs)
+
+
+def test_a_chain_whose_tail_exceeds_a_task_is_followed_step_by_step(spark, at_scale):
+    assert_ladder_is_climbed(spark, 11)
 
 
 def test_connected_groups(spark, data_dir):

@@ -69,8 +69,9 @@ def test_types_are_inferred_from_all_files_and_codes_keep_their_zeros(spark, tmp
     assert_same_rows(purchases, [(1, "007", 10.0), (5_000_000_000, "8", 10.5)])
 
 
-def test_a_write_refuses_to_replace_what_spark_did_not_write(spark, tmp_path):
-    precious = tmp_path / "thesis.txt"
+@pytest.mark.parametrize("name", ["thesis.txt", ".profile", "_notes"])
+def test_a_write_refuses_to_replace_what_spark_did_not_write(spark, tmp_path, name):
+    precious = tmp_path / name
     precious.write_text("keep me")
     for path in (tmp_path, precious):
         with pytest.raises(FileExistsError):
