@@ -44,9 +44,10 @@ class ScorerTotalsTable:
         if not years:
             return
         totals = scorer_totals(_in_years(self._goals, years), _in_years(self._matches, years))
-        with cached(totals.hint("rebalance", "match_year")) as rows:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("match_year").parquet(self._path)
+        with cached(totals) as rows:
+            # Rebalancing gives a small year one file and splits a large year among tasks.
+            writer = rows.hint("rebalance", "match_year").write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._path, mode="overwrite", partitionBy="match_year")
             written = {year for (year,) in rows.select("match_year").distinct().collect()}
         table = Folder(self._spark, self._path)
         for year in years:

@@ -73,7 +73,7 @@ def team_elo_ratings(matches: DataFrame, initial: float = 1500, k_factor: float
 
     rate_year = _elo_step(k_factor)
     seasons = [rate_year(links.withColumn("rating", F.lit(0.0)).limit(0))]
-    with Network(links, ratings, sort_by="year") as network:
+    with Network(links, ratings, filtered_by="year") as network:
         for year in years:
             in_year = F.expr(f"year = '{year}' OR year IS NULL")
             ratings = checkpoint(rate_year(network.send(ratings.select("node", "rating"), in_year)))

@@ -29,19 +29,24 @@ class Network:
     If ``nodes`` fits a broadcast, the links are divided by target and sums per target need no shuffle;
     a target's neighbours are then bounded by that same limit. Otherwise the links are divided by
     source, with hot sources split, and the node values are shuffled to them.
+
+    ``filtered_by`` names a column by which iterations will choose links, so that they can skip the rest.
     """
 
-    def __init__(self, links: DataFrame, nodes: DataFrame, sort_by: str = "source"):
+    def __init__(self, links: DataFrame, nodes: DataFrame, filtered_by: str | None = None):
         spark = links.sparkSession
         node_bytes = measured_bytes(nodes)
-        self._hot = None if node_bytes <= settings.broadcast_bytes(spark) else HotKeys(links, ["source"])
-        # Every iteration pays for every partition, so a small network gets few of them.
-        partitions = min(2 + node_bytes // _MIN_NODE_BYTES_PER_PARTITION, settings.shuffle_partitions(spark))
-        if self._hot is None:
-            divided = links.repartition(partitions, "target")
+        self._broadcast = node_bytes <= settings.broadcast_bytes(spark)
+        self._hot = None if self._broadcast else HotKeys(links, ["source"])
+        self._join_keys = ["source", self._hot.piece_column] if self._hot else ["source"]
+
+        partitions = settings.shuffle_partitions(spark)
+        if self._broadcast:
+            # Every iteration pays for every partition, so a small network gets few of them.
+            divided = links.repartition(min(2 + node_bytes // _MIN_NODE_BYTES_PER_PARTITION, partitions), "target")
         else:
-            divided = self._hot.split(links).repartition(partitions, "source", "_piece")
-        self._links = divided.sortWithinPartitions(sort_by)
+            divided = (self._hot.split(links) if self._hot else links).repartition(partitions, *self._join_keys)
+        self._links = divided.sortWithinPartitions(filtered_by or self._join_keys)
 
     def __enter__(self) -> "Network":
         self._links.persist().write.format("noop").mode("append").save()
@@ -57,9 +62,10 @@ class Network:
         """
         links = self._links if along is None else self._links.filter(along)
         sources = values.withColumnRenamed("node", "source")
-        if self._hot is None:
-            return links.join(F.broadcast(sources), "source")
-        return links.join(self._hot.replicate(sources).hint("merge"), ["source", "_piece"]).drop("_piece")
+        if self._hot:
+            sources = self._hot.replicate(sources)
+        placed = F.broadcast(sources) if self._broadcast else sources.hint("merge")
+        return links.join(placed, self._join_keys)
 
 
 def pagerank(links: DataFrame, damping: float, iterations: int) -> DataFrame:

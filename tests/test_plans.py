@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.football import queries as football
+from tallyworks.operators.graph import Network
 from tallyworks.plans.lineage import cached, checkpoint, materialize, reusable, shared_folder
 from tallyworks.plans.sizing import reads_little
 from tallyworks.retail import queries as retail
@@ -100,3 +101,25 @@ def test_top_rows_are_chosen_within_each_task_before_the_shuffle(spark, odd_dir,
 @pytest.mark.parametrize("query", [staff.birth_year_peers, staff.faculty_average_salary])
 def test_group_figures_need_no_window(spark, odd_dir, query):
     assert "Window" not in physical_plan(query(spark, odd_dir))
+
+
+def operators_outside_caches(df) -> list[str]:
+    """The lines of the final plan, without the plans that filled the caches that it reads."""
+    df.collect()
+    lines, cache_depth = [], None
+    for line in df._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if cache_depth is None or depth <= cache_depth:
+            lines.append(line[depth:])
+            cache_depth = depth if "InMemoryTableScan" in line else None
+    return lines
+
+
+@pytest.mark.parametrize("source", ["id", "if(id % 3 = 0, 0, id)"], ids=["even", "hot"])
+def test_an_iteration_over_a_large_network_shuffles_and_sorts_only_the_nodes(spark, at_scale, source):
+    links, nodes = spark.range(90).selectExpr(f"{source} AS source", "id AS target"), spark.range(90).toDF("node")
+    with Network(links, nodes) as network:
+        sent = network.send(nodes)
+        plan = "\n".join(operators_outside_caches(sent))
+        assert sent.count() == 90
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
