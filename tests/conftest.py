@@ -8,8 +8,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyworks import settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.support import shrunken_limits
 
 
 @pytest.fixture(scope="session")
@@ -29,19 +29,8 @@ def spark():
 
 @pytest.fixture
 def at_scale(spark):
-    """Shrink the library's limits, so that small tables take the paths meant for large, skewed ones."""
-    limits = {
-        settings.SMALL_INPUT_BYTES: "-1",
-        settings.BROADCAST_BYTES: "0",
-        settings.TASK_ROWS: "7",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    with shrunken_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "at_scale"])

@@ -5,7 +5,7 @@ import io
 import math
 import os
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -16,12 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks import settings
 from tallyworks.sources.schemas import TABLES, Table
 from tallyworks.sources.tables import table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+@contextmanager
+def shrunken_limits(spark):
+    """Shrink the library's limits, so that small tables take the paths meant for large, skewed ones."""
+    limits = {
+        settings.SMALL_INPUT_BYTES: "-1",
+        settings.BROADCAST_BYTES: "0",
+        settings.TASK_ROWS: "7",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+
+
 def arrow_table(table: Table, rows) -> pa.Table:
     """Rows given as dicts or as tuples of a table's first columns; the other columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
@@ -108,7 +128,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(df: DataFrame, data_dir, sql: str) -> None:
     columns, rows = run_sql(data_dir, sql)
-    assert df.dtypes == columns
+    assert df.dtypes == columns, f"columns {df.dtypes}, expected {columns}"
     assert_same_rows(df, rows)
 
 

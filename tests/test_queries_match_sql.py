@@ -1,5 +1,8 @@
 """The queries return what their SQL returns, on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from tallyworks.enrolment import queries as enrolment
@@ -16,7 +19,7 @@ from tallyworks.text import queries as text
 from tallyworks.text import sql as text_sql
 from tallyworks.vehicles import queries as vehicles
 from tallyworks.vehicles import sql as vehicles_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, shrunken_limits
 
 STATED_IN_SQL = {
     football.results_with_dates: football_sql.RESULTS_WITH_DATES,
@@ -127,6 +130,19 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(spark, request):
+    """The outcome of every comparison on one data folder. Small queries leave cores idle, so they overlap."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+
+    limits = shrunken_limits(spark) if request.param == "odd" else nullcontext()
+    with limits, ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(compare, query) for query in STATED_IN_SQL}
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
