@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +37,8 @@ _TEXT_TAGS = HEADINGS | _PROSE_TAGS | frozenset("caption dd dt figcaption li td
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Class names such as has-sidebar or tag-social describe a page's state or subject, not the element's role.
 _MODIFIER = re.compile(r"(?<![\w-])(?:category|has|is|no|tag|with|without)[-_]\S*")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
@@ -46,6 +48,12 @@ _SIBLING_SHARE, _SIBLING_MIN_SCORE, _SIBLING_PROSE_CHARS = 0.2, 10, 80
 _MAX_LINK_DENSITY = 0.5
 
 
+class _Paragraph(NamedTuple):
+    box: Element
+    text: str
+    link_density: float
+
+
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """Add the ``main_text`` of each whole page, replacing a column named like ``text``. Nothing is shuffled.
 
@@ -75,20 +83,25 @@ def main_text(page: str) -> str:
     kept = set()
     for element in tree.elements:
         if element.parent in kept:
-            belongs = element.box is not element or element.tag in _TEXT_TAGS or not _is_link_list(element)
+            is_part = element.box is element and element.tag not in _TEXT_TAGS and element.chars < best.chars
+            belongs = not (is_part and _is_link_list(element))
         else:
             belongs = element.parent is best.parent and _belongs_with(best, element, score(element), score(best))
         if belongs:
             kept.add(element)
-    return "\n\n".join(text for box, text in paragraphs if box in kept)
+    # A paragraph of links is a citation inside an article, but a menu item inside a container of little else.
+    most_links = _MAX_LINK_DENSITY if _is_link_list(best) else 1
+    return "\n\n".join(text for box, text, link_density in paragraphs if box in kept and link_density <= most_links)
 
 
 def _role_words(element: Element) -> set[str]:
     """The words by which an element says what it is for. An invisible one is as good as a dialog."""
-    words = {element.tag} & (_FURNITURE_TAGS | _CONTENT_WORDS)
-    for name, value in _ATTRIBUTE.findall(element.attributes.lower()) if element.tag not in ("html", "body") else ():
+    words = {element.tag} if element.tag in _FURNITURE_TAGS or element.tag in _CONTENT_WORDS else set()
+    for name, value in _ATTRIBUTE.findall(element.attributes) if element.tag not in ("html", "body") else ():
+        name = name.lower()
         if name in ("class", "id", "role", "itemprop") and not (name == "id" and element.tag in HEADINGS):
-            words.update(set(re.findall("[a-z]+", _MODIFIER.sub("", value))) & (_FURNITURE_WORDS | _CONTENT_WORDS))
+            named = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", value))}
+            words |= named & _FURNITURE_WORDS | named & _CONTENT_WORDS
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
             words.add("dialog")
     return words
@@ -120,16 +133,17 @@ def _furniture(tree: PageTree, roles: dict[Element, set[str]]) -> set[Element]:
     return furniture
 
 
-def _measured_paragraphs(tree: PageTree, furniture: set[Element]) -> list[tuple[Element, str]]:
-    """The box and text of each block outside the furniture. Their lengths are added up the tree."""
+def _measured_paragraphs(tree: PageTree, furniture: set[Element]) -> list[_Paragraph]:
+    """The blocks that have text outside the furniture. Their lengths are added up the tree."""
     paragraphs = []
     for runs in tree.blocks:
         runs = [(element, text) for element, text in runs if element not in furniture]
         if text := " ".join("".join(text for _, text in runs).split()):
             box = runs[0][0].box
+            link_chars = sum(len(" ".join(text.split())) for element, text in runs if element.in_link)
             box.chars += len(text)
-            box.link_chars += sum(len(" ".join(text.split())) for element, text in runs if element.in_link)
-            paragraphs.append((box, text))
+            box.link_chars += link_chars
+            paragraphs.append(_Paragraph(box, text, link_chars / len(text)))
     for element in reversed(tree.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
@@ -142,8 +156,8 @@ def _boxes_from(element: Element) -> Iterator[Element]:
         element = element.box.parent
 
 
-def _pass_points_up(paragraphs: list[tuple[Element, str]]) -> None:
-    for box, text in paragraphs:
+def _pass_points_up(paragraphs: list[_Paragraph]) -> None:
+    for box, text, _ in paragraphs:
         commas = text.count(",") + text.count("，") + text.count("、")
         points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + len(text) / _CHARS_PER_POINT + commas
         # A box with nothing else in it is the paragraph; otherwise the text lies loose in its container.
@@ -166,12 +180,13 @@ def _is_link_list(element: Element) -> bool:
 
 
 def _belongs_with(best: Element, sibling: Element, score: float, best_score: float) -> bool:
-    if _is_link_list(sibling):
+    if sibling is not best and _is_link_list(sibling):
         return False
     if sibling is best or sibling.tag == "h1":
         return True
     scores_well = score >= max(_SIBLING_MIN_SCORE, _SIBLING_SHARE * best_score)
     if best.tag in ("article", "main"):
         return scores_well and sibling.tag == best.tag
-    is_twin = (sibling.tag, sibling.attributes) == (best.tag, best.attributes) != ("div", "")
+    is_distinctive = best.tag == "section" or best.attributes != ""
+    is_twin = is_distinctive and (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
     return scores_well or is_twin or (sibling.tag in _PROSE_TAGS and sibling.chars >= _SIBLING_PROSE_CHARS)

@@ -88,7 +88,7 @@ class PageTree:
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_ENDLESS_REFERENCE.sub("�", text))
+            text = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
         self._runs.append((self._current, text))
         self._after_break = self._after_break and text.isspace()
 

@@ -62,7 +62,7 @@ def test_endless_broken_markup_is_read_in_linear_time(unit):
 
 
 def test_an_endless_character_reference():
-    assert main_text("<p>a&#" + "9" * 10_000 + ";b") == "a�b"
+    assert main_text("<p>a&#" + "9" * 10_000 + ";b") == "a\ufffdb"
 
 
 def test_odd_rows_and_a_clashing_column(spark):

@@ -78,7 +78,8 @@ def test_the_report_holds_the_plain_rules_spans_and_leaves_other_documents_alone
 def test_reliable_patterns_discover_and_unreliable_ones_do_not(spark, either_scale):
     seeds = [f"{prose(n, 3)} ring me on +44 20 7946 0{n:03d} {prose(-n, 3)}" for n in range(1, 13)]
     loose = [f"it was ref{n:04d}" for n in range(20)] + [f"it was +44 20 7946 0{n:03d}" for n in range(1, 13)]
-    texts = masked_texts(spark, ["Ring me on (020) 7946-0999, Zoë", "😀 (020) 7946-0999", "it was 2024-01-05", *seeds, *loose])
+    unseen = ["Ring me on (020) 7946-0999, Zoë", "😀 (020) 7946-0999", "it was 2024-01-05"]
+    texts = masked_texts(spark, [*unseen, *seeds, *loose])
     assert texts[:3] == ["Ring me on <IDENTIFIER>, Zoë", "😀 <IDENTIFIER>", "it was 2024-01-05"]
 
 
