@@ -41,7 +41,10 @@ def with_dates(df: DataFrame) -> DataFrame:
 def dated(df: DataFrame, since: str | None = None) -> DataFrame:
     """The rows with a valid date, from the day ``since`` on if that is given."""
     date = F.col("match_date")
-    return with_dates(df).filter(date.isNotNull() if since is None else date >= F.to_date(F.lit(since)))
+    if since is not None:
+        # Valid dates sort as their texts do, and a bound on the stored column reaches the scan.
+        df = df.filter(date >= F.to_date(F.lit(since)).cast(df.schema["match_date"].dataType))
+    return with_dates(df).filter(date.isNotNull())
 
 
 def has_match_key() -> Column:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.football.matches import WORLD_FINALS, completed, dated, lost, side, team_appearances, teams_in, won
 from tallyworks.operators.copies import split_repeats
-from tallyworks.operators.joins import Lookup
+from tallyworks.operators.joins import HotKeys, Lookup
 from tallyworks.operators.leaders import first_per_group
 from tallyworks.operators.ordered import SlicedOrder, with_previous
 
 DEFAULT_SINCE = "1980-01-01"
 
+_PREVIOUS = {"prev_lost_to": "lost_to", "prev_loss_date": "loss_date"}
+
 
 def defeats(matches: DataFrame, since: str | None = None) -> DataFrame:
     """One row of ``team``, ``lost_to`` and ``loss_date`` for each dated match that a named team lost."""
@@ -38,16 +40,23 @@ def participant_defeats(
 def with_previous_defeat(losses: DataFrame) -> DataFrame:
     """Add the team's defeat before each one, and the ``period_days`` since; null for its first.
 
-    Defeats on one day go by opponent. A repeated defeat follows its own twin, so repeats skip the sort.
+    Defeats on one day go by opponent. Only a team with too many for one task takes more than one shuffle.
     """
+    paired = HotKeys(losses, ["team"]).treat_apart(losses, _previous_by_team, _previous_by_day)
+    return paired.withColumn("period_days", F.datediff("loss_date", "prev_loss_date"))
+
+
+def _previous_by_team(losses: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("team").orderBy("loss_date", "lost_to")
+    return losses.withColumns({new: F.lag(old).over(in_order) for new, old in _PREVIOUS.items()})
+
+
+def _previous_by_day(losses: DataFrame) -> DataFrame:
+    """Each day is sorted on its own. A repeated defeat follows its own twin, so repeats skip the sort."""
     distinct, repeats = split_repeats(losses)
-    previous = {"prev_lost_to": "lost_to", "prev_loss_date": "loss_date"}
     by_day = SlicedOrder(keys=["team"], slice_column="loss_date", columns=["lost_to"])
-    return (
-        with_previous(distinct, by_day, previous)
-        .unionByName(repeats.withColumns({new: F.col(old) for new, old in previous.items()}))
-        .withColumn("period_days", F.datediff("loss_date", "prev_loss_date"))
-    )
+    twins = repeats.withColumns({new: F.col(old) for new, old in _PREVIOUS.items()})
+    return with_previous(distinct, by_day, _PREVIOUS).unionByName(twins)
 
 
 def defeat_gaps(matches: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ is on a side whose rows may be divided. That rules out joining rows to their own
 joins and the optional side of an outer join, so these operators split hot keys themselves.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from functools import cached_property
 
@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks import settings
-from tallyworks.plans.lineage import reusable
+from tallyworks.plans.lineage import materialize, reusable
 from tallyworks.plans.sizing import fits_broadcast, reads_little
 
-# Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsplit.
-MAX_HOT_KEYS = 1000
+# Up to so many hot keys are kept as a list in the plan. More are kept as a table.
+_LISTED_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_PIECE = 100
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class HotKeys:
     """The keys of a table that are too big for one task, and into how many pieces each is cut.
@@ -43,8 +45,9 @@ class HotKeys:
         The piece depends on the row and on its input partition, so identical copies are spread too,
         and a retried task makes the same choices in whatever order it meets its rows.
         """
-        salt = F.xxhash64(*df.columns, F.spark_partition_id())
-        return self._with_piece(df, F.coalesce(F.pmod(salt, F.col("_pieces")).cast("int") + 1, F.lit(0)))
+        salted = df.withColumn("_salt", F.xxhash64(*_hashable_columns(df), F.spark_partition_id())) if self else df
+        piece = F.coalesce(F.pmod("_salt", "_pieces").cast("int") + 1, F.lit(0))
+        return self._with_piece(salted, piece).drop("_salt")
 
     def replicate(self, df: DataFrame, null_keys: bool = False) -> DataFrame:
         """Repeat each row for every piece of its key, and with ``null_keys`` even if the key holds a null."""
@@ -55,27 +58,41 @@ class HotKeys:
         pieces = F.when(is_hot, F.sequence(F.lit(1), F.col("_pieces"))).otherwise(F.array(F.lit(0)))
         return self._with_piece(df, F.explode(pieces))
 
+    def treat_apart(self, df: DataFrame, usual: Step, hot: Step) -> DataFrame:
+        """Apply ``hot`` to the rows of hot keys and ``usual``, a cheaper plan with the same result, to the rest."""
+        if not self:
+            return usual(df)
+        marked, is_hot = self._with_piece(df, F.col("_pieces")), F.col(self.piece_column).isNotNull()
+        others, hot_rows = (marked.filter(chosen).select(df.columns) for chosen in (~is_hot, is_hot))
+        return usual(others).unionByName(hot(hot_rows))
+
     def _with_piece(self, df: DataFrame, piece: Column) -> DataFrame:
         if not self:
             return df.withColumn(self.piece_column, F.lit(0))
-        marked = df.join(F.broadcast(self._pieces), F.struct(*self.keys) == F.col("_hot_key"), "left")
+        marked = df.join(self._pieces, F.struct(*self.keys) == F.col("_hot_key"), "left")
         return marked.select(*df.columns, piece.alias(self.piece_column))
 
 
+def _hashable_columns(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def _pieces_of_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     piece_rows = settings.task_rows(df.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
-    hottest = (
+    hot = (
         df.sample(fraction, seed=0)
         .groupBy(F.struct(*keys).alias("_hot_key"))
         .agg(F.ceil(F.count("*") / (piece_rows * fraction)).cast("int").alias("_pieces"))
         .filter(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"))
-        .limit(MAX_HOT_KEYS)
     )
-    # Collecting fixes the choice, which both sides of a join must share.
-    found = hottest.toArrow()
-    return df.sparkSession.createDataFrame(found, hottest.schema) if found.num_rows else None
+    # Collecting or storing fixes the choice, which both sides of a join must share.
+    listed = hot.limit(_LISTED_HOT_KEYS + 1).toArrow()
+    if listed.num_rows <= _LISTED_HOT_KEYS:
+        return F.broadcast(df.sparkSession.createDataFrame(listed, hot.schema)) if listed.num_rows else None
+    stored = materialize(hot)
+    # Without a broadcast the rows meet the table in a plain left join, which adaptive execution can split.
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,17 +1,18 @@
 """Per-employee figures that compare a person with their colleagues.
 
-These are window questions, but a window would put a whole sector or faculty into one task. The figures
-are worked out on the distinct salaries or groups instead, and then looked up for each employee.
+These are window questions, and a sector that fits a task gets plain windows after a single shuffle. For a
+larger one the figures are worked out on its distinct salaries or groups, and looked up for each employee.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import Lookup, group_figures
+from tallyworks.operators.copies import repeat_rows
+from tallyworks.operators.joins import HotKeys, Lookup, group_figures
 from tallyworks.operators.ordered import SlicedOrder, with_previous, with_quantile_band, with_running_totals
-from tallyworks.plans.lineage import materialize, reusable
+from tallyworks.plans.lineage import reusable
 from tallyworks.sources.schemas import EMPLOYEES
 from tallyworks.sources.tables import table_from_rows
 
@@ -24,8 +25,7 @@ _HIGHEST_FIRST = SlicedOrder(keys=["sector"], slice_column="band", columns=["sal
 
 def with_salary_rank(employees: DataFrame) -> DataFrame:
     """Add ``salary_rank``: 1 plus the number of people in the sector who earn more."""
-    ranks = _with_rank(_salary_levels(employees)).select(*_LEVEL, "salary_rank")
-    return Lookup(ranks, _LEVEL).attach(employees)
+    return HotKeys(employees, ["sector"]).treat_apart(employees, _rank_by_window, _rank_by_levels)
 
 
 def with_salary_gap(employees: DataFrame) -> DataFrame:
@@ -33,9 +33,7 @@ def with_salary_gap(employees: DataFrame) -> DataFrame:
 
     Among equal earners only the last in ``TIE_BREAK`` order has a gap, and of identical rows only one.
     """
-    identified = _identified(employees)
-    steps = _with_step(_salary_levels(identified, _last_earner())).select(*_LEVEL, "last_earner", "step")
-    return Lookup(steps, _LEVEL).attach(identified).select(*employees.columns, _salary_gap())
+    return HotKeys(employees, ["sector"]).treat_apart(employees, _gap_by_window, _gap_by_levels)
 
 
 def with_birth_year_peers(employees: DataFrame) -> DataFrame:
@@ -50,11 +48,10 @@ def with_faculty_average(employees: DataFrame) -> DataFrame:
 
 def salary_report(spark: SparkSession, rows: DataFrame | Iterable[Sequence]) -> DataFrame:
     """All four figures for each employee. Rows with a null or a wrong type are refused."""
-    employees = _identified(table_from_rows(spark, rows, EMPLOYEES))
-    levels = _with_step(_with_rank(reusable(_salary_levels(employees, _last_earner()))))
-    report = Lookup(levels.select(*_LEVEL, "salary_rank", "last_earner", "step"), _LEVEL).attach(employees)
-    report = _faculty_averages(employees).attach(_peers(employees).attach(report))
-    return report.select(*EMPLOYEES.columns, "salary_rank", "peers", "faculty_avg_salary", _salary_gap())
+    employees = table_from_rows(spark, rows, EMPLOYEES)
+    report = HotKeys(employees, ["sector"]).treat_apart(employees, _sector_figures_by_window, _sector_figures_by_levels)
+    figures = "salary_rank", "peers", "faculty_avg_salary", "salary_gap"
+    return _faculty_averages(employees).attach(report).select(*EMPLOYEES.columns, *figures)
 
 
 def sector_salary_summary(employees: DataFrame) -> DataFrame:
@@ -78,19 +75,49 @@ def _faculty_averages(employees: DataFrame) -> Lookup:
     return group_figures(employees, ["faculty"], F.avg("salary").alias("faculty_avg_salary"))
 
 
-def _identified(employees: DataFrame) -> DataFrame:
-    """Tell identical rows apart by a ``row_id``. It is stored, so that every later pass sees the same."""
-    return materialize(employees.withColumn("row_id", F.monotonically_increasing_id()))
+def _rank_by_window(employees: DataFrame) -> DataFrame:
+    return employees.withColumn("salary_rank", F.rank().over(Window.partitionBy("sector").orderBy(F.desc("salary"))))
 
 
-def _salary_levels(employees: DataFrame, *figures: Column) -> DataFrame:
+def _gap_by_window(employees: DataFrame) -> DataFrame:
+    step_up = F.lead("salary").over(Window.partitionBy("sector").orderBy("salary", *TIE_BREAK)) - F.col("salary")
+    return employees.withColumn("salary_gap", F.coalesce(step_up, F.lit(0.0)))
+
+
+def _sector_figures_by_window(employees: DataFrame) -> DataFrame:
+    peers = F.count("*").over(Window.partitionBy("sector", "birth_year"))
+    return _gap_by_window(_rank_by_window(employees)).withColumn("peers", peers)
+
+
+def _rank_by_levels(employees: DataFrame) -> DataFrame:
+    return Lookup(_with_rank(_salary_levels(employees)).select(*_LEVEL, "salary_rank"), _LEVEL).attach(employees)
+
+
+def _gap_by_levels(employees: DataFrame) -> DataFrame:
+    return _with_level_figures(employees, _levels_with_last_earner(employees))
+
+
+def _sector_figures_by_levels(employees: DataFrame) -> DataFrame:
+    levels = _with_rank(reusable(_levels_with_last_earner(employees)))
+    return _peers(employees).attach(_with_level_figures(employees, levels, "salary_rank"))
+
+
+def _salary_levels(employees: DataFrame) -> DataFrame:
     """One row per sector and salary, with the number of its ``earners``."""
-    banded = with_quantile_band(employees, "salary", "band")
-    return banded.groupBy(*_LEVEL, "band").agg(F.count("*").alias("earners"), *figures)
+    return with_quantile_band(employees, "salary", "band").groupBy(*_LEVEL, "band").agg(F.count("*").alias("earners"))
+
 
+def _person(employees: DataFrame) -> Column:
+    return F.struct(*TIE_BREAK, *(name for name in employees.columns if name not in TIE_BREAK))
 
-def _last_earner() -> Column:
-    return F.max_by("row_id", F.struct(*TIE_BREAK, "row_id")).alias("last_earner")
+
+def _levels_with_last_earner(employees: DataFrame) -> DataFrame:
+    """The salary levels, each with its ``last`` person in ``TIE_BREAK`` order and the ``copies`` of that row."""
+    banded = with_quantile_band(employees, "salary", "band")
+    people = banded.groupBy(*_LEVEL, "band", _person(employees).alias("last")).agg(F.count("*").alias("copies"))
+    return people.groupBy(*_LEVEL, "band").agg(
+        F.sum("copies").alias("earners"), F.max("last").alias("last"), F.max_by("copies", "last").alias("copies")
+    )
 
 
 def _with_rank(levels: DataFrame) -> DataFrame:
@@ -99,11 +126,12 @@ def _with_rank(levels: DataFrame) -> DataFrame:
     return counted.select(*levels.columns, rank.cast("int").alias("salary_rank"))
 
 
-def _with_step(levels: DataFrame) -> DataFrame:
-    stacked = with_previous(levels, _HIGHEST_FIRST, {"next_salary": "salary"})
-    return stacked.withColumn("step", F.col("next_salary") - F.col("salary"))
-
-
-def _salary_gap() -> Column:
-    step_up = F.when(F.col("row_id") == F.col("last_earner"), F.col("step"))
-    return F.coalesce(step_up, F.lit(0.0)).alias("salary_gap")
+def _with_level_figures(employees: DataFrame, levels: DataFrame, *figures: str) -> DataFrame:
+    """Add ``salary_gap`` and the level's ``figures``. Last earners come from the levels, so one copy gets the gap."""
+    stepped = Lookup(with_previous(levels, _HIGHEST_FIRST, {"next_salary": "salary"}).drop("band", "earners"), _LEVEL)
+    others = stepped.attach(employees).filter(_person(employees) != F.col("last"))
+    step_up = F.when(F.col("copy") == 1, F.col("next_salary") - F.col("salary"))
+    last_earners = repeat_rows(stepped.table, F.col("copies"), "copy")
+    return others.select(*employees.columns, *figures, F.lit(0.0).alias("salary_gap")).unionByName(
+        last_earners.select("last.*", *figures, F.coalesce(step_up, F.lit(0.0)).alias("salary_gap"))
+    )

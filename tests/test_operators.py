@@ -54,6 +54,22 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_identical(spark, at_scale):
     assert pieces.filter("key >= 0 AND _piece != 0").isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_every_one_of_many_hot_keys_is_split(spark, at_scale, broadcast_bytes):
+    spark.conf.set(settings.BROADCAST_BYTES, broadcast_bytes)
+    rows, keys = spark.range(1200 * 40).withColumn("key", F.col("id") % 1200), spark.range(1200).toDF("key")
+    pieces = HotKeys(rows, ["key"]).split(rows).groupBy("key").agg(F.count_distinct("_piece").alias("pieces"))
+    assert pieces.filter("pieces > 1").count() == 1200
+    assert balanced_join(rows, keys, ["key"], "full").count() == 1200 * 40
+
+
+def test_hot_keys_and_the_others_are_treated_apart(at_scale, skewed_sides):
+    rows, _ = skewed_sides
+    usual, hot = (lambda df, name=name: df.select("key", F.lit(name).alias("plan")) for name in ("usual", "hot"))
+    treated = HotKeys(rows, ["key"]).treat_apart(rows, usual, hot)
+    assert_same_rows(treated, [(key, "usual" if key in ("a", "b", "", "right") else "hot") for key, _ in tuples(rows)])
+
+
 def test_a_lookup_treats_null_as_a_key(spark, either_scale):
     lookup = Lookup(rows_frame(spark, [("a", 1), (None, 2)], "key string, value int"), ["key"])
     rows = rows_frame(spark, [("a",)] * 20 + [(None,)] * 20 + [("b",)] * 20, "name string")

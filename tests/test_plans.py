@@ -11,6 +11,7 @@ from tallyworks.operators.graph import Network
 from tallyworks.plans.lineage import cached, checkpoint, materialize, reusable, shared_folder
 from tallyworks.plans.sizing import reads_little
 from tallyworks.retail import queries as retail
+from tallyworks.sources.schemas import MATCH_RESULTS
 from tallyworks.staff import queries as staff
 from tallyworks.text import queries as text
 from tallyworks.vehicles import queries as vehicles
@@ -61,6 +62,7 @@ def test_a_cache_is_released_even_after_a_failure(spark):
             "Or(EqualTo(home_team,Serbia),EqualTo(away_team,Serbia))",
             {"home_team", "away_team", "home_score", "away_score"},
         ),
+        (football.recent_results, "GreaterThanOrEqual(match_date,1980-01-01)", set(MATCH_RESULTS.columns)),
         (
             retail.gender_spend_gap,
             "EqualTo(marital_status,0)",
@@ -103,6 +105,16 @@ def test_group_figures_need_no_window(spark, odd_dir, query):
     assert "Window" not in physical_plan(query(spark, odd_dir))
 
 
+@pytest.mark.parametrize("query", [football.defeat_gaps, staff.salary_rank_in_sector, staff.salary_gap_to_next])
+def test_groups_that_fit_a_task_take_one_shuffle(spark, odd_dir, query):
+    assert final_plan(query(spark, odd_dir)).count("Exchange") == 1
+
+
+def test_the_salary_report_makes_no_copy_of_the_employees(spark, odd_dir, either_scale):
+    stored = [file for file in staff.salary_report(spark, odd_dir).inputFiles() if "employees.parquet" not in file]
+    assert not any("full_name" in spark.read.parquet(file).columns for file in stored)
+
+
 def operators_outside_caches(df) -> list[str]:
     """The lines of the final plan, without the plans that filled the caches that it reads."""
     df.collect()

@@ -25,10 +25,16 @@ def test_only_one_copy_of_the_last_equal_earner_has_the_gap(spark, either_scale)
     )
 
 
+def test_a_sector_too_large_for_a_task_gets_the_same_figures(spark, either_scale):
+    report = salaries.salary_report(spark, frame(spark, EMPLOYEES, [ANA, BO, CY] * 10 + [DI]))
+    without_gap = [(*ANA, 11, 20, 0.0)] * 10 + [(*BO, 11, 20, 0.0)] * 9 + [(*CY, 1, 10, 0.0)] * 10 + [(*DI, 1, 1, 0.0)]
+    assert_same_rows(report.drop("faculty_avg_salary"), [(*BO, 11, 20, 50.0), *without_gap])
+
+
 def test_the_salary_report_refuses_a_null(spark):
     employees = frame(spark, EMPLOYEES, [ANA, CY]).withColumn("salary", F.nullif("salary", F.lit(150.0)))
     with pytest.raises(Exception, match="employees.salary must not be null"):
-        salaries.salary_report(spark, employees)
+        salaries.salary_report(spark, employees).collect()
 
 
 def test_the_empty_id_matches_itself_and_a_padded_id_does_not(spark):
