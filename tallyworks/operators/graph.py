@@ -4,7 +4,6 @@ Nodes and links stay distributed throughout. Lineage is cut in shared storage as
 so a lost executor costs at most a few of them.
 """
 
-from collections import defaultdict
 from collections.abc import Callable
 from itertools import count
 
@@ -117,32 +116,6 @@ def shortest_chains(links: DataFrame, start: str) -> DataFrame:
             # A search this deep is in a thin tail, where links into reached nodes are dead weight.
             reached = materialize(reached)
             links = materialize(Lookup(reached, ["node"], stored=True).unknown(links, on=["target"]))
-            if links.count() <= settings.task_rows(links.sparkSession):
-                return reached.unionByName(materialize(_search_tail(links, frontier)))
-
-
-def _search_tail(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Finish a deep search whose remaining links are known to fit one task, instead of with a job per step."""
-
-    def search(rows):
-        successors, level = defaultdict(list), {}
-        for link in rows.to_pylist():
-            successors[link["source"]].append(link["target"])
-            if link["distance"] is not None:
-                level[link["source"]] = link["distance"]
-        found = {}
-        while level:
-            parents, level = sorted(level.items()), {}
-            for parent, distance in parents:
-                for node in successors[parent]:
-                    if node not in found:
-                        found[node] = {"node": node, "distance": distance + 1, "parent": parent}
-                        level[node] = distance + 1
-        return pa.Table.from_pylist(list(found.values()), arrow_schema)
-
-    arrow_schema = pa.schema({"node": pa.string(), "distance": pa.int32(), "parent": pa.string()})
-    marked = Lookup(frontier, ["node"], stored=True).attach(links, on=["source"])
-    return marked.groupBy(F.lit("tail")).applyInArrow(search, frontier.schema)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

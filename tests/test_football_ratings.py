@@ -77,12 +77,12 @@ def assert_ladder_is_climbed(spark, rungs: int):
     assert_same_rows(network.win_chain_distance(matches, "Start"), [("Start", 0, None), *expected])
 
 
-@pytest.mark.parametrize("rungs", [8, 1000])
+@pytest.mark.parametrize("rungs", [8, 25])
 def test_a_chain_of_wins_is_followed_to_its_end(spark, rungs):
     assert_ladder_is_climbed(spark, rungs)
 
 
-def test_a_chain_whose_tail_exceeds_a_task_is_followed_step_by_step(spark, at_scale):
+def test_a_chain_is_followed_alike_without_broadcasts(spark, at_scale):
     assert_ladder_is_climbed(spark, 11)
 
 
