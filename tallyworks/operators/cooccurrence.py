@@ -4,8 +4,7 @@ Items are divided into blocks. A block receives the baskets that its items occur
 partners in memory and passes on only each item's best few. Two kinds of skew get their own treatment:
 
 - An item in very many baskets is split over several blocks, whose counts are added up afterwards.
-- A giant basket is never paired up. It becomes one bit in the code of each of its items, so the giant
-  baskets that two items share can be read from their codes.
+- Giant baskets, however many, are not paired up but become bits of their items (``giant_baskets``).
 """
 
 import math
@@ -13,19 +12,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks import settings
-from tallyworks.operators.joins import HotKeys, Lookup
+from tallyworks.operators.giant_baskets import GiantBaskets
+from tallyworks.operators.joins import HotKeys
 from tallyworks.operators.leaders import top_ranked
 from tallyworks.plans.lineage import materialize
 
-# Ten bits allow 1,023 bit patterns, few enough to compare with each other. Further long baskets are
-# counted in blocks like any other.
-_GIANT_BITS = 10
-_GIANT_MASK = (1 << _GIANT_BITS) - 1
-
 # An array cell costs a task far less than a row.
 _CELLS_PER_ROW = 20
 
@@ -33,109 +28,80 @@ _CELLS_PER_ROW = 20
 def top_partners(contents: DataFrame, limit: int) -> DataFrame:
     """Each ``item``'s ``limit`` partners with most ``shared`` baskets, by ``place``; ties go to the smaller.
 
-    ``contents`` holds distinct pairs of ``basket`` and ``item``, where items are bigint codes from 0 to
-    2^53. It is read several times, so it should be a scan.
+    ``contents`` holds distinct pairs of ``basket`` and ``item``, where items are bigint codes. It is read
+    several times, so it should be a scan.
     """
     block_cells = _CELLS_PER_ROW * settings.task_rows(contents.sparkSession)
-    giants, cells = _measure_baskets(contents, math.isqrt(block_cells))
-    blocks = math.ceil(cells / block_cells)
-
-    if giants:
-        patterns = Lookup(_giant_patterns(contents, giants), ["item"])
-        ordinary = patterns.attach(contents.filter(~F.col("basket").isin(giants)))
-        coded = materialize(ordinary.select("basket", _code(F.coalesce("pattern", F.lit(0)))))
-        counts = _count_in_blocks(coded, blocks, limit).unionByName(_giant_candidates(patterns.table, limit))
+    sizes = contents.groupBy("basket").agg(F.pow(F.count("*"), 2).alias("cells"))
+    is_giant = F.col("cells") > block_cells
+    sums = F.sum("cells").alias("all"), F.sum(F.when(is_giant, F.col("cells"))).alias("giant")
+    cells, giant_cells = sizes.agg(*sums).fillna(0).first()
+
+    giants = GiantBaskets(contents, sizes.filter(is_giant).select("basket"), limit) if giant_cells else None
+    if giants and giants.cheaper_than(giant_cells):
+        ordinary = materialize(giants.patterns.attach(giants.baskets.unknown(contents)))
+        counts = _count_in_blocks(ordinary, math.ceil((cells - giant_cells) / block_cells), limit, giants.words)
+        counts = counts.unionByName(giants.candidates().withColumn("shared", F.lit(0)))
     else:
-        counts = _count_in_blocks(contents.select("basket", _code(F.lit(0))), blocks, limit)
-
-    totals = counts.groupBy("item", "partner").agg(
-        (F.sum("shared") + _shared_giants("item", "partner")).alias("shared")
-    )
-    best = top_ranked(totals, ["item"], [F.desc("shared"), "partner"], limit)
-    return best.withColumns({name: F.shiftright(name, _GIANT_BITS) for name in ("item", "partner")})
-
-
-def _measure_baskets(contents: DataFrame, giant_size: int) -> tuple[list, float]:
-    """The giant baskets, and how many pairs of items all the others hold."""
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    cells, largest = sizes.agg(F.sum(F.pow("size", 2)), F.max("size")).first()
-    if (largest or 0) <= giant_size:
-        return [], cells or 0
-    giants = sizes.filter(F.col("size") > giant_size).orderBy(F.desc("size")).limit(_GIANT_BITS).collect()
-    return [basket for basket, _ in giants], cells - sum(size * size for _, size in giants)
-
+        counts = _count_in_blocks(contents, math.ceil(cells / block_cells), limit, words=0)
 
-def _code(pattern: Column) -> Column:
-    """An item with its giant baskets in the low bits. Codes sort as the items do."""
-    return (F.shiftleft("item", _GIANT_BITS) + pattern).alias("item")
+    totals = counts.groupBy("item", "partner").agg((F.sum("shared") + F.max("giants")).alias("shared"))
+    return top_ranked(totals, ["item"], [F.desc("shared"), "partner"], limit)
 
 
-def _shared_giants(code: str, other_code: str) -> Column:
-    return F.bit_count(F.col(code).bitwiseAND(F.col(other_code)).bitwiseAND(_GIANT_MASK))
+def _count_in_blocks(contents: DataFrame, blocks: int, limit: int, words: int) -> DataFrame:
+    """The arrays list each item followed by the ``words`` of its ``pattern`` of giant baskets."""
+    listed = F.collect_list("item")
+    if words:
+        pattern = F.coalesce("pattern", F.array_repeat(F.lit(0).cast("bigint"), words))
+        listed = F.flatten(F.collect_list(F.concat(F.array("item"), pattern)))
 
-
-def _giant_patterns(contents: DataFrame, giants: list) -> DataFrame:
-    bit = F.pow(2, F.array_position(F.lit(giants), F.col("basket")) - 1).cast("bigint")
-    return contents.filter(F.col("basket").isin(giants)).groupBy("item").agg(F.bit_or(bit).alias("pattern"))
-
-
-def _giant_candidates(patterns: DataFrame, limit: int) -> DataFrame:
-    """The partners that could win through giant baskets alone, with no ordinary basket counted.
-
-    Items with the same pattern are alike in that respect, so only the smallest few of a pattern can
-    win a tie. One more than ``limit`` is kept, since an item is not its own partner.
-    """
-    items = patterns.select("pattern", _code(F.col("pattern")))
-    smallest = top_ranked(items, ["pattern"], ["item"], limit + 1)
-    bits = F.filter(F.sequence(F.lit(0), F.lit(_GIANT_BITS - 1)), lambda bit: F.getbit("pattern", bit) == 1)
-    wanted = smallest.filter(F.col("place") == 1).select("pattern", F.explode(bits).alias("bit"))
-    offered = smallest.select(F.col("item").alias("partner"), F.explode(bits).alias("bit"))
-    overlapping = wanted.join(offered, "bit").select("pattern", "partner").distinct()
-    best = top_ranked(overlapping, ["pattern"], [-_shared_giants("pattern", "partner"), "partner"], limit + 1)
-    # This is at most ``limit + 1`` rows for each of the 1,023 patterns, whatever the data.
-    candidates = items.join(F.broadcast(best), "pattern").filter(F.col("item") != F.col("partner"))
-    return candidates.select("item", "partner", F.lit(0).alias("shared"))
-
-
-def _count_in_blocks(contents: DataFrame, blocks: int, limit: int) -> DataFrame:
     partitions = settings.shuffle_partitions(contents.sparkSession)
     hot_items, long_baskets = HotKeys(contents, ["item"], "piece"), HotKeys(contents, ["basket"], "stretch")
     block = F.pmod(F.xxhash64("item", "piece"), F.lit(max(blocks, partitions))).cast("int")
     anchors = (
         hot_items.split(contents)
         .groupBy("basket", block.alias("block"), (F.col("piece") == 0).alias("whole"))
-        .agg(F.collect_list("item").alias("anchors"))
+        .agg(listed.alias("anchors"))
     )
-    partners = long_baskets.split(contents).groupBy("basket", "stretch").agg(F.collect_list("item").alias("partners"))
+    partners = long_baskets.split(contents).groupBy("basket", "stretch").agg(listed.alias("partners"))
     return (
         long_baskets.replicate(anchors)
         .join(partners.hint("merge"), ["basket", "stretch"])
         .select("block", "whole", "anchors", "partners")
         .repartitionById(partitions, "block")
         .groupBy("block", "whole")
-        .applyInArrow(_block_counter(limit), "item bigint, partner bigint, shared bigint")
+        .applyInArrow(_block_counter(limit, 1 + words), "item bigint, partner bigint, shared bigint, giants bigint")
     )
 
 
-def _block_counter(limit: int) -> Callable:
-    # A closure is shipped with the task, so executors need not have this package installed.
+def _block_counter(limit: int, width: int) -> Callable:
+    # Closures are shipped with the task, so executors need not have this package installed.
+    def unpacked(lists):
+        entries = lists.flatten().to_numpy().reshape(-1, width)
+        items, index = np.unique(entries[:, 0], return_inverse=True)
+        patterns = np.empty((width - 1, len(items)), dtype=np.uint64)
+        patterns[:, index] = entries.view(np.uint64)[:, 1:].T
+        return items, index, patterns, lists.value_lengths().to_numpy() // width
+
     def count_block(key, rows):
-        anchors, partners = rows["anchors"].combine_chunks(), rows["partners"].combine_chunks()
-        items, item_index = np.unique(anchors.flatten(), return_inverse=True)
-        others, other_index = np.unique(partners.flatten(), return_inverse=True)
-        offsets = np.concatenate([[0], np.cumsum(partners.value_lengths())])
-        met = pa.LargeListArray.from_arrays(offsets, other_index).take(anchors.value_parent_indices())
+        items, item_index, item_patterns, anchor_counts = unpacked(rows["anchors"].combine_chunks())
+        others, other_index, other_patterns, partner_counts = unpacked(rows["partners"].combine_chunks())
+        baskets = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(partner_counts)]), other_index)
+        met = baskets.take(np.repeat(np.arange(len(rows)), anchor_counts))
         cells = np.repeat(item_index, met.value_lengths()) * len(others) + met.flatten().to_numpy()
         cells, shared = np.unique(cells, return_counts=True)
-        item, partner = items[cells // len(others)], others[cells % len(others)]
+        left, right = np.divmod(cells, len(others))
+        item, partner, giants = items[left], others[right], np.zeros_like(shared)
+        for ours, theirs in zip(item_patterns, other_patterns):
+            giants += np.bitwise_count(ours[left] & theirs[right])
 
         kept = np.flatnonzero(item != partner)
         _, holds_whole_items = key
         if holds_whole_items.as_py():
-            total = shared + np.bitwise_count(item & partner & _GIANT_MASK)
             # The sort is stable, so partners with equal totals stay in ascending order.
-            kept = kept[np.lexsort((-total[kept], item[kept]))]
+            kept = kept[np.lexsort((-(shared + giants)[kept], item[kept]))]
             kept = kept[np.arange(len(kept)) - np.searchsorted(item[kept], item[kept]) < limit]
-        return pa.table({"item": item[kept], "partner": partner[kept], "shared": shared[kept]})
+        return pa.table({"item": item, "partner": partner, "shared": shared, "giants": giants}).take(kept)
 
     return count_block

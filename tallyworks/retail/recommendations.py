@@ -51,18 +51,27 @@ def recommend(contents: DataFrame, chart: Lookup, limit: int, neighbours: int =
         .select("basket", "buyers", F.inline("closest"))
         .select("basket", F.col("partner").alias("item"), vote.alias("votes"))
     )
-    # However many of them a basket holds already, this many best sellers leave enough new ones.
-    depths = contents.groupBy("basket").agg((F.count("*") + limit).alias("depth"))
-    best_sellers = chart.by(["chart_place"]).attach(repeat_rows(depths, F.col("depth"), "chart_place"))
-
     new = (
-        union_all([votes, best_sellers.dropna(subset="item"), contents.withColumn("owned", F.lit(1))])
+        union_all([votes, contents.withColumn("owned", F.lit(1))])
         .groupBy("basket", "item")
-        .agg(*(F.sum(name).alias(name) for name in ("votes", "chart_place", "owned")))
+        .agg(*(F.sum(name).alias(name) for name in ("votes", "owned")))
         .filter(F.col("owned").isNull())
     )
-    order = [F.desc_nulls_last("votes"), F.asc_nulls_last("chart_place"), "item"]
-    return top_ranked(new, ["basket"], order, limit).select("basket", "place", "item")
+    voted = materialize(top_ranked(new, ["basket"], [F.desc("votes"), "item"], limit).select("basket", "place", "item"))
+    return voted.unionByName(_best_seller_fill(contents, voted, chart, limit))
+
+
+def _best_seller_fill(contents: DataFrame, voted: DataFrame, chart: Lookup, limit: int) -> DataFrame:
+    """The further places of only those baskets whose votes do not fill their list."""
+    full = Lookup(voted.filter(F.col("place") == limit).select("basket"), ["basket"], stored=True)
+    taken = materialize(full.unknown(union_all([contents, voted])))
+    # However many of them a basket holds already, this many best sellers leave enough new ones.
+    short = taken.groupBy("basket").agg(F.count("place").alias("listed"), F.count("*").alias("taken"))
+    depth = F.col("taken") + limit - F.col("listed")
+    offers = chart.by(["chart_place"]).attach(repeat_rows(short, depth, "chart_place")).dropna(subset="item")
+    ranked = top_ranked(offers.join(taken, ["basket", "item"], "left_anti"), ["basket"], ["chart_place"], limit)
+    placed = ranked.select("basket", (F.col("listed") + F.col("place")).cast("int").alias("place"), "item")
+    return placed.filter(F.col("place") <= limit)
 
 
 def product_recommendations(purchases: DataFrame, limit: int = 10) -> Evaluated:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cooccurrence import top_partners
+from tallyworks.operators.giant_baskets import GiantBaskets
 from tests.support import assert_same_rows, rows_frame, tuples
 
 
@@ -23,7 +24,7 @@ def brute_force(baskets, limit):
     ]
 
 
-@pytest.mark.parametrize("giants", [0, 3, 13])
+@pytest.mark.parametrize("giants", [0, 3, 13, 70])
 def test_partners_are_exact_with_hot_items_and_giant_baskets(spark, at_scale, giants):
     dice = random.Random(giants)
     baskets = [{0, *dice.sample(range(60), dice.randrange(5))} for _ in range(70)] + [{500}]
@@ -39,3 +40,17 @@ def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
     partners = top_partners(everything.union(rows_frame(spark, [(1, 7), (1, 900)], "b bigint, i bigint")), 2)
     found = partners.filter(F.col("item").isin(0, 7)).orderBy("item", "place")
     assert tuples(found) == [(0, 1, 1, 1), (0, 2, 1, 2), (7, 900, 2, 1), (7, 0, 1, 2)]
+
+
+def test_fifty_giant_baskets_are_not_paired_up_either(spark):
+    """Basket b holds the 20,000 items from 100 * b on, which makes 2 * 10^10 pairs in all."""
+    contents = spark.range(50 * 20_000).selectExpr("id % 50 AS basket", "id % 50 * 100 + id div 50 AS item")
+    found = top_partners(contents, 1).filter(F.col("item").isin(0, 250, 10_000)).orderBy("item")
+    assert tuples(found) == [(0, 1, 1, 1), (250, 200, 3, 1), (10_000, 4900, 50, 1)]
+
+
+def test_giant_baskets_that_are_cheaper_to_pair_up_give_the_same_partners(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(GiantBaskets, "cheaper_than", lambda *_: False)
+    baskets = [range(30), range(20, 50), [1, 49]]
+    pairs = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    assert_same_rows(top_partners(rows_frame(spark, pairs, "basket bigint, item bigint"), 4), brute_force(baskets, 4))
