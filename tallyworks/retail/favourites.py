@@ -21,7 +21,12 @@ def segment_counts(purchases: DataFrame) -> DataFrame:
 
 def top_segments_per_product(purchases: DataFrame) -> DataFrame:
     """The age bands and city categories that buy each product most often, most sales first."""
-    return _most_sales_first(leaders(segment_counts(purchases), ["product_id"], "sales"))
+    return leading_segments(segment_counts(purchases))
+
+
+def leading_segments(counts: DataFrame) -> DataFrame:
+    """That report from ``segment_counts``."""
+    return _most_sales_first(leaders(counts, ["product_id"], "sales"))
 
 
 def top_segments_per_known_product(purchases: DataFrame) -> DataFrame:
@@ -36,7 +41,12 @@ def product_counts_by_demographic(purchases: DataFrame) -> DataFrame:
 
 def top_products_by_demographic(purchases: DataFrame) -> DataFrame:
     """The products that each occupation and gender buys most often, by occupation, product and gender."""
-    return leaders(_product_counts(purchases, "product_sales"), AUDIENCE, "product_sales").orderBy(*_REPORT_KEY)
+    return leading_products(_product_counts(purchases, "product_sales"))
+
+
+def leading_products(counts: DataFrame) -> DataFrame:
+    """That report from the ``product_sales`` of each occupation, product and gender."""
+    return leaders(counts, AUDIENCE, "product_sales").orderBy(*_REPORT_KEY)
 
 
 def top_products_labelled(purchases: DataFrame, female: str = FEMALE_LABEL, other: str = OTHER_LABEL) -> DataFrame:

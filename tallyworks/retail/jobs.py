@@ -1,13 +1,24 @@
 """All retail reports as one job, from CSV files of purchases."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.plans.lineage import cached
-from tallyworks.retail import favourites, spending
+from tallyworks.operators.leaders import leaders
+from tallyworks.plans.lineage import materialize
+from tallyworks.retail.favourites import AUDIENCE, leading_products, leading_segments
+from tallyworks.retail.spending import FEMALE, MALE, SEGMENT, SINGLE
 from tallyworks.sources.csv_files import CsvOptions, read_csv
 from tallyworks.sources.outputs import deliver_reports, stack_reports
 from tallyworks.sources.schemas import PURCHASES
 
+# What each report groups the purchases by.
+_GROUPS = {
+    "customer_spend": ("user_id", "occupation", "city_category"),
+    "product_segment": ("product_id", *SEGMENT),
+    "favourite_product": ("occupation", "product_id", "gender"),
+    "favourite_category": (*AUDIENCE, "product_category"),
+    "gender_gap": SEGMENT,
+}
 # Which column of each report becomes the figure of the overview.
 _FIGURES = {
     "customer_spend": "avg_purchase",
@@ -16,24 +27,47 @@ _FIGURES = {
     "favourite_category": "category_sales",
     "gender_gap": "gap",
 }
-_OVERVIEW_KEYS = ("user_id", "occupation", "gender", "age", "city_category", "product_id", "product_category")
+_KEYS = ("user_id", "occupation", "gender", "age", "city_category", "product_id", "product_category")
 
 
 def retail_reports(spark: SparkSession, path: str, output_dir: str, csv_options: CsvOptions = None) -> DataFrame:
     """Write each report to its own folder under ``output_dir`` and return an overview of them all.
 
-    The files are parsed once for all reports.
+    One pass over the files aggregates for all reports, and only those aggregates are stored.
     """
-    parsed = read_csv(spark, path, PURCHASES, csv_options).drop("stay_in_current_city_years")
-    with cached(parsed) as purchases:
-        categories = favourites.top_categories_by_demographic(purchases)
-        planned = {
-            "customer_spend": spending.customer_average_spend(purchases),
-            "product_segment": favourites.top_segments_per_product(purchases),
-            "favourite_product": favourites.top_products_by_demographic(purchases),
-            "favourite_category": categories.orderBy(*favourites.AUDIENCE, "product_category"),
-            "gender_gap": spending.gender_spend_gap(purchases),
-        }
-        delivered = deliver_reports(planned, output_dir)
+    totals = materialize(_totals_of_all_groups(read_csv(spark, path, PURCHASES, csv_options)))
+
+    def totals_for(report: str, *figures: Column | str) -> DataFrame:
+        left_out = int("".join("0" if key in _GROUPS[report] else "1" for key in _KEYS), 2)
+        return totals.filter(F.col("left_out") == left_out).select(*_GROUPS[report], *figures)
+
+    spend = totals_for("customer_spend", "avg_purchase").filter("has_singles")
+    gaps = totals_for("gender_gap", "male_avg", "female_avg").filter("has_singles")
+    categories = totals_for("favourite_category", F.col("sales").alias("category_sales"))
+    planned = {
+        "customer_spend": spend.orderBy(F.desc("avg_purchase"), *_GROUPS["customer_spend"]),
+        "product_segment": leading_segments(totals_for("product_segment", "sales")),
+        "favourite_product": leading_products(totals_for("favourite_product", F.col("sales").alias("product_sales"))),
+        "favourite_category": leaders(categories, AUDIENCE, "category_sales").orderBy(*_GROUPS["favourite_category"]),
+        "gender_gap": gaps.withColumn("gap", F.col("male_avg") - F.col("female_avg")).orderBy(*SEGMENT),
+    }
+    delivered = deliver_reports(planned, output_dir)
     overview = {name: report.withColumnRenamed(_FIGURES[name], "figure") for name, report in delivered.items()}
-    return stack_reports(overview, [*_OVERVIEW_KEYS, "figure"])
+    return stack_reports(overview, [*_KEYS, "figure"])
+
+
+def _totals_of_all_groups(purchases: DataFrame) -> DataFrame:
+    """The bits of ``left_out`` tell which keys a row does not group by. The means are those of single customers."""
+    is_single = F.col("marital_status") == SINGLE
+
+    def mean_purchase(condition: Column) -> Column:
+        return F.avg(F.when(condition, F.col("purchase")))
+
+    return purchases.groupingSets(list(_GROUPS.values()), *_KEYS).agg(
+        F.grouping_id().alias("left_out"),
+        F.count("*").alias("sales"),
+        F.bool_or(is_single).alias("has_singles"),
+        mean_purchase(is_single).alias("avg_purchase"),
+        mean_purchase(is_single & (F.col("gender") == MALE)).alias("male_avg"),
+        mean_purchase(is_single & (F.col("gender") == FEMALE)).alias("female_avg"),
+    )
