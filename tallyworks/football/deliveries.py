@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.football.matches import MATCH_KEY, has_match_key, with_dates
-from tallyworks.operators.merge import merge_latest
+from tallyworks.operators.merge import MergedTable
 from tallyworks.plans.lineage import cached
 from tallyworks.sources.csv_lines import LINE_COLUMNS, parse_records
 from tallyworks.sources.outputs import Loaded, append_missing
 from tallyworks.sources.schemas import MATCH_RESULTS
-from tallyworks.sources.snapshots import SnapshotTable
 
 HEADER_PREFIX = "date,home_team,"
 
@@ -37,24 +36,20 @@ def load_match_results(lines: DataFrame, table_path: str, quarantine_path: str)
         )
 
 
-def store_match_table(matches: DataFrame, path: str) -> SnapshotTable:
+def store_match_table(matches: DataFrame, path: str) -> MergedTable:
     """Open the match table at ``path``, first filling it from ``matches`` if it does not exist yet.
 
-    It is divided by year, so that a delivery of recent results leaves the older years alone.
+    It is divided by year, so that folding in recent results leaves the older years alone.
     """
-    table = SnapshotTable(matches.sparkSession, path, part_rule="year(match_date)")
-    if not table.exists:
-        stock = with_dates(matches).select(MATCH_RESULTS.columns)
-        table.replace_parts(stock.withColumn("line_id", F.lit(None).cast("bigint")))
-    return table
+    return MergedTable(with_dates(matches).select(MATCH_RESULTS.columns), path, MATCH_KEY, "year(match_date)")
 
 
-def upsert_match_results(table: SnapshotTable, lines: DataFrame, quarantine_path: str) -> Loaded:
+def upsert_match_results(table: MergedTable, lines: DataFrame, quarantine_path: str) -> Loaded:
     """Merge delivered lines into the match table: each match's latest line replaces all its rows."""
     with cached(parse_result_lines(lines)) as parsed:
         usable, rejected = _divide(parsed)
         quarantine = append_missing(rejected, quarantine_path, "line_id")
-        merge_latest(table, usable, MATCH_KEY, "line_id")
+        table.merge(usable)
     return Loaded(table.read(), quarantine)
 
 

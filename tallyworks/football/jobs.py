@@ -1,6 +1,7 @@
 """The football reports and loads as whole jobs, from CSV files of results and goals."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,8 @@ from tallyworks.football.backfill import ScorerTotalsTable
 from tallyworks.football.matches import CONTINENTAL_FINALS, DEFAULT_TEAM, WORLD_FINALS, Competition
 from tallyworks.plans.lineage import checkpoint
 from tallyworks.sources.csv_files import CsvOptions, read_csv, write_csv
+from tallyworks.sources.ledger import DeliveryLedger
 from tallyworks.sources.schemas import GOALSCORERS, MATCH_RESULTS
-from tallyworks.sources.text_files import read_numbered_lines
 
 
 def best_and_worst_opponents(
@@ -83,18 +84,18 @@ def backfill_scorer_totals(
 def load_results(
     spark: SparkSession, deliveries_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Load a folder of deliveries into a match table. New files must sort after the earlier ones."""
-    lines = read_numbered_lines(spark, deliveries_path)
-    return deliveries.load_match_results(lines, table_path, quarantine_path).table
+    """Load the delivered files that a match table has not taken in yet, oldest first."""
+    load = partial(deliveries.load_match_results, table_path=table_path, quarantine_path=quarantine_path)
+    return DeliveryLedger(spark, table_path).load_new_files(deliveries_path, load).table
 
 
 def upsert_results(
     spark: SparkSession, results_path: str, deliveries_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Merge a folder of deliveries into the match table, which the first run fills from the results."""
+    """Merge the new delivered files into the match table, which the first run fills from the results."""
     table = deliveries.store_match_table(read_csv(spark, results_path, MATCH_RESULTS), table_path)
-    lines = read_numbered_lines(spark, deliveries_path)
-    return deliveries.upsert_match_results(table, lines, quarantine_path).table
+    merge = partial(deliveries.upsert_match_results, table, quarantine_path=quarantine_path)
+    return DeliveryLedger(spark, table_path).load_new_files(deliveries_path, merge).table
 
 
 def _goals_and_matches(

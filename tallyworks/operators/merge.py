@@ -1,4 +1,4 @@
-"""The merge of changes into a stored table, which rewrites only the parts that they belong to."""
+"""A stored table into which delivered lines are merged, at a cost that follows the delivery."""
 
 from collections.abc import Sequence
 
@@ -7,17 +7,32 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import Lookup
 from tallyworks.operators.leaders import first_per_group
+from tallyworks.sources.logs import LoggedTable
 from tallyworks.sources.snapshots import SnapshotTable
 
 
-def merge_latest(table: SnapshotTable, changes: DataFrame, keys: Sequence[str], sequence: str) -> None:
-    """Let the change with the greatest ``sequence`` replace all stored rows of its key.
+class MergedTable(LoggedTable):
+    """The table at ``path``, first filled from ``stock`` if it does not exist yet, with a further ``line_id``.
 
-    Rows stored with a null sequence are the original stock and lose to any change. Changes merged
-    earlier compete again, so deliveries may be applied twice or out of order.
+    The change with the greatest ``line_id`` replaces all rows of its ``keys``. The stock has none and loses
+    to any change. Changes merged earlier compete again, so they may be applied twice or out of order.
     """
-    stored = table.read_parts_of(changes)
-    is_stock = F.col(sequence).isNull()
-    winners = first_per_group(stored.filter(~is_stock).unionByName(changes), keys, [F.desc(sequence)])
-    untouched = Lookup(changes.select(*keys).distinct(), keys).unknown(stored.filter(is_stock))
-    table.replace_parts(untouched.unionByName(winners))
+
+    def __init__(self, stock: DataFrame, path: str, keys: Sequence[str], part_rule: str):
+        snapshot = SnapshotTable(stock.sparkSession, f"{path}/snapshot", part_rule)
+        if not snapshot.exists:
+            snapshot.replace_parts(stock.withColumn("line_id", F.lit(None).cast("bigint")))
+        super().__init__(stock.sparkSession, path)
+        self._keys = list(keys)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Log the winning change of each key."""
+        self.apply(self._winners(changes), self._unfolded_batches().stop)
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self._keys, [F.desc("line_id")])
+
+    def _fold(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = Lookup(changes.select(self._keys).distinct(), self._keys)
+        rivals = changed.known(stored.dropna(subset="line_id")).unionByName(changes.drop("batch"))
+        return changed.unknown(stored).unionByName(self._winners(rivals))

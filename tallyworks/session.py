@@ -2,14 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# Streams keep a row per key for ever, so their state belongs on disk rather than on the heap.
-_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def start_session(app_name: str) -> SparkSession:

@@ -1,17 +1,32 @@
-"""Session settings that tune how the library divides its work. They never change a result."""
+"""Session settings that tune how the library divides its work and where it reports. They never change a result."""
+
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyworks.broadcastBytes"
+REPORT_DIR = "spark.tallyworks.reportDir"
 SMALL_INPUT_BYTES = "spark.tallyworks.smallInputBytes"
 TASK_ROWS = "spark.tallyworks.taskRows"
 
+# How many running blocks rely on each session's borrowed settings.
+_BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
+_BORROWING = threading.Lock()
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is still sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def report_dir(spark: SparkSession) -> str | None:
+    """The folder for the quality reports of models, if one is set."""
+    return spark.conf.get(REPORT_DIR, None)
+
+
 def small_input_bytes(spark: SparkSession) -> int:
     """The size on disk up to which an input is not worth sampling, measuring or storing."""
     return int(spark.conf.get(SMALL_INPUT_BYTES, str(8 * 1024 * 1024)))
@@ -25,3 +40,22 @@ def task_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give those of Spark's settings that the caller left open a value, for the length of the block only."""
+    with _BORROWING:
+        borrowed = [name for name in defaults if _BORROWERS[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            spark.conf.set(name, defaults[name])
+            _BORROWERS[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _BORROWING:
+            for name in borrowed:
+                _BORROWERS[spark, name] -= 1
+                if not _BORROWERS[spark, name]:
+                    del _BORROWERS[spark, name]
+                    spark.conf.unset(name)

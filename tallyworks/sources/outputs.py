@@ -28,6 +28,11 @@ class Loaded:
     quarantine: DataFrame
 
 
+def run_name() -> str:
+    """A name that no other run has, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+
+
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier Spark output at ``path`` and refuses a path holding anything else.
 
@@ -81,5 +86,5 @@ def append_missing(df: DataFrame, path: str, id_column: str) -> DataFrame:
     if Folder(spark, path).exists():
         lowest, highest = df.agg(F.min(id_column), F.max(id_column)).first()
         missing = df.join(scan().filter(F.col(id_column).between(lowest, highest)), id_column, "left_anti")
-    missing.select(df.columns).write.parquet(f"{path}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+    missing.select(df.columns).write.parquet(f"{path}/load={run_name()}")
     return scan()

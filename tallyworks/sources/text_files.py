@@ -6,32 +6,40 @@ from pyspark.sql import functions as F
 from tallyworks.plans.lineage import materialize
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], line_end: str | None = None) -> DataFrame:
     """Read ``line`` and ``file_name``, with a ``position`` that sorts lines by file and then by place.
 
-    The position is a struct of the file, the offset of the block that a task read and a serial number
-    within that block, so it costs no shuffle and large files are still split among tasks.
+    The position is a struct of the file, the offset of the block that a task read, a serial number within
+    that block and the file's time, so it costs no shuffle and large files are still split among tasks.
     Without a ``line_end``, a line feed, a carriage return or the two together end a line.
     """
     position = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
+        F.col("_metadata.file_modification_time").alias("modified"),
     )
     return spark.read.text(path, lineSep=line_end).select(
         position.alias("position"), "_metadata.file_name", F.col("value").alias("line")
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession,
+    path: str | list[str],
+    first_line_id: int = 1,
+    line_end: str | None = None,
+    oldest_first: bool = False,
+) -> DataFrame:
     """Read ``line_id``, ``file_name`` and ``line``, numbering the lines through files in name order.
 
-    A line keeps its id when a folder is read again, provided that new files sort after the old ones.
+    With ``oldest_first`` files go by their time, and at equal times ``day9`` comes before ``day10``.
     """
-    lines = materialize(read_lines(spark, path).select("position.*", "file_name", "line"))
-    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    lines = materialize(read_lines(spark, path, line_end).select("position.*", "file_name", "line"))
+    blocks = lines.groupBy("file", "modified", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    file_order = ["modified", F.length("file"), "file"] if oldest_first else ["file"]
     # This window sees one row per file block, so it is no larger than the scan's own list of tasks.
-    last_line_id = F.sum("size").over(Window.orderBy("file", "block")) + (first_line_id - 1)
+    last_line_id = F.sum("size").over(Window.orderBy(*file_order, "block")) + (first_line_id - 1)
     shifts = blocks.select("file", "block", (last_line_id - F.col("last")).alias("shift"))
     return lines.join(shifts, ["file", "block"]).select(
         (F.col("serial") + F.col("shift")).alias("line_id"), "file_name", "line"

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.football.matches import CONTINENTAL_FINALS, MATCH_KEY, Competition, has_match_key
 from tallyworks.football.scorers import HAT_TRICK, PERFORMANCE_KEY, credited_goals, match_settings
-from tallyworks.operators.joins import balanced_join
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.sizing import fits_broadcast
 from tallyworks.streaming.sinks import Destination, RunningStream
@@ -29,34 +28,20 @@ def alert_hat_tricks(
     return RunningStream(destination.start(hat_tricks, alerts.append), alerts.read)
 
 
-def pair_goals_with_matches(goals: DataFrame, results: DataFrame, destination: Destination) -> RunningStream:
+def pair_goals_with_matches(
+    goals: DataFrame, results: DataFrame, destination: Destination, spread: int = 4
+) -> RunningStream:
     """Append each goal with the tournament and host of its match, whichever of the two comes first.
 
-    The partner may be any number of years late, so nothing can ever be forgotten. A stream-to-stream
-    join would hold that whole history in executor state, with each match in one task. Here it is a
-    Parquet log divided by year, and each batch is joined to the years that it touches.
+    The partner may be any number of years late, so the join has no watermark and its state forgets
+    nothing. The state is on disk and indexed by match, so a batch shuffles and looks up only its own rows.
+    A match's goals are divided among ``spread`` keys, each with a copy of its results; the number must stay
+    the same for the life of a destination.
     """
-    arrivals = (
-        credited_goals(goals)
-        .withColumn("is_goal", F.lit(True))
-        .unionByName(match_settings(results).withColumn("is_goal", F.lit(False)), allowMissingColumns=True)
-        .filter(has_match_key())
-        .withColumn("match_year", F.year("match_date"))
-    )
-    history = destination.log("history", arrivals, partition_by=["match_year"])
-    pairs = destination.log("pairs", arrivals.drop("is_goal", "match_year"))
-
-    def pair_batch(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id)
-        new = history.read([batch_id])
-        years = [year for (year,) in new.select("match_year").distinct().collect()]
-        earlier = history.read(range(batch_id)).filter(F.col("match_year").isin(years))
-        pairs.append(_pairs(new, new.unionByName(earlier)).unionByName(_pairs(earlier, new)), batch_id)
-
-    return RunningStream(destination.start(arrivals, pair_batch), pairs.read)
-
-
-def _pairs(with_goals: DataFrame, with_results: DataFrame) -> DataFrame:
-    """The goals among one set of arrivals, joined to the results among another."""
-    goals = with_goals.filter("is_goal").select(*PERFORMANCE_KEY)
-    return balanced_join(goals, match_settings(with_results.filter(~F.col("is_goal"))), MATCH_KEY)
+    scored = credited_goals(goals).filter(has_match_key())
+    piece = F.pmod(F.hash(*PERFORMANCE_KEY, F.spark_partition_id()), F.lit(spread))
+    every_piece = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    played = match_settings(results).filter(has_match_key()).withColumn("piece", every_piece)
+    paired = scored.select(*PERFORMANCE_KEY, piece.alias("piece")).join(played, [*MATCH_KEY, "piece"]).drop("piece")
+    pairs = destination.log("pairs", paired)
+    return RunningStream(destination.start(paired, pairs.append, mode="append"), pairs.read)

@@ -1,19 +1,24 @@
 """Monthly match and goal totals per tournament from a result stream. A redelivered row counts once."""
 
-from datetime import date
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.football.matches import dated, with_dates
+from tallyworks.football.matches import dated
 from tallyworks.functions.measures import or_zero
-from tallyworks.plans.lineage import cached
+from tallyworks.functions.parsing import iso_date
+from tallyworks.sources.filesystem import Folder
 from tallyworks.sources.schemas import MATCH_RESULTS
 from tallyworks.streaming.sinks import Destination, RunningStream
-from tallyworks.streaming.state import once_count_reaches
+from tallyworks.streaming.state import first_sightings
 
 MONTH_KEY = ("month_start", "tournament")
 
+# A month's dates are believed once it has so many different results, and this share of the mean waiting month's.
+_MIN_RESULTS = 2
+_MIN_SHARE = 0.1
+
 
 def monthly_totals(matches: DataFrame) -> DataFrame:
     """Matches ``played`` and ``goals`` per month and tournament, a missing score counting as 0."""
@@ -29,7 +34,7 @@ def track_monthly_totals(results: DataFrame, destination: Destination) -> Runnin
     Recognising a redelivery at any distance takes one state row per result. For a stream that must
     run for ever, use ``publish_closed_months``.
     """
-    first_seen = once_count_reaches(dated(results), MATCH_RESULTS.columns, 1)
+    first_seen = first_sightings(dated(results), MATCH_RESULTS.columns)
     totals = destination.current(monthly_totals(first_seen), MONTH_KEY, additive=True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -39,38 +44,72 @@ def track_monthly_totals(results: DataFrame, destination: Destination) -> Runnin
 
 
 def publish_closed_months(results: DataFrame, destination: Destination, wait_days: int = 90) -> RunningStream:
-    """Append each month's totals once, when a result dated over ``wait_days`` after its end has arrived.
+    """Append each month's totals once, when results dated over ``wait_days`` after its end have arrived.
+
+    Months close only after all waiting files are worked off, so it does not matter how rows are spread over
+    files and micro-batches. The clock is the newest date of a month that has enough results to be believed.
+    A mistyped year therefore closes nothing: its row waits, like any other, for its month to close.
 
-    Only the results of open months are carried from batch to batch, so the state does not grow with
-    the stream's age. Other rows go to the log ``set_aside`` with a reason: ``late`` for a month that
-    was published already, ``no_date``, or ``future``, since one mistyped year would otherwise close
-    every month. A watermark would drop late rows unseen, which is why the job keeps the clock itself.
+    Only the results of open months are carried on, so the state does not grow with the stream's age. Rows
+    of a month that was published already go to the log ``set_aside`` as ``late``, and undated ones as
+    ``no_date``. A watermark would follow the mistyped year and drop late rows unseen.
     """
-    arrivals = with_dates(results.withColumns({"raw_date": F.col("match_date"), "received": F.current_date()}))
-    open_months = destination.log("open_months", arrivals.select(MATCH_RESULTS.columns))
-    set_aside = destination.log("set_aside", arrivals.withColumn("reason", F.lit("")))
-    published = destination.log("published", monthly_totals(arrivals))
-
-    def closed_by(newest: date | None) -> Column:
-        return F.coalesce(F.date_add(F.last_day("match_date"), wait_days) < F.lit(newest), F.lit(False))
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        carried = open_months.read([batch_id - 1] if batch_id else [])
-        reason = (
-            F.when(F.col("match_date").isNull(), "no_date")
-            .when(F.col("match_date") > F.date_add("received", 1), "future")
-            .when(closed_by(_newest_date(carried)), "late")
-        )
-        set_aside.append(batch.withColumn("reason", reason).filter(reason.isNotNull()), batch_id)
-        accepted = batch.filter(reason.isNull()).select(MATCH_RESULTS.columns)
-        with cached(carried.unionByName(accepted).distinct()) as waiting:
-            # The newest result's own month is never closed, so the clock is carried along with the rows.
-            closed = closed_by(_newest_date(waiting))
-            published.append(monthly_totals(waiting.filter(closed)), batch_id)
-            open_months.append(waiting.filter(~closed), batch_id)
-
-    return RunningStream(destination.start(arrivals, publish_batch), published.read)
-
-
-def _newest_date(matches: DataFrame) -> date | None:
-    return matches.agg(F.max("match_date")).first()[0]
+    months = _ClosingMonths(results, destination, wait_days)
+    return destination.start_in_passes(results, months.arrivals.append, months.close, months.published.read)
+
+
+class _ClosingMonths:
+    """Each closing first notes its batches and its clock, so that a restart repeats it exactly."""
+
+    def __init__(self, results: DataFrame, destination: Destination, wait_days: int):
+        self._wait_days = wait_days
+        self._notes = Folder(results.sparkSession, f"{destination.folder}/closings")
+        self.arrivals = destination.log("arrivals", results)
+        self.published = destination.log("published", monthly_totals(dated(results)))
+        self._set_aside = destination.log("set_aside", self._with_reason(results, None))
+        self._open_months = destination.log("open_months", dated(results))
+
+    def close(self) -> None:
+        number = len(self._notes.names("*.json"))
+        if number and not self._open_months.holds(number - 1):
+            self._carry_out(number - 1)
+        before = self._note(number - 1)
+        if batches := self.arrivals.batches_from(before["next_batch"]):
+            clock = _believed_clock(self._waiting(number, batches), before["clock"])
+            self._notes.publish_text(f"{number}.json", json.dumps({"next_batch": batches.stop, "clock": clock}))
+            self._carry_out(number)
+
+    def _carry_out(self, number: int) -> None:
+        before, note = self._note(number - 1), self._note(number)
+        batches = range(before["next_batch"], note["next_batch"])
+        refused = self._with_reason(self.arrivals.read(batches), before["clock"]).dropna(subset="reason")
+        waiting, is_closed = self._waiting(number, batches), self._closed_by(note["clock"])
+        self._set_aside.append(refused, number)
+        self.published.append(monthly_totals(waiting.filter(is_closed)), number)
+        self._open_months.append(waiting.filter(~is_closed), number)
+
+    def _note(self, number: int) -> dict:
+        return json.loads(self._notes.read_text(f"{number}.json")) if number >= 0 else {"next_batch": 0, "clock": None}
+
+    def _waiting(self, number: int, batches: range) -> DataFrame:
+        in_time = dated(self.arrivals.read(batches)).filter(~self._closed_by(self._note(number - 1)["clock"]))
+        return self._open_months.read([number - 1] if number else []).unionByName(in_time).distinct()
+
+    def _with_reason(self, results: DataFrame, clock: str | None) -> DataFrame:
+        parsed = results.withColumns({"raw_date": F.col("match_date"), "match_date": iso_date(F.col("match_date"))})
+        reason = F.when(F.col("match_date").isNull(), "no_date").when(self._closed_by(clock), "late")
+        return parsed.withColumn("reason", reason)
+
+    def _closed_by(self, clock: str | None) -> Column:
+        deadline = F.date_add(F.last_day("match_date"), self._wait_days)
+        return F.coalesce(deadline < F.lit(clock).cast("date"), F.lit(False))
+
+
+def _believed_clock(waiting: DataFrame, clock: str | None) -> str | None:
+    """The newest date among the months that have enough results, unless ``clock`` is later still."""
+    months = waiting.groupBy(F.trunc("match_date", "month")).agg(
+        F.count("*").alias("results"), F.max("match_date").alias("newest")
+    )
+    enough = F.greatest(F.lit(_MIN_RESULTS), _MIN_SHARE * months.agg(F.avg("results")).scalar())
+    newest = F.greatest(F.max("newest"), F.lit(clock).cast("date"))
+    return months.filter(F.col("results") >= enough).agg(newest.cast("string")).first()[0]

@@ -1,15 +1,29 @@
 """Where a stream keeps its checkpoint and output, and how it is started."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from time import sleep
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.streaming.tables import BatchLog, CurrentTable
+from tallyworks import settings
+from tallyworks.sources.logs import BatchLog
+from tallyworks.streaming.tables import CurrentTable
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-@dataclass(frozen=True)
+# Streams keep a row per key for ever, so their state belongs on disk rather than on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass
 class RunningStream:
     """A started ``query``, and ``read``, which scans what it has stored so far."""
 
@@ -22,6 +36,28 @@ class RunningStream:
         return self.read()
 
 
+@dataclass
+class StreamInPasses(RunningStream):
+    """A stream that works off all waiting files, acts on them together, and after a pause does so again."""
+
+    after_pass: Callable[[], None]
+    start_pass: Callable[[], StreamingQuery]
+    pause_seconds: float | None
+
+    def finish(self) -> DataFrame:
+        """Complete the pass and scan the output; with a pause, go on with further passes until interrupted."""
+        while True:
+            self.query.awaitTermination()
+            if self.query.status["isDataAvailable"]:
+                # It was stopped with files still waiting, so the pass is left for the next run to complete.
+                return self.read()
+            self.after_pass()
+            if self.pause_seconds is None:
+                return self.read()
+            sleep(self.pause_seconds)
+            self.query = self.start_pass()
+
+
 @dataclass(frozen=True)
 class Destination:
     """The ``folder`` that holds a stream's checkpoint and output, and how the stream is run.
@@ -35,19 +71,38 @@ class Destination:
     every: str | None = None
     parts: int = 8
 
-    def log(self, name: str, like: DataFrame, partition_by: Sequence[str] = ()) -> BatchLog:
+    def log(self, name: str, like: DataFrame) -> BatchLog:
         """The log of this name in the folder, for rows with the columns of ``like``."""
-        return BatchLog(like.sparkSession, f"{self.folder}/{name}", like.schema, partition_by)
+        return BatchLog(like.sparkSession, f"{self.folder}/{name}", like.schema)
 
     def current(self, like: DataFrame, keys: Sequence[str], additive: bool = False) -> CurrentTable:
         """The folder's table of one current row per key, with the columns of ``like``."""
         return CurrentTable.open_or_create(like, self.folder, keys, additive, self.parts)
 
-    def start(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Run ``handle_batch`` on the new and changed rows of each micro-batch."""
+    def start(self, stream: DataFrame, handle_batch: BatchHandler, mode: str = "update") -> StreamingQuery:
+        """Run ``handle_batch`` on each micro-batch. State goes to RocksDB unless the session names a store."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
+        # A query copies the session's settings as it starts.
+        with settings.unless_set(stream.sparkSession, _STATE_DEFAULTS):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+
+    def start_in_passes(
+        self,
+        stream: DataFrame,
+        handle_batch: BatchHandler,
+        after_pass: Callable[[], None],
+        read: Callable[[], DataFrame],
+    ) -> StreamInPasses:
+        """Like ``start``, with ``after_pass`` run whenever all files that were waiting have been handled."""
+
+        def start_pass() -> StreamingQuery:
+            return replace(self, every=None).start(stream, handle_batch)
+
+        pause = None
+        if self.every:
+            pause = stream.sparkSession.range(1).select(F.expr(f"INTERVAL {self.every}")).first()[0].total_seconds()
+        return StreamInPasses(start_pass(), read, after_pass, start_pass, pause)
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], destination: Destination) -> RunningStream:

@@ -28,9 +28,11 @@ MONTHLY_TOURNAMENT_TOTALS = f"""{football.VIEWS}
 SELECT {_MONTHLY_FIGURES} FROM (SELECT DISTINCT * FROM matches) WHERE match_date IS NOT NULL GROUP BY ALL
 """
 
-# This holds when all results arrive together, so that none of them is late.
+# This holds when all results are waiting as the stream starts, so that none of them is late.
 CLOSED_MONTH_TOTALS = f"""{football.VIEWS},
-accepted AS (SELECT DISTINCT * FROM matches WHERE match_date <= today() + 1)
+accepted AS (SELECT DISTINCT * FROM matches WHERE match_date IS NOT NULL),
+months AS (SELECT count(*) AS results, max(match_date) AS newest FROM accepted GROUP BY last_day(match_date)),
+believed AS (SELECT newest FROM months QUALIFY results >= greatest(2, 0.1 * avg(results) OVER ()))
 SELECT {_MONTHLY_FIGURES} FROM accepted
-WHERE last_day(match_date) + 90 < (SELECT max(match_date) FROM accepted) GROUP BY ALL
+WHERE last_day(match_date) + 90 < (SELECT max(newest) FROM believed) GROUP BY ALL
 """

@@ -1,4 +1,8 @@
-"""Stateful steps shared by the streams."""
+"""Stateful steps shared by the streams.
+
+Unlike ``dropDuplicates`` alone, they combine the copies of a key within each task first, so a flood of
+them is not shuffled to a single task.
+"""
 
 from collections.abc import Sequence
 
@@ -6,11 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def once_count_reaches(stream: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
-    """Each key exactly once, in the micro-batch in which its rows reach ``threshold``.
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key exactly once, in the micro-batch that first brings it, for one state row per key."""
+    # In a stream this is the time of the micro-batch, which a replay takes from the checkpoint.
+    timed = stream.select(*keys, F.current_timestamp().alias("_batch_time"))
+    sighted = timed.groupBy(*keys).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return sighted.filter("_is_new").drop("_is_new")
 
-    With a threshold of 1 this drops duplicates. Unlike ``dropDuplicates`` alone, it combines the
-    copies of a key within each task first, so a flood of them is not shuffled to a single task.
-    """
+
+def once_count_reaches(stream: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
+    """Each key exactly once, in the micro-batch in which its rows reach ``threshold``."""
     counted = stream.groupBy(*keys).agg(F.count("*").alias("_rows"))
     return counted.filter(F.col("_rows") >= threshold).drop("_rows").dropDuplicates()

@@ -1,80 +1,23 @@
-"""The tables that streams write. After a stop Spark replays the last batch, so every write is repeatable."""
+"""The table of current rows that a running total keeps."""
 
 import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyworks.plans.sizing import input_bytes
 from tallyworks.sources.filesystem import Folder
-from tallyworks.sources.outputs import COMPLETE_MARKER
+from tallyworks.sources.logs import LoggedTable
 from tallyworks.sources.snapshots import SnapshotTable, hash_parts
 
-# Changes are folded into a snapshot when they reach this share of its size, or this many batches.
-_FOLD_SHARE = 0.1
-_FOLD_BATCHES = 100
 
-
-class BatchLog:
-    """An append-only Parquet table with a folder per micro-batch, visible only once it is complete."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self._spark, self._schema, self._partition_by = spark, schema, list(partition_by)
-        self._folder = Folder(spark, path)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless it is stored already."""
-        if self._is_complete(batch_id):
-            # A replayed batch must still run, because running it is what saves the stream's state.
-            rows.write.format("noop").mode("append").save()
-            return
-        balanced = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
-        balanced.write.parquet(self._path(batch_id), mode="overwrite", partitionBy=self._partition_by)
-        self._folder.touch(f"batch={batch_id}/{COMPLETE_MARKER}")
-
-    def batches_from(self, first: int) -> range:
-        """The complete batches from ``first`` on. Spark numbers batches without gaps."""
-        end = first
-        while self._is_complete(end):
-            end += 1
-        return range(first, end)
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """Scan the given batches, or all complete ones from the oldest that is still kept."""
-        if batch_ids is None:
-            kept = (int(name.partition("=")[2]) for name in self._folder.names("batch=*"))
-            batch_ids = self.batches_from(min(kept, default=0))
-        return self.read_numbered(batch_ids).drop("batch")
-
-    def read_numbered(self, batch_ids: Sequence[int]) -> DataFrame:
-        """Scan the given batches, with the ``batch`` that brought each row."""
-        schema = StructType([*self._schema, StructField("batch", LongType())])
-        reader = self._spark.read.schema(schema)
-        if batch_ids:
-            reader = reader.option("basePath", self._folder.path)
-        return reader.parquet(*map(self._path, batch_ids)).select(schema.fieldNames())
-
-    def _is_complete(self, batch_id: int) -> bool:
-        return self._folder.holds(f"batch={batch_id}/{COMPLETE_MARKER}")
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self._folder.path}/batch={batch_id}"
-
-
-class CurrentTable:
-    """The table of one current row per key in a stream's folder: a snapshot and the changes since.
-
-    Rewriting a large table for every micro-batch would cost its whole size each time. So a batch only
-    logs its changes, reading applies them, and they are folded into the snapshot when they have added up.
-    """
+class CurrentTable(LoggedTable):
+    """The table of one current row per key in a stream's folder."""
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         definition = json.loads(Folder(spark, path).read_text("table.json"))
         self._keys, self._additive = definition["keys"], definition["additive"]
-        self._snapshot = SnapshotTable(spark, f"{path}/snapshot")
-        self._changes = BatchLog(spark, f"{path}/changes", self._snapshot.schema)
 
     @classmethod
     def open_or_create(
@@ -88,24 +31,6 @@ class CurrentTable:
             folder.publish_text("table.json", json.dumps({"keys": list(keys), "additive": additive}))
         return cls(spark, path)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's changes, which have at most one row per key."""
-        self._changes.append(changes, batch_id)
-        batch_ids = self._unfolded_batches()
-        pending = self._changes.read_numbered(batch_ids)
-        added_up = input_bytes(pending) > _FOLD_SHARE * input_bytes(self._snapshot.read())
-        if added_up or len(batch_ids) >= _FOLD_BATCHES:
-            self._snapshot.replace_parts(self._fold(self._snapshot.read_parts_of(pending), pending), batch_ids[-1])
-
-    def read(self) -> DataFrame:
-        """Scan the current rows."""
-        stored, batch_ids = self._snapshot.read(), self._unfolded_batches()
-        return self._fold(stored, self._changes.read_numbered(batch_ids)) if batch_ids else stored
-
-    def _unfolded_batches(self) -> range:
-        folded = self._snapshot.batch_id
-        return self._changes.batches_from(0 if folded is None else folded + 1)
-
     def _fold(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         values = [name for name in stored.columns if name not in self._keys]
         current = [(F.sum(name) if self._additive else F.max_by(name, "batch")).alias(name) for name in values]

@@ -3,33 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.merge import merge_latest
+from tallyworks.operators.merge import MergedTable
 from tallyworks.plans.lineage import cached
-from tallyworks.sources.csv_files import (
-    LINE_BREAKS,
-    CsvOptions,
-    read_csv,
-    read_csv_strings,
-    with_headings,
-    write_csv,
-)
+from tallyworks.sources.csv_files import LINE_BREAKS, read_csv, with_headings, write_csv
 from tallyworks.sources.csv_lines import LINE_COLUMNS, parse_records, split_fields
 from tallyworks.sources.outputs import Loaded, append_missing
 from tallyworks.sources.schemas import VEHICLES
-from tallyworks.sources.snapshots import SnapshotTable, hash_parts
+from tallyworks.sources.snapshots import hash_parts
+from tallyworks.sources.text_files import read_lines
 
-FIRST_HEADING = VEHICLES.headings[0]
-HEADER_PREFIX = f"{FIRST_HEADING},"
+HEADER_PREFIX = f"{VEHICLES.headings[0]},"
 
 
-def read_export_as_text(spark: SparkSession, path: str, csv_options: CsvOptions = None) -> DataFrame:
-    """Read export files leniently, every field as text. Headers inside joined files are skipped too."""
-    records = read_csv_strings(spark, path, VEHICLES, csv_options)
-    return records.filter(~F.col("vin_prefix").eqNullSafe(FIRST_HEADING))
+def read_export_as_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read CSV export files as ``text_records``, under the table's column names in place of their headings."""
+    return text_records(read_lines(spark, path, line_end))
 
 
 def text_records(lines: DataFrame) -> DataFrame:
-    """The same lenient reading for raw lines that are already in a table or a stream."""
+    """Parse raw lines leniently as CSV, every field as text, skipping headers and lines of only spaces.
+
+    What to skip is decided on the raw line. Spark's file reader would also drop a line of one tab, and
+    could not tell a header from a record that starts with the same value in quotes.
+    """
     line = F.col("line")
     records = lines.filter((F.trim(line) != "") & ~line.startswith(HEADER_PREFIX))
     return split_fields(records, VEHICLES).select(VEHICLES.columns)
@@ -47,27 +43,24 @@ def load_export(lines: DataFrame, table_path: str, quarantine_path: str) -> Load
     Lines are recognised by ``line_id``, so a repeated or restarted run adds only what is missing.
     """
     with cached(parse_records(lines, VEHICLES, HEADER_PREFIX)) as parsed:
-        usable, rejected = _divide(parsed, F.col("well_formed"))
+        usable, rejected = divide_lines(parsed, F.col("well_formed"))
         return Loaded(
             append_missing(usable, table_path, "line_id"), append_missing(rejected, quarantine_path, "line_id")
         )
 
 
-def store_registry(vehicles: DataFrame, path: str, parts: int = 16) -> SnapshotTable:
+def store_registry(vehicles: DataFrame, path: str, parts: int = 16) -> MergedTable:
     """Open the registry at ``path``, first filling it from ``vehicles`` if it does not exist yet."""
-    registry = SnapshotTable(vehicles.sparkSession, path, hash_parts(["dol_vehicle_id"], parts))
-    if not registry.exists:
-        stock = vehicles.select(VEHICLES.columns)
-        registry.replace_parts(stock.withColumn("line_id", F.lit(None).cast("bigint")))
-    return registry
+    keys = ["dol_vehicle_id"]
+    return MergedTable(vehicles.select(VEHICLES.columns), path, keys, hash_parts(keys, parts))
 
 
-def upsert_registry(registry: SnapshotTable, lines: DataFrame, quarantine_path: str) -> Loaded:
+def upsert_registry(registry: MergedTable, lines: DataFrame, quarantine_path: str) -> Loaded:
     """Merge an export into the registry: each vehicle id's latest line replaces all its rows."""
     with cached(parse_records(lines, VEHICLES, HEADER_PREFIX)) as parsed:
-        usable, rejected = _divide(parsed, F.col("dol_vehicle_id").isNotNull())
+        usable, rejected = divide_lines(parsed, F.col("dol_vehicle_id").isNotNull())
         quarantine = append_missing(rejected, quarantine_path, "line_id")
-        merge_latest(registry, usable, ["dol_vehicle_id"], "line_id")
+        registry.merge(usable)
     return Loaded(registry.read(), quarantine)
 
 
@@ -86,7 +79,8 @@ def county_moves(vehicles: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _divide(parsed: DataFrame, usable: Column) -> tuple[DataFrame, DataFrame]:
+def divide_lines(parsed: DataFrame, usable: Column) -> tuple[DataFrame, DataFrame]:
+    """The typed records of the usable lines, and the other lines unchanged with a ``status``."""
     reason = F.when(F.col("well_formed"), "no_key").otherwise("bad_shape")
     return (
         parsed.filter(usable).select("line_id", *VEHICLES.columns),

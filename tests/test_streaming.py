@@ -9,12 +9,13 @@ import pytest
 from tallyworks.football import sql as football_sql
 from tallyworks.retail import sql as retail_sql
 from tallyworks.sources.filesystem import Folder
+from tallyworks.sources.logs import BatchLog
 from tallyworks.sources.schemas import GOALSCORERS, MATCH_RESULTS, NOTE_LINES, PURCHASES, VEHICLE_LINES
 from tallyworks.sources.snapshots import SnapshotTable
-from tallyworks.streaming import goals, monthly, sql, totals
+from tallyworks.streaming import goals, monthly, sinks, sql, totals
 from tallyworks.streaming.inputs import stream_files
 from tallyworks.streaming.sinks import Destination
-from tallyworks.streaming.tables import BatchLog, CurrentTable
+from tallyworks.streaming.tables import CurrentTable
 from tallyworks.text import sql as text_sql
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, records_of, rows_frame, tuples
 
@@ -43,8 +44,8 @@ class Inbox:
     def deliver(self, rows):
         pq.write_table(arrow_table(self._table, rows), self._folder / f"{next(self._numbers)}.parquet")
 
-    def stream(self):
-        return stream_files(self._spark, str(self._folder), self._table, files_per_batch=1)
+    def stream(self, files_per_batch=1):
+        return stream_files(self._spark, str(self._folder), self._table, files_per_batch=files_per_batch)
 
 
 @pytest.mark.parametrize(
@@ -111,30 +112,82 @@ def test_goals_and_results_pair_up_once_whichever_comes_first(spark, odd_dir, tm
     catch_up()
     scored.deliver(goal_rows[1::3])
     results.deliver(result_rows[0::2])
-    with stop_once(Folder, "touch", at_call=2):
+    with stop_once(Folder, "touch"):
         catch_up()
     scored.deliver(goal_rows[2::3])
     results.deliver(result_rows[1::2])
     assert_matches_sql(catch_up(), odd_dir, sql.GOALS_WITH_MATCHES)
 
 
+def test_pairing_handles_only_the_new_rows_in_each_of_thirty_batches(spark, tmp_path, destination):
+    scored, results = Inbox(spark, tmp_path, GOALSCORERS), Inbox(spark, tmp_path, MATCH_RESULTS)
+    for batch in range(30):
+        scored.deliver([(f"{1990 + batch}-01-01", "A", "B", "A", "Bo")])
+        results.deliver([(f"{2019 - batch}-01-01", "A", "B")])
+    running = goals.pair_goals_with_matches(scored.stream(), results.stream(), destination, spread=2)
+    assert running.finish().count() == 30
+    progress = running.query.recentProgress
+    assert [(batch.numInputRows, batch.stateOperators[0].numRowsUpdated) for batch in progress] == [(2, 3)] * 30
+
+
+def test_monthly_totals_keep_one_state_row_per_result_on_disk(spark, tmp_path, destination):
+    inbox = Inbox(spark, tmp_path, MATCH_RESULTS)
+    inbox.deliver([("2000-01-01", "A", "B"), ("2000-01-01", "A", "B"), ("2000-01-02", "A", "B")])
+    running = monthly.track_monthly_totals(inbox.stream(), destination)
+    running.finish()
+    (state,) = running.query.lastProgress.stateOperators
+    assert state.numRowsTotal == 2 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def results_on(*days):
+    return [(day, "A", "B", 2, None, "Cup") for day in days]
+
+
 def test_a_month_is_published_once_and_later_results_are_set_aside(spark, tmp_path, destination, stop_once):
     inbox = Inbox(spark, tmp_path, MATCH_RESULTS)
 
     def published_after(*days):
-        inbox.deliver([(day, "A", "B", 2, None, "Cup") for day in days])
+        inbox.deliver(results_on(*days))
         return monthly.publish_closed_months(inbox.stream(), destination, wait_days=10).finish()
 
-    assert published_after("2000-01-05", "2000-02-10", "9999-01-01", "NA").isEmpty()
-    with stop_once(Folder, "touch", at_call=3):
+    # One year is mistyped, and its row is delivered twice.
+    assert published_after("2000-01-05", "2000-02-09", "2000-02-10", "2020-01-07", "2020-01-07", "NA").isEmpty()
+    with stop_once(Folder, "touch", at_call=4):
         published_after("2000-01-05", "2000-01-20", "2000-02-11")
-    totals_so_far = published_after("2000-01-25", "2000-06-01")
+    totals_so_far = published_after("2000-01-25", "2000-06-01", "2000-06-02")
 
-    assert_same_rows(totals_so_far, [(date(2000, 1, 1), "Cup", 2, 4), (date(2000, 2, 1), "Cup", 2, 4)])
+    assert_same_rows(totals_so_far, [(date(2000, 1, 1), "Cup", 2, 4), (date(2000, 2, 1), "Cup", 3, 6)])
     set_aside = spark.read.parquet(f"{destination.folder}/set_aside").select("raw_date", "reason")
-    assert_same_rows(set_aside, [("9999-01-01", "future"), ("NA", "no_date"), ("2000-01-25", "late")])
+    assert_same_rows(set_aside, [("NA", "no_date"), ("2000-01-25", "late")])
     carried = spark.read.parquet(f"{destination.folder}/open_months/batch=2")
-    assert tuples(carried.select("match_date")) == [(date(2000, 6, 1),)]
+    assert_same_rows(carried.select("match_date"), [(date(2000, 6, 1),), (date(2000, 6, 2),), (date(2020, 1, 7),)])
+
+
+def test_closed_months_are_the_same_from_one_file_and_from_1500(spark, sample_dir, tmp_path, destination):
+    inbox, rows = Inbox(spark, tmp_path, MATCH_RESULTS), records_of(sample_dir, MATCH_RESULTS)
+    for first in range(1500):
+        inbox.deliver(rows[first::1500])
+    running = monthly.publish_closed_months(inbox.stream(files_per_batch=1000), destination)
+    assert_matches_sql(running.finish(), sample_dir, sql.CLOSED_MONTH_TOTALS)
+    assert running.query.lastProgress.batchId == 1
+
+
+def test_months_close_after_every_pass_of_a_stream_with_an_interval(spark, tmp_path, monkeypatch):
+    inbox, pauses = Inbox(spark, tmp_path, MATCH_RESULTS), []
+
+    def pause(seconds):
+        if pauses:
+            raise InterruptedError
+        pauses.append(seconds)
+        inbox.deliver(results_on("2000-06-01", "2000-06-02"))
+
+    inbox.deliver(results_on("2000-01-05"))
+    running = monthly.publish_closed_months(inbox.stream(), Destination(str(tmp_path / "stream"), every="2 minutes"))
+    monkeypatch.setattr(sinks, "sleep", pause)
+    with pytest.raises(InterruptedError):
+        running.finish()
+    assert pauses == [120] and tuples(running.read()) == [(date(2000, 1, 1), "Cup", 1, 2)]
 
 
 def test_a_log_hides_a_batch_until_it_is_complete(spark, tmp_path, stop_once):

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from statistics import fmean
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallyworks.sources.filesystem import Folder
@@ -14,6 +15,7 @@ from tallyworks.vehicles.range_model import electric_range_imputation
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    csv_line,
     frame,
     numbered,
     records_of,
@@ -68,6 +70,15 @@ def test_a_line_with_broken_quoting_still_gives_one_row(spark, tmp_path):
         assert_same_rows(records.select("vin_prefix"), [("1A",), ("1B",), ("1C",)])
 
 
+def test_only_true_headers_and_lines_of_spaces_are_skipped(spark, tmp_path):
+    header = ",".join(VEHICLES.headings)
+    lines = [header, "\t", "VIN (1-10)", '"VIN (1-10)",King,X', "", "  ", header, "1A,Hi\rll,Ash"]
+    expected = [("\t", None), ("VIN (1-10)", None), ("VIN (1-10)", "King"), ("1A", "Hi\rll")]
+    from_file = exports.read_export_as_text(spark, write_lines(tmp_path / "export.csv", lines), line_end="\n")
+    for records in (from_file, exports.text_records(frame(spark, VEHICLE_LINES, numbered(lines)))):
+        assert_same_rows(records.select("vin_prefix", "county"), expected)
+
+
 def test_an_export_keeps_line_breaks_and_replaces_the_one_before(spark, tmp_path):
     vehicles = frame(spark, VEHICLES, [{"city": ' "Ash",\r\nUpper\n', "model_year": -1}, {}, {}])
     exports.write_export(vehicles.union(vehicles), str(tmp_path))
@@ -100,6 +111,16 @@ def test_an_export_merges_alike_in_pieces_twice_and_after_a_stop(spark, odd_dir,
     assert_matches_sql(shown, odd_dir, sql.VEHICLE_REGISTRY_UPSERT)
 
 
+def test_merging_a_hundred_lines_writes_a_hundred_rows(spark, tmp_path):
+    stock = [{"dol_vehicle_id": number, "vin_prefix": f"V{number}"} for number in range(30_000)]
+    registry = exports.store_registry(frame(spark, VEHICLES, stock), str(tmp_path / "registry"))
+    before = set(tmp_path.rglob("part-*"))
+    moved = numbered(csv_line(map((row | {"city": "Ash"}).get, VEHICLES.columns)) for row in stock[::300])
+    merged = exports.upsert_registry(registry, frame(spark, VEHICLE_LINES, moved), str(tmp_path / "quarantine")).table
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("part-*")) - before) == 100
+    assert_same_rows(merged.groupBy("city").count(), [("Ash", 100), (None, 29_900)])
+
+
 def role_of(vehicle: dict) -> str:
     if (vehicle["electric_range"] or 0) <= 0:
         return "missing"
