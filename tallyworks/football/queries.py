@@ -213,8 +213,8 @@ def connected_team_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome probabilities for the matches from 2015 on. The test losses are logged."""
-    return outcome_model.match_outcome_model(_results(spark, data_dir)).logged("match outcomes")
+    """Outcome probabilities for the matches from 2015 on. The test losses are reported."""
+    return outcome_model.match_outcome_model(_results(spark, data_dir)).reported("match_outcomes")
 
 
 def approx_scorers_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

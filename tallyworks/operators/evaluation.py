@@ -6,6 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks import settings
+from tallyworks.plans.lineage import shared_folder
+from tallyworks.sources.outputs import run_name
+
 logger = logging.getLogger(__name__)
 
 
@@ -16,10 +20,19 @@ class Evaluated:
     result: DataFrame
     report: DataFrame
 
-    def logged(self, title: str) -> DataFrame:
-        """Write the report to the log and return the result."""
-        for row in self.report.collect():
-            logger.info("%s: %s", title, row.asDict())
+    def reported(self, name: str) -> DataFrame:
+        """Store the report, write it to the log and return the result.
+
+        It is added as one ``run`` to the Parquet table ``name`` under ``spark.tallyworks.reportDir``, which is
+        by default the folder ``reports`` in the shared folder.
+        """
+        spark = self.report.sparkSession
+        folder = settings.report_dir(spark) or f"{shared_folder(spark)}/reports"
+        path = f"{folder}/{name}/run={run_name()}"
+        self.report.write.parquet(path)
+        for row in spark.read.schema(self.report.schema).parquet(path).collect():
+            logger.info("%s: %s", name, row.asDict())
+        logger.info("%s: stored in %s", name, path)
         return self.result
 
 

@@ -118,15 +118,15 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for every customer. The shares of hidden products found are logged."""
-    return recommendations.product_recommendations(_purchases(spark, data_dir)).logged("recommendations")
+    """Ten new products for every customer. The shares of hidden products found are reported."""
+    return recommendations.product_recommendations(_purchases(spark, data_dir)).reported("recommendations")
 
 
 def purchase_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted amounts for the purchases of held-out customers. The test errors are logged."""
-    return amount_model.purchase_amount_model(_purchases(spark, data_dir)).logged("purchase amounts")
+    """Predicted amounts for the purchases of held-out customers. The test errors are reported."""
+    return amount_model.purchase_amount_model(_purchases(spark, data_dir)).reported("purchase_amounts")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's segment, one of six. The sizes and centres are logged."""
-    return segments.customer_segments(_purchases(spark, data_dir)).logged("customer segments")
+    """Each customer's segment, one of six. The sizes and centres are reported."""
+    return segments.customer_segments(_purchases(spark, data_dir)).reported("customer_segments")

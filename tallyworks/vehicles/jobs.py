@@ -1,14 +1,17 @@
 """The vehicle reports, loads and exports as whole jobs, from paths to paths."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.lineage import cached
 from tallyworks.sources.csv_lines import with_unsigned_numbers
+from tallyworks.sources.ledger import DeliveryLedger
 from tallyworks.sources.outputs import deliver_reports, stack_reports
 from tallyworks.sources.schemas import VEHICLES
-from tallyworks.sources.text_files import read_lines, read_numbered_lines
-from tallyworks.vehicles import exports, reports
+from tallyworks.sources.text_files import read_lines
+from tallyworks.vehicles import catchment, exports, history, reports
 
 # Which columns of each report become the name, detail and figure of the overview.
 _OVERVIEW_COLUMNS = {
@@ -29,16 +32,17 @@ def vehicle_reports(
     make: str = reports.DEFAULT_MAKE,
     model: str = reports.DEFAULT_MODEL,
     as_of_year: int | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Write each report to its own folder under ``output_dir`` and return an overview of them all.
 
     The files are parsed as CSV once for all reports, and read once more as plain lines.
     """
-    records = with_unsigned_numbers(exports.read_export_as_text(spark, path), VEHICLES)
+    records = with_unsigned_numbers(exports.read_export_as_text(spark, path, line_end), VEHICLES)
     with cached(records.select("county", "city", "model_year", "make", "model")) as vehicles:
         counties = reports.newest_and_oldest_county(vehicles)
         planned = {
-            "raw_city": reports.top_cities_from_raw_lines(read_lines(spark, path), make),
+            "raw_city": reports.top_cities_from_raw_lines(read_lines(spark, path, line_end), make),
             "city": reports.cities_by_make(vehicles, make),
             "newest": counties.filter(F.col("extreme") == "newest"),
             "oldest": counties.filter(F.col("extreme") == "oldest"),
@@ -52,16 +56,35 @@ def vehicle_reports(
 
 
 def load_vehicles(spark: SparkSession, exports_path: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Load a folder of export files into a vehicle table. New files must sort after the earlier ones."""
-    return exports.load_export(read_numbered_lines(spark, exports_path), table_path, quarantine_path).table
+    """Load the export files that a vehicle table has not taken in yet, oldest first."""
+    load = partial(exports.load_export, table_path=table_path, quarantine_path=quarantine_path)
+    return DeliveryLedger(spark, table_path).load_new_files(exports_path, load).table
 
 
 def upsert_vehicles(
     spark: SparkSession, stock_path: str, exports_path: str, registry_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Merge a folder of export files into the registry, which the first run fills from Parquet stock."""
+    """Merge the new export files into the registry, which the first run fills from Parquet stock."""
     registry = exports.store_registry(spark.read.schema(VEHICLES.schema).parquet(stock_path), registry_path)
-    return exports.upsert_registry(registry, read_numbered_lines(spark, exports_path), quarantine_path).table
+    merge = partial(exports.upsert_registry, registry, quarantine_path=quarantine_path)
+    return DeliveryLedger(spark, registry_path).load_new_files(exports_path, merge).table
+
+
+def extend_vehicle_history(
+    spark: SparkSession, stock_path: str, exports_path: str, history_path: str, quarantine_path: str
+) -> DataFrame:
+    """Add the moves in the new export files to the history, which the first run starts from Parquet stock."""
+    stays = history.store_history(spark.read.schema(VEHICLES.schema).parquet(stock_path), history_path)
+    extend = partial(history.extend_history, stays, quarantine_path=quarantine_path)
+    return DeliveryLedger(spark, history_path).load_new_files(exports_path, extend).table
+
+
+def vehicle_catchments(
+    spark: SparkSession, table_path: str, output_dir: str, distance_km: float = catchment.DEFAULT_DISTANCE_KM
+) -> DataFrame:
+    """Store the number of vehicles around each location of a Parquet table, in place of earlier output."""
+    vehicles = spark.read.schema(VEHICLES.schema).parquet(table_path)
+    return catchment.store_catchments(vehicles, output_dir, distance_km).table
 
 
 def export_vehicles(

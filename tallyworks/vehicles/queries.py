@@ -10,7 +10,7 @@ from tallyworks.plans.lineage import scratch_folder
 from tallyworks.sources.csv_lines import with_unsigned_numbers
 from tallyworks.sources.schemas import VEHICLE_LINES, VEHICLES
 from tallyworks.sources.tables import read_table
-from tallyworks.vehicles import exports, range_model, reports
+from tallyworks.vehicles import catchment, exports, history, range_model, reports
 
 # Ages are stated as of a fixed year, so that the same tables always give the same report.
 REPORT_YEAR = 2025
@@ -95,8 +95,8 @@ def vehicle_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def electric_range_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated range for every registration. The test errors are logged."""
-    return range_model.electric_range_imputation(_vehicles(spark, data_dir)).logged("electric range")
+    """An estimated range for every registration. The test errors are reported."""
+    return range_model.electric_range_imputation(_vehicles(spark, data_dir)).reported("electric_range")
 
 
 def vehicles_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +121,15 @@ def vehicle_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = exports.store_registry(_vehicles(spark, data_dir), f"{folder}/registry")
     merged = exports.upsert_registry(registry, _lines(spark, data_dir), f"{folder}/quarantine").table
     return merged.select("dol_vehicle_id", "county", "city", "model_year", "make", "model", "line_id")
+
+
+def vehicle_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's stays in one county and city, from the stored registry through the export."""
+    folder = scratch_folder(spark)
+    stays = history.store_history(_vehicles(spark, data_dir), f"{folder}/history")
+    return history.extend_history(stays, _lines(spark, data_dir), f"{folder}/quarantine").table
+
+
+def vehicle_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles at each registered location and within 5 km of it."""
+    return catchment.store_catchments(_vehicles(spark, data_dir), scratch_folder(spark)).table

@@ -103,6 +103,38 @@ SELECT dol_vehicle_id, county, city, model_year, make, model, NULL
 FROM vehicles ANTI JOIN winners USING (dol_vehicle_id)
 """
 
+VEHICLE_REGISTRY_HISTORY = f"""
+WITH records AS (
+    SELECT dol_vehicle_id, county, city, line_id FROM ({VEHICLE_EXPORT_LOAD})
+    UNION ALL
+    SELECT dol_vehicle_id, county, city, NULL FROM vehicles
+    QUALIFY row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY county NULLS FIRST, city NULLS FIRST) = 1),
+moves AS (
+    SELECT * FROM records WHERE dol_vehicle_id IS NOT NULL
+    WINDOW earlier AS (PARTITION BY dol_vehicle_id ORDER BY line_id NULLS FIRST)
+    QUALIFY row_number() OVER earlier = 1
+        OR county IS DISTINCT FROM lag(county) OVER earlier OR city IS DISTINCT FROM lag(city) OVER earlier)
+SELECT dol_vehicle_id, (row_number() OVER stays)::INTEGER AS stay_no, county, city, line_id AS from_line_id,
+       lead(line_id) OVER stays AS to_line_id
+FROM moves WINDOW stays AS (PARTITION BY dol_vehicle_id ORDER BY line_id NULLS FIRST)
+"""
+
+VEHICLE_CATCHMENTS = r"""
+WITH counted AS (
+    SELECT vehicle_location, regexp_extract_all(vehicle_location, '[-0-9.]+') AS numbers, count(*) AS vehicles
+    FROM vehicles WHERE regexp_full_match(vehicle_location, 'POINT \(-?[0-9]+(\.[0-9]+)? -?[0-9]+(\.[0-9]+)?\)')
+    GROUP BY vehicle_location),
+places AS (
+    SELECT vehicle_location, try_cast(numbers[1] AS DOUBLE) AS longitude, try_cast(numbers[2] AS DOUBLE) AS latitude,
+           vehicles
+    FROM counted WHERE abs(longitude) <= 180 AND abs(latitude) <= 90)
+SELECT a.*, sum(b.vehicles)::BIGINT AS nearby_vehicles
+FROM places a JOIN places b ON b.latitude BETWEEN a.latitude - 0.05 AND a.latitude + 0.05
+WHERE pow(sin(radians(a.latitude - b.latitude) / 2), 2) + cos(radians(a.latitude)) * cos(radians(b.latitude))
+      * pow(sin(radians(a.longitude - b.longitude) / 2), 2) <= pow(sin(5 / 6371 / 2), 2)
+GROUP BY ALL
+"""
+
 VEHICLE_COUNTY_MOVES = f"""
 SELECT stock.county AS from_county, merged.county AS to_county, count(DISTINCT dol_vehicle_id) AS vehicles
 FROM vehicles AS stock JOIN ({VEHICLE_REGISTRY_UPSERT}) AS merged USING (dol_vehicle_id)

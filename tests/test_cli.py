@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tallyworks import cli
+from tallyworks.plans.lineage import shared_folder
 from tallyworks.sources.schemas import EMPLOYEES, GOALSCORERS, MATCH_RESULTS, VEHICLES
 from tests.support import assert_same_rows, csv_line, write_lines
 
@@ -134,9 +135,10 @@ def test_imported_files_can_be_queried(run, tmp_path):
     assert_same_rows(run("query", "lines_containing_term", data), [(3, "note_lines", "Java last")])
 
 
-def test_a_query_runs_by_name_and_a_model_logs_its_report(run, odd_dir, caplog):
+def test_a_query_runs_by_name_and_a_model_logs_and_stores_its_report(spark, run, odd_dir, caplog):
     assert "predicted_range" in run("query", "electric_range_imputation", odd_dir).columns
     assert "baseline_error" in caplog.text
+    assert "baseline_error" in spark.read.parquet(f"{shared_folder(spark)}/reports/electric_range").columns
 
 
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):

@@ -77,6 +77,8 @@ STATED_IN_SQL = {
     vehicles.vehicles_csv_export: vehicles_sql.VEHICLES_CSV_EXPORT,
     vehicles.vehicle_export_load: vehicles_sql.VEHICLE_EXPORT_LOAD,
     vehicles.vehicle_county_moves: vehicles_sql.VEHICLE_COUNTY_MOVES,
+    vehicles.vehicle_registry_history: vehicles_sql.VEHICLE_REGISTRY_HISTORY,
+    vehicles.vehicle_catchments: vehicles_sql.VEHICLE_CATCHMENTS,
     vehicles.vehicle_registry_upsert: vehicles_sql.VEHICLE_REGISTRY_UPSERT,
     retail.purchases_with_headings: retail_sql.PURCHASES_WITH_HEADINGS,
     retail.customer_average_spend: retail_sql.CUSTOMER_AVERAGE_SPEND,
