@@ -1,124 +1,56 @@
-"""k-means that finds a good start on a sample, so that the full data needs only a few passes.
+"""k-means over sparse points, seeded and fitted on all of them by Spark ML."""
 
-A single random start, which is all that Spark ML offers, often joins two clear groups and splits
-another. Trying many starts is cheap on a sample of fixed size, and the sample is chosen by hash, so
-the result does not depend on how the rows are partitioned.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tallyworks.plans.sizing import sample_fraction
-
-_SAMPLE_ROWS = 2000
-_STARTS = 20
-_SAMPLE_ITERATIONS = 15
-
-
-@dataclass(frozen=True)
-class Clustering:
-    """The ``centres`` that assign points to clusters, and the ``sizes`` and ``means`` of those clusters."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
+from tallyworks import settings
+from tallyworks.plans.lineage import cached, materialize
 
-    def label(self, column: str) -> Column:
-        """The cluster of each point in an array column. Equal points get the same one."""
-        nearest = _nearest_to(self.centres)
+# One start often joins two clear groups and splits another, so the best of several is kept.
+_STARTS = 3
+_SEEDING_PASSES = 5
+_MAX_ITERATIONS = 100
+_SETTLED_DISTANCE = 1e-3
 
-        def label_batch(points: pa.Array) -> pa.Array:
-            return pa.array(nearest(points.flatten().to_numpy().reshape(len(points), -1)), pa.int32())
 
-        return F.arrow_udf(label_batch, "int")(column)
+def k_means(points: DataFrame, dimensions: int, clusters: int, seed: int = 0) -> DataFrame:
+    """Add a ``cluster`` to a table of different points, each with a ``weight``.
 
-
-def k_means(
-    df: DataFrame, id_column: str, column: str, clusters: int, seed: int = 0, tolerance: float = 0.005
-) -> Clustering:
-    """Cluster the arrays in ``column`` until at most ``tolerance`` of them lie nearer to another mean.
-
-    There are fewer clusters only if there are fewer different points. ``df`` is read once per pass.
+    A ``point`` is an array of its non-zero coordinates as structs of ``axis`` and ``value``, by ascending axis.
+    There are fewer clusters only if there are fewer points.
     """
-    lot = F.xxhash64(F.lit(seed), id_column) / 2.0**64 + 0.5
-    drawn = df.filter(lot <= sample_fraction(df, 2 * _SAMPLE_ROWS))
-    sample = _as_matrix(drawn.orderBy(lot).limit(_SAMPLE_ROWS).select(column))
-    if len(sample) == 0:
-        return Clustering(sample, np.empty(0), sample)
-    if len(np.unique(sample, axis=0)) < clusters:
-        sample = np.vstack([sample, _as_matrix(df.select(column).distinct().orderBy(column).limit(clusters))])
-    clusters = min(clusters, len(np.unique(sample, axis=0)))
-
-    dice = np.random.default_rng(seed)
-    starts = [_fit_sample(sample, clusters, dice) for _ in range(_STARTS)]
-    centres = min(starts, key=lambda start: _distances_to_nearest(sample, start).sum())
-    latest = None
-    # Every pass lowers the summed distance or moves no point, so the loop ends.
-    while True:
-        sizes, sums, moved = _assign_all(df.select(column), centres, latest.centres if latest else centres)
-        if latest and moved <= tolerance * sizes.sum():
-            return latest
-        if sizes.all():
-            latest = Clustering(centres, sizes, sums / sizes[:, None])
-            centres = latest.means
-        else:
-            latest = None
-            centres = _add_centres(sample, list(centres[sizes > 0]), clusters, dice)
-
-
-def _assign_all(points: DataFrame, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """One pass: each cluster's size and sum, and how many points the ``before`` centres put elsewhere."""
-    nearest, nearest_before = _nearest_to(centres), _nearest_to(before)
-
-    def sum_batches(batches):
-        sizes, moved, sums = np.zeros(len(centres), np.int64), np.zeros(len(centres), np.int64), centres * 0.0
-        for batch in batches:
-            matrix = batch.column(0).flatten().to_numpy().reshape(len(batch), -1)
-            cluster = nearest(matrix)
-            np.add.at(sizes, cluster, 1)
-            np.add.at(moved, cluster, cluster != nearest_before(matrix))
-            np.add.at(sums, cluster, matrix)
-        cluster, axis = np.indices(sums.shape).reshape(2, -1)
-        yield pa.record_batch(
-            {"cluster": cluster, "axis": axis, "size": sizes[cluster], "moved": moved[cluster], "total": sums.ravel()}
-        )
-
-    partial = points.mapInArrow(sum_batches, "cluster long, axis long, size long, moved long, total double")
-    rows = sorted(partial.groupBy("cluster", "axis").sum("size", "moved", "total").collect())
-    _, _, sizes, moved, sums = (np.reshape(figure, centres.shape) for figure in zip(*rows))
-    return sizes[:, 0], sums, moved[:, 0].sum()
-
-
-def _nearest_to(centres: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    # A closure is shipped with the task, so executors need not have this package installed.
-    return lambda points: np.argmin([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
-
-
-def _distances_to_nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points - centres[_nearest_to(centres)(points)]) ** 2).sum(axis=1)
-
-
-def _add_centres(sample: np.ndarray, centres: list, clusters: int, dice: np.random.Generator) -> np.ndarray:
-    """k-means++: draw further centres from the sample, favouring points far from those chosen so far."""
-    while len(centres) < clusters:
-        distances = _distances_to_nearest(sample, np.array(centres))
-        centres.append(dice.choice(sample, p=distances / distances.sum()))
-    return np.array(centres)
-
-
-def _fit_sample(sample: np.ndarray, clusters: int, dice: np.random.Generator) -> np.ndarray:
-    centres = _add_centres(sample, [dice.choice(sample)], clusters, dice)
-    for _ in range(_SAMPLE_ITERATIONS):
-        assigned = _nearest_to(centres)(sample)
-        for cluster in np.unique(assigned):
-            centres[cluster] = sample[assigned == cluster].mean(axis=0)
-    return centres
-
-
-def _as_matrix(points: DataFrame) -> np.ndarray:
-    return np.array([point for (point,) in points.collect()])
+    vectors = _with_vectors(points, dimensions)
+    if vectors.isEmpty():
+        return points.withColumn("cluster", F.lit(0))
+    # A layout that follows from the points alone makes the random starts the same however the input was divided.
+    laid_out = vectors.repartition(settings.shuffle_partitions(points.sparkSession), "point")
+    learner = KMeans(
+        k=clusters,
+        initSteps=_SEEDING_PASSES,
+        maxIter=_MAX_ITERATIONS,
+        tol=_SETTLED_DISTANCE,
+        weightCol="weight",
+        predictionCol="cluster",
+    )
+    with cached(laid_out.sortWithinPartitions("point").select("features", "weight")) as training:
+        best = min((learner.setSeed(seed * _STARTS + start).fit(training) for start in range(_STARTS)), key=_shortfall)
+    return best.transform(vectors).drop("features")
+
+
+def _shortfall(model: KMeansModel) -> tuple[int, float]:
+    return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+
+def _with_vectors(points: DataFrame, dimensions: int) -> DataFrame:
+    """Store the points in the layout of ML's sparse vectors and read them back as such, without Python."""
+    features = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(dimensions).alias("size"),
+        F.col("point.axis").alias("indices"),
+        F.col("point.value").alias("values"),
+    )
+    schema = StructType([*points.schema, StructField("features", VectorUDT())])
+    return materialize(points.withColumn("features", features), read_as=schema)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyworks.plans.sizing import reads_little
 from tallyworks.sources.filesystem import Folder
@@ -30,15 +31,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary_child()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and return a scan of that table.
 
     Unlike a checkpoint, the table lets later steps prune columns and gives the planner its true size.
+    ``read_as`` may name other types that are stored in the same way.
     """
     spark = df.sparkSession
     path = scratch_folder(spark)
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(read_as or df.schema).parquet(path)
 
 
 def reusable(df: DataFrame) -> DataFrame:

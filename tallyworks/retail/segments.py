@@ -1,49 +1,46 @@
 """Customer segments by k-means over the shares of the product categories that each customer buys."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.clustering import k_means
 from tallyworks.operators.evaluation import Evaluated
+from tallyworks.operators.joins import Lookup
+from tallyworks.operators.ordered import with_position
 from tallyworks.plans.lineage import materialize
 
-# Every centre has one coordinate per category and is sent to every task in each iteration.
-MAX_CATEGORIES = 10_000
 
-
-def category_profiles(purchases: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Each customer's ``sales`` and ``profile`` of shares, and the categories that the shares stand for."""
+def category_profiles(purchases: DataFrame) -> tuple[DataFrame, int]:
+    """Each customer's ``sales`` and sparse ``point`` of category shares, and the number of categories."""
     known = purchases.select("user_id", "product_category").dropna()
-    found = known.select("product_category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Profiles over more than {MAX_CATEGORIES} categories are not supported")
-    categories = sorted(category for (category,) in found)
-
-    tallies = F.map_from_entries(F.collect_list(F.struct("product_category", "count")))
-    customers = (
-        known.groupBy("user_id", "product_category")
-        .count()
-        .groupBy("user_id")
-        .agg(F.sum("count").alias("sales"), tallies.alias("tallies"))
-    )
-    profile = F.transform(
-        F.lit(categories).cast("array<int>"),
-        lambda category: F.coalesce(F.try_element_at("tallies", category), F.lit(0)) / F.col("sales"),
+    axes = with_position(known.select("product_category").distinct(), ["product_category"], "axis")
+    counts = Lookup(axes, ["product_category"], stored=True).attach(known.groupBy(*known.columns).count())
+    tally = F.struct((F.col("axis") - 1).cast("int").alias("axis"), "product_category", F.col("count").alias("value"))
+    customers = counts.groupBy("user_id").agg(
+        F.sum("count").alias("sales"), F.sort_array(F.collect_list(tally)).alias("tallies")
     )
-    return customers.select("user_id", "sales", profile.alias("profile")), categories
+    shares = F.transform("tallies", lambda entry: entry.withField("value", entry["value"] / F.col("sales")))
+    return customers.select("user_id", "sales", shares.alias("point")), axes.count()
 
 
 def customer_segments(purchases: DataFrame, segments: int = 6, seed: int = 0) -> Evaluated:
-    """Put each customer into a ``segment``. The report gives each segment's size and centre."""
+    """Put each customer into a ``segment``. The report gives each segment's size and its centre's non-zero shares."""
     profiles, categories = category_profiles(purchases)
     profiles = materialize(profiles)
-    clustering = k_means(profiles, "user_id", "profile", segments, seed)
-    centres = [list(zip(categories, mean)) for mean in clustering.means]
-    summary = {
-        "segment": pa.array(range(len(centres)), pa.int32()),
-        "customers": pa.array(clustering.sizes, pa.int64()),
-        "centre": pa.array(centres, pa.map_(pa.int32(), pa.float64())),
-    }
-    report = purchases.sparkSession.createDataFrame(pa.table(summary))
-    return Evaluated(profiles.select("user_id", "sales", clustering.label("profile").alias("segment")), report)
+    distinct = profiles.groupBy("point").agg(F.count("*").alias("weight"))
+    placed = materialize(k_means(distinct, categories, segments, seed).withColumnRenamed("cluster", "segment"))
+    customers = Lookup(placed.drop("weight"), ["point"], stored=True).attach(profiles)
+    return Evaluated(customers.select("user_id", "sales", "segment"), _sizes_and_centres(placed))
+
+
+def _sizes_and_centres(placed: DataFrame) -> DataFrame:
+    totals = (
+        placed.select("segment", "weight", F.inline("point"))
+        .groupBy("segment", "product_category")
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("total"))
+        .groupBy("segment")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("product_category", "total")))).alias("totals"))
+    )
+    sizes = placed.groupBy("segment").agg(F.sum("weight").alias("customers"))
+    centre = F.transform_values("totals", lambda _, total: total / F.col("customers"))
+    return sizes.join(totals, "segment").select("segment", "customers", centre.alias("centre")).orderBy("segment")

@@ -112,7 +112,7 @@ def test_segments_are_settled_tight_and_all_used(spark, data_dir):
     assert (distances.argmin(axis=1) == segments).mean() >= 0.99
     assert ((profiles - centres[segments]) ** 2).sum() < 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
     assert [row.customers for row in report] == np.bincount(segments).tolist()
-    assert np.allclose([[row.centre[category] for category in categories] for row in report], centres)
+    assert np.allclose([[row.centre.get(category, 0) for category in categories] for row in report], centres)
 
 
 @pytest.mark.parametrize("rare_profiles", [0, 2, 5])
@@ -120,3 +120,11 @@ def test_rare_profiles_get_the_spare_segments_and_equal_ones_share(spark, rare_p
     rows = [{"user_id": user, "product_category": min(user, rare_profiles)} for user in range(20_000)]
     segments = customer_segments(frame(spark, PURCHASES, rows)).result.groupBy("segment").count().collect()
     assert sorted(size for _, size in segments) == [1] * rare_profiles + [20_000 - rare_profiles]
+
+
+def test_any_number_of_categories_is_segmented_alike_in_any_partitioning(spark):
+    bought = [(user, category) for user in range(12_000) for category in (user % 2, user + 10)]
+    purchases = frame(spark, PURCHASES, [{"user_id": user, "product_category": category} for user, category in bought])
+    segments = customer_segments(purchases, segments=2).result
+    assert [size for *_, size in segments.groupBy("segment", F.col("user_id") % 2).count().collect()] == [6000] * 2
+    assert_same_rows(customer_segments(purchases.repartition(3), segments=2).result, segments)
