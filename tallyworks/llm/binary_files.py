@@ -20,14 +20,20 @@ def read_range(uri: str, offset: int, size: int) -> bytes:
 
 @contextmanager
 def published(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and rename it once it is whole, so that a task may die or run twice."""
+    """Write a file under a hidden name and rename it once it is whole, so that a task may die or run twice.
+
+    Every attempt must write the same bytes: if an earlier one has published them, that file stands.
+    """
     storage, path = _locate(uri)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     storage.create_dir(folder)
     with storage.open_output_stream(draft) as file:
         yield file
-    storage.move(draft, path)
+    if storage.get_file_info(path).is_file:
+        storage.delete_file(draft)
+    else:
+        storage.move(draft, path)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
