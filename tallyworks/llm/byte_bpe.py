@@ -6,16 +6,19 @@ which makes a piece of ``n`` bytes cost ``O(n log n)`` even if it is one endless
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import map_arrays
-from tallyworks.llm.tokenizing import SPLIT_PATTERN, ChunkMemo, memoized_ids
+from tallyworks.llm.batches import map_arrays, per_worker
+from tallyworks.llm.texts import utf8
+from tallyworks.llm.tokenizing import SPLIT_PATTERN, ChunkMemo, is_one_word
 
 _NO_MERGE = 1 << 31
 
@@ -89,11 +92,12 @@ def rank_memo(ranks: Mapping[bytes, int]) -> ChunkMemo:
     """An encoder of whole arrays of texts under these ranks."""
     pieces = regex.compile(SPLIT_PATTERN)
 
-    def encode_chunks(chunks: list[str]) -> Iterator[list[int]]:
-        for chunk in chunks:
-            yield [token for piece in pieces.findall(chunk) for token in encode_piece(piece.encode(), ranks)]
+    def encode_chunk(chunk: str) -> list[int]:
+        if is_one_word(chunk):
+            return encode_piece(chunk.encode(), ranks)
+        return [token for piece in pieces.findall(chunk) for token in encode_piece(piece.encode(), ranks)]
 
-    return ChunkMemo(encode_chunks)
+    return ChunkMemo(encode_chunk)
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
@@ -102,7 +106,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids:
     A null or empty text has no ids. There are no special tokens: their spellings are ordinary text.
     Every row stays, repeated or not, and no other column is read.
     """
-    return docs.withColumn(ids, memoized_ids(docs.sparkSession, rank_memo(ranks), text))
+    return docs.withColumn(ids, map_arrays(per_worker(docs.sparkSession, rank_memo(ranks)), utf8(text), "array<int>"))
 
 
 def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -111,14 +115,28 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids", decode
     The result is binary, since a stretch of ids may end inside a character. It is empty for an empty
     list, and null for a null list or one that holds a null or an id outside the vocabulary.
     """
+    return docs.withColumn(decoded, map_arrays(per_worker(docs.sparkSession, _decoder(ranks)), docs[ids], "binary"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """The same as ``decode`` after ``encode``, but in one Python worker, so that the ids travel only once."""
+    encoder, decoder = rank_memo(ranks), _decoder(ranks)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    both = map_arrays(per_worker(docs.sparkSession, both_ways), utf8("text"), "struct<ids array<int>, decoded binary>")
+    return docs.withColumn("ids", both).withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     tokens = {rank: token for token, rank in ranks.items()}
-    shared = docs.sparkSession.sparkContext.broadcast(pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary()))
+    return partial(_join_tokens, pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary()))
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
-        is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(shared.value)))
-        spelled = shared.value.take(pc.if_else(is_known, flat, None))
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
 
-    return docs.withColumn(decoded, map_arrays(join_tokens, docs[ids], "binary"))
+def _join_tokens(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    spelled = tokens.take(pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None))
+    offsets = pc.subtract(lists.offsets, lists.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")

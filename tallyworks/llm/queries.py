@@ -18,7 +18,7 @@ from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.tables import read_corpus_table
 from tallyworks.llm.texts import WORD, word_count
 from tallyworks.llm.token_shards import read_token_shards, write_token_shards
-from tallyworks.llm.tokenizing import tokenizer_file, tokenizer_ids
+from tallyworks.llm.tokenizing import tokenizer_file, tokenizer_memo
 from tallyworks.llm.top_k import quantized_vectors, top_inner_products
 from tallyworks.plans.lineage import scratch_folder
 
@@ -78,8 +78,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Simple-8b shards, each ended by id 0, and report what reading the files gives."""
-    folder, ids = scratch_folder(spark), tokenizer_ids(spark, tokenizer_file(SHARD_TOKENIZER))
-    write_token_shards(read_corpus_table(spark, data_dir, "documents"), ids, folder, end_id=0)
+    folder, encode = scratch_folder(spark), tokenizer_memo(tokenizer_file(SHARD_TOKENIZER))
+    write_token_shards(read_corpus_table(spark, data_dir, "documents"), encode, folder, end_id=0)
     return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -93,8 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document, decode its ids again, and report the count and a digest of both."""
-    ranks = multilingual_ranks()
-    coded = byte_bpe.decode(byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks), ranks)
+    coded = byte_bpe.encode_and_decode(read_corpus_table(spark, data_dir, "documents"), multilingual_ranks())
     return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

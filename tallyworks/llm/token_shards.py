@@ -9,19 +9,20 @@ The Parquet table ``_frames`` in the same folder lists where each frame lies and
 it. It is written last, so a folder that has it is complete, and readers split their work by it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import settings
-from tallyworks.llm.batches import bounds_of, cut_bytes, flat_lists, map_slices, slices
+from tallyworks.llm.batches import bounds_of, cut_bytes, flat_lists, map_slices, per_worker, slices
 from tallyworks.llm.binary_files import published, read_range
 from tallyworks.llm.simple8b import pack, split_streams, unpack
+from tallyworks.llm.texts import utf8
 from tallyworks.operators.ordered import SlicedOrder, with_running_totals
 from tallyworks.plans.lineage import materialize
 from tallyworks.sources.filesystem import Folder
@@ -31,20 +32,23 @@ _FRAME_COLUMNS = "shard string, offset bigint, size bigint, n_tokens bigint"
 _WORD, _ID = np.dtype("<u8"), np.dtype("<u4")
 
 
-def write_token_shards(docs: DataFrame, ids: Column, folder: str, end_id: int) -> None:
-    """Write the ``ids`` of each document and then ``end_id`` into a new or empty folder on shared storage.
+def write_token_shards(docs: DataFrame, encode: Callable[[pa.Array], pa.Array], folder: str, end_id: int) -> None:
+    """Write the ids of each document and then ``end_id`` into a new or empty folder on shared storage.
 
-    ``ids`` is evaluated after the sort, since a text is smaller to shuffle than its ids. A null list is
-    empty. Every row is written: those that share a ``doc_id`` in the order of their texts' hashes, and those
-    without one last. No documents give a folder without shards, which reads back as an empty table.
+    ``encode`` turns an array of UTF-8 texts into lists of ids, as a ``ChunkMemo`` does. It runs after the sort,
+    since a text is smaller to shuffle than its ids. A null text is empty. Every row is written: those that
+    share a ``doc_id`` in the order of their texts' hashes, and those without one last. No documents give a
+    folder without shards, which reads back as an empty table.
     """
     if Folder(docs.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    encode = per_worker(docs.sparkSession, encode)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frames = (_encode_frame(rows, end_id) for batch in batches for rows in slices(batch))
+        parts = chain.from_iterable(map(slices, batches))
+        frames = (_encode_frame(rows["doc_id"], encode(rows["text"]), end_id) for rows in parts)
         if (first := next(frames, None)) is None:
             return
         shard, listed = f"tokens-{TaskContext.get().partitionId():07d}.s8b", []
@@ -54,8 +58,8 @@ def write_token_shards(docs: DataFrame, ids: Column, folder: str, end_id: int) -
                 file.write(words)
         yield pa.RecordBatch.from_pylist(listed)
 
-    encoded = ordered.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
-    frames = materialize(encoded.mapInArrow(write_shard, _FRAME_COLUMNS))
+    texts = ordered.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
+    frames = materialize(texts.mapInArrow(write_shard, _FRAME_COLUMNS))
     totals = with_running_totals(frames, SlicedOrder([], "shard", ["offset"]), {"ids": F.col("n_tokens")})
     start = (F.col("ids_so_far") - F.col("n_tokens")).alias("start")
     totals.select(*frames.columns, start).write.parquet(f"{folder}/{_FRAMES}")
@@ -79,11 +83,11 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return map_slices(read_frames, spread, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _encode_frame(rows: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, int]:
-    ids, bounds = flat_lists(rows["ids"])
+def _encode_frame(doc_ids: pa.Array, id_lists: pa.Array, end_id: int) -> tuple[np.ndarray, int]:
+    ids, bounds = flat_lists(id_lists)
     ended = np.insert(ids.astype(_ID), bounds[1:], end_id)
     # Null document ids sort last, so they are the ones that the stream of gaps is too short for.
-    gaps = np.diff(rows["doc_id"].drop_null().to_numpy(), prepend=0)
+    gaps = np.diff(doc_ids.drop_null().to_numpy(), prepend=0)
     return np.concatenate([pack(gaps), pack(np.diff(bounds) + 1), pack(ended)], dtype=_WORD), len(ended)
 
 

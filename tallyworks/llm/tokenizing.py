@@ -9,17 +9,17 @@ needs only a lookup.
 import json
 import os
 import string
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice, pairwise
+from collections.abc import Callable, Sequence
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyworks.llm.batches import bounds_of, cut_bytes, flat_bytes, map_arrays, per_worker
-from tallyworks.llm.texts import WHITE_SPACE, utf8
+from tallyworks.llm.batches import bounds_of, cut_bytes, flat_bytes
+from tallyworks.llm.texts import WHITE_SPACE
 
 # The pieces that byte-level vocabularies are made for: contractions, letters, digits, marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +31,6 @@ _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 
 _MEMO_CHUNKS = 600_000
 _MEMO_CHUNK_BYTES = 48
-_CHUNKS_PER_CALL = 256
 _ID_BYTES = 4
 
 
@@ -41,14 +40,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class ChunkMemo:
-    """Turns an array of texts into lists of ids, passing only unseen chunks to ``encode_chunks``.
+    """Turns an array of texts into lists of ids, passing only unseen chunks to ``encode_chunk``.
 
     No cut is made in front of a word or mark that starts with one of the ``uncut`` bytes. A full memo
     forgets its newer half, which holds the rarer chunks; that costs time and never changes an id.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]], uncut: bytes = b""):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunk: Callable[[str], Sequence[int]], uncut: bytes = b""):
+        self._encode_chunk = encode_chunk
         self._is_space, self._is_alphanumeric = _among(WHITE_SPACE), _among(_ALPHANUMERIC)
         self._opens_word = ~_among(WHITE_SPACE + _WIDE_SPACE_LEADS + uncut)
         self._opens_mark = _among(_PUNCTUATION) & ~_among(uncut)
@@ -78,7 +77,7 @@ class ChunkMemo:
             self._known = dict(islice(self._known.items(), _MEMO_CHUNKS // 2))
         packed = list(map(self._known.get, chunks))
         unseen = [index for index, ids in enumerate(packed) if ids is None]
-        encoded = list(self._encode_chunks([chunks[index].decode(errors="replace") for index in unseen]))
+        encoded = [self._encode_chunk(chunks[index].decode(errors="replace")) for index in unseen]
         flat = np.fromiter(chain.from_iterable(encoded), np.int32).view(np.uint8)
         for index, ids in zip(unseen, cut_bytes(flat, _ID_BYTES * bounds_of(list(map(len, encoded)))).to_pylist()):
             packed[index] = ids
@@ -91,44 +90,48 @@ def _among(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def memoized_ids(spark: SparkSession, memo: ChunkMemo, text: Column | str) -> Column:
-    """The ids of a text column. The memo travels empty, and each worker fills its own copy."""
-    return map_arrays(per_worker(spark, memo), utf8(text), "array<int>")
-
-
-def tokenizer_ids(spark: SparkSession, tokenizer_path: str, text: Column | str = "text") -> Column:
-    """The ids that a ``tokenizers`` file gives each whole text, with no special tokens added; none for null."""
-    return memoized_ids(spark, tokenizer_memo(tokenizer_path), text)
+def is_one_word(chunk: str) -> bool:
+    """Whether a chunk is only letters after at most one space, and so a single match of ``SPLIT_PATTERN``."""
+    return chunk.removeprefix(" ").isalpha()
 
 
 def tokenizer_memo(tokenizer_path: str) -> ChunkMemo:
-    """A memo in front of a ``tokenizers`` file. Any but a plain byte-level tokenizer gets its texts uncut."""
+    """A memo that gives the ids of a ``tokenizers`` file, with no special tokens added.
+
+    Any but a plain byte-level tokenizer gets its texts uncut.
+    """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_chunks(chunks: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids, bounds = encoding.ids, np.searchsorted(encoding.word_ids, range(len(some) + 1))
-            yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not _is_plain_byte_level(json.loads(definition)):
+        return ChunkMemo(encode_text, uncut=bytes(range(256)))
+
+    # The model spells printable bytes as themselves, and the others in order as the characters from 256 on.
+    alphabet = set(map(ord, ByteLevel.alphabet()))
+    spelling = dict(zip(sorted(range(256), key=lambda byte: byte not in alphabet), sorted(alphabet)))
+
+    def encode_chunk(chunk: str) -> list[int]:
+        if not is_one_word(chunk):
+            return encode_text(chunk)
+        # A lone word needs no splitting or offsets, which are most of the tokenizer's work.
+        return [token.id for token in tokenizer.model.tokenize(chunk.encode().decode("latin-1").translate(spelling))]
 
-    return ChunkMemo(encode_chunks, _uncut_bytes(json.loads(definition)))
+    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    return ChunkMemo(encode_chunk, bytes({token[0] for token in added} | set(b"".join(added)) & set(_PUNCTUATION)))
 
 
-def _uncut_bytes(definition: dict) -> bytes:
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    spellings = [token["content"].encode() for token in added]
-    is_plain = (
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token["rstrip"] or token["single_word"] for token in added)
-        and set(WHITE_SPACE).isdisjoint(b"".join(spellings))
+        and not any(token["rstrip"] or token["single_word"] or token["content"].isalpha() for token in added)
+        and not any(char.isspace() for token in added for char in token["content"])
     )
-    if not is_plain:
-        return bytes(range(256))
-    return bytes({spelling[0] for spelling in spellings} | set(b"".join(spellings)) & set(_PUNCTUATION))

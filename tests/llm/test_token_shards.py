@@ -3,13 +3,14 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyworks.llm import queries
+from tallyworks.llm.binary_files import published
 from tallyworks.llm.simple8b import pack, split_streams, unpack
 from tallyworks.llm.token_shards import read_token_shards, write_token_shards
 from tallyworks.llm.tokenizing import tokenizer_file
@@ -19,7 +20,9 @@ from tests.support import assert_same_rows
 NUMBERS = st.one_of(st.integers(0, 64).flatmap(lambda bits: st.integers(0, 2**bits - 1)), st.just(2**60 - 1))
 RUNS = st.lists(st.tuples(NUMBERS, st.sampled_from([1, 2, 7, 61, 250])), max_size=12)
 
-IDS_IN_TEXT = "transform(regexp_extract_all(text, '[0-9]+', 0), id -> cast(id AS bigint))"
+
+def ids_as_written(texts):
+    return pa.array([list(map(int, text.split())) for text in texts.to_pylist()], pa.list_(pa.int64()))
 
 
 @settings(max_examples=300, deadline=None)
@@ -62,7 +65,7 @@ def test_odd_rows_come_back_in_order_also_from_the_files_alone(spark, many_shard
     ordered = [(-(2**63), [0, 0]), (-1, []), (3, [2**32 - 1]), (3, [2**32 - 1]), (4, list(range(400_000)))]
     ordered += [(doc_id, [doc_id] * (doc_id % 5)) for doc_id in range(10, 150)] + [(2**63 - 1, [1]), (None, [8])]
     rows = [(doc_id, " ".join(map(str, ids)) or None) for doc_id, ids in reversed(ordered)]
-    write_token_shards(with_clashing_columns(documents(spark, rows)), F.expr(IDS_IN_TEXT), str(tmp_path), end_id=7)
+    write_token_shards(with_clashing_columns(documents(spark, rows)), ids_as_written, str(tmp_path), end_id=7)
 
     stored, flat = read_token_shards(spark, str(tmp_path)).orderBy("start").collect(), []
     for row, (doc_id, ids) in zip(stored, ordered, strict=True):
@@ -75,15 +78,26 @@ def test_odd_rows_come_back_in_order_also_from_the_files_alone(spark, many_shard
 
 
 def test_no_documents_and_no_second_write(spark, tmp_path):
-    arguments = documents(spark, []), F.expr(IDS_IN_TEXT), str(tmp_path / "new"), 0
+    arguments = documents(spark, []), ids_as_written, str(tmp_path / "new"), 0
     write_token_shards(*arguments)
     assert read_token_shards(spark, str(tmp_path / "new")).collect() == []
     with pytest.raises(FileExistsError):
         write_token_shards(*arguments)
 
 
+def test_a_file_appears_only_whole_and_once_however_often_its_task_runs(tmp_path):
+    with pytest.raises(InterruptedError), published(str(tmp_path / "shard")) as file:
+        file.write(b"ha")
+        raise InterruptedError
+    assert not (tmp_path / "shard").exists()
+    for _ in range(2):
+        with published(f"file:{tmp_path}/shard") as file:
+            file.write(b"half and half")
+    assert [file.read_bytes() for file in tmp_path.glob("[!.]*")] == [b"half and half"]
+
+
 def test_a_cut_off_shard_is_noticed(spark, tmp_path):
-    write_token_shards(documents(spark, [(1, "1 2 3")]), F.expr(IDS_IN_TEXT), str(tmp_path), end_id=0)
+    write_token_shards(documents(spark, [(1, "1 2 3")]), ids_as_written, str(tmp_path), end_id=0)
     (shard,) = tmp_path.glob("*.s8b")
     shard.write_bytes(shard.read_bytes()[:-8])
     with pytest.raises(Exception, match="shorter than when it was written"):

@@ -13,7 +13,8 @@ from tallyworks.llm.tokenizing import SPLIT_PATTERN, tokenizer_file, tokenizer_m
 from tests.llm.support import documents, prose, records, sha256, with_clashing_columns
 from tests.support import assert_same_rows, rows_frame, tuples
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85  　'.,<|", "  ", "s", "ll", "the", "é", "字", "😀", "42", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\u00a0\u2003\u3000'.,<|", "  "]
+FRAGMENTS += ["s", "ll", "the", "é", "字", "😀", "42", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4)
 
 
@@ -78,9 +79,10 @@ def test_the_report_agrees_with_tiktoken_and_decodes_to_the_text(spark, sample_d
 def test_odd_rows_and_clashing_columns(spark, ranks, library_ids):
     texts = [None, "", "twice", "twice", "ab" * 50_000, " " * 20_000, prose(0, 100_000)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select("ids", "decoded", "row")
-    assert tuples(coded) == [(library_ids(text or ""), (text or "").encode(), "my row") for text in texts]
-    assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), ranks), ranks).collect() == []
+    expected = [(library_ids(text or ""), (text or "").encode(), "my row") for text in texts]
+    for coded in (byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks), byte_bpe.encode_and_decode(docs, ranks)):
+        assert tuples(coded.select("ids", "decoded", "row")) == expected
+    assert byte_bpe.encode_and_decode(documents(spark, []), ranks).collect() == []
 
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark, ranks):
