@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.rows import boxed, with_looked_up
-from tallyworks.operators.joins import Lookup
+from tallyworks.operators.joins import Lookup, group_figures
 from tallyworks.operators.ordered import SlicedOrder, with_position, with_running_totals
 from tallyworks.plans.lineage import materialize
 
 _TOLERANCE = 1e-4
 _MAX_NEWTON_STEPS = 100
 _BANDS_PER_LOGIT = 256
+_SWEEPS = 2
 _DRAWS = 1 << 40
 
 
@@ -49,7 +50,8 @@ class Mix:
         in source, id and size, such as repeated rows, all count and are rounded together.
         """
         rate = _rate(self.max_copies)
-        rounded_up = F.coalesce(_priority(rate, self.seed) <= F.col("cutoff"), F.lit(False))
+        priority = _priority(rate, self.seed)
+        rounded_up = _is_swept(priority) | F.coalesce(priority == F.col("filler"), F.lit(False))
         results = {name: F.col(name) for name in ("size", "source_size", "target")}
         results |= {"rate": rate, "copies": F.floor(rate).cast("int") + rounded_up.cast("int")}
         return with_looked_up(docs, _sized(size), self.sources, results)
@@ -81,9 +83,7 @@ def plan_mix(
     weighted = Lookup(weights.groupBy("source").agg(weight), ["source"]).attach(sources).fillna(0.0, ["weight"])
 
     solved = _solve_tilts(sizes, _with_targets(materialize(weighted), share, max_copies), max_copies)
-    cutoffs = _rounding_cutoffs(Lookup(solved, ["source"], stored=True).attach(sized), max_copies, seed)
-    planned = materialize(Lookup(cutoffs, ["source"]).attach(solved))
-    return Mix(Lookup(planned, ["source"], stored=True), max_copies, seed)
+    return Mix(Lookup(_with_rounding(solved, sized, max_copies, seed), ["source"], stored=True), max_copies, seed)
 
 
 def _sized(size: Column) -> list[Column]:
@@ -162,11 +162,36 @@ def _priority(rate: Column, seed: int) -> Column:
     return F.log(chance / (1 - chance)) - F.log(fraction / (1 - fraction))
 
 
-def _rounding_cutoffs(tilted: DataFrame, max_copies: int, seed: int) -> DataFrame:
-    """For each source, the priority up to which rounding up comes closest to spending its spare tokens."""
-    prioritised = tilted.select("source", "size", "spare", _priority(_rate(max_copies), seed).alias("priority"))
-    # Priorities are spread so thinly that a band holds at most a thousandth of its source.
-    banded = prioritised.dropna(subset="priority").withColumn("band", F.floor(F.col("priority") * _BANDS_PER_LOGIT))
-    running = with_running_totals(banded, SlicedOrder(["source"], "band", ["priority"]), {"extra": F.col("size")})
-    affordable = running.filter(F.col("extra_so_far") - F.col("size") / 2 <= F.col("spare"))
-    return affordable.groupBy("source").agg(F.max("priority").alias("cutoff"))
+def _is_swept(priority: Column) -> Column:
+    covered = F.exists("sweeps", lambda sweep: (priority <= sweep["cutoff"]) & (F.col("size") <= sweep["spare"]))
+    return F.coalesce(covered, F.lit(False))
+
+
+def _with_rounding(solved: DataFrame, sized: DataFrame, max_copies: int, seed: int) -> DataFrame:
+    """Add which documents are rounded up, so that they spend a source's spare tokens.
+
+    Each of the ``sweeps`` goes by priority through the documents that are small enough, up to the cutoff at
+    which the tokens run out. The ``filler`` is the priority of the one document that best fits what is left.
+    """
+    size, spare = F.col("size"), F.col("spare")
+
+    def not_rounded_up(sources: DataFrame) -> DataFrame:
+        tilted = Lookup(sources, ["source"], stored=True).attach(sized)
+        prioritised = tilted.withColumn("priority", _priority(_rate(max_copies), seed)).dropna(subset="priority")
+        return prioritised.filter(~_is_swept(F.col("priority"))).select("source", "size", "spare", "priority")
+
+    sources = solved.withColumn("sweeps", F.array().cast("array<struct<cutoff double, spare double>>"))
+    for _ in range(_SWEEPS):
+        # Priorities are spread so thinly that a band holds at most a thousandth of its source.
+        band = F.floor(F.col("priority") * _BANDS_PER_LOGIT)
+        fitting = not_rounded_up(sources).filter(size <= spare).withColumn("band", band)
+        running = with_running_totals(fitting, SlicedOrder(["source"], "band", ["priority"]), {"extra": size})
+        paid_for = running.filter(F.col("extra_so_far") <= spare)
+        swept = group_figures(paid_for, ["source"], F.max("priority").alias("cutoff"), F.sum(size).alias("spent"))
+        after = {"sweeps": F.array_append("sweeps", F.struct("cutoff", spare)), "spare": spare - F.zeroifnull("spent")}
+        sources = materialize(swept.attach(sources).withColumns(after).select(sources.columns))
+
+    misfit = F.abs(size - spare)
+    filler = F.min(F.struct(misfit, "priority"))["priority"].alias("filler")
+    fillers = group_figures(not_rounded_up(sources).filter(misfit < spare), ["source"], filler)
+    return materialize(fillers.attach(sources))

@@ -73,6 +73,7 @@ def test_the_report_meets_targets_found_by_bisection(spark, sample_dir):
         assert sum(row.size for row in rows) == rows[0].source_size == sizes[source]
         assert rows[0].target == pytest.approx(targets[source], rel=1e-12)
         assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows) / 2
+        assert sum(row.taken for row in rows) == pytest.approx(targets[source], rel=0.05)
         assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
 
 
