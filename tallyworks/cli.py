@@ -27,8 +27,11 @@ from tallyworks.text import queries as text_queries
 from tallyworks.vehicles import jobs as vehicle_jobs
 from tallyworks.vehicles import queries as vehicle_queries
 
+Commands = Mapping[str, Callable[..., DataFrame]]
 
-def _public_functions(*modules) -> dict[str, Callable[..., DataFrame]]:
+
+def public_functions(*modules) -> Commands:
+    """The functions that these modules define for others to call, by name."""
     return {
         name: function
         for module in modules
@@ -37,9 +40,9 @@ def _public_functions(*modules) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = _public_functions(football_jobs, vehicle_jobs, retail_jobs, text_jobs, staff_jobs, streaming_jobs, source_jobs)
+JOBS = public_functions(football_jobs, vehicle_jobs, retail_jobs, text_jobs, staff_jobs, streaming_jobs, source_jobs)
 
-QUERIES = _public_functions(
+QUERIES = public_functions(
     football_queries,
     vehicle_queries,
     retail_queries,
@@ -55,13 +58,16 @@ def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str) -> DataFr
     return QUERIES[name](spark, data_dir)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+COMMANDS = {**JOBS, "query": query}
+
+
+def build_parser(commands: Commands) -> argparse.ArgumentParser:
+    """The parser for these commands."""
     parser = argparse.ArgumentParser(prog="tallyworks")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in {**JOBS, "query": query}.items():
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in commands.items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name.replace("_", "-"), help=text.splitlines()[0], description=text)
+        command = choices.add_parser(name.replace("_", "-"), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
@@ -72,9 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, commands: Commands = COMMANDS) -> None:
     """Run one command, in the given session or a new one."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     command, job = arguments.pop("command"), arguments.pop("job")
     rows, parquet_path, csv_path = (arguments.pop(name) for name in ("show", "to_parquet", "to_csv"))
     if arguments.get("csv_options"):

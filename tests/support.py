@@ -3,7 +3,6 @@
 import csv
 import io
 import math
-import os
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
@@ -17,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks import settings
-from tallyworks.sources.schemas import TABLES, Table
+from tallyworks.sources.schemas import Table
 from tallyworks.sources.tables import table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -107,9 +106,9 @@ def tuples(df: DataFrame) -> list[tuple]:
 def run_sql(data_dir, sql: str):
     """Run DuckDB SQL over the tables that a data folder holds."""
     connection = duckdb.connect()
-    for table in TABLES:
-        if os.path.exists(table_path(data_dir, table)):
-            connection.read_parquet(table_path(data_dir, table)).create_view(table.name)
+    for file in Path(data_dir).glob("*.parquet"):
+        if file.stem in sql:
+            connection.read_parquet(str(file)).create_view(file.stem)
     result = connection.execute(sql)
     columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
     return columns, result.fetchall()
