@@ -8,7 +8,7 @@ together with those of its siblings that score well or read like part of it.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -80,14 +80,10 @@ def main_text(page: str) -> str:
         return (element.points + bonus) * (1 - element.link_density) if element.points else 0.0
 
     best = _whole_article(max(tree.elements, key=score))
-    kept = set()
+    kept = _with_siblings(best, tree, score)
     for element in tree.elements:
-        if element.parent in kept:
-            is_part = element.box is element and element.tag not in _TEXT_TAGS and element.chars < best.chars
-            belongs = not (is_part and _is_link_list(element))
-        else:
-            belongs = element.parent is best.parent and _belongs_with(best, element, score(element), score(best))
-        if belongs:
+        is_part = element.box is element and element.tag not in _TEXT_TAGS and element.chars < best.chars
+        if element.parent in kept and not (is_part and _is_link_list(element)):
             kept.add(element)
     # A paragraph of links is a citation inside an article, but a menu item inside a container of little else.
     most_links = _MAX_LINK_DENSITY if _is_link_list(best) else 1
@@ -168,22 +164,33 @@ def _pass_points_up(paragraphs: list[_Paragraph]) -> None:
 
 def _whole_article(best: Element) -> Element:
     """Widen the best container to the article element around it, or else over wrappers that add no text."""
-    if article := next((box for box in _boxes_from(best) if box.tag == "article"), None):
-        return article
-    while best.parent and best.parent.chars == best.chars:
-        best = best.parent
-    return best
+    return next((box for box in _boxes_from(best) if box.tag == "article"), None) or _outermost_wrapper(best)
+
+
+def _outermost_wrapper(element: Element) -> Element:
+    while element.parent and element.parent.chars == element.chars:
+        element = element.parent
+    return element
 
 
 def _is_link_list(element: Element) -> bool:
     return element.link_density > _MAX_LINK_DENSITY
 
 
-def _belongs_with(best: Element, sibling: Element, score: float, best_score: float) -> bool:
-    if sibling is not best and _is_link_list(sibling):
-        return False
-    if sibling is best or sibling.tag == "h1":
-        return True
+def _with_siblings(best: Element, tree: PageTree, score: Callable[[Element], float]) -> set[Element]:
+    """The best container, the siblings that continue it, and the headings that stand right before any of them."""
+    headings = {_outermost_wrapper(element) for element in tree.elements if element.tag in HEADINGS and element.chars}
+    kept, next_is_kept = set(), False
+    for sibling in reversed(tree.elements):
+        if sibling.parent is best.parent and sibling.chars:
+            is_title = sibling.tag == "h1" or (sibling in headings and next_is_kept)
+            belongs = is_title or _continues(best, sibling, score(sibling), score(best))
+            if next_is_kept := sibling is best or (belongs and not _is_link_list(sibling)):
+                kept.add(sibling)
+    return kept
+
+
+def _continues(best: Element, sibling: Element, score: float, best_score: float) -> bool:
     scores_well = score >= max(_SIBLING_MIN_SCORE, _SIBLING_SHARE * best_score)
     if best.tag in ("article", "main"):
         return scores_well and sibling.tag == best.tag

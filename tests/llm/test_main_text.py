@@ -40,6 +40,11 @@ def test_siblings_that_score_well_or_read_like_prose_stay():
     assert main_text(page).split("\n\n") == ["Title", THIRD, *[FIRST, SECOND] * 4]
 
 
+def test_a_heading_stays_only_with_what_it_heads():
+    page = f"<div><h1>Title</h1></div><div>{BODY * 3}</div><h2>More</h2><div>{BODY}</div><h2>Links</h2>{LINKS}"
+    assert main_text(page).split("\n\n") == ["Title", *[FIRST, SECOND] * 3, "More", FIRST, SECOND]
+
+
 def test_all_of_an_article_stays_however_short():
     page = f"""<form><article><header><h1>Title</h1></header><section>{BODY}</section>
         <h2 id="comments-in-code">Sub</h2><ul><li>one<li>two</ul>loose<blockquote>Hi</blockquote></article></form>"""
