@@ -10,9 +10,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyworks import settings
 from tallyworks.plans.sizing import reads_little
 from tallyworks.sources.filesystem import Folder
 
+# Shuffle files otherwise stay on the executors until a garbage collection happens to notice them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -35,11 +39,12 @@ def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and return a scan of that table.
 
     Unlike a checkpoint, the table lets later steps prune columns and gives the planner its true size.
-    ``read_as`` may name other types that are stored in the same way.
+    The shuffles behind it are released at once. ``read_as`` may name other types that are stored in the same way.
     """
     spark = df.sparkSession
     path = scratch_folder(spark)
-    df.write.mode("append").parquet(path)
+    with settings.unless_set(spark, _RELEASE_SHUFFLES):
+        df.write.mode("append").parquet(path)
     return spark.read.schema(read_as or df.schema).parquet(path)
 
 
