@@ -41,7 +41,8 @@ def repeated_spans(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
     share an id do not count against each other, and a row without one neither loses nor causes a span.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), utf8("text").alias("text")).dropna(subset="doc_id")
-    seeds = paired_seeds(texts, winnowing)
+    # Few seeds find a partner. Storing those frees the shuffle of all seeds before that of the texts begins.
+    seeds = materialize(paired_seeds(texts, winnowing))
 
     # A seed without a partner rides along with its own text.
     addressee = [F.coalesce(f"partner.{name}", name).alias(name) for name in _TEXT_KEY]

@@ -63,9 +63,9 @@ def test_copies_form_a_chain_instead_of_all_pairs(spark, at_scale):
 def test_odd_rows_and_clashing_columns(spark, either_scale):
     passage, long, drone = prose(0, 20), prose(1, 60_000), "la " * 3000
     unchanged = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, long), (5, drone), (7, " a\tb ")]
-    changed = [(7, f"Kept\n{passage} too ")] * 2 + [(8, f"{long}\nend"), (9, drone)]
+    changed = [(7, f"Kept\n{passage} too\u00a0")] * 2 + [(8, f"{long}\nend"), (9, drone)]
     cleaned = remove_repeats(with_clashing_columns(documents(spark, unchanged + changed)))
-    expected = [(*row, 0) for row in unchanged] + [(7, "Kept\ntoo ", 20)] * 2 + [(8, "end", 60_000), (9, "", 3000)]
+    expected = [(*row, 0) for row in unchanged] + [(7, "Kept\ntoo\u00a0", 20)] * 2 + [(8, "end", 60_000), (9, "", 3000)]
     assert_same_rows(cleaned.select("doc_id", "text", "n_removed", "spans"), [(*row, "my spans") for row in expected])
 
 
