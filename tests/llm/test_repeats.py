@@ -60,6 +60,12 @@ def test_copies_form_a_chain_instead_of_all_pairs(spark, at_scale):
     assert sum(followers) == 299 and max(followers) <= 2
 
 
+def test_a_row_repeated_thousands_of_times_costs_only_its_rows(spark):
+    """If every copy answered the seeds of every other, this would take over 10^8 steps."""
+    docs = documents(spark, [(1, prose(0, 200)), (2, prose(0, 200))] * 2000)
+    assert_same_rows(remove_repeats(docs).groupBy("doc_id", "n_removed").count(), [(1, 0, 2000), (2, 200, 2000)])
+
+
 def test_odd_rows_and_clashing_columns(spark, either_scale):
     passage, long, drone = prose(0, 20), prose(1, 60_000), "la " * 3000
     unchanged = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, long), (5, drone), (7, " a\tb ")]
