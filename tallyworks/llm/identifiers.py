@@ -17,7 +17,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # A number of six or more digits in short groups, or a word that holds a digit or an at sign.
-_GROUPED_NUMBER = r"(?=(?:[ ().+-]{0,2}[0-9]){6})\+?\(?[0-9]{1,5}(?:(?:\)? \(?|[).-])[0-9]{2,7}){1,5}(?![\w@])"
+_NEXT_GROUP = r"\)? \(?[0-9]{2,4}(?!\.?[0-9])|[).-][0-9]{2,7}"
+_GROUPED_NUMBER = rf"(?=(?:[ ().+-]{{0,2}}[0-9]){{6}})\+?\(?[0-9]{{1,5}}(?:{_NEXT_GROUP}){{1,5}}(?![\w@])"
 _MARKED_WORD = r"(?=[\w.%+-]*?[0-9@])[\w@+][\w@.%+-]{4,126}\w(?![\w@])"
 _CANDIDATE = re.compile(rf"(?<![\w@.%+-])(?:{_GROUPED_NUMBER}|{_MARKED_WORD})")
 
@@ -80,14 +81,14 @@ def candidate_spans(text: str, known: list[Span]) -> Iterator[Span]:
 
 
 def lexical_patterns(text: str, span: Span) -> list[str]:
-    """The patterns that a span fills: two neighbouring words around any slot, or one beside a slot of its shape."""
+    """The patterns that a span fills: any slot with two neighbouring words, or its own shape with one or none."""
     before = _context_words(text[max(span.start - _CONTEXT_CHARS, 0) : span.start])
     after = _context_words(text[span.end : span.end + _CONTEXT_CHARS])
     far_left, left = ["^", "^", *before][-2:]
     right, far_right = [*after, "$", "$"][:2]
     shape = _LETTERS.sub("a", text[span.start : span.end]).translate(_DIGITS_TO_NINE)
     around = [f"{far_left} {left} <*>", f"{left} <*> {right}", f"<*> {right} {far_right}"]
-    return [*around, f"{left} <{shape}>", f"<{shape}> {right}"]
+    return [*around, f"{left} <{shape}>", f"<{shape}> {right}", f"<{shape}>"]
 
 
 def _context_words(context: str) -> list[str]:

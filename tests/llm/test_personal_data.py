@@ -83,14 +83,19 @@ def test_reliable_patterns_discover_and_unreliable_ones_do_not(spark, either_sca
     assert texts[:3] == ["Ring me on <IDENTIFIER>, Zoë", "😀 <IDENTIFIER>", "it was 2024-01-05"]
 
 
-@pytest.mark.parametrize("generations, last", [(1, "signed by user_99"), (2, "signed by <IDENTIFIER>")])
+@pytest.mark.parametrize("generations, last", [(1, "signed by zoe1987"), (2, "signed by <IDENTIFIER>")])
 def test_discoveries_vouch_for_further_patterns(spark, generations, last):
     seeds = [f"{prose(n, 2)} write to a{n}@example.org {prose(-n, 2)}" for n in range(1, 400)]
     handles = [f"{lead} user_{n} {prose(n, 2)}" for n in range(10, 24) for lead in ("write to", "signed by")]
-    texts = masked_texts(spark, [*seeds, *handles, "signed by user_99"], bootstrap=Bootstrap(generations=generations))
+    texts = masked_texts(spark, [*seeds, *handles, "signed by zoe1987"], bootstrap=Bootstrap(generations=generations))
     assert texts[-1] == last and "<IDENTIFIER>" in texts[-2]
 
 
+def test_a_number_that_the_rules_lose_beside_other_digits_is_known_by_its_shape(spark):
+    seeds = [f"{prose(n, 2)} +1 (202) 555-01{n:02d} {prose(n + 50, 2)}" for n in range(10)]
+    assert masked_texts(spark, ["+1 (202) 555-0199 1234567 items", *seeds])[0] == "<IDENTIFIER> 1234567 items"
+
+
 def test_given_seeds_teach_a_new_kind(spark):
     seeds = rows_frame(spark, [(f"P{n}7301", "patient") for n in range(9)], "instance string, kind string")
     found = PersonalData(documents(spark, [(n, f"patient no P{n}7301") for n in range(10)]), seeds)
