@@ -1,15 +1,13 @@
 """Team ratings that allow for the strength of the opponents."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.football.matches import completed, dated, drew, lost, team_appearances, won
 from tallyworks.football.records import pairing_totals
 from tallyworks.operators.graph import Network, pagerank
-from tallyworks.plans.lineage import checkpoint, materialize
-from tallyworks.plans.unions import union_all
+from tallyworks.operators.joins import Lookup
+from tallyworks.plans.lineage import checkpoint, materialize, scratch_folder
 
 # A lead of this many Elo points makes a team ten times as likely to win as to lose.
 ELO_SCALE = 400
@@ -54,47 +52,36 @@ def team_elo_ratings(matches: DataFrame, initial: float = 1500, k_factor: float
     """Each team's Elo ``rating`` at the end of every year in which it played.
 
     A year is rated as a whole from the ratings at its start: a team gains ``k_factor`` times the mean
-    of its results (1, 0.5 or 0) minus what was expected. So there is one distributed step per year.
+    of its results (1, 0.5 or 0) minus what was expected. So there is one distributed step per year. It reads
+    only that year's meetings, and appends only the teams that played to one table of all ratings.
     """
-    # Spark compiles numbers into a step's code but not text, so with years as text all steps share it.
-    meetings = materialize(
-        team_appearances(dated(completed(matches)))
-        .groupBy(F.year("match_date").cast("string").alias("year"), F.col("team").alias("target"), "opponent")
-        .agg(F.count("*").alias("played"), (F.count_if(won()) + F.count_if(drew()) / 2).alias("result"))
-    )
-    years = sorted((year for (year,) in meetings.select("year").distinct().collect()), key=int)
-    teams = materialize(meetings.select(F.col("target").alias("node")).distinct())
-    ratings = teams.withColumn("rating", F.lit(float(initial)))
-
-    # A meeting needs the ratings of both sides. A link to itself carries a team through idle years.
-    from_both_sides = meetings.withColumn("source", F.explode(F.array("target", "opponent")))
-    to_itself = teams.select(*(F.col("node").alias(name) for name in ("source", "target", "opponent")))
-    links = from_both_sides.unionByName(to_itself, allowMissingColumns=True)
+    spark, folder = matches.sparkSession, scratch_folder(matches.sparkSession)
+    meetings = _meetings_by_year(matches)
 
-    rate_year = _elo_step(k_factor)
-    seasons = [rate_year(links.withColumn("rating", F.lit(0.0)).limit(0))]
-    with Network(links, ratings, filtered_by="year") as network:
-        for year in years:
-            in_year = F.expr(f"year = '{year}' OR year IS NULL")
-            ratings = checkpoint(rate_year(network.send(ratings.select("node", "rating"), in_year)))
-            seasons.append(ratings)
-    return union_all(seasons).filter(F.col("played") > 0).withColumnRenamed("node", "team")
+    def seasons() -> DataFrame:
+        columns = "team string, year string, next_year string, played bigint, rating double"
+        return spark.read.schema(columns).parquet(folder)
 
+    own, other = (F.coalesce(name, F.lit(float(initial))) for name in ("rating", "other_rating"))
+    expected = F.col("played") / (1 + F.pow(10, (other - own) / ELO_SCALE))
+    surprise = F.sum(F.col("result") - expected) / F.sum("played")
+    figures = F.sum("played").alias("played"), (F.max(own) + k_factor * surprise).alias("rating")
+    for year in sorted((year for (year,) in meetings.select("year").distinct().collect()), key=int):
+        at_start = Lookup(seasons().filter(F.col("next_year") == year).select("team", "rating"), ["team"], stored=True)
+        rated = at_start.attach_each(meetings.filter(F.col("year") == year), {"": ["team"], "other_": ["opponent"]})
+        rated.groupBy("team", "year", "next_year").agg(*figures).write.mode("append").parquet(folder)
+    return seasons().select("team", F.col("year").cast("int").alias("match_year"), "played", "rating")
 
-def _elo_step(k_factor: float) -> Callable[[DataFrame], DataFrame]:
-    """The step from one year's links, each with the rating of its source, to the new ratings."""
-
-    def rating_of(side: str) -> Column:
-        return F.max(F.when(F.col("source") == F.col(side), F.col("rating")))
 
-    sides = rating_of("target").alias("own"), rating_of("opponent").alias("other")
-    expected = F.col("played") / (1 + F.pow(10, (F.col("other") - F.col("own")) / ELO_SCALE))
-    surprise = F.sum(F.col("result") - expected) / F.sum("played")
-    figures = (
-        F.max(F.col("year").cast("int")).alias("match_year"),
-        F.sum("played").alias("played"),
-        (F.max("own") + F.coalesce(k_factor * surprise, F.lit(0.0))).alias("rating"),
+def _meetings_by_year(matches: DataFrame) -> DataFrame:
+    """Each team's matches and result per year and opponent, with the ``next_year`` that will need its rating."""
+    meetings = materialize(
+        team_appearances(dated(completed(matches)))
+        .groupBy(F.year("match_date").alias("year"), "team", "opponent")
+        .agg(F.count("*").alias("played"), (F.count_if(won()) + F.count_if(drew()) / 2).alias("result"))
     )
-    meeting = [F.col(name) for name in ("target", "opponent", "year", "played", "result")]
-    team = F.col("target").alias("node")
-    return lambda rated_links: rated_links.groupBy(meeting).agg(*sides).groupBy(team).agg(*figures)
+    next_year = F.lead("year").over(Window.partitionBy("team").orderBy("year"))
+    active = Lookup(meetings.select("team", "year").distinct().withColumn("next_year", next_year), ["team", "year"])
+    # Spark compiles numbers into a step's code but not text, so with years as text all steps share it.
+    as_text = active.attach(meetings).withColumns({name: F.col(name).cast("string") for name in ("year", "next_year")})
+    return materialize(as_text.sortWithinPartitions("year"))

@@ -9,7 +9,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks import settings
@@ -28,11 +28,9 @@ class Network:
     If ``nodes`` fits a broadcast, the links are divided by target and sums per target need no shuffle;
     a target's neighbours are then bounded by that same limit. Otherwise the links are divided by
     source, with hot sources split, and the node values are shuffled to them.
-
-    ``filtered_by`` names a column by which iterations will choose links, so that they can skip the rest.
     """
 
-    def __init__(self, links: DataFrame, nodes: DataFrame, filtered_by: str | None = None):
+    def __init__(self, links: DataFrame, nodes: DataFrame):
         spark = links.sparkSession
         node_bytes = measured_bytes(nodes)
         self._broadcast = node_bytes <= settings.broadcast_bytes(spark)
@@ -45,7 +43,7 @@ class Network:
             divided = links.repartition(min(2 + node_bytes // _MIN_NODE_BYTES_PER_PARTITION, partitions), "target")
         else:
             divided = (self._hot.split(links) if self._hot else links).repartition(partitions, *self._join_keys)
-        self._links = divided.sortWithinPartitions(filtered_by or self._join_keys)
+        self._links = divided.sortWithinPartitions(self._join_keys)
 
     def __enter__(self) -> "Network":
         self._links.persist().write.format("noop").mode("append").save()
@@ -54,17 +52,16 @@ class Network:
     def __exit__(self, *_) -> None:
         self._links.unpersist()
 
-    def send(self, values: DataFrame, along: Column | None = None) -> DataFrame:
-        """The links, or those that meet ``along``, each with the ``values`` row whose ``node`` is its source.
+    def send(self, values: DataFrame) -> DataFrame:
+        """The links, each with the ``values`` row whose ``node`` is its source.
 
         ``values`` has at most one row per node and is about as wide as the measured nodes.
         """
-        links = self._links if along is None else self._links.filter(along)
         sources = values.withColumnRenamed("node", "source")
         if self._hot:
             sources = self._hot.replicate(sources)
         placed = F.broadcast(sources) if self._broadcast else sources.hint("merge")
-        return links.join(placed, self._join_keys)
+        return self._links.join(placed, self._join_keys)
 
 
 def pagerank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
