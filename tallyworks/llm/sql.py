@@ -6,7 +6,7 @@ words AS (
   FROM documents
 )"""
 
-# The isolation forest's verdict is tested on held-out labels instead.
+# What the isolation forest keeps is tested on held-out labels instead.
 RULE_STATISTICS = rf"""
 WITH {_WORDS},
 windows AS (SELECT doc_id, i, w[i:i + 4] AS five FROM words, range(1, len(w) - 3) AS starts(i)),
