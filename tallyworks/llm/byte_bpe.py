@@ -104,7 +104,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids:
     """Add the ``ids`` of each whole text, replacing a column of that name. Nothing is shuffled.
 
     A null or empty text has no ids. There are no special tokens: their spellings are ordinary text.
-    Every row stays, repeated or not, and no other column is read.
+    Every row stays, repeated or not, so no documents give no rows. No other column is read, and no text
+    is too long.
     """
     return docs.withColumn(ids, map_arrays(per_worker(docs.sparkSession, rank_memo(ranks)), utf8(text), "array<int>"))
 

@@ -57,7 +57,8 @@ class _Paragraph(NamedTuple):
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """Add the ``main_text`` of each whole page, replacing a column named like ``text``. Nothing is shuffled.
 
-    A null or empty page, or one without an article, gives an empty text. Every row stays, repeated or not.
+    A null or empty page, or one without an article, gives an empty text. Every row stays, repeated or not,
+    with its other columns as they are, so no pages give no rows. A page of any length is read whole.
     """
     extracted = map_values(lambda page: main_text(page.decode(errors="replace")), utf8(html), "string")
     return pages.withColumn(text, extracted)

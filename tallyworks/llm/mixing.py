@@ -47,7 +47,8 @@ class Mix:
         """Add ``size``, ``source_size``, ``target``, ``rate`` and ``copies``, replacing columns of those names.
 
         ``copies`` is the rate rounded down or up. A document of null or no size gets none. Rows that agree
-        in source, id and size, such as repeated rows, all count and are rounded together.
+        in source, id and size, such as repeated rows, all count and are rounded together. A null id is an
+        id like any other.
         """
         rate = _rate(self.max_copies)
         priority = _priority(rate, self.seed)

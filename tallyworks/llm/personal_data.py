@@ -30,7 +30,8 @@ class PersonalData:
 
     ``seeds`` may add known entities, as a table of ``instance`` (the exact text) and ``kind``. A null text is
     empty, and repeated rows get the same spans without adding to any pattern's confidence. No column other
-    than ``doc_id``, which may be null, and ``text`` is read.
+    than ``doc_id``, which may be null, and ``text`` is read. A text of any length is searched whole, and
+    no documents give empty results.
     """
 
     def __init__(self, docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()):

@@ -63,7 +63,8 @@ def remove_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
 
     Repeats are judged on the input, not on what is left. A word goes with the white space after it. Every
     row stays, even if nothing remains of it, and a text without repeats, null included, is unchanged.
-    Columns named like the two new ones are replaced.
+    Columns named like the two new ones are replaced. A repeat may be of any length, and no documents
+    give no rows.
     """
     spans = Lookup(materialize(repeated_spans(docs, winnowing)), _TEXT_KEY, stored=True)
     affected = F.struct(F.when(F.col("spans").isNotNull(), utf8("text")).alias("text"), "spans")

@@ -29,7 +29,7 @@ def count_document_tokens(
     Columns: ``file``, ``doc_index`` (from 0 in each file), ``start`` (ids before it in the file), ``n_tokens``
     (without the separator) and ``terminated``. Two separators in a row enclose a document of 0 tokens. Ids
     after a file's last separator are a document that is not terminated. Bytes too few for one more id are
-    ignored, and an empty file or folder has no documents.
+    ignored, and an empty file or folder has no documents. A document may span any number of blocks.
     """
     blocks = _blocks(spark, path, np.dtype(id_type).itemsize, block_tokens)
     scanned = materialize(_find_ends(blocks, separator, np.dtype(id_type)))

@@ -38,7 +38,8 @@ def write_token_shards(docs: DataFrame, encode: Callable[[pa.Array], pa.Array],
     ``encode`` turns an array of UTF-8 texts into lists of ids, as a ``ChunkMemo`` does. It runs after the sort,
     since a text is smaller to shuffle than its ids. A null text is empty. Every row is written: those that
     share a ``doc_id`` in the order of their texts' hashes, and those without one last. No documents give a
-    folder without shards, which reads back as an empty table.
+    folder without shards, which reads back as an empty table. A very long text is a frame of its own, and
+    other columns are ignored.
     """
     if Folder(docs.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")

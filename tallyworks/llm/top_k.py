@@ -45,6 +45,7 @@ def top_inner_products(
     meets a row with its own id. Candidates that share no term with it score 0 and rank like any other, and
     ties go to the smaller id. A repeated candidate takes a place each time; a repeated query is answered
     once. Weights so large that a score could leave 64 bits are refused rather than wrapped around.
+    Other columns are ignored, and if either side is empty there are no hits.
     """
     # Naming the columns anew lets Spark tell the two sides apart when they come from one table.
     queries, candidates = (side.select(_VECTOR).toDF(*_VECTOR) for side in (queries, candidates))
