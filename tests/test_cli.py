@@ -7,7 +7,8 @@ import pytest
 from tallyworks import cli
 from tallyworks.plans.lineage import shared_folder
 from tallyworks.sources.schemas import EMPLOYEES, GOALSCORERS, MATCH_RESULTS, VEHICLES
-from tests.support import assert_same_rows, csv_line, write_lines
+from tallyworks.sources.tables import table_path
+from tests.support import assert_same_rows, csv_line, write_lines, write_table
 
 RESULTS = [
     ("2002-06-01", "Serbia", "A", 10, 9, "FIFA World Cup", "Host"),
@@ -108,6 +109,16 @@ def test_vehicles_are_loaded_merged_and_exported(run, csv_file, tmp_path):
     assert_same_rows(exported, [vehicle(1, "Ash"), vehicle(2, "Elm")])
 
 
+def test_a_history_and_catchments_are_built_from_stored_vehicles(run, csv_file, tmp_path):
+    places = [{"dol_vehicle_id": n, "city": "Ash", "vehicle_location": f"POINT (0 0.{n})"} for n in (1, 2)]
+    write_table(tmp_path, VEHICLES, places)
+    stock, later = table_path(tmp_path, VEHICLES), csv_file("later.csv", VEHICLES, [vehicle(2, "Fir")])
+    stays = run("extend-vehicle-history", stock, later, tmp_path / "history", tmp_path / "rejects")
+    assert_same_rows(stays.select("dol_vehicle_id", "stay_no", "city"), [(1, 1, "Ash"), (2, 1, "Ash"), (2, 2, "Fir")])
+    catchments = run("vehicle-catchments", stock, tmp_path / "out", "--distance-km", 12)
+    assert_same_rows(catchments.select("nearby_vehicles"), [(2,), (2,)])
+
+
 def test_salary_report(run, tmp_path):
     path = write_lines(tmp_path / "staff.csv", [",".join(EMPLOYEES.headings), 'Ana,1990,"",Ops,100'])
     assert_same_rows(run("salary-report", path), [("Ana", 1990, "", "Ops", 100.0, 1, 1, 100.0, 0.0)])

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks import settings
 from tallyworks.football import queries as football
 from tallyworks.operators.graph import Network
 from tallyworks.plans.lineage import cached, checkpoint, materialize, reusable, shared_folder
@@ -44,6 +45,15 @@ def test_only_large_inputs_are_stored_for_reuse(spark):
     assert not reads_little(large) and reusable(large).inputFiles()
 
 
+def test_a_borrowed_setting_never_overrides_the_callers_and_is_given_back(spark):
+    defaults = {settings.TASK_ROWS: "5", "spark.sql.shuffle.partitions": "999"}
+    with settings.unless_set(spark, defaults):
+        with settings.unless_set(spark, defaults):
+            assert settings.shuffle_partitions(spark) == 8
+        assert settings.task_rows(spark) == 5
+    assert spark.conf.get(settings.TASK_ROWS, None) is None
+
+
 def test_a_cache_is_released_even_after_a_failure(spark):
     rows = spark.range(5)
     with pytest.raises(ZeroDivisionError), cached(rows):
