@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import map_arrays, map_values
+from tallyworks.llm.batches import map_arrays
 from tallyworks.llm.isolation_forest import IsolationForest
 from tallyworks.llm.rows import boxed
 from tallyworks.llm.texts import WHITE_SPACE, utf8
@@ -90,26 +90,39 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty: all its statistics are 0 and it fails.
     """
-    fields = ", ".join(f"{name} bigint" for name in STATISTICS)
+    return _measured(docs, forest=None)
+
+
+def _measured(docs: DataFrame, forest: IsolationForest | None) -> DataFrame:
+    """Counting and scoring share one call, since each further one would keep a further Python worker busy."""
+    kinds = dict.fromkeys(STATISTICS, "bigint") | ({"anomaly_score": "double"} if forest else {})
+
+    def measure(texts: pa.Array) -> pa.Array:
+        counts = np.array([rule_statistics(text) for text in texts.to_pylist()], dtype=np.int64)
+        scores = [forest.scores(_ratios(counts))] if forest else []
+        return pa.StructArray.from_arrays([*counts.T, *scores], list(kinds))
+
+    fields = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
     # The struct waits under one of the result's own names, so that it can displace no other column.
-    counted = docs.withColumn("n_words", map_values(rule_statistics, utf8("text"), f"struct<{fields}>"))
-    counted = counted.withColumns({name: F.col("n_words")[name] for name in STATISTICS})
+    counted = docs.withColumn("n_words", map_arrays(measure, utf8("text"), f"struct<{fields}>"))
+    counted = counted.withColumns({name: F.col("n_words")[name] for name in kinds})
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
-def _ratios() -> list[Column]:
+def _ratios(statistics: np.ndarray) -> np.ndarray:
     """What the forest sees. Repeated passages have their fixed limit, and below it they are common in good texts."""
-    words, chars = F.col("n_words") + _PRIOR_WORDS, F.col("word_chars") + _PRIOR_CHARS
-    per_word = [F.col(name) / words for name in ("n_symbols", "n_mark_words", "n_doubled_words")]
-    return [chars / words, *per_word, F.col("n_capitals") / chars, F.col("n_marks") / chars]
+    count = dict(zip(STATISTICS, statistics.reshape(-1, len(STATISTICS)).T))
+    words, chars = count["n_words"] + _PRIOR_WORDS, count["word_chars"] + _PRIOR_CHARS
+    per_word = [count[name] / words for name in ("n_symbols", "n_mark_words", "n_doubled_words")]
+    return np.column_stack([chars / words, *per_word, count["n_capitals"] / chars, count["n_marks"] / chars])
 
 
 def _anomaly_score(forest: IsolationForest) -> Column:
-    def score(ratios: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(ratios.flatten().to_numpy().reshape(len(ratios), -1)))
+    def score(statistics: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(_ratios(statistics.flatten().to_numpy())))
 
-    return map_arrays(score, F.array(*_ratios()), "double")
+    return map_arrays(score, F.array(*STATISTICS), "double")
 
 
 @dataclass(frozen=True)
@@ -122,9 +135,9 @@ class QualityModel:
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the columns of ``with_rule_statistics``, ``anomaly_score`` and ``kept``. Nothing is shuffled.
 
-        The verdict depends on the text alone, so repeated rows agree. A score at the threshold is kept.
+        The outcome depends on the text alone, so repeated rows agree. A score at the threshold is kept.
         """
-        scored = with_rule_statistics(docs).withColumn("anomaly_score", _anomaly_score(self.forest))
+        scored = _measured(docs, self.forest)
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
 
     def keep(self, docs: DataFrame) -> DataFrame:
@@ -142,8 +155,8 @@ def fit_quality_model(
     part. Unless both good and bad ones remain, the model rejects nothing beyond those limits.
     """
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    verdicts = labels.select(doc_id, "quality").dropna().groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
-    labelled = Lookup(verdicts, ["doc_id"]).attach(docs.select(doc_id, "text")).dropna(subset="good")
+    grades = labels.select(doc_id, "quality").dropna().groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
+    labelled = Lookup(grades, ["doc_id"]).attach(docs.select(doc_id, "text")).dropna(subset="good")
     measured = materialize(with_rule_statistics(labelled).filter(~F.col("base_failed")).drop("text"))
 
     forest = IsolationForest(_sample_ratios(measured, sample_rows, seed), trees, tree_rows, seed)
@@ -157,8 +170,8 @@ def fit_quality_model(
 def _sample_ratios(measured: DataFrame, rows: int, seed: int) -> np.ndarray:
     """The rows of lowest hash, so that the sample does not depend on how the input is partitioned."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", *STATISTICS), F.lit(max(measured.count(), 1)))
-    drawn = measured.filter(draw < rows).orderBy(draw, *STATISTICS).limit(rows).select(*_ratios())
-    return np.array(drawn.collect(), dtype=float).reshape(-1, len(drawn.columns))
+    drawn = measured.filter(draw < rows).orderBy(draw, *STATISTICS).limit(rows).select(*STATISTICS)
+    return _ratios(np.array(drawn.collect()))
 
 
 def _best_level(bad: np.ndarray, good: np.ndarray) -> int:

@@ -22,7 +22,7 @@ def junk(seed):
 
 
 def test_statistics_of_a_hand_counted_text():
-    text = "a b c d e\n \na b c d e\nÉ Z Z | x y#"
+    text = "a b c d e\n \na b c d e\nÉ Z Z | x\u00a0y#"
     assert dict(zip(STATISTICS, rule_statistics(text.encode()))) == {
         "n_words": 15,
         "word_chars": 18,
