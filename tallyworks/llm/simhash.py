@@ -58,8 +58,7 @@ def near_duplicate_groups(
     texts have the fingerprint 0 and are linked like any other. ``is_first`` marks the group's document with
     that id, and its repeated rows; between texts that share the id, the lower hash is first.
     """
-    identity = ["doc_id", text_hash()]
-    rows = materialize(docs.select(*identity, fingerprint("text", shingle_words).alias("fingerprint")))
+    rows = materialize(docs.select("doc_id", text_hash(), fingerprint("text", shingle_words).alias("fingerprint")))
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("rows")))
 
@@ -79,9 +78,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, its first, with the columns that it came with."""
-    identity = ["doc_id", "text_hash"]
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).filter("is_first")
-    keyed = boxed(docs, F.struct("doc_id", text_hash()).alias("key"))
-    # Repeated rows fold before the shuffle, and the join then reuses it.
-    kept = keyed.dropDuplicates(["key"]).join(firsts.select(F.struct(*identity).alias("key")), "key", "left_semi")
-    return kept.select("row.*")
+    wanted = firsts.select(F.concat_ws(" ", "text_hash", "doc_id").alias("key"))
+    keyed = boxed(docs, F.concat_ws(" ", text_hash(), "doc_id").alias("key"))
+    # Repeated rows fold before the shuffle. The key is one value that is never null, so the join reuses that shuffle.
+    return keyed.dropDuplicates(["key"]).join(wanted, "key", "left_semi").select("row.*")

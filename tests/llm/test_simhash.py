@@ -13,7 +13,7 @@ from tallyworks.llm import queries
 from tallyworks.llm.pigeonring import Ring, spanning_links
 from tallyworks.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.support import documents, prose, records, with_clashing_columns, words_of
-from tests.support import assert_same_rows, rows_frame, tuples
+from tests.support import assert_same_rows, physical_plan, rows_frame, tuples
 
 
 def plain_fingerprint(text):
@@ -36,7 +36,7 @@ def distance(one, other):
     return ((one ^ other) % 2**64).bit_count()
 
 
-@given(st.text("aBÉ \n ", max_size=40))
+@given(st.text("aBÉ \n\u00a0", max_size=40))
 def test_fingerprints_follow_their_definition(text):
     assert simhash(text.encode()) % 2**64 == plain_fingerprint(text)
 
@@ -91,6 +91,11 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark, either_scale):
     assert_same_rows(kept, with_clashing_columns(documents(spark, firsts)))
 
 
+def test_texts_are_shuffled_only_once(spark, at_scale):
+    plan = physical_plan(drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])))
+    assert plan.count("hashpartitioning(key#") == 2, "once for the texts and once for the keys that stay"
+
+
 def test_a_row_without_an_id_takes_its_groups(spark):
     groups = near_duplicate_groups(documents(spark, [(None, "a"), (7, "A"), (None, "b")]))
     assert_same_rows(groups.select("doc_id", "component_id"), [(None, 7), (7, 7), (None, None)])
