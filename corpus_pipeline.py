@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back. A null text has no ids."""
-    ranks = multilingual_ranks()
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.encode_and_decode(docs, multilingual_ranks()).select(
         "doc_id",
         "lang",
         "source",
