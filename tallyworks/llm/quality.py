@@ -136,6 +136,7 @@ class QualityModel:
         """Add the columns of ``with_rule_statistics``, ``anomaly_score`` and ``kept``. Nothing is shuffled.
 
         The outcome depends on the text alone, so repeated rows agree. A score at the threshold is kept.
+        Length alone is no anomaly, however great. No documents give no rows.
         """
         scored = _measured(docs, self.forest)
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))

@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
 
 
 def _delivered(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each addressed text with its different ``items``. They grow with its length, not with the number of its copies."""
+    """Each addressed text with its different ``items``. They grow with its length, not with its copies."""
     return texts.join(items.groupBy(*_TEXT_KEY).agg(F.collect_set("item").alias("items")), _TEXT_KEY)
 
 

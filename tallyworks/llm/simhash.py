@@ -56,7 +56,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id``
     is the smallest id that links lead to; it is null only if the whole group lacks ids. Null, empty and blank
     texts have the fingerprint 0 and are linked like any other. ``is_first`` marks the group's document with
-    that id, and its repeated rows; between texts that share the id, the lower hash is first.
+    that id, and its repeated rows; between texts that share the id, the lower hash is first. A text of any
+    length votes whole, other columns are ignored, and no documents give no rows.
     """
     rows = materialize(docs.select("doc_id", text_hash(), fingerprint("text", shingle_words).alias("fingerprint")))
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
@@ -77,7 +78,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``, its first, with the columns that it came with."""
+    """Exactly one row of each group of ``near_duplicate_groups``, its first, with the columns that it came with.
+
+    Of rows that agree in id and text, any one stays.
+    """
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).filter("is_first")
     wanted = firsts.select(F.concat_ws(" ", "text_hash", "doc_id").alias("key"))
     keyed = boxed(docs, F.concat_ws(" ", text_hash(), "doc_id").alias("key"))
