@@ -2,6 +2,9 @@
 
 Each stage takes all documents that the one before it kept. Its result is written as Parquet under
 ``spark.checkpoint.dir`` and read again, so the loss of an executor never reaches back across a stage.
+
+Every stage reads whole texts, takes a null text as empty and accepts a null in any other column. All but the
+last pass further columns through, whatever their names, and no documents give an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
