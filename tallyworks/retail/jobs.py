@@ -11,14 +11,11 @@ from tallyworks.sources.csv_files import CsvOptions, read_csv
 from tallyworks.sources.outputs import deliver_reports, stack_reports
 from tallyworks.sources.schemas import PURCHASES
 
-# What each report groups the purchases by.
-_GROUPS = {
-    "customer_spend": ("user_id", "occupation", "city_category"),
-    "product_segment": ("product_id", *SEGMENT),
-    "favourite_product": ("occupation", "product_id", "gender"),
-    "favourite_category": (*AUDIENCE, "product_category"),
-    "gender_gap": SEGMENT,
-}
+# A customer's age and gender and a product's category hardly ever vary, so three groupings serve all five reports.
+_BY_CUSTOMER = ("user_id", *AUDIENCE, *SEGMENT)
+_BY_SEGMENT = ("product_id", *SEGMENT)
+_BY_AUDIENCE = (*AUDIENCE, "product_id", "product_category")
+
 # Which column of each report becomes the figure of the overview.
 _FIGURES = {
     "customer_spend": "avg_purchase",
@@ -37,18 +34,22 @@ def retail_reports(spark: SparkSession, path: str, output_dir: str, csv_options:
     """
     totals = materialize(_totals_of_all_groups(read_csv(spark, path, PURCHASES, csv_options)))
 
-    def totals_for(report: str, *figures: Column | str) -> DataFrame:
-        left_out = int("".join("0" if key in _GROUPS[report] else "1" for key in _KEYS), 2)
-        return totals.filter(F.col("left_out") == left_out).select(*_GROUPS[report], *figures)
+    def totals_by(grouping: tuple[str, ...]) -> DataFrame:
+        return totals.filter(F.col("left_out") == int("".join("0" if key in grouping else "1" for key in _KEYS), 2))
 
-    spend = totals_for("customer_spend", "avg_purchase").filter("has_singles")
-    gaps = totals_for("gender_gap", "male_avg", "female_avg").filter("has_singles")
-    categories = totals_for("favourite_category", F.col("sales").alias("category_sales"))
+    singles, audiences = totals_by(_BY_CUSTOMER).filter("has_singles"), totals_by(_BY_AUDIENCE)
+    customer, category = ("user_id", "occupation", "city_category"), (*AUDIENCE, "product_category")
+    spend = singles.groupBy(*customer).agg(_mean_purchase().alias("avg_purchase"))
+    gaps = singles.groupBy(*SEGMENT).agg(
+        _mean_purchase(MALE).alias("male_avg"), _mean_purchase(FEMALE).alias("female_avg")
+    )
+    products = audiences.groupBy("occupation", "product_id", "gender").agg(F.sum("sales").alias("product_sales"))
+    categories = audiences.groupBy(*category).agg(F.sum("sales").alias("category_sales"))
     planned = {
-        "customer_spend": spend.orderBy(F.desc("avg_purchase"), *_GROUPS["customer_spend"]),
-        "product_segment": leading_segments(totals_for("product_segment", "sales")),
-        "favourite_product": leading_products(totals_for("favourite_product", F.col("sales").alias("product_sales"))),
-        "favourite_category": leaders(categories, AUDIENCE, "category_sales").orderBy(*_GROUPS["favourite_category"]),
+        "customer_spend": spend.orderBy(F.desc("avg_purchase"), *customer),
+        "product_segment": leading_segments(totals_by(_BY_SEGMENT).select(*_BY_SEGMENT, "sales")),
+        "favourite_product": leading_products(products),
+        "favourite_category": leaders(categories, AUDIENCE, "category_sales").orderBy(*category),
         "gender_gap": gaps.withColumn("gap", F.col("male_avg") - F.col("female_avg")).orderBy(*SEGMENT),
     }
     delivered = deliver_reports(planned, output_dir)
@@ -57,17 +58,18 @@ def retail_reports(spark: SparkSession, path: str, output_dir: str, csv_options:
 
 
 def _totals_of_all_groups(purchases: DataFrame) -> DataFrame:
-    """The bits of ``left_out`` tell which keys a row does not group by. The means are those of single customers."""
+    """The bits of ``left_out`` tell which keys a row does not group by. Amounts are those of single customers."""
     is_single = F.col("marital_status") == SINGLE
-
-    def mean_purchase(condition: Column) -> Column:
-        return F.avg(F.when(condition, F.col("purchase")))
-
-    return purchases.groupingSets(list(_GROUPS.values()), *_KEYS).agg(
+    amount = F.when(is_single, F.col("purchase"))
+    return purchases.groupingSets([_BY_CUSTOMER, _BY_SEGMENT, _BY_AUDIENCE], *_KEYS).agg(
         F.grouping_id().alias("left_out"),
         F.count("*").alias("sales"),
         F.bool_or(is_single).alias("has_singles"),
-        mean_purchase(is_single).alias("avg_purchase"),
-        mean_purchase(is_single & (F.col("gender") == MALE)).alias("male_avg"),
-        mean_purchase(is_single & (F.col("gender") == FEMALE)).alias("female_avg"),
+        F.count(amount).alias("amounts"),
+        F.sum(amount).alias("spent"),
     )
+
+
+def _mean_purchase(gender: str | None = None) -> Column:
+    counts = F.col("gender") == gender if gender else F.lit(True)
+    return F.try_divide(*(F.sum(F.when(counts, F.col(name))) for name in ("spent", "amounts")))
