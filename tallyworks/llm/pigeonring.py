@@ -14,11 +14,12 @@ from itertools import accumulate, combinations, count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import flat_lists, map_slices
-from tallyworks.operators.joins import Lookup
+from tallyworks.operators.graph import connected_components
+from tallyworks.operators.joins import Lookup, group_figures
 from tallyworks.plans.lineage import materialize
 
 BITS = 64
@@ -27,6 +28,7 @@ TILE_ROWS = 512
 # Keys from longer chains are wider but more numerous: for 4 bits, 10 keys of 19 bits up to 210 of 38.
 _KEY_CHAIN_LENGTHS = (2, 3, 4, 5)
 _CHANCE_BUCKET_ROWS = 16
+_BUCKET = ["mask", "key"]
 
 
 class Ring:
@@ -87,8 +89,8 @@ def spanning_links(
 
     ``fingerprints`` is a stored table of different ``fingerprint`` values. A dense cluster has far more near
     pairs than members, so each bucket gives only a spanning forest of them. A bucket of more than ``tile_rows``
-    is cut into tiles, and each two tiles are compared on their own. Neither that nor ``key_length`` changes
-    what is connected.
+    is cut into tiles. The links within those connect nearly all of a dense cluster, and only the members that
+    they leave out are compared across tiles. Neither the tiles nor ``key_length`` change what is connected.
     """
     ring = Ring(max_distance)
     starts, masks = zip(*ring.keys(key_length or ring.key_length_for(fingerprints.count())))
@@ -102,23 +104,48 @@ def spanning_links(
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         yield {"source": members[roots[linked]], "target": members[linked]}
 
-    return map_slices(link, _cells(keyed, tile_rows), "source bigint, target bigint")
-
-
-def _cells(keyed: DataFrame, tile_rows: int) -> DataFrame:
-    """The sorted ``members`` of each bucket, or of each two tiles of a crowded one."""
-    bucket = ["mask", "key"]
-    crowded = keyed.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_rows).alias("tiles")).filter(F.col("tiles") > 1)
-    tiled = Lookup(materialize(crowded), bucket, stored=True).attach(keyed)
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
-    others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1), own)
-    return (
-        tiled.withColumn("other", F.explode_outer(others))
-        .groupBy(*bucket, F.least(own, "other"), F.greatest(own, "other"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
-        .filter(F.size("members") > 1)
-        .select("mask", "members")
-    )
+    def links_within(placed: DataFrame) -> DataFrame:
+        cells = placed.groupBy(*_BUCKET, "cell").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
+        shared = cells.filter(F.size("members") > 1).select("mask", "members")
+        return map_slices(link, shared, "source bigint, target bigint")
+
+    needs = keyed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    crowded = Lookup(materialize(needs.filter(F.col("tiles") > 1)), _BUCKET, stored=True)
+    within_tiles = links_within(crowded.attach(keyed).withColumn("cell", _tile_among(F.col("tiles"))))
+    if crowded.table.isEmpty():
+        return within_tiles
+    components = Lookup(connected_components(within_tiles), ["node"], stored=True)
+    across_tiles = links_within(_cells_for_strays(crowded.known(keyed), components, tile_rows))
+    found = components.table.select(F.col("component").alias("source"), F.col("node").alias("target"))
+    return found.filter(F.col("source") != F.col("target")).unionByName(across_tiles)
+
+
+def _tile_among(tiles: Column) -> Column:
+    """Each mask deals its tiles anew, so a member of several crowded buckets meets other members in each."""
+    return F.pmod(F.xxhash64("mask", "fingerprint"), tiles)
+
+
+def _cells_for_strays(members: DataFrame, components: Lookup, tile_rows: int) -> DataFrame:
+    """Place the members in cells of two tiles each, such that every stray meets all of its bucket.
+
+    A bucket's core is its largest component so far, and the other members are its strays. Two members of
+    the core are connected already, so no cell is made of two of its tiles.
+    """
+    labelled = components.attach(members, on=["fingerprint"])
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    sizes = labelled.groupBy(*_BUCKET, "component").agg(F.count("*").alias("rows"))
+    core = F.max(F.struct("rows", "component")).alias("core")
+    placed = group_figures(sizes, _BUCKET, core, F.sum("rows").alias("rows")).attach(labelled)
+
+    # The strays' tiles are numbered first, then the core's.
+    stray_tiles = F.ceil((F.col("rows") - F.col("core.rows")) / tile_rows)
+    core_tiles = F.ceil(F.col("core.rows") / tile_rows)
+    is_stray = F.col("component") != F.col("core.component")
+    own = F.when(is_stray, _tile_among(stray_tiles)).otherwise(stray_tiles + _tile_among(core_tiles))
+    to_meet = F.when(is_stray, stray_tiles + core_tiles).otherwise(stray_tiles)
+    others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), to_meet - 1), own)
+    paired = placed.filter(stray_tiles > 0).withColumn("other", F.explode(others))
+    return paired.withColumn("cell", F.struct(F.least(own, "other"), F.greatest(own, "other")))
 
 
 def _roots(ring: Ring, members: np.ndarray, bounds: np.ndarray, cell_starts: np.ndarray) -> np.ndarray:

@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from tallyworks.llm import queries
 from tallyworks.llm.pigeonring import Ring, spanning_links
 from tallyworks.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
+from tallyworks.operators.graph import connected_components
+from tallyworks.plans.lineage import materialize
 from tests.llm.support import documents, prose, records, with_clashing_columns, words_of
 from tests.support import assert_same_rows, physical_plan, rows_frame, tuples
 
@@ -74,6 +76,21 @@ def test_a_dense_cluster_is_connected_as_by_all_pairs(spark, key_length, tile_ro
     assert smallest_reachable(values, links) == smallest_reachable(values, near)
 
 
+def test_a_stray_finds_its_only_partner_in_a_crowded_bucket(spark, either_scale):
+    core, stray, stranger = list(range(128)), 0b1111 << 20 | 77, 0b11111 << 14
+    table = rows_frame(spark, [(value,) for value in [*core, stray, stranger]], "fingerprint bigint")
+    groups = smallest_reachable([*core, stray, stranger], tuples(spanning_links(table, 4, tile_rows=8)))
+    assert groups == dict.fromkeys([*core, stray], 0) | {stranger: stranger}
+
+
+def test_a_huge_cluster_of_near_copies_costs_only_its_members(spark):
+    """Comparing each two of its 256 tiles would give over 10^8 links."""
+    members = 1 << 17
+    links = materialize(spanning_links(spark.range(members).toDF("fingerprint"), 4))
+    assert links.count() < 2 * members
+    assert [row["count"] for row in connected_components(links).groupBy("component").count().collect()] == [members]
+
+
 def test_the_report_agrees_with_all_pairs(spark, sample_dir):
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in records(sample_dir, "documents")}
     near = [(one, other) for one, other in combinations(prints, 2) if distance(prints[one], prints[other]) <= 4]
