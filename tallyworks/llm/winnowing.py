@@ -15,10 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tallyworks import settings
 from tallyworks.llm.batches import bounds_of, map_slices
+from tallyworks.operators.joins import Lookup
+from tallyworks.operators.ordered import SlicedOrder, with_previous, with_quantile_band
+from tallyworks.plans.lineage import materialize
 
 _PLACE = "doc_id bigint, text_hash bigint, position int"
+_PLACE_ORDER = ["doc_id", "text_hash", "position"]
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+_SAMPLED_SEEDS_WHEN_HOT = 100
 
 
 @dataclass(frozen=True)
@@ -60,21 +66,49 @@ def paired_seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     An occurrence of an anchor gets one ``partner``: the occurrence before it, if that is in a document of
     smaller id. So a thousand copies make a chain rather than half a million pairs, and no document is
     everyone's partner. ``crowded`` marks the anchors that may have further occurrences to compare with.
-    Occurrences with neither are left out.
+    Occurrences with neither are left out. An anchor too common for one task is sorted in bands of ids, which
+    changes no partner.
     """
 
     def find_seeds(rows: pa.RecordBatch) -> Iterator[dict]:
         yield _pair_within_slice(rows, *winnowing.anchors(rows["text"].to_pylist()))
 
     seeds = map_slices(find_seeds, texts, f"anchor bigint, {_PLACE}, partner struct<{_PLACE}>, crowded boolean")
-    in_order = Window.partitionBy("anchor").orderBy("doc_id", "text_hash", "position")
+    hot = Lookup(_hot_anchors(texts, winnowing), ["anchor"], stored=True)
+    if hot.table.isEmpty():
+        paired = _pair_whole_anchors(seeds)
+    else:
+        seeds = materialize(seeds)
+        paired = _pair_whole_anchors(hot.unknown(seeds)).unionByName(_pair_in_bands(materialize(hot.known(seeds))))
+    paired = paired.withColumn("partner", F.when(F.col("partner.doc_id") < F.col("doc_id"), F.col("partner")))
+    return paired.filter(F.col("partner").isNotNull() | F.col("crowded"))
+
+
+def _hot_anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """The anchors that occur too often for one task, judged from a sample that affects only how work is divided."""
+
+    def find_anchors(rows: pa.RecordBatch) -> Iterator[dict]:
+        yield {"anchor": winnowing.anchors(rows["text"].to_pylist())[0]}
+
+    task_rows = settings.task_rows(texts.sparkSession)
+    fraction = min(1.0, _SAMPLED_SEEDS_WHEN_HOT / task_rows)
+    sampled = map_slices(find_anchors, texts.select("text").sample(fraction, seed=0), "anchor bigint")
+    return materialize(sampled.groupBy("anchor").count().filter(F.col("count") > task_rows * fraction).select("anchor"))
+
+
+def _pair_whole_anchors(seeds: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("anchor").orderBy(*_PLACE_ORDER)
     all_of_them = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans_documents = F.min("doc_id").over(all_of_them) < F.max("doc_id").over(all_of_them)
     crowded = F.max("crowded").over(all_of_them) | ((F.count("*").over(all_of_them) > 2) & spans_documents)
-    before = F.coalesce("partner", F.lag(F.struct("doc_id", "text_hash", "position")).over(in_order))
-    paired = seeds.select("doc_id", "text_hash", "position", before.alias("partner"), crowded.alias("crowded"))
-    paired = paired.withColumn("partner", F.when(F.col("partner.doc_id") < F.col("doc_id"), F.col("partner")))
-    return paired.filter(F.col("partner").isNotNull() | F.col("crowded"))
+    before = F.coalesce("partner", F.lag(F.struct(*_PLACE_ORDER)).over(in_order))
+    return seeds.select(*_PLACE_ORDER, before.alias("partner"), crowded.alias("crowded"))
+
+
+def _pair_in_bands(seeds: DataFrame) -> DataFrame:
+    banded = with_quantile_band(seeds, "doc_id", "band").withColumn("place", F.struct(*_PLACE_ORDER))
+    chained = with_previous(banded, SlicedOrder(["anchor"], "band", _PLACE_ORDER), {"before": "place"})
+    return chained.select(*_PLACE_ORDER, F.coalesce("partner", "before").alias("partner"), F.lit(True).alias("crowded"))
 
 
 def _pair_within_slice(rows: pa.RecordBatch, anchors: np.ndarray, owners: np.ndarray, positions: np.ndarray) -> dict:

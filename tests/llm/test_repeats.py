@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks import settings
 from tallyworks.llm import queries, repeats, sql
 from tallyworks.llm.repeats import remove_repeats, repeated_spans
 from tallyworks.llm.texts import text_hash, utf8
 from tallyworks.llm.winnowing import Winnowing, paired_seeds
 from tests.llm.support import assert_matches_corpus_sql, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def by_all_windows(rows, length):
@@ -60,6 +61,16 @@ def test_copies_form_a_chain_instead_of_all_pairs(spark, at_scale):
     assert sum(followers) == 299 and max(followers) <= 2
 
 
+def test_an_anchor_too_common_for_a_task_is_sorted_in_bands_and_keeps_its_partners(spark, at_scale):
+    docs = documents(spark, [(doc_id, f"{prose(0, 20)} {prose(doc_id // 2, 20)}") for doc_id in range(2, 200)])
+    texts = docs.repartition(4, "doc_id").select("doc_id", text_hash(), utf8("text").alias("text"))
+    banded = paired_seeds(texts, Winnowing())
+    spark.conf.set(settings.TASK_ROWS, "1000")
+    whole = paired_seeds(texts, Winnowing())
+    assert "band#" in physical_plan(banded) and "band#" not in physical_plan(whole)
+    assert_same_rows(banded, whole)
+
+
 def test_a_row_repeated_thousands_of_times_costs_only_its_rows(spark):
     """If every copy answered the seeds of every other, this would take over 10^8 steps."""
     docs = documents(spark, [(1, prose(0, 200)), (2, prose(0, 200))] * 2000)
