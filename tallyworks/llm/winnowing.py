@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 from tallyworks import settings
 from tallyworks.llm.batches import bounds_of, map_slices
 from tallyworks.operators.joins import Lookup
-from tallyworks.operators.ordered import SlicedOrder, with_previous, with_quantile_band
+from tallyworks.operators.ordered import with_quantile_band
 from tallyworks.plans.lineage import materialize
 
 _PLACE = "doc_id bigint, text_hash bigint, position int"
@@ -73,15 +73,13 @@ def paired_seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     def find_seeds(rows: pa.RecordBatch) -> Iterator[dict]:
         yield _pair_within_slice(rows, *winnowing.anchors(rows["text"].to_pylist()))
 
-    seeds = map_slices(find_seeds, texts, f"anchor bigint, {_PLACE}, partner struct<{_PLACE}>, crowded boolean")
-    hot = Lookup(_hot_anchors(texts, winnowing), ["anchor"], stored=True)
-    if hot.table.isEmpty():
-        paired = _pair_whole_anchors(seeds)
-    else:
-        seeds = materialize(seeds)
-        paired = _pair_whole_anchors(hot.unknown(seeds)).unionByName(_pair_in_bands(materialize(hot.known(seeds))))
-    paired = paired.withColumn("partner", F.when(F.col("partner.doc_id") < F.col("doc_id"), F.col("partner")))
-    return paired.filter(F.col("partner").isNotNull() | F.col("crowded"))
+    columns = f"anchor bigint, band double, {_PLACE}, partner struct<{_PLACE}>, crowded boolean"
+    seeds = map_slices(find_seeds, with_quantile_band(texts, "doc_id", "band"), columns)
+    marked = Lookup(_hot_anchors(texts, winnowing), ["anchor"], stored=True).attach(seeds)
+    # Few seeds find a partner. Storing those frees the shuffle of all seeds before that of the texts begins.
+    paired = materialize(_pair_within_band(marked.withColumn("band", F.when(F.col("is_hot"), F.col("band")))))
+    partner = F.when(F.col("partner.doc_id") < F.col("doc_id"), F.col("partner")).alias("partner")
+    return _pair_across_bands(paired).select(*_PLACE_ORDER, partner, "crowded")
 
 
 def _hot_anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
@@ -93,22 +91,29 @@ def _hot_anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     task_rows = settings.task_rows(texts.sparkSession)
     fraction = min(1.0, _SAMPLED_SEEDS_WHEN_HOT / task_rows)
     sampled = map_slices(find_anchors, texts.select("text").sample(fraction, seed=0), "anchor bigint")
-    return materialize(sampled.groupBy("anchor").count().filter(F.col("count") > task_rows * fraction).select("anchor"))
+    counted = sampled.groupBy("anchor").agg((F.count("*") > task_rows * fraction).alias("is_hot"))
+    return materialize(counted.filter("is_hot"))
 
 
-def _pair_whole_anchors(seeds: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("anchor").orderBy(*_PLACE_ORDER)
+def _pair_within_band(seeds: DataFrame) -> DataFrame:
+    """Only hot anchors have a ``band``. The seed that ``opens`` one carries its last place, for the next band."""
+    in_order = Window.partitionBy("anchor", "band").orderBy(*_PLACE_ORDER)
     all_of_them = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, is_hot = F.struct(*_PLACE_ORDER), F.col("band").isNotNull()
     spans_documents = F.min("doc_id").over(all_of_them) < F.max("doc_id").over(all_of_them)
-    crowded = F.max("crowded").over(all_of_them) | ((F.count("*").over(all_of_them) > 2) & spans_documents)
-    before = F.coalesce("partner", F.lag(F.struct(*_PLACE_ORDER)).over(in_order))
-    return seeds.select(*_PLACE_ORDER, before.alias("partner"), crowded.alias("crowded"))
+    crowded = is_hot | F.max("crowded").over(all_of_them) | ((F.count("*").over(all_of_them) > 2) & spans_documents)
+    before = F.coalesce("partner", F.lag(place).over(in_order))
+    last = F.struct(*(F.last(name).over(all_of_them).alias(name) for name in _PLACE_ORDER)).alias("last")
+    opens = F.when(is_hot & before.isNull(), F.struct("anchor", "band", last))
+    paired = seeds.select(*_PLACE_ORDER, before.alias("partner"), crowded.alias("crowded"), opens.alias("opens"))
+    return paired.filter((F.col("partner.doc_id") < F.col("doc_id")) | F.col("crowded"))
 
 
-def _pair_in_bands(seeds: DataFrame) -> DataFrame:
-    banded = with_quantile_band(seeds, "doc_id", "band").withColumn("place", F.struct(*_PLACE_ORDER))
-    chained = with_previous(banded, SlicedOrder(["anchor"], "band", _PLACE_ORDER), {"before": "place"})
-    return chained.select(*_PLACE_ORDER, F.coalesce("partner", "before").alias("partner"), F.lit(True).alias("crowded"))
+def _pair_across_bands(paired: DataFrame) -> DataFrame:
+    """This window sees one row for each band of a hot anchor."""
+    before = F.lag("opens.last").over(Window.partitionBy("opens.anchor").orderBy("opens.band"))
+    openers = paired.filter(F.col("opens").isNotNull()).withColumn("partner", before)
+    return paired.filter(F.col("opens").isNull()).unionByName(openers)
 
 
 def _pair_within_slice(rows: pa.RecordBatch, anchors: np.ndarray, owners: np.ndarray, positions: np.ndarray) -> dict:
@@ -127,6 +132,7 @@ def _pair_within_slice(rows: pa.RecordBatch, anchors: np.ndarray, owners: np.nda
     return places | {
         # Salting the paired ones leaves a hot anchor with one document per slice.
         "anchor": np.where(is_paired, anchors ^ places["text_hash"] ^ doc_ids, anchors),
+        "band": rows["band"].to_numpy()[owners[order]],
         "partner": pa.StructArray.from_arrays(partners, list(places), mask=pa.array(~is_paired)),
         "crowded": np.isin(anchors, anchors[is_paired]),
     }

@@ -12,7 +12,7 @@ from tallyworks.llm.repeats import remove_repeats, repeated_spans
 from tallyworks.llm.texts import text_hash, utf8
 from tallyworks.llm.winnowing import Winnowing, paired_seeds
 from tests.llm.support import assert_matches_corpus_sql, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, tuples
 
 
 def by_all_windows(rows, length):
@@ -67,7 +67,8 @@ def test_an_anchor_too_common_for_a_task_is_sorted_in_bands_and_keeps_its_partne
     banded = paired_seeds(texts, Winnowing())
     spark.conf.set(settings.TASK_ROWS, "1000")
     whole = paired_seeds(texts, Winnowing())
-    assert "band#" in physical_plan(banded) and "band#" not in physical_plan(whole)
+    bands = [spark.read.parquet(*seeds.inputFiles()).dropna(subset="opens").count() for seeds in (banded, whole)]
+    assert bands[0] > 10 and bands[1] == 0
     assert_same_rows(banded, whole)
 
 
