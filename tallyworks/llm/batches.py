@@ -13,12 +13,15 @@ from pyspark.sql.types import DataType
 
 SLICE_BYTES = 3 * 1024 * 1024
 
+# As Python objects, nested rows take tens of times their size in Arrow.
+_ROW_SLICE_BYTES = 256 * 1024
 
-def slices(rows: pa.Array | pa.RecordBatch) -> Iterator:
-    """Halve an array or a batch, in order, until each part is within ``SLICE_BYTES`` or is a single row."""
-    if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
-        yield from slices(rows.slice(0, len(rows) // 2))
-        yield from slices(rows.slice(len(rows) // 2))
+
+def slices(rows: pa.Array | pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator:
+    """Halve an array or a batch, in order, until each part is within ``max_bytes`` or is a single row."""
+    if len(rows) > 1 and rows.nbytes > max_bytes:
+        yield from slices(rows.slice(0, len(rows) // 2), max_bytes)
+        yield from slices(rows.slice(len(rows) // 2), max_bytes)
     elif len(rows):
         yield rows
 
@@ -57,8 +60,9 @@ def map_rows(function: Callable[[dict], Iterable[tuple]], df: DataFrame, returns
     names = DataType.fromDDL(returns).names
 
     def apply(rows: pa.RecordBatch) -> Iterator[dict]:
-        if results := [result for row in rows.to_pylist() for result in function(row)]:
-            yield dict(zip(names, zip(*results)))
+        for part in slices(rows, _ROW_SLICE_BYTES):
+            if results := [result for row in part.to_pylist() for result in function(row)]:
+                yield dict(zip(names, zip(*results)))
 
     return map_slices(apply, df, returns)
 

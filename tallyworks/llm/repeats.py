@@ -10,16 +10,19 @@ The last step makes the result exact without forming all pairs of an anchor's oc
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import compress, count
+from operator import ne
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyworks.llm.batches import map_rows, map_values
+from tallyworks.llm.batches import bounds_of, map_arrays, map_rows, map_slices, map_values
 from tallyworks.llm.rows import with_looked_up
 from tallyworks.llm.texts import text_hash, utf8
 from tallyworks.llm.winnowing import Winnowing, paired_seeds
@@ -28,6 +31,7 @@ from tallyworks.plans.lineage import materialize
 
 _TEXT_KEY = ["doc_id", "text_hash"]
 _KEY_COLUMNS = "doc_id bigint, text_hash bigint"
+_DIAGONAL = ["partner", *_TEXT_KEY, "shift"]
 _CHAIN = "struct<seeds array<int>, crowded array<int>, start int, excerpt binary>"
 _SPANS = "array<struct<start int, end int>>"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
@@ -47,14 +51,14 @@ def repeated_spans(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
     addressee = [F.coalesce(f"partner.{name}", name).alias(name) for name in _TEXT_KEY]
     shift = (F.col("partner.position") - F.col("position")).alias("shift")
     requests = seeds.select(*addressee, F.struct(*_TEXT_KEY, "position", shift, "crowded").alias("item"))
-    chains = map_rows(partial(_excerpts, winnowing), _delivered(requests, texts), f"{_KEY_COLUMNS}, item {_CHAIN}")
+    chains = map_slices(partial(_excerpts, winnowing), _delivered(requests, texts), f"{_KEY_COLUMNS}, item {_CHAIN}")
 
     outcome = f"{_KEY_COLUMNS}, matches {_SPANS}, open_windows array<struct<start int, digest binary>>"
     extended = materialize(map_rows(partial(_extend, winnowing), _delivered(chains, texts), outcome))
     matches = extended.select(*_TEXT_KEY, F.inline("matches"))
     found = matches.unionByName(_shared_open_windows(extended, winnowing.min_words))
     gathered = found.groupBy(*_TEXT_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    return gathered.withColumn("spans", map_values(_merged, F.col("spans"), _SPANS))
+    return gathered.withColumn("spans", map_arrays(_merged, F.col("spans"), _SPANS))
 
 
 def remove_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -81,29 +85,45 @@ def _delivered(items: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(items.groupBy(*_TEXT_KEY).agg(F.collect_set("item").alias("items")), _TEXT_KEY)
 
 
-def _excerpts(winnowing: Winnowing, partner: dict) -> Iterator[tuple]:
-    """Answer the seeds addressed to a text with its words around each chain, positioned as in the asking text."""
-    words, diagonals = partner["text"].split(), defaultdict(dict)
-    for seed in partner["items"]:
-        diagonals[seed["doc_id"], seed["text_hash"], seed["shift"]][seed["position"]] = seed["crowded"]
-    for (doc_id, asking_text, shift), is_crowded in diagonals.items():
-        for seeds in _chains(sorted(is_crowded), winnowing.min_words + winnowing.reach):
-            crowded = [seed for seed in seeds if is_crowded[seed]]
-            if shift is None:
-                yield doc_id, asking_text, ([], crowded, 0, b"")
-                continue
-            start = max(seeds[0] - winnowing.reach, 0, -shift)
-            excerpt = b" ".join(words[start + shift : seeds[-1] + winnowing.min_words + shift])
-            yield doc_id, asking_text, (seeds, crowded, start, excerpt)
+def _excerpts(winnowing: Winnowing, partners: pa.RecordBatch) -> Iterator[dict]:
+    """Answer the seeds addressed to each text with its words around each chain, positioned as in the asking text."""
+    seeds, bounds = _chains(partners["items"], winnowing.min_words + winnowing.reach)
+    positions, heads = seeds["position"].to_numpy(), seeds.take(bounds[:-1])
+    shifts = heads["shift"].fill_null(0).to_numpy()
+    starts = np.maximum(positions[bounds[:-1]] - winnowing.reach, np.maximum(-shifts, 0))
+    ends = np.where(heads["shift"].is_valid(), positions[bounds[1:] - 1] + winnowing.min_words, starts)
+
+    @lru_cache(maxsize=1)
+    def words_of(partner: int) -> list[bytes]:
+        return partners["text"][partner].as_py().split()
+
+    def positions_where(chosen: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(bounds_of(np.asarray(chosen))[bounds], seeds["position"].filter(chosen))
+
+    extents = zip(heads["partner"].to_pylist(), starts + shifts, ends + shifts)
+    excerpts = [b" ".join(words_of(partner)[start:end]) if start < end else b"" for partner, start, end in extents]
+    chains = {
+        "seeds": positions_where(seeds["shift"].is_valid()),
+        "crowded": positions_where(seeds["crowded"]),
+        "start": starts,
+        "excerpt": excerpts,
+    }
+    yield {name: heads[name] for name in _TEXT_KEY} | {"item": pa.record_batch(chains).to_struct_array()}
+
+
+def _chains(items: pa.Array, max_gap: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The seeds of all these lists, sorted along their diagonals, and the bounds of the chains among them."""
+    seeds = pa.RecordBatch.from_struct_array(items.flatten()).append_column("partner", pa.array(_owners(items)))
+    seeds = seeds.sort_by([(name, "ascending") for name in [*_DIAGONAL, "position"]])
+    breaks = np.diff(seeds["position"]) > max_gap
+    for name in _DIAGONAL:
+        breaks |= np.diff(seeds[name].fill_null(0)) != 0
+    return seeds, np.flatnonzero(np.r_[True, breaks, True])
 
 
-def _chains(positions: list[int], max_gap: int) -> list[list[int]]:
-    chains = []
-    for position in positions:
-        if not chains or position - chains[-1][-1] > max_gap:
-            chains.append([])
-        chains[-1].append(position)
-    return chains
+def _owners(lists: pa.Array) -> np.ndarray:
+    """For each element of these lists, the index of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths())
 
 
 def _extend(winnowing: Winnowing, row: dict) -> Iterator[tuple]:
@@ -123,14 +143,13 @@ def _extend(winnowing: Winnowing, row: dict) -> Iterator[tuple]:
 def _maximal_matches(words: list[bytes], chain: dict, min_words: int) -> Iterator[tuple[int, int]]:
     offset, theirs = chain["start"], chain["excerpt"].split()
     ours, end = words[offset : offset + len(theirs)], 0
+    # A seed extends to the nearest differing word on either side.
+    stops = [-1, *compress(count(), map(ne, ours, theirs)), len(ours)]
     for seed in chain["seeds"]:
         if seed - offset < end:
             continue
-        start = end = seed - offset
-        while start and ours[start - 1] == theirs[start - 1]:
-            start -= 1
-        while end < len(ours) and ours[end] == theirs[end]:
-            end += 1
+        after = bisect_left(stops, seed - offset)
+        start, end = stops[after - 1] + 1, stops[after]
         if end - start >= min_words:
             yield offset + start, offset + end
 
@@ -144,14 +163,15 @@ def _shared_open_windows(extended: DataFrame, min_words: int) -> DataFrame:
     return later.select(*_TEXT_KEY, "start", (F.col("start") + min_words).alias("end"))
 
 
-def _merged(spans: Iterable[list[int]]) -> list[tuple[int, int]]:
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
+def _merged(spans: pa.Array) -> pa.Array:
+    """Each list of starts and ends in order, with those that touch or overlap made one."""
+    # With its list's index in the high bits of a position, one sort serves all lists.
+    places = spans.flatten().flatten().to_numpy().reshape(-1, 2).T + (_owners(spans) << 32)
+    starts, ends = np.sort(places)
+    gaps = starts[1:] > ends[:-1]
+    starts, ends = starts[np.r_[True, gaps]], ends[np.r_[gaps, True]]
+    merged = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(starts >> 32, np.arange(len(spans) + 1)), merged)
 
 
 def _without_spans(row: dict) -> bytes | None:

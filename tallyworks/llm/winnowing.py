@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -54,7 +53,7 @@ class Winnowing:
 
         windows = np.flatnonzero(np.arange(bounds[-1]) + self.min_words <= np.repeat(bounds[1:], np.diff(bounds)))
         is_anchor = np.zeros(len(grams), dtype=bool)
-        is_anchor[windows + sliding_window_view(grams, self.reach + 1).argmin(axis=1)[windows]] = True
+        is_anchor[windows + _steps_to_lowest(grams, self.reach)[windows]] = True
         chosen = np.flatnonzero(is_anchor)
         owners = np.searchsorted(bounds, chosen, side="right") - 1
         return grams[chosen].view(np.int64), owners, (chosen - bounds[owners]).astype(np.int32)
@@ -82,6 +81,17 @@ def paired_seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     return _pair_across_bands(paired).select(*_PLACE_ORDER, partner, "crowded")
 
 
+def _steps_to_lowest(values: np.ndarray, reach: int) -> np.ndarray:
+    """How far ahead of each place the first lowest value within ``reach`` lies. An argmin would copy every window."""
+    lowest = values[: len(values) - reach].copy()
+    steps = np.zeros(len(lowest), dtype=np.int32)
+    for step in range(1, reach + 1):
+        ahead = values[step : step + len(lowest)]
+        np.putmask(steps, ahead < lowest, step)
+        np.minimum(lowest, ahead, out=lowest)
+    return steps
+
+
 def _hot_anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     """The anchors that occur too often for one task, judged from a sample that affects only how work is divided."""
 

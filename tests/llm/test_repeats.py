@@ -3,14 +3,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyworks import settings
 from tallyworks.llm import queries, repeats, sql
 from tallyworks.llm.repeats import remove_repeats, repeated_spans
 from tallyworks.llm.texts import text_hash, utf8
-from tallyworks.llm.winnowing import Winnowing, paired_seeds
+from tallyworks.llm.winnowing import Winnowing, _steps_to_lowest, paired_seeds
 from tests.llm.support import assert_matches_corpus_sql, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, tuples
 
@@ -37,6 +40,18 @@ def test_anchors_are_sparse_and_every_window_has_one():
     assert np.diff([-1, *positions, 5000 - 4]).max() <= 9
 
 
+@given(st.lists(st.integers(0, 3), min_size=6), st.integers(0, 5))
+def test_the_first_of_equally_low_hashes_is_the_anchor(values, reach):
+    windows = [values[start : start + reach + 1] for start in range(len(values) - reach)]
+    assert _steps_to_lowest(np.array(values), reach).tolist() == [window.index(min(window)) for window in windows]
+
+
+def test_spans_merge_where_they_touch_but_never_across_texts():
+    spans = pa.array([[[0, 99]], [[9, 12], [0, 8], [2, 3], [12, 14]], [[14, 20], [1, 2]]])
+    merged = [[(span["start"], span["end"]) for span in text] for text in repeats._merged(spans[1:]).to_pylist()]
+    assert merged == [[(0, 8), (9, 14)], [(1, 2), (14, 20)]]
+
+
 @pytest.mark.parametrize("vocabulary, winnowing", [("ab", Winnowing()), ("abcde", Winnowing(5, 2))])
 def test_texts_of_few_words_where_every_anchor_is_crowded(spark, either_scale, vocabulary, winnowing):
     chance = random.Random(2)
