@@ -90,10 +90,12 @@ def spanning_links(
     ``fingerprints`` is a stored table of different ``fingerprint`` values. A dense cluster has far more near
     pairs than members, so each bucket gives only a spanning forest of them. A bucket of more than ``tile_rows``
     is cut into tiles. The links within those connect nearly all of a dense cluster, and only the members that
-    they leave out are compared across tiles. Neither the tiles nor ``key_length`` change what is connected.
+    they leave out are compared across tiles. If those are many, the bucket's members are linked anew under
+    the keys of a longer chain, which split it. Neither the tiles nor ``key_length`` change what is connected.
     """
     ring = Ring(max_distance)
-    starts, masks = zip(*ring.keys(key_length or ring.key_length_for(fingerprints.count())))
+    key_length = key_length or ring.key_length_for(fingerprints.count())
+    starts, masks = zip(*ring.keys(key_length))
     signed_masks = np.array(masks, dtype=np.uint64).view(np.int64).tolist()
     keys = F.transform(F.lit(signed_masks), lambda mask: F.col("fingerprint").bitwiseAND(mask))
     keyed = fingerprints.select("fingerprint", F.posexplode(keys).alias("mask", "key"))
@@ -115,9 +117,21 @@ def spanning_links(
     if crowded.table.isEmpty():
         return within_tiles
     components = Lookup(connected_components(within_tiles), ["node"], stored=True)
-    across_tiles = links_within(_cells_for_strays(crowded.known(keyed), components, tile_rows))
     found = components.table.select(F.col("component").alias("source"), F.col("node").alias("target"))
-    return found.filter(F.col("source") != F.col("target")).unionByName(across_tiles)
+    links = found.filter(F.col("source") != F.col("target"))
+    labelled = components.attach(crowded.known(keyed), on=["fingerprint"])
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    cores = _cores(labelled, tile_rows)
+    members = cores.attach(labelled)
+
+    if key_length < min(_KEY_CHAIN_LENGTHS[-1], ring.segments):
+        # A member is copied either for each tile of strays or for each longer key, whichever are fewer.
+        is_mixed = F.col("stray_tiles") > len(ring.keys(key_length + 1))
+        if not cores.table.filter(is_mixed).isEmpty():
+            mixed = materialize(members.filter(is_mixed).select("fingerprint").distinct())
+            links = links.unionByName(spanning_links(mixed, max_distance, key_length + 1, tile_rows))
+            members = members.filter(~is_mixed)
+    return links.unionByName(links_within(_cells_for_strays(members, tile_rows)))
 
 
 def _tile_among(tiles: Column) -> Column:
@@ -125,26 +139,26 @@ def _tile_among(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("mask", "fingerprint"), tiles)
 
 
-def _cells_for_strays(members: DataFrame, components: Lookup, tile_rows: int) -> DataFrame:
+def _cores(labelled: DataFrame, tile_rows: int) -> Lookup:
+    """Each bucket's ``core``, its largest component so far, and the ``stray_tiles`` that its other members fill."""
+    sizes = labelled.groupBy(*_BUCKET, "component").agg(F.count("*").alias("rows"))
+    stray_tiles = F.ceil((F.sum("rows") - F.max("rows")) / tile_rows).alias("stray_tiles")
+    return group_figures(sizes, _BUCKET, F.max(F.struct("rows", "component")).alias("core"), stray_tiles)
+
+
+def _cells_for_strays(members: DataFrame, tile_rows: int) -> DataFrame:
     """Place the members in cells of two tiles each, such that every stray meets all of its bucket.
 
-    A bucket's core is its largest component so far, and the other members are its strays. Two members of
-    the core are connected already, so no cell is made of two of its tiles.
+    Two members of the core are connected already, so no cell is made of two of its tiles.
     """
-    labelled = components.attach(members, on=["fingerprint"])
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    sizes = labelled.groupBy(*_BUCKET, "component").agg(F.count("*").alias("rows"))
-    core = F.max(F.struct("rows", "component")).alias("core")
-    placed = group_figures(sizes, _BUCKET, core, F.sum("rows").alias("rows")).attach(labelled)
-
     # The strays' tiles are numbered first, then the core's.
-    stray_tiles = F.ceil((F.col("rows") - F.col("core.rows")) / tile_rows)
+    stray_tiles = F.col("stray_tiles")
     core_tiles = F.ceil(F.col("core.rows") / tile_rows)
     is_stray = F.col("component") != F.col("core.component")
     own = F.when(is_stray, _tile_among(stray_tiles)).otherwise(stray_tiles + _tile_among(core_tiles))
     to_meet = F.when(is_stray, stray_tiles + core_tiles).otherwise(stray_tiles)
     others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), to_meet - 1), own)
-    paired = placed.filter(stray_tiles > 0).withColumn("other", F.explode(others))
+    paired = members.filter(stray_tiles > 0).withColumn("other", F.explode(others))
     return paired.withColumn("cell", F.struct(F.least(own, "other"), F.greatest(own, "other")))
 
 

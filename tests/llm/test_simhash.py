@@ -9,7 +9,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyworks.llm import queries
+from tallyworks.llm import pigeonring, queries
 from tallyworks.llm.pigeonring import Ring, spanning_links
 from tallyworks.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tallyworks.operators.graph import connected_components
@@ -83,6 +83,19 @@ def test_a_stray_finds_its_only_partner_in_a_crowded_bucket(spark, either_scale)
     assert groups == dict.fromkeys([*core, stray], 0) | {stranger: stranger}
 
 
+def test_a_bucket_of_unrelated_fingerprints_is_split_by_longer_keys_and_loses_no_link(spark, monkeypatch):
+    chance, cells, place = random.Random(0), [], pigeonring._cells_for_strays
+    monkeypatch.setattr(pigeonring, "_cells_for_strays", lambda *given: cells.append(place(*given)) or cells[-1])
+    sharing_a_key = [chance.getrandbits(44) << 19 for _ in range(2000)]
+    near_copies = [value ^ sum(1 << bit for bit in chance.sample(range(63), 4)) for value in sharing_a_key[:200]]
+    values = {*sharing_a_key, *near_copies}
+    table = rows_frame(spark, [(value,) for value in values], "fingerprint bigint")
+    links = tuples(spanning_links(table, 4, tile_rows=64))
+    near = [pair for pair in combinations(values, 2) if distance(*pair) <= 4]
+    assert smallest_reachable(values, links) == smallest_reachable(values, near)
+    assert [placed.count() for placed in cells] == [0], "no tile is compared with another"
+
+
 def test_a_huge_cluster_of_near_copies_costs_only_its_members(spark):
     """Comparing each two of its 256 tiles would give over 10^8 links."""
     members = 1 << 17
