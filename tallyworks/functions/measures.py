@@ -14,6 +14,18 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def row_count(weight: str | None = None, where: Column | bool = True) -> Column:
+    """The rows of a group that meet a condition. With ``weight``, each stands for as many as that column says."""
+    return F.sum(F.when(F.lit(where), F.col(weight)).otherwise(0)) if weight else F.count_if(F.lit(where))
+
+
+def mean(value: str, weight: str | None = None) -> Column:
+    """The mean of a group's known values, or null if it has none. ``weight`` is as in ``row_count``."""
+    if not weight:
+        return F.avg(value)
+    return F.try_divide(F.sum(F.col(value).cast("double") * F.col(weight)), row_count(weight, F.isnotnull(value)))
+
+
 def age_in_years(year: Column, as_of_year: int | None = None) -> Column:
     """The years from ``year`` to ``as_of_year``, which defaults to the current year."""
     as_of = F.year(F.current_date()) if as_of_year is None else F.lit(as_of_year)

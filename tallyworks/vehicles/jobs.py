@@ -36,19 +36,21 @@ def vehicle_reports(
 ) -> DataFrame:
     """Write each report to its own folder under ``output_dir`` and return an overview of them all.
 
-    The files are parsed as CSV once for all reports, and read once more as plain lines.
+    The files are parsed as CSV once for all reports, and read once more as plain lines. Only the count of
+    each model and year in each place is kept between the reports, never the registrations.
     """
     records = with_unsigned_numbers(exports.read_export_as_text(spark, path, line_end), VEHICLES)
-    with cached(records.select("county", "city", "model_year", "make", "model")) as vehicles:
-        counties = reports.newest_and_oldest_county(vehicles)
+    counted = records.groupBy("county", "city", "model_year", "make", "model").count()
+    with cached(counted) as vehicles:
+        counties = reports.newest_and_oldest_county(vehicles, weight="count")
         planned = {
             "raw_city": reports.top_cities_from_raw_lines(read_lines(spark, path, line_end), make),
-            "city": reports.cities_by_make(vehicles, make),
+            "city": reports.cities_by_make(vehicles, make, weight="count"),
             "newest": counties.filter(F.col("extreme") == "newest"),
             "oldest": counties.filter(F.col("extreme") == "oldest"),
-            "share": reports.model_share_by_county(vehicles, model),
-            "top_share": reports.top_county_by_model_share(vehicles, model),
-            "age": reports.model_average_age(vehicles, as_of_year),
+            "share": reports.model_share_by_county(vehicles, model, weight="count"),
+            "top_share": reports.top_county_by_model_share(vehicles, model, weight="count"),
+            "age": reports.model_average_age(vehicles, as_of_year, weight="count"),
         }
         delivered = deliver_reports(planned, output_dir)
     overview = {name: report.withColumnsRenamed(_OVERVIEW_COLUMNS[name]) for name, report in delivered.items()}

@@ -1,9 +1,12 @@
-"""Which vehicles are registered where, and how old they are. Text compares exactly throughout."""
+"""Which vehicles are registered where, and how old they are. Text compares exactly throughout.
+
+A report with a ``weight`` argument also takes rows that were counted beforehand; it names their count column.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.measures import age_in_years, percentage
+from tallyworks.functions.measures import age_in_years, mean, percentage, row_count
 from tallyworks.functions.strings import comma_piece
 from tallyworks.operators.leaders import extreme_rows, leaders
 from tallyworks.sources.schemas import VEHICLES
@@ -33,43 +36,45 @@ def registrations_of_make(vehicles: DataFrame, make: str = DEFAULT_MAKE) -> Data
     return vehicles.filter(F.col("make") == make)
 
 
-def cities_by_make(vehicles: DataFrame, make: str = DEFAULT_MAKE) -> DataFrame:
+def cities_by_make(vehicles: DataFrame, make: str = DEFAULT_MAKE, weight: str | None = None) -> DataFrame:
     """The registrations of one make in each city, most first."""
-    return _vehicles_per_city(registrations_of_make(vehicles, make))
+    return _vehicles_per_city(registrations_of_make(vehicles, make), weight)
 
 
-def county_model_years(vehicles: DataFrame) -> DataFrame:
+def county_model_years(vehicles: DataFrame, weight: str | None = None) -> DataFrame:
     """The mean of each county's known model years."""
-    return vehicles.groupBy("county").agg(F.avg("model_year").alias("avg_model_year"))
+    return vehicles.groupBy("county").agg(mean("model_year", weight).alias("avg_model_year"))
 
 
-def newest_and_oldest_county(vehicles: DataFrame) -> DataFrame:
+def newest_and_oldest_county(vehicles: DataFrame, weight: str | None = None) -> DataFrame:
     """The one county with the ``newest`` vehicles on average and the one with the ``oldest``."""
-    return extreme_rows(county_model_years(vehicles), "avg_model_year", "county", "newest", "oldest")
+    return extreme_rows(county_model_years(vehicles, weight), "avg_model_year", "county", "newest", "oldest")
 
 
-def county_shares(vehicles: DataFrame, model: str = DEFAULT_MODEL, more_than: int = SMALL_COUNTY) -> DataFrame:
+def county_shares(
+    vehicles: DataFrame, model: str = DEFAULT_MODEL, more_than: int = SMALL_COUNTY, weight: str | None = None
+) -> DataFrame:
     """A model's share of each large enough county, whatever its make. Unordered, so it suits streams."""
     return (
         vehicles.groupBy("county")
-        .agg(F.count("*").alias("vehicles"), F.count_if(F.col("model") == model).alias("model_vehicles"))
+        .agg(row_count(weight).alias("vehicles"), row_count(weight, F.col("model") == model).alias("model_vehicles"))
         .filter(F.col("vehicles") > more_than)
         .withColumn("share_pct", percentage(F.col("model_vehicles"), F.col("vehicles")))
     )
 
 
 def model_share_by_county(
-    vehicles: DataFrame, model: str = DEFAULT_MODEL, more_than: int = SMALL_COUNTY
+    vehicles: DataFrame, model: str = DEFAULT_MODEL, more_than: int = SMALL_COUNTY, weight: str | None = None
 ) -> DataFrame:
     """A model's share of each large enough county, highest first."""
-    return county_shares(vehicles, model, more_than).orderBy(F.desc("share_pct"), "county")
+    return county_shares(vehicles, model, more_than, weight).orderBy(F.desc("share_pct"), "county")
 
 
 def top_county_by_model_share(
-    vehicles: DataFrame, model: str = DEFAULT_MODEL, more_than: int = SMALL_COUNTY
+    vehicles: DataFrame, model: str = DEFAULT_MODEL, more_than: int = SMALL_COUNTY, weight: str | None = None
 ) -> DataFrame:
     """The one county in which a model has its highest share."""
-    return model_share_by_county(vehicles, model, more_than).limit(1).select("county", "share_pct")
+    return model_share_by_county(vehicles, model, more_than, weight).limit(1).select("county", "share_pct")
 
 
 def with_age(vehicles: DataFrame, as_of_year: int | None = None) -> DataFrame:
@@ -77,7 +82,7 @@ def with_age(vehicles: DataFrame, as_of_year: int | None = None) -> DataFrame:
     return vehicles.withColumn("age", age_in_years(F.col("model_year"), as_of_year))
 
 
-def model_average_age(vehicles: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def model_average_age(vehicles: DataFrame, as_of_year: int | None = None, weight: str | None = None) -> DataFrame:
     """The number and mean age of each make and model, youngest first, by default as of this year.
 
     Vehicles of unknown year are counted, but have no part in the mean.
@@ -85,7 +90,7 @@ def model_average_age(vehicles: DataFrame, as_of_year: int | None = None) -> Dat
     return (
         with_age(vehicles, as_of_year)
         .groupBy("make", "model")
-        .agg(F.count("*").alias("vehicles"), F.avg("age").alias("avg_age"))
+        .agg(row_count(weight).alias("vehicles"), mean("age", weight).alias("avg_age"))
         .orderBy("avg_age", "make", "model")
     )
 
@@ -121,5 +126,5 @@ def make_growth_by_model_year(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def _vehicles_per_city(vehicles: DataFrame) -> DataFrame:
-    return vehicles.groupBy("city").agg(F.count("*").alias("vehicles")).orderBy(F.desc("vehicles"), "city")
+def _vehicles_per_city(vehicles: DataFrame, weight: str | None = None) -> DataFrame:
+    return vehicles.groupBy("city").agg(row_count(weight).alias("vehicles")).orderBy(F.desc("vehicles"), "city")

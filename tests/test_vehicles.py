@@ -47,6 +47,17 @@ def test_an_unknown_year_is_counted_but_has_no_age(spark):
     assert tuples(reports.model_average_age(vehicles, as_of_year=2025)) == [(None, "I", 2, -1.0)]
 
 
+def test_counted_rows_give_the_same_reports_as_the_registrations(spark):
+    known = {"county": "Hill", "city": "Ash", "make": "BMW", "model": "MODEL 3"}
+    rows = [known | {"model_year": 2020}] * 9 + [known | {"model_year": 2010}, known, {"county": "Hill"}] + [{}] * 11
+    vehicles = frame(spark, VEHICLES, rows)
+    counted = vehicles.groupBy(vehicles.columns).count()
+    for report in (reports.cities_by_make, reports.county_model_years, reports.county_shares):
+        assert_same_rows(report(counted, weight="count"), report(vehicles))
+    ages = reports.model_average_age(counted, as_of_year=2025, weight="count")
+    assert tuples(ages) == [(None, None, 12, None), ("BMW", "MODEL 3", 11, 6.0)]
+
+
 def test_the_job_reads_raw_files_and_delivers_each_report_in_order(spark, odd_dir, tmp_path):
     path = write_lines(tmp_path / "export.csv", [row["line"] for row in records_of(odd_dir, VEHICLE_LINES)])
     assert_matches_sql(exports.read_export_as_text(spark, path), odd_dir, sql.REGISTRATIONS_AS_TEXT)
