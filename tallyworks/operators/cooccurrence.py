@@ -1,28 +1,34 @@
 """The exact top partners of each item by shared baskets, without a row for every pair.
 
-Items are divided into blocks. A block receives the baskets that its items occur in as arrays, counts
-partners in memory and passes on only each item's best few. Two kinds of skew get their own treatment:
+An item receives the baskets that it occurs in as packed lists. A task meets its items in order, counts their
+partners a short run of lists at a time and passes on only each item's best few, so it holds no more than one
+run and the counts of one item. Two kinds of skew get their own treatment:
 
-- An item in very many baskets is split over several blocks, whose counts are added up afterwards.
+- An item in very many baskets is split over several tasks, whose counts are added up afterwards.
 - Giant baskets, however many, are not paired up but become bits of their items (``giant_baskets``).
 """
 
-import math
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks import settings
+from tallyworks.functions.packing import packed, packed_width, unpacker
 from tallyworks.operators.giant_baskets import GiantBaskets
 from tallyworks.operators.joins import HotKeys
 from tallyworks.operators.leaders import top_ranked
 from tallyworks.plans.lineage import materialize
+from tallyworks.plans.sizing import partitions_for
 
-# An array cell costs a task far less than a row.
+# A cell of a list costs a task far less than a row.
 _CELLS_PER_ROW = 20
+# A piece of an item passes on all its counts, so it is made this many times as large as pieces usually are.
+_PIECE_FACTOR = 5
 
 
 def top_partners(contents: DataFrame, limit: int) -> DataFrame:
@@ -31,77 +37,114 @@ def top_partners(contents: DataFrame, limit: int) -> DataFrame:
     ``contents`` holds distinct pairs of ``basket`` and ``item``, where items are bigint codes. It is read
     several times, so it should be a scan.
     """
-    block_cells = _CELLS_PER_ROW * settings.task_rows(contents.sparkSession)
-    sizes = contents.groupBy("basket").agg(F.pow(F.count("*"), 2).alias("cells"))
-    is_giant = F.col("cells") > block_cells
-    sums = F.sum("cells").alias("all"), F.sum(F.when(is_giant, F.col("cells"))).alias("giant")
-    cells, giant_cells = sizes.agg(*sums).fillna(0).first()
+    sizes = contents.groupBy("basket").count().withColumn("cells", F.pow("count", 2))
+    is_giant = F.col("cells") > _CELLS_PER_ROW * settings.task_rows(contents.sparkSession)
+    sums = F.sum("count"), F.sum("cells"), F.sum(F.when(is_giant, F.col("cells"))).alias("giant")
+    rows, cells, giant_cells = sizes.agg(*sums).fillna(0).first()
 
     giants = GiantBaskets(contents, sizes.filter(is_giant).select("basket"), limit) if giant_cells else None
     if giants and giants.cheaper_than(giant_cells):
         ordinary = materialize(giants.patterns.attach(giants.baskets.unknown(contents)))
-        counts = _count_in_blocks(ordinary, math.ceil((cells - giant_cells) / block_cells), limit, giants.words)
+        counts = _count_partners(ordinary, rows + (cells - giant_cells) / _CELLS_PER_ROW, limit, giants.words)
         counts = counts.unionByName(giants.candidates().withColumn("shared", F.lit(0)))
     else:
-        counts = _count_in_blocks(contents, math.ceil(cells / block_cells), limit, words=0)
+        counts = _count_partners(contents, rows + cells / _CELLS_PER_ROW, limit, words=0)
 
     totals = counts.groupBy("item", "partner").agg((F.sum("shared") + F.max("giants")).alias("shared"))
     return top_ranked(totals, ["item"], [F.desc("shared"), "partner"], limit)
 
 
-def _count_in_blocks(contents: DataFrame, blocks: int, limit: int, words: int) -> DataFrame:
-    """The arrays list each item followed by the ``words`` of its ``pattern`` of giant baskets."""
-    listed = F.collect_list("item")
-    if words:
-        pattern = F.coalesce("pattern", F.array_repeat(F.lit(0).cast("bigint"), words))
-        listed = F.flatten(F.collect_list(F.concat(F.array("item"), pattern)))
-
-    partitions = settings.shuffle_partitions(contents.sparkSession)
-    hot_items, long_baskets = HotKeys(contents, ["item"], "piece"), HotKeys(contents, ["basket"], "stretch")
-    block = F.pmod(F.xxhash64("item", "piece"), F.lit(max(blocks, partitions))).cast("int")
-    anchors = (
-        hot_items.split(contents)
-        .groupBy("basket", block.alias("block"), (F.col("piece") == 0).alias("whole"))
-        .agg(listed.alias("anchors"))
-    )
-    partners = long_baskets.split(contents).groupBy("basket", "stretch").agg(listed.alias("partners"))
+def _count_partners(contents: DataFrame, cost_in_rows: float, limit: int, words: int) -> DataFrame:
+    """With ``words``, each item has a ``pattern`` of giant baskets of that length."""
+    spark = contents.sparkSession
+    tasks, width = partitions_for(spark, cost_in_rows), packed_width(contents, "item")
+    task_rows = settings.task_rows(spark)
+    counter = _partner_counter(limit, width, words, run_cells=max(task_rows // (1 + words), 1))
     return (
-        long_baskets.replicate(anchors)
-        .join(partners.hint("merge"), ["basket", "stretch"])
-        .select("block", "whole", "anchors", "partners")
-        .repartitionById(partitions, "block")
-        .groupBy("block", "whole")
-        .applyInArrow(_block_counter(limit, 1 + words), "item bigint, partner bigint, shared bigint, giants bigint")
+        HotKeys(contents, ["item"], "piece", _PIECE_FACTOR * task_rows)
+        .split(_beside_baskets(contents, tasks, width, words))
+        .repartition(tasks, "item", "piece")
+        .sortWithinPartitions("item")
+        .mapInArrow(counter, "item bigint, partner bigint, shared bigint, giants bigint")
     )
 
 
-def _block_counter(limit: int, width: int) -> Callable:
+def _beside_baskets(contents: DataFrame, tasks: int, width: int, words: int) -> DataFrame:
+    """Each ``item`` beside the ``partners`` in each of its baskets, or in each stretch of a very long one."""
+    entry, lists = {"item": F.col("item").cast("bigint")}, {"partners": packed(F.col("entries.item"), width)}
+    if words:
+        entry["pattern"] = F.coalesce("pattern", F.array_repeat(F.lit(0).cast("bigint"), words))
+        lists["patterns"] = F.flatten("entries.pattern")
+    long_baskets = HotKeys(contents, ["basket"], "stretch")
+
+    def listed(rows: DataFrame, *keys: str) -> DataFrame:
+        entries = F.collect_list(F.struct(*entry)).alias("entries")
+        return rows.repartition(tasks, *keys).groupBy(*keys).agg(entries).withColumns(lists)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return listed(rows, "basket").select(F.inline("entries"), *lists)
+
+    def in_stretches(rows: DataFrame) -> DataFrame:
+        stretches = listed(long_baskets.split(rows), "basket", "stretch").hint("merge")
+        return long_baskets.replicate(rows).join(stretches, ["basket", "stretch"]).select(*entry, *lists)
+
+    return long_baskets.treat_apart(contents.dropna(subset="basket").withColumns(entry), whole, in_stretches)
+
+
+def _partner_counter(limit: int, width: int, words: int, run_cells: int) -> Callable:
+    """Counts are matrices with the rows item, partner, shared, giants and piece, ordered by the first two."""
+    unpack = unpacker(width)
+
     # Closures are shipped with the task, so executors need not have this package installed.
-    def unpacked(lists):
-        entries = lists.flatten().to_numpy().reshape(-1, width)
-        items, index = np.unique(entries[:, 0], return_inverse=True)
-        patterns = np.empty((width - 1, len(items)), dtype=np.uint64)
-        patterns[:, index] = entries.view(np.uint64)[:, 1:].T
-        return items, index, patterns, lists.value_lengths().to_numpy() // width
-
-    def count_block(key, rows):
-        items, item_index, item_patterns, anchor_counts = unpacked(rows["anchors"].combine_chunks())
-        others, other_index, other_patterns, partner_counts = unpacked(rows["partners"].combine_chunks())
-        baskets = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(partner_counts)]), other_index)
-        met = baskets.take(np.repeat(np.arange(len(rows)), anchor_counts))
-        cells = np.repeat(item_index, met.value_lengths()) * len(others) + met.flatten().to_numpy()
+    def runs_of(batches):
+        for batch in batches:
+            run = np.cumsum(pc.binary_length(batch["partners"]).to_numpy()) // (width * run_cells)
+            for start, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(batch)]):
+                yield batch.slice(start, end - start)
+
+    def counts_in(rows):
+        partners, lengths = unpack(rows["partners"])
+        _, first_rows, item_index = np.unique(rows["item"].to_numpy(), return_index=True, return_inverse=True)
+        others, other_index = np.unique(partners, return_inverse=True)
+        cells = np.repeat(first_rows[item_index], lengths) * len(others) + other_index
         cells, shared = np.unique(cells, return_counts=True)
-        left, right = np.divmod(cells, len(others))
-        item, partner, giants = items[left], others[right], np.zeros_like(shared)
-        for ours, theirs in zip(item_patterns, other_patterns):
-            giants += np.bitwise_count(ours[left] & theirs[right])
-
+        row, other = np.divmod(cells, len(others))
+        giants = np.zeros_like(shared)
+        if words:
+            ours, listed = (rows[name].flatten().to_numpy().reshape(-1, words) for name in ("pattern", "patterns"))
+            theirs = np.empty((len(others), words), np.int64)
+            theirs[other_index] = listed
+            giants = np.bitwise_count((ours[row] & theirs[other]).view(np.uint64)).sum(1, dtype=np.int64)
+        return np.stack([rows["item"].to_numpy()[row], others[other], shared, giants, rows["piece"].to_numpy()[row]])
+
+    def added(counts, more):
+        places = np.searchsorted(counts[1], more[1])
+        known = counts[1].take(places, mode="clip") == more[1]
+        counts[2, places[known]] += more[2, known]
+        return np.insert(counts, places[~known], more[:, ~known], axis=1)
+
+    def best_of(counts):
+        item, partner, shared, giants, piece = counts
         kept = np.flatnonzero(item != partner)
-        _, holds_whole_items = key
-        if holds_whole_items.as_py():
-            # The sort is stable, so partners with equal totals stay in ascending order.
-            kept = kept[np.lexsort((-(shared + giants)[kept], item[kept]))]
-            kept = kept[np.arange(len(kept)) - np.searchsorted(item[kept], item[kept]) < limit]
-        return pa.table({"item": item, "partner": partner, "shared": shared, "giants": giants}).take(kept)
-
-    return count_block
+        # The sort is stable, so partners with equal totals stay in ascending order.
+        kept = kept[np.lexsort((-(shared + giants)[kept], item[kept]))]
+        kept = kept[(np.arange(len(kept)) - np.searchsorted(item[kept], item[kept]) < limit) | (piece[kept] > 0)]
+        for start in range(0, len(kept), run_cells):
+            columns = counts[:4, kept[start : start + run_cells]]
+            yield pa.record_batch(list(columns), ["item", "partner", "shared", "giants"])
+
+    def count_partners(batches):
+        unfinished = None
+        for counts in map(counts_in, runs_of(batches)):
+            if unfinished is not None:
+                continued = np.searchsorted(counts[0], unfinished[0, 0], side="right")
+                unfinished, counts = added(unfinished, counts[:, :continued]), counts[:, continued:]
+                if not counts.size:
+                    continue
+                yield from best_of(unfinished)
+            finished, unfinished = np.hsplit(counts, [np.searchsorted(counts[0], counts[0, -1])])
+            yield from best_of(finished)
+        if unfinished is not None:
+            yield from best_of(unfinished)
+
+    return count_partners

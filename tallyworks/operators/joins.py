@@ -28,13 +28,15 @@ class HotKeys:
     """The keys of a table that are too big for one task, and into how many pieces each is cut.
 
     They are found from a sample, which affects only how work is divided. The pieces of a hot key are
-    numbered from 1 in the column ``piece_column``; every other key is the single piece 0.
+    numbered from 1 in the column ``piece_column``; every other key is the single piece 0. A piece has about
+    ``piece_rows`` rows, by default the session's limit for one key.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], piece_column: str = "_piece"):
+    def __init__(self, df: DataFrame, keys: Sequence[str], piece_column: str = "_piece", piece_rows: int | None = None):
         self.keys = list(keys)
         self.piece_column = piece_column
-        self._pieces = None if reads_little(df) else _pieces_of_hot_keys(df, keys)
+        piece_rows = piece_rows or settings.task_rows(df.sparkSession)
+        self._pieces = None if reads_little(df) else _pieces_of_hot_keys(df, keys, piece_rows)
 
     def __bool__(self) -> bool:
         return self._pieces is not None
@@ -77,8 +79,7 @@ def _hashable_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
 
 
-def _pieces_of_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    piece_rows = settings.task_rows(df.sparkSession)
+def _pieces_of_hot_keys(df: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
     hot = (
         df.sample(fraction, seed=0)

@@ -1,6 +1,8 @@
-"""The size checks that decide whether a table is broadcast, sampled or stored."""
+"""The size checks that decide whether a table is broadcast, sampled or stored, and how many tasks share it."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
@@ -9,6 +11,8 @@ from tallyworks import settings
 _FIXED_WIDTH = (BooleanType, DateType, NumericType)
 _FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 48
+# A task has room for this many of the largest keys that are not split.
+_LARGEST_KEYS_PER_TASK = 10
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -27,6 +31,11 @@ def sample_fraction(df: DataFrame, rows: int) -> float:
     return 1.0 if reads_little(df) else rows / max(df.count(), rows)
 
 
+def partitions_for(spark: SparkSession, rows: float) -> int:
+    """The session's number of tasks, or as many more as keep each one's share of so many narrow rows in memory."""
+    return max(settings.shuffle_partitions(spark), math.ceil(rows / settings.task_rows(spark) / _LARGEST_KEYS_PER_TASK))
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Scan ``df`` and add up the memory that its rows would take in a join's hash table.
 

@@ -1,6 +1,7 @@
 """Top partners by shared baskets, against a count of every pair."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -54,3 +55,42 @@ def test_giant_baskets_that_are_cheaper_to_pair_up_give_the_same_partners(spark,
     baskets = [range(30), range(20, 50), [1, 49]]
     pairs = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     assert_same_rows(top_partners(rows_frame(spark, pairs, "basket bigint, item bigint"), 4), brute_force(baskets, 4))
+
+
+@pytest.mark.parametrize("codes", [(0, 1, 255), (0, 255, 256), (7, 2**24, 2**63 - 1), (-(2**63), -1, 5)])
+def test_items_may_have_any_bigint_code(spark, codes):
+    baskets = [codes, codes[1:]]
+    pairs = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    assert_same_rows(top_partners(rows_frame(spark, pairs, "basket bigint, item bigint"), 2), brute_force(baskets, 2))
+
+
+def test_popular_items_are_counted_in_little_memory(spark, tmp_path, monkeypatch):
+    """Each of twenty items meets two million partners, which would take 16 MB as a single array."""
+
+    def note_peak():
+        (tmp_path / str(tracemalloc.get_traced_memory()[1])).touch()
+        tracemalloc.stop()
+
+    def traced_group(grouped, function, schema):
+        def traced(key, rows):
+            tracemalloc.start()
+            result = function(key, rows)
+            note_peak()
+            return result
+
+        return by_group(grouped, traced, schema)
+
+    def traced_partition(df, function, schema):
+        def traced(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            note_peak()
+
+        return by_partition(df, traced, schema)
+
+    contents = spark.range(20 * 100_000).selectExpr("id div 20 AS basket", "id % 20 AS item")
+    by_group, by_partition = type(contents.groupBy()).applyInArrow, type(contents).mapInArrow
+    monkeypatch.setattr(type(contents.groupBy()), "applyInArrow", traced_group)
+    monkeypatch.setattr(type(contents), "mapInArrow", traced_partition)
+    assert_same_rows(top_partners(contents, 1), [(item, int(item == 0), 100_000, 1) for item in range(20)])
+    assert max(int(peak.name) for peak in tmp_path.iterdir()) < 50_000_000
