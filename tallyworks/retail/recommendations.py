@@ -5,17 +5,19 @@ bought them too. Best sellers fill up lists that are still short. No step scores
 against every product: the work grows with the number of purchases.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks import settings
 from tallyworks.operators.cooccurrence import top_partners
 from tallyworks.operators.copies import repeat_rows
 from tallyworks.operators.evaluation import Evaluated
-from tallyworks.operators.joins import Lookup
+from tallyworks.operators.joins import HotKeys, Lookup
 from tallyworks.operators.leaders import top_ranked
 from tallyworks.operators.ordered import SlicedOrder, with_position, with_running_totals
+from tallyworks.operators.voting import top_voted
 from tallyworks.plans.lineage import materialize
+from tallyworks.plans.sizing import partitions_for
 from tallyworks.plans.unions import union_all
 from tallyworks.retail.baskets import coded_baskets
 
@@ -27,9 +29,20 @@ _VOTE_PARTS = 1_000_000
 
 def with_hidden_flag(contents: DataFrame) -> DataFrame:
     """Mark one item of each large enough basket as ``hidden``: the one at its id modulo its size."""
-    stretch = F.floor(F.col("item") / settings.task_rows(contents.sparkSession))
-    by_item = SlicedOrder(keys=["basket"], slice_column="stretch", columns=["item"])
-    counted = with_running_totals(contents.withColumn("stretch", stretch), by_item, {"items": F.lit(1)})
+    spark = contents.sparkSession
+
+    def whole(rows: DataFrame) -> DataFrame:
+        basket = Window.partitionBy("basket")
+        return rows.repartition(partitions_for(spark, contents.count()), "basket").withColumns(
+            {"items_so_far": F.count("*").over(basket.orderBy("item")), "items_overall": F.count("*").over(basket)}
+        )
+
+    def in_stretches(rows: DataFrame) -> DataFrame:
+        stretch = F.floor(F.col("item") / settings.task_rows(spark))
+        by_item = SlicedOrder(keys=["basket"], slice_column="stretch", columns=["item"])
+        return with_running_totals(rows.withColumn("stretch", stretch), by_item, {"items": F.lit(1)}).drop("stretch")
+
+    counted = HotKeys(contents, ["basket"]).treat_apart(contents, whole, in_stretches)
     size = F.col("items_overall")
     hidden = (size >= MIN_PRODUCTS_TO_HIDE_ONE) & (F.col("items_so_far") - 1 == F.pmod("basket", size))
     return counted.select("basket", "item", hidden.alias("hidden"))
@@ -43,28 +56,18 @@ def sales_chart(contents: DataFrame) -> Lookup:
 
 def recommend(contents: DataFrame, chart: Lookup, limit: int, neighbours: int = 10) -> DataFrame:
     """Each basket's ``limit`` best new items, by ``place``, from distinct pairs of basket and item."""
-    closest = top_partners(contents, neighbours).groupBy("item")
-    similar = Lookup(closest.agg(F.collect_list(F.struct("partner", "shared")).alias("closest")), ["item"])
+    closest = materialize(top_partners(contents, neighbours).drop("place"))
     vote = F.floor(F.col("shared") / (F.col("buyers") + 1) * _VOTE_PARTS)
-    votes = (
-        similar.attach(chart.attach(contents))
-        .select("basket", "buyers", F.inline("closest"))
-        .select("basket", F.col("partner").alias("item"), vote.alias("votes"))
-    )
-    new = (
-        union_all([votes, contents.withColumn("owned", F.lit(1))])
-        .groupBy("basket", "item")
-        .agg(*(F.sum(name).alias(name) for name in ("votes", "owned")))
-        .filter(F.col("owned").isNull())
-    )
-    voted = materialize(top_ranked(new, ["basket"], [F.desc("votes"), "item"], limit).select("basket", "place", "item"))
+    votes = materialize(chart.attach(closest).select("item", "partner", vote.alias("votes")))
+    voted = materialize(top_voted(contents, votes, limit))
     return voted.unionByName(_best_seller_fill(contents, voted, chart, limit))
 
 
 def _best_seller_fill(contents: DataFrame, voted: DataFrame, chart: Lookup, limit: int) -> DataFrame:
     """The further places of only those baskets whose votes do not fill their list."""
-    full = Lookup(voted.filter(F.col("place") == limit).select("basket"), ["basket"], stored=True)
-    taken = materialize(full.unknown(union_all([contents, voted])))
+    full = voted.filter(F.col("place") == limit)
+    unfilled = Lookup(contents.select("basket").distinct().join(full.hint("merge"), "basket", "left_anti"), ["basket"])
+    taken = materialize(unfilled.known(union_all([contents, voted])))
     # However many of them a basket holds already, this many best sellers leave enough new ones.
     short = taken.groupBy("basket").agg(F.count("place").alias("listed"), F.count("*").alias("taken"))
     depth = F.col("taken") + limit - F.col("listed")
@@ -100,10 +103,15 @@ def product_recommendations(purchases: DataFrame, limit: int = 10) -> Evaluated:
 
 def _among_best_sellers(hidden: DataFrame, training: DataFrame, chart: Lookup, limit: int) -> DataFrame:
     """The baskets whose hidden item reaches the top of the chart once their own items are struck out."""
-    sought = Lookup(chart.attach(hidden).select("basket", F.col("chart_place").alias("sought")), ["basket"])
+    # No basket strikes out more items than it holds, so the chart below that depth cannot reach the top.
+    largest = training.groupBy("basket").count().agg(F.max("count")).first()[0] or 0
+    reachable = Lookup(chart.table.filter(F.col("chart_place") <= largest + limit), ["item"], stored=True)
+    wanted, owned = (reachable.attach(rows).dropna(subset="chart_place") for rows in (hidden, training))
+    sought = Lookup(wanted.select("basket", F.col("chart_place").alias("sought")), ["basket"])
+    ahead = sought.attach(owned).filter(F.col("chart_place") < F.col("sought"))
     return (
-        sought.attach(chart.attach(training))
+        union_all([sought.table, ahead])
         .groupBy("basket", "sought")
-        .agg(F.count_if(F.col("chart_place") < F.col("sought")).alias("struck_out"))
+        .agg(F.count("chart_place").alias("struck_out"))
         .filter(F.col("sought") - F.col("struck_out") <= limit)
     )

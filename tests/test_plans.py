@@ -12,6 +12,7 @@ from tallyworks.operators.graph import Network
 from tallyworks.plans.lineage import cached, checkpoint, materialize, reusable, shared_folder
 from tallyworks.plans.sizing import reads_little
 from tallyworks.retail import queries as retail
+from tallyworks.retail import recommendations
 from tallyworks.sources.schemas import MATCH_RESULTS
 from tallyworks.staff import queries as staff
 from tallyworks.text import queries as text
@@ -125,6 +126,19 @@ def test_the_salary_report_makes_no_copy_of_the_employees(spark, odd_dir, either
     assert not any("full_name" in spark.read.parquet(file).columns for file in stored)
 
 
+def test_recommending_shuffles_no_more_rows_than_the_baskets_hold(spark, monkeypatch):
+    shuffled = []
+
+    def noting_shuffles(df):
+        shuffled.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", final_plan(df))))
+        return materialize(df)
+
+    monkeypatch.setattr(recommendations, "materialize", noting_shuffles)
+    contents = materialize(spark.range(5000).selectExpr("id % 500 basket", "pmod(xxhash64(id), 200) item").distinct())
+    assert recommendations.recommend(contents, recommendations.sales_chart(contents), 3).count() == 1500
+    assert max(shuffled) <= 5000
+
+
 def operators_outside_caches(df) -> list[str]:
     """The lines of the final plan, without the plans that filled the caches that it reads."""
     df.collect()
