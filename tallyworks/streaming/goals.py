@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks import settings
 from tallyworks.football.matches import CONTINENTAL_FINALS, MATCH_KEY, Competition, has_match_key
 from tallyworks.football.scorers import HAT_TRICK, PERFORMANCE_KEY, credited_goals, match_settings
+from tallyworks.operators.bundles import bundled, unbundled
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.sizing import fits_broadcast
 from tallyworks.streaming.sinks import Destination, RunningStream
 from tallyworks.streaming.state import once_count_reaches
 
+_GOAL_DETAILS = ("team", "scorer")
+
+# Keeping a count of the state's rows would cost a further lookup for every row that is written.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def alert_hat_tricks(
     goals: DataFrame, matches: DataFrame, destination: Destination, competition: Competition = CONTINENTAL_FINALS
@@ -29,19 +36,25 @@ def alert_hat_tricks(
 
 
 def pair_goals_with_matches(
-    goals: DataFrame, results: DataFrame, destination: Destination, spread: int = 4
+    goals: DataFrame, results: DataFrame, destination: Destination, spread: int = 1
 ) -> RunningStream:
     """Append each goal with the tournament and host of its match, whichever of the two comes first.
 
     The partner may be any number of years late, so the join has no watermark and its state forgets
     nothing. The state is on disk and indexed by match, so a batch shuffles and looks up only its own rows.
-    A match's goals are divided among ``spread`` keys, each with a copy of its results; the number must stay
-    the same for the life of a destination.
+
+    Its time goes into the rows of that state, so goals pass the join in bundles, which are dealt over all tasks
+    before they are opened. Even a match with most of the goals is then few rows. A match's bundles may also be
+    divided among ``spread`` keys, each with a copy of its results; the number must stay the same for the life
+    of a destination.
     """
-    scored = credited_goals(goals).filter(has_match_key())
+    spark = goals.sparkSession
+    scored = bundled(credited_goals(goals).filter(has_match_key()), _GOAL_DETAILS)
     piece = F.pmod(F.hash(*PERFORMANCE_KEY, F.spark_partition_id()), F.lit(spread))
     every_piece = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
     played = match_settings(results).filter(has_match_key()).withColumn("piece", every_piece)
-    paired = scored.select(*PERFORMANCE_KEY, piece.alias("piece")).join(played, [*MATCH_KEY, "piece"]).drop("piece")
+    joined = scored.withColumn("piece", piece).join(played, [*MATCH_KEY, "piece"]).drop("piece")
+    paired = unbundled(joined.repartition(settings.shuffle_partitions(spark)), _GOAL_DETAILS)
     pairs = destination.log("pairs", paired)
-    return RunningStream(destination.start(paired, pairs.append, mode="append"), pairs.read)
+    with settings.unless_set(spark, _UNCOUNTED_STATE):
+        return RunningStream(destination.start(paired, pairs.append, mode="append"), pairs.read)

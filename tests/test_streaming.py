@@ -130,6 +130,17 @@ def test_pairing_handles_only_the_new_rows_in_each_of_thirty_batches(spark, tmp_
     assert [(batch.numInputRows, batch.stateOperators[0].numRowsUpdated) for batch in progress] == [(2, 3)] * 30
 
 
+def test_a_flood_of_goals_in_one_match_takes_one_state_row(spark, tmp_path, destination):
+    scored, results = Inbox(spark, tmp_path, GOALSCORERS), Inbox(spark, tmp_path, MATCH_RESULTS)
+    credits = [("A", "Bo"), ("A", None), (None, "Bo"), (None, None), ("A", "Bo")] * 400
+    scored.deliver([("2000-01-01", "A", "B", *credit) for credit in credits])
+    results.deliver([("2000-01-01", "A", "B")])
+    running = goals.pair_goals_with_matches(scored.stream(), results.stream(), destination)
+    assert_same_rows(running.finish(), [(date(2000, 1, 1), "A", "B", *credit, None, None) for credit in credits])
+    # The other row is the result.
+    assert running.query.lastProgress.stateOperators[0].numRowsUpdated == 2
+
+
 def test_monthly_totals_keep_one_state_row_per_result_on_disk(spark, tmp_path, destination):
     inbox = Inbox(spark, tmp_path, MATCH_RESULTS)
     inbox.deliver([("2000-01-01", "A", "B"), ("2000-01-01", "A", "B"), ("2000-01-02", "A", "B")])
