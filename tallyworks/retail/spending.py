@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import HotKeys
 from tallyworks.operators.leaders import leaders
+from tallyworks.plans.sizing import partitions_for, reads_little
 
 # The codes of the purchases table.
 SINGLE = 0
@@ -99,13 +101,35 @@ def demographic_spend_subtotals(purchases: DataFrame) -> DataFrame:
 def customer_profiles(purchases: DataFrame) -> DataFrame:
     """Per customer: purchases, spending, different products and the category bought most often.
 
-    Counts per product and per category share one scan and one shuffle, in which even a customer with
-    a large part of all purchases is spread over the tasks.
+    Purchases are divided among a number of tasks that grows with the table before anything is counted, so a
+    task's memory depends neither on the table nor on its files. A customer with a large part of all purchases
+    is spread over the tasks.
     """
+    known = purchases.select("user_id", "product_id", "product_category", "purchase").dropna(subset="user_id")
+    tasks = partitions_for(known.sparkSession, 0 if reads_little(known) else known.count())
+    hot = HotKeys(known, ["user_id"], "piece")
+    return hot.treat_apart(
+        known,
+        lambda rows: _profiles_of_whole_customers(rows.repartition(tasks, "user_id")),
+        lambda rows: _profiles_of_spread_customers(hot.split(rows).repartition(tasks, "user_id", "piece")),
+    )
+
+
+def _profiles_of_whole_customers(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("user_id").agg(
+        F.count("*").alias("sales"),
+        F.sum("purchase").alias("total_purchase"),
+        F.try_divide(F.sum("purchase"), F.count("purchase")).alias("avg_purchase"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("products"),
+        F.mode("product_category", deterministic=True).alias("favourite_category"),
+    )
+
+
+def _profiles_of_spread_customers(purchases: DataFrame) -> DataFrame:
+    """Counts per product and per category share one shuffle, which gathers no customer in one task."""
     by_category = F.col("by_category")
     counts = (
-        purchases.filter(F.col("user_id").isNotNull())
-        .groupingSets(
+        purchases.groupingSets(
             [["user_id", "product_id"], ["user_id", "product_category"]],
             *("user_id", "product_id", "product_category"),
         )

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.retail import baskets, favourites, jobs, products, queries, spending, sql
 from tallyworks.sources import csv_files
@@ -119,3 +120,11 @@ def test_estimated_quantiles_are_values_near_the_true_rank(spark, data_dir):
         for name, quantile in spending.QUANTILES.items():
             first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
             assert first <= last and first - slack <= quantile * row.sales <= last + slack
+
+
+@pytest.mark.parametrize("customers", [300, 1200])
+def test_a_task_profiles_no_more_purchases_in_a_larger_table(spark, at_scale, customers):
+    purchases = frame(spark, PURCHASES, [(user, product) for user in range(customers) for product in "AB"])
+    by_task = spending.customer_profiles(purchases).groupBy(F.spark_partition_id()).sum("sales")
+    sales = [total for _, total in tuples(by_task)]
+    assert sum(sales) == 2 * customers and max(sales) <= 140
