@@ -14,6 +14,8 @@ _STARTS = 3
 _SEEDING_PASSES = 5
 _MAX_ITERATIONS = 100
 _SETTLED_DISTANCE = 1e-3
+# Costs are summed in the order in which tasks end, so equal ones may differ by up to this share.
+_COST_NOISE = 1e-9
 
 
 def k_means(points: DataFrame, dimensions: int, clusters: int, seed: int = 0) -> DataFrame:
@@ -36,10 +38,15 @@ def k_means(points: DataFrame, dimensions: int, clusters: int, seed: int = 0) ->
         predictionCol="cluster",
     )
     with cached(laid_out.sortWithinPartitions("point").select("features", "weight")) as training:
-        best = min((learner.setSeed(seed * _STARTS + start).fit(training) for start in range(_STARTS)), key=_shortfall)
+        best = _first_best([learner.setSeed(seed * _STARTS + start).fit(training) for start in range(_STARTS)])
     return best.transform(vectors).drop("features")
 
 
+def _first_best(models: list[KMeansModel]) -> KMeansModel:
+    unused, cost = min(map(_shortfall, models))
+    return next(model for model in models if _shortfall(model) <= (unused, cost * (1 + _COST_NOISE)))
+
+
 def _shortfall(model: KMeansModel) -> tuple[int, float]:
     return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
